@@ -1,0 +1,75 @@
+"""Whether scores can be read as probabilities, and a correction where they cannot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comeback.functions.figures import log_loss
+from comeback.operators.ordering import SLICE, in_slices, with_running_max
+from comeback.settings import LABEL
+
+
+def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
+    """Claimed against observed rates, with Brier score and log loss, in equally wide bins of ``prob``."""
+    prob, label = F.col("prob"), F.col(LABEL)
+    return scored.groupBy(*by, F.least(F.floor(prob * bins), F.lit(bins - 1)).alias("bin")).agg(
+        F.count("*").alias("visits"),
+        F.sum(label).alias("positives"),
+        F.avg(prob).alias("mean_prob"),
+        F.avg(label).alias("observed_rate"),
+        F.avg(F.pow(prob - label, 2)).alias("brier"),
+        F.avg(log_loss(prob, label)).alias("log_loss"),
+    )
+
+
+def outcomes_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*by, "prob").agg(F.count("*").alias("visits"), F.sum(LABEL).alias("positives"))
+
+
+def fit_correction(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The isotonic fit to ``outcomes_by_score``, as steps: from ``from_prob`` on, use ``calibrated_prob``.
+
+    Neighbours whose rates do not rise can be pooled in any order without changing the fit. So each slice of
+    the score range is pooled in its own task, and only the surviving steps meet. Their rates are distinct
+    fractions, so n visits leave at most about n^(2/3) of them, and typically n^(1/3).
+    """
+    slices = in_slices(outcomes, by, [F.col("prob")])
+    pooled = slices.groupBy(*by, SLICE).applyInPandas(_pool_neighbours, slices.schema).drop(SLICE)
+    steps = pooled.groupBy(*by).applyInPandas(_pool_from_zero, pooled.schema)
+    rate = F.col("positives") / F.col("visits")
+    return steps.select(*by, F.col("prob").alias("from_prob"), rate.alias("calibrated_prob"))
+
+
+def apply_correction(rows: DataFrame, steps: DataFrame, by: Sequence[str], identity: Sequence[str] = ()) -> DataFrame:
+    """Add ``calibrated_prob``: the value of the last step at or below each row's ``prob``.
+
+    Steps only rise, so that is a running maximum over rows and steps sorted together. Where many rows share
+    a score, name their ``identity`` columns so that they can be spread over tasks.
+    """
+    marks = steps.withColumnRenamed("from_prob", "prob").withColumn("_is_row", F.lit(False))
+    together = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    order = [F.col(name) for name in ("prob", "_is_row", *identity)]
+    return with_running_max(together, by, order, "calibrated_prob").where("_is_row").drop("_is_row")
+
+
+def _pool_neighbours(outcomes: pd.DataFrame) -> pd.DataFrame:
+    """Merge adjacent scores until their rates rise strictly; a pool keeps the row of its lowest score."""
+    outcomes = outcomes.sort_values("prob")
+    pools: list[tuple[int, int, int]] = []
+    for start, (visits, positives) in enumerate(zip(outcomes["visits"].tolist(), outcomes["positives"].tolist())):
+        while pools and pools[-1][2] * visits >= positives * pools[-1][1]:
+            start, earlier_visits, earlier_positives = pools.pop()
+            visits, positives = visits + earlier_visits, positives + earlier_positives
+        pools.append((start, visits, positives))
+    starts, visits, positives = map(list, zip(*pools))
+    return outcomes.iloc[starts].assign(visits=visits, positives=positives)
+
+
+def _pool_from_zero(outcomes: pd.DataFrame) -> pd.DataFrame:
+    """Pool, and stretch the first step down so that it also covers scores lower than any seen."""
+    steps = _pool_neighbours(outcomes)
+    return steps.assign(prob=[0.0, *steps["prob"].iloc[1:]])
