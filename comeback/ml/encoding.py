@@ -137,4 +137,4 @@ def encode_as_vectors(training: DataFrame, terms: Sequence[Term], *carry: str) -
     if indexes:
         rows = OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=True).fit(rows).transform(rows)
     vectors = VectorAssembler(inputCols=[*numbers, *flags], outputCol=VECTOR).transform(rows)
-    return vectors.select(*carry, VECTOR)
+    return vectors.select(*carry, VECTOR).withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(terms)}})

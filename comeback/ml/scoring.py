@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.figures import indicator, model_quality, probability
-from comeback.functions.shapes import melt, named, record
+from comeback.functions.shapes import named, record
 from comeback.ml.encoding import Vocabulary, filled_number
 from comeback.ml.model import INTERCEPT, NUMBER, TEXT, LogisticModel
 from comeback.operators.evaluation import roc_auc
@@ -73,8 +73,8 @@ def predicted_probability(outcome: int, label: str = LABEL) -> Column:
 def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel], *carry: str | Column) -> DataFrame:
     """One row per input row and ``model``, with its ``log_odds``. The input is read once."""
     vocabulary = Vocabulary(term for model in models.values() for term in model.terms)
-    scores = {name: _log_odds(model, vocabulary) for name, model in models.items()}
-    return vocabulary.index(rows).select(*carry, melt(scores, "model", "log_odds"))
+    scores = F.array(*(record(model=name, log_odds=_log_odds(model, vocabulary)) for name, model in models.items()))
+    return vocabulary.index(rows).select(*carry, F.inline(scores.cast("array<struct<model string, log_odds double>>")))
 
 
 def evaluate_models(rows: DataFrame, models: Mapping[str, LogisticModel], label: str = LABEL) -> DataFrame:

@@ -79,7 +79,8 @@ class TrainingSet:
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return encode_as_vectors(self.patterns, self.terms, _OUTCOME, _COPIES)
+        """Stored, so that no iteration has to ship the vocabulary to its tasks again."""
+        return materialize(encode_as_vectors(self.patterns, self.terms, _OUTCOME, _COPIES))
 
     def fit(self, penalty: float = 0.0, balanced: bool = False) -> LogisticModel:
         """Minimise the mean log loss, plus ``penalty / 2`` times the squared standardized weights.
