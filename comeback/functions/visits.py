@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comeback.settings import SESSION_ID, VISITOR
+from comeback.settings import QUANTITY, REVENUE, SESSION_ID, VISITOR
 
 DETAIL_VIEW = 2
 CHECKOUT = 5
@@ -96,15 +96,10 @@ def products() -> Column:
     return F.flatten(F.array_compact("hits.product"))
 
 
-def product_field(name: str) -> Column:
-    """One field of all the visit's product lines, as a list."""
-    return products()[name]
-
-
 def visit_units() -> Column:
-    return list_sum(product_field("productquantity"))
+    return list_sum(products()[QUANTITY])
 
 
 def visit_revenue() -> Column:
     """Revenue of the visit in millionths of a currency unit."""
-    return list_sum(product_field("localproductrevenue"))
+    return list_sum(products()[REVENUE])

@@ -9,14 +9,14 @@ from comeback.functions.dates import has_valid_date
 from comeback.ml.model import LogisticModel
 from comeback.ml.scoring import score_first_visits
 from comeback.settings import LABEL
-from comeback.sources.tables import StoredTable
+from comeback.sources.tables import DailyTable
 
 
 class DailyScores:
     """First-visit scores with a folder per day. A day's rows and its "finished" mark are committed together."""
 
     def __init__(self, spark: SparkSession, path: str, days_per_step: int = 200) -> None:
-        self.table = StoredTable(spark, path, partition_by="date")
+        self.table = DailyTable(spark, path)
         self._days_per_step = days_per_step
 
     def finished_days(self) -> dict[str, int | None]:

@@ -41,9 +41,8 @@ class Forest:
         cls, rows: DataFrame, terms: Sequence[Term], trees: int = 60, depth: int = 6, min_leaf_rows: int = 20
     ) -> Forest:
         """Grow all trees in the same few passes over the rows that ``terms`` were learnt from."""
-        learner = RandomForestClassifier(
-            featuresCol=VECTOR, labelCol=LABEL, numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=0
-        )
+        learner = RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, seed=0)
+        learner.setParams(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows)
         return cls(tuple(terms), learner.fit(materialize(_with_vector(rows, terms).select(LABEL, VECTOR))))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:

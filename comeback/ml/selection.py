@@ -68,7 +68,7 @@ def tune_penalty(
     """The model whose L2 penalty gives the best AUC, the strongest among equals, and one row per penalty."""
     spark = evaluation.sparkSession
     strongest_first = sorted(map(float, penalties), reverse=True)
-    models = dict(zip(map(str, strongest_first), side_by_side(spark, training.fit, strongest_first)))
+    models = dict(zip(map(str, strongest_first), training.fit_each(strongest_first)))
     best, results = contest(evaluation, models)
     tries = [
         (float(name), row.eval_rows, row.positives, models[name].loss, row.roc_auc, name == best)

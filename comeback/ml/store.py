@@ -100,8 +100,11 @@ class ModelStore:
             (namespace, name, model.label, len(model.terms), model.terms[0].training_rows, model.terms[0].positives)
             for name, model in models.items()
         ]
-        columns = "model_namespace string, model_name string, label string, terms long, training_rows long, positives long"
-        return small_frame(self.spark, rows, columns)
+        return small_frame(
+            self.spark,
+            rows,
+            "model_namespace string, model_name string, label string, terms long, training_rows long, positives long",
+        )
 
     def _namespace(self, namespace: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{_folder_name(namespace)}")

@@ -14,13 +14,16 @@ from comeback.functions.figures import total
 from comeback.functions.shapes import named
 from comeback.ml.encoding import VECTOR, encode_as_vectors, fit_encoding
 from comeback.ml.model import INTERCEPT, NUMBER, LogisticModel, Term
+from comeback.session import side_by_side
 from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
 
 MAX_ITERATIONS = 200
-# Relative tolerance of the optimizer. It ends within about 1e-5 of the lowest mean loss; what is left is
-# the endless drift of weights for text values that only one class has.
+# Relative tolerances of the optimizer. Without a penalty it ends within about 1e-5 of the lowest mean loss;
+# what is left is the endless drift of weights for text values that only one class has. A penalty stops that
+# drift and gives a single minimum, which is worth following further.
 TOLERANCE = 1e-4
+PENALISED_TOLERANCE = 1e-5
 
 _OUTCOME, _COPIES, _WEIGHT = "_outcome", "_copies", "_weight"
 
@@ -99,7 +102,7 @@ class TrainingSet:
             family="binomial",
             regParam=penalty * self._variance_correction(vectors) if penalty else 0.0,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=PENALISED_TOLERANCE if penalty else TOLERANCE,
         ).fit(vectors)
         weights = fitted.coefficients.toArray().tolist()
         terms = [term._replace(weight=weight) for term, weight in zip(self.terms, weights, strict=True)]
@@ -107,6 +110,10 @@ class TrainingSet:
         intercept = Term(INTERCEPT, INTERCEPT, None, self.rows, self.positives, None, at_zero)
         return LogisticModel((intercept, *terms), self.label, tuple(fitted.summary.objectiveHistory))
 
+    def fit_each(self, penalties: Sequence[float]) -> list[LogisticModel]:
+        """One model per penalty, fitted at the same time on the same stored vectors."""
+        return side_by_side(self._vectors.sparkSession, self.fit, penalties)
+
     def _variance_correction(self, vectors: DataFrame) -> float:
         """Spark ML reads weights as reliabilities, not as repeat counts, when it estimates variances.
 

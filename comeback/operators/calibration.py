@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.figures import log_loss
-from comeback.operators.ordering import SLICE, in_slices, with_running_max
+from comeback.operators.ordering import SLICE, in_slices, task_per_slice, with_running_max
 from comeback.settings import LABEL
 
 
@@ -37,7 +37,7 @@ def fit_correction(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     the score range is pooled in its own task, and only the surviving steps meet. Their rates are distinct
     fractions, so n visits leave at most about n^(2/3) of them, and typically n^(1/3).
     """
-    slices = in_slices(outcomes, by, [F.col("prob")])
+    slices = task_per_slice(in_slices(outcomes, by, [F.col("prob")]))
     pooled = slices.groupBy(*by, SLICE).applyInPandas(_pool_neighbours, slices.schema).drop(SLICE)
     steps = pooled.groupBy(*by).applyInPandas(_pool_from_zero, pooled.schema)
     rate = F.col("positives") / F.col("visits")

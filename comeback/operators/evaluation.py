@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comeback.functions.figures import total
 from comeback.functions.shapes import melt, record
 from comeback.operators.lookups import Lookup
-from comeback.operators.ordering import SLICE, in_slices, sum_before, with_running_sums
+from comeback.operators.ordering import SLICE, in_slices, sum_before, task_per_slice, with_running_sums
 from comeback.operators.visits import identified_visits
 from comeback.settings import LABEL, VISITOR
 from comeback.sources.workspace import materialize
@@ -46,7 +46,7 @@ def auc_of_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     lower_in_slice = sum_before("negatives", Window.partitionBy(*by, SLICE).orderBy("score"))
     slices = (
-        in_slices(tallies, by, [F.col("score")])
+        task_per_slice(in_slices(tallies, by, [F.col("score")]))
         .withColumn("wins", positives * (lower_in_slice + negatives / 2))
         .groupBy(*by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))

@@ -52,8 +52,7 @@ def basic_features(
 
     Pass ``buyers`` to share one pass over the purchase history between several feature tables.
     """
-    visits = first_visits(sessions).where(in_any_window(windows, splits))
-    rows = describe_visits(visits, names, VISITOR, data_split(windows, splits))
+    rows = describe_visits(windowed_first_visits(sessions, windows, splits), names, VISITOR, "data_split")
     return with_label(rows, buyers or return_buyers(sessions)).drop(VISITOR)
 
 
@@ -64,9 +63,9 @@ def rich_features(
 
     Only ids of the scoring window leave the study, so only they get a separator between visitor and visit.
     """
-    visits = first_visits(sessions).where(in_any_window(windows, splits) & has_hits())
+    visits = windowed_first_visits(sessions, windows, splits).where(has_hits())
     separator = F.when(in_window(windows.score), "-").otherwise("")
-    rows = describe_visits(visits, RICH_FEATURES, VISITOR, data_split(windows, splits), session_key(separator))
+    rows = describe_visits(visits, RICH_FEATURES, VISITOR, "data_split", session_key(separator))
     return merge_repeats(with_label(rows, buyers or return_buyers(sessions)), "data_split")
 
 
@@ -85,18 +84,22 @@ def unlabelled_features(sessions: DataFrame) -> DataFrame:
     return describe_visits(visits, RICH_FEATURES, VISITOR, "visitid", "date")
 
 
-def split_first_visits(sessions: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
-    """Whole first visits with their label and their ``data_split``, which is ``none`` outside the windows."""
-    return with_label(first_visits(sessions).select("*", data_split(windows)), return_buyers(sessions))
+def windowed_first_visits(
+    sessions: DataFrame, windows: Windows = WINDOWS, splits: Sequence[str] = SPLITS
+) -> DataFrame:
+    """The whole first visits of the chosen windows, each with its window's name as ``data_split``."""
+    return first_visits(sessions).where(in_any_window(windows, splits)).select("*", data_split(windows, splits))
 
 
-def split_sizes(split_visits: DataFrame) -> DataFrame:
-    """Size and base rate of each set made by ``split_first_visits``."""
+def split_sizes(sessions: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
+    """Size and base rate of each window's first visits, and of those outside all windows (``none``)."""
+    visits = first_visits(sessions).select(VISITOR, data_split(windows), has_hits().alias("has_hits"))
     return (
-        split_visits.groupBy("data_split")
+        with_label(visits, return_buyers(sessions))
+        .groupBy("data_split")
         .agg(
             F.count("*").alias("first_visits"),
-            F.count_if(has_hits()).alias("with_hits"),
+            F.count_if("has_hits").alias("with_hits"),
             F.count_distinct(VISITOR).alias("visitors"),
             F.sum(LABEL).alias("positives"),
         )

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from comeback.functions.visits import action_types
 
 
-def hits(sessions: DataFrame, *carry: str) -> DataFrame:
-    """One row per hit: the carried session columns, ``hit_index`` from 1 and ``action_type``."""
-    rows = sessions.select(*carry, F.posexplode(action_types()).alias("hit_index", "action_type"))
+def hits(sessions: DataFrame, *carry: str, actions: str | None = None) -> DataFrame:
+    """One row per hit: the carried session columns, ``hit_index`` from 1 and ``action_type``.
+
+    ``actions`` may name a column that the hits' action types have already been extracted to.
+    """
+    rows = sessions.select(*carry, F.posexplode(actions or action_types()).alias("hit_index", "action_type"))
     return rows.withColumn("hit_index", F.col("hit_index").cast("long") + 1)
 
 
@@ -20,11 +23,6 @@ def product_lines(sessions: DataFrame, *carry: str) -> DataFrame:
     return per_hit.select(*carry, F.inline("lines"))
 
 
-def product_values(sessions: DataFrame, field: str) -> DataFrame:
-    """One field of every product line."""
-    return product_lines(sessions).select(field)
-
-
 def placed_product_lines(sessions: DataFrame, *carry: str) -> DataFrame:
     """Like ``product_lines``, plus each line's position in the visit and the action of its hit."""
     paired = F.arrays_zip(action_types().alias("action_type"), F.col("hits.product").alias("lines"))

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.dates import calendar_day, has_valid_date, month_text
+from comeback.functions.dates import calendar_day, month_text
 from comeback.functions.shapes import as_rows, record
 from comeback.functions.visits import DETAIL_VIEW, furthest_action, visit_kind
 from comeback.operators.features import feature
 from comeback.operators.flatten import placed_product_lines, product_lines
-from comeback.operators.labels import (
-    first_visits,
-    return_buyers,
-    return_purchases,
-    with_days_to_purchase,
-    with_label,
-)
-from comeback.operators.purchases import PRODUCT
-from comeback.settings import LABEL, VISITOR
+from comeback.operators.labels import first_visits, return_buyers, return_purchases, with_days_to_purchase, with_label
+from comeback.settings import LABEL, PRODUCT, REVENUE, VISITOR
 
 # Any hit, list click, detail view, add to basket, checkout, purchase. Removing from the basket (4) is no step.
 FUNNEL_STEPS = (0, 1, 2, 3, 5, 6)
@@ -45,8 +38,7 @@ def checkout_funnel(sessions: DataFrame) -> DataFrame:
 
 def return_purchase_cohorts(sessions: DataFrame) -> DataFrame:
     """Per month of first visit, how many weeks visitors took to buy on a return; null weeks if they never did."""
-    dated = first_visits(sessions).where(has_valid_date())
-    starts = dated.groupBy(VISITOR).agg(F.min(calendar_day()).alias("start"))
+    starts = first_visits(sessions).groupBy(VISITOR).agg(F.min(calendar_day()).alias("start")).dropna()
     weeks = F.floor(F.col("days_to_purchase") / 7).alias("weeks_later")
     tallies = (
         with_days_to_purchase(starts, F.col("start"), sessions)
@@ -63,7 +55,7 @@ def return_purchase_cohorts(sessions: DataFrame) -> DataFrame:
 def viewed_then_bought(sessions: DataFrame) -> DataFrame:
     """Per product viewed on first visits: viewers who bought on a return, and who bought that very product."""
     views = placed_product_lines(first_visits(sessions), VISITOR).where(F.col("action_type") == str(DETAIL_VIEW))
-    sales = product_lines(return_purchases(sessions), VISITOR).where(F.col("localproductrevenue") > 0)
+    sales = product_lines(return_purchases(sessions), VISITOR).where(F.col(REVENUE) > 0)
     contacts = views.select(VISITOR, PRODUCT, F.lit(True).alias("is_view")).unionByName(
         sales.select(VISITOR, PRODUCT, F.lit(False).alias("is_view"))
     )

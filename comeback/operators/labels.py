@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from comeback.functions.dates import calendar_day, data_split, has_valid_date, in_any_window, in_window
 from comeback.functions.figures import indicator
-from comeback.functions.visits import has_visitor, is_first_visit, is_return_purchase
+from comeback.functions.visits import action_types, has_visitor, is_first_visit, is_return_purchase
+from comeback.operators.flatten import hits
 from comeback.operators.lookups import Lookup
 from comeback.settings import LABEL, SPLITS, VISITOR, WINDOWS, Windows
 
@@ -42,6 +43,13 @@ def with_label(rows: DataFrame, buyers: Lookup) -> DataFrame:
     return buyers.join(rows).select(*rows.columns, F.coalesce(LABEL, F.lit(0)).alias(LABEL))
 
 
+def labelled_hits(sessions: DataFrame, buyers: Lookup, *carry: str) -> DataFrame:
+    """Hits with their visitor's label, which is joined to narrow rows before flattening multiplies them."""
+    visits = sessions.where(has_visitor()).select(VISITOR, *carry, action_types().alias("actions"))
+    rows = hits(with_label(visits, buyers), VISITOR, *carry, LABEL, actions="actions")
+    return rows.select(VISITOR, *carry, "hit_index", "action_type", LABEL)
+
+
 def with_days_to_purchase(rows: DataFrame, start: Column, sessions: DataFrame) -> DataFrame:
     """Add the days from ``start`` to the visitor's next return purchase, the same day included.
 

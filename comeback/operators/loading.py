@@ -9,7 +9,7 @@ from comeback.functions.dates import has_valid_date, in_window
 from comeback.functions.visits import hit_count, is_first_visit, list_length, products, visit_revenue, visit_units
 from comeback.settings import VISITOR, DateWindow
 from comeback.sources.export import accepted_visits, check_lines, rejected_lines
-from comeback.sources.tables import StoredTable
+from comeback.sources.tables import DailyTable, StoredTable
 from comeback.sources.workspace import cached
 
 
@@ -17,7 +17,7 @@ class SessionLoader:
     """A session table and the quarantine beside it. Every input row ends up in exactly one of the two."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.sessions = StoredTable(spark, f"{folder}/sessions", partition_by="date")
+        self.sessions = DailyTable(spark, f"{folder}/sessions")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def load_export(self, lines: DataFrame, **notes: object) -> SessionLoader:

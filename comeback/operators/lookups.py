@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from comeback.session import shuffle_partitions
 from comeback.sources.workspace import materialize
 
 BROADCAST_SETTING = "spark.comeback.broadcastBytes"
@@ -48,6 +49,10 @@ class Lookup:
         repeated = with_pieces(self.rows).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)))
         return salted.drop(_PIECES).join(repeated.drop(_PIECES).hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The facts whose key is in the lookup."""
+        return self.join(facts, "left_semi")
+
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that would fill over half a shuffle partition, and how many pieces each needs.
@@ -58,8 +63,8 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     probe = facts.select(F.xxhash64(*keys).alias(_HASH)).sample(_PROBE_FRACTION, seed=0)
     counts = materialize(probe.groupBy(_HASH).count())
     probed = counts.agg(F.sum("count")).first()[0] or 0
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.ceil(F.col("count") / max(probed / (2 * partitions), 1)).cast("int")
+    half_partition = max(probed / (2 * shuffle_partitions(facts.sparkSession)), 1)
+    pieces = F.ceil(F.col("count") / half_partition).cast("int")
     return counts.select(_HASH, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from comeback.operators.lookups import Lookup
+from comeback.session import shuffle_partitions
 from comeback.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -28,6 +29,11 @@ def in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Da
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window or grouping by slice. Left to hashing, several slices would share one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum over the rows that precede this one in an ordered window; 0 for the first."""
     return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -55,7 +61,7 @@ def with_running_sums(
         (F.col(f"_earlier_{name}") + sum_before(name, _within_slice(order))).alias(f"{name}_before")
         for name in columns
     ]
-    return _carry(placed, slices, earlier | totals).select(*rows.columns, *before, *totals)
+    return task_per_slice(_carry(placed, slices, earlier | totals)).select(*rows.columns, *before, *totals)
 
 
 def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[Column], column: str) -> DataFrame:
@@ -64,7 +70,7 @@ def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[Column]
     slices = placed.groupBy(_GROUP, SLICE).agg(F.max(column).alias(column))
     earlier = F.max(column).over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
     so_far = F.max(column).over(_within_slice(order).rowsBetween(Window.unboundedPreceding, 0))
-    carried = _carry(placed, slices, {"_earlier": earlier})
+    carried = task_per_slice(_carry(placed, slices, {"_earlier": earlier}))
     return carried.withColumn(column, F.greatest("_earlier", so_far)).select(*rows.columns)
 
 

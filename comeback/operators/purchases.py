@@ -16,9 +16,7 @@ from comeback.functions.visits import has_visitor, is_conversion, is_return_purc
 from comeback.operators.features import BASIC_FEATURES, TEXT_FEATURES, describe_visits, feature
 from comeback.operators.flatten import product_lines
 from comeback.operators.labels import first_visits, return_buyers, return_purchase_labels, with_label
-from comeback.settings import LABEL, VISITOR
-
-PRODUCT, CATEGORY = "v2productname", "v2productcategory"
+from comeback.settings import CATEGORY, LABEL, PRODUCT, QUANTITY, REVENUE, VISITOR
 
 
 def with_conversion_rate(counts: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def rolling_conversion(sessions: DataFrame, days: int = 28) -> DataFrame:
 
 
 def _sales() -> list[Column]:
-    return [F.sum("productquantity").alias("units_sold"), exact_sum("localproductrevenue").alias("micros")]
+    return [F.sum(QUANTITY).alias("units_sold"), exact_sum(REVENUE).alias("micros")]
 
 
 def product_sales(sessions: DataFrame) -> DataFrame:
@@ -116,7 +114,7 @@ def top_products_by_month(sessions: DataFrame, count: int = 5) -> DataFrame:
     per category and the shares need neither a second scan nor a window over the whole catalogue.
     """
     dated = sessions.where(has_valid_date()).select(visit_month(), "hits")
-    lines = product_lines(dated, "visit_month").where(F.col("localproductrevenue").isNotNull())
+    lines = product_lines(dated, "visit_month").where(F.col(REVENUE).isNotNull())
     shelf = ["visit_month", CATEGORY]
     sales = lines.groupingSets([[*shelf, PRODUCT], shelf], *shelf, PRODUCT).agg(
         *_sales(), F.grouping(PRODUCT).alias("is_total")

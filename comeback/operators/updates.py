@@ -15,7 +15,7 @@ from comeback.functions.figures import indicator
 from comeback.functions.visits import has_visitor, hit_count, is_return_purchase
 from comeback.operators.lookups import Lookup
 from comeback.settings import LABEL, VISITOR
-from comeback.sources.tables import KeyedTable, StoredTable
+from comeback.sources.tables import DailyTable, KeyedTable
 
 VISIT_KEY = (VISITOR, "visitid", "date")
 _VERSION_TYPES = {"update_id": "long", "exported_at": "timestamp_ntz"}
@@ -70,7 +70,7 @@ class RestatedSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/restated_sessions", partition_by=_DAY)
+        self.table = DailyTable(spark, f"{folder}/restated_sessions", _DAY)
         self.quarantine = KeyedTable(spark, f"{folder}/keyless_updates", ["update_id"])
 
     def start_from(self, sessions: DataFrame) -> RestatedSessions:

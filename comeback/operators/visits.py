@@ -18,7 +18,10 @@ from comeback.functions.visits import (
 from comeback.operators.features import PROGRESS
 from comeback.settings import SESSION_ID, VISITOR
 
-_LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+_LOSSLESS_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
 _SUMMED_TOTALS = ("transactions", "timeonsite", "pageviews")
 
 

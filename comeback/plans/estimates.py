@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import flatten, sketches
-from comeback.operators.purchases import PRODUCT
 from comeback.operators.scores import BY_SCORER
 from comeback.plans.inputs import read_labelled_scores, read_latest_scores
-from comeback.settings import AUDIENCE_SHARE, VISITOR
+from comeback.settings import AUDIENCE_SHARE, PRODUCT, VISITOR
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import StoredTable
 from comeback.sources.workspace import materialize, output_folder
@@ -41,10 +40,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Spot robots, traffic sources and products that dominate the data and could distort labels or rankings."""
-    sessions = SESSIONS.read(spark, data_dir)
+    sessions = SESSIONS.with_product_fields(PRODUCT).read(spark, data_dir)
     occurrences = {
         "visitor": sessions.select(VISITOR),
         "source": sessions.select("trafficsource.source"),
-        "product": flatten.product_values(sessions, PRODUCT),
+        "product": flatten.product_lines(sessions).select(PRODUCT),
     }
     return sketches.heavy_keys(occurrences, min_share)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +64,7 @@ def train_tree_challenger(
     modelling = open_modelling(spark, data_dir, output_dir, windows)
     rows = materialize(modelling.rows(RICH, "train"))
     training = RICH.training_set(rows)
-    logistic, forest = side_by_side(spark, lambda fit: fit(), [training.fit, lambda: Forest.train(rows, training.terms)])
+    logistic, forest = side_by_side(spark, call, [training.fit, partial(Forest.train, rows, training.terms)])
     forest.save(modelling.store, NAMESPACE, "forest_challenger")
     return challenge(modelling.rows(RICH, "eval"), logistic, forest)
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.functions.visits import has_visitor
 from comeback.ml.encoding import encode_as_cells, fit_encoding
 from comeback.ml.store import ModelStore
-from comeback.operators import diagnostics, features, flatten, labels, updates
+from comeback.operators import diagnostics, features, labels, updates
 from comeback.settings import LABEL, NAMESPACE, SESSION_ID, VISITOR, WINDOWS, Windows
 from comeback.sources.inputs import SESSION_UPDATES, SESSIONS
 from comeback.sources.tables import KeyedTable, StoredTable
@@ -36,11 +35,9 @@ def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def labelled_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every hit with its visitor's label, which is attached before flattening multiplies the rows."""
+    """List every hit with whether its visitor bought on a return visit."""
     sessions = SESSIONS.read(spark, data_dir)
-    labelled = labels.with_label(sessions.where(has_visitor()), labels.return_buyers(sessions))
-    hits = flatten.hits(labelled, *updates.VISIT_KEY, LABEL)
-    return hits.select(*updates.VISIT_KEY, "hit_index", "action_type", LABEL)
+    return labels.labelled_hits(sessions, labels.return_buyers(sessions), "visitid", "date")
 
 
 def horizon_labels(spark: SparkSession, data_dir: str, as_of: str = WINDOWS.score.end, days: int = 30) -> DataFrame:
@@ -57,9 +54,9 @@ def first_visit_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
 ) -> DataFrame:
     """Store the first visits of each date window as a data set of its own, and report sizes and base rates."""
-    visits = features.split_first_visits(SESSIONS.read(spark, data_dir), windows)
-    _split_table(spark, output_dir, "first_visits").replace(visits.where(F.col("data_split") != "none"))
-    return features.split_sizes(visits)
+    sessions = SESSIONS.read(spark, data_dir)
+    _split_table(spark, output_dir, "first_visits").replace(features.windowed_first_visits(sessions, windows))
+    return features.split_sizes(sessions, windows)
 
 
 def basic_features(

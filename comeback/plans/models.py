@@ -14,7 +14,7 @@ from comeback.ml.training import TrainingSet
 from comeback.operators import targeting
 from comeback.plans.inputs import open_modelling
 from comeback.session import side_by_side, small_frame
-from comeback.settings import AUDIENCE_SHARE, LABEL, NAMESPACE, SPLITS, WINDOWS, Windows
+from comeback.settings import AUDIENCE_SHARE, LABEL, NAMESPACE, SESSION_ID, SPLITS, WINDOWS, Windows
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import StoredTable
 from comeback.sources.workspace import output_folder
@@ -79,7 +79,9 @@ def predict_return_buyers(
     """Store the nine-feature model's predictions for the latest first visits; predicted buyers come first."""
     predictions = _store_predictions(spark, data_dir, output_folder(spark, output_dir), windows)
     probs = {f"prob_{outcome}": scoring.predicted_probability(outcome) for outcome in (1, 0)}
-    return predictions.withColumns(probs).drop(f"predicted_{LABEL}_probs").orderBy(F.desc(f"predicted_{LABEL}"))
+    # Sorting by class alone would put all of class 0, which is nearly everyone, into one task.
+    order = [F.desc(f"predicted_{LABEL}"), F.desc("prob_1"), SESSION_ID]
+    return predictions.withColumns(probs).drop(f"predicted_{LABEL}_probs").orderBy(*order)
 
 
 def target_top_visitors(

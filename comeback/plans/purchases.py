@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import journeys, purchases, transitions, visits
+from comeback.settings import PRODUCT, REVENUE
 from comeback.sources.inputs import SESSIONS
 
 
@@ -70,4 +71,4 @@ def return_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewed_then_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per product seen on a first visit, the viewers who later buy anything and who buy that product."""
-    return journeys.viewed_then_bought(SESSIONS.read(spark, data_dir))
+    return journeys.viewed_then_bought(SESSIONS.with_product_fields(PRODUCT, REVENUE).read(spark, data_dir))

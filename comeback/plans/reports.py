@@ -11,12 +11,13 @@ from comeback.functions.figures import exact_sum, indicator, money, percentage,
 from comeback.operators import flatten, labels, purchases
 from comeback.operators.features import BASIC_FEATURES, PROGRESS, describe_visits, feature
 from comeback.operators.loading import flat_fields
-from comeback.operators.purchases import CATEGORY
 from comeback.operators.summaries import one_row
 from comeback.operators.updates import VISIT_KEY
-from comeback.settings import LABEL, VISITOR, WINDOWS, Windows
+from comeback.settings import CATEGORY, LABEL, QUANTITY, REVENUE, VISITOR, WINDOWS, Windows
 from comeback.sources.inputs import SESSIONS
 
+_WITH_REVENUE = SESSIONS.with_product_fields(REVENUE)
+
 # A visit's stage is the first whose action code it reached.
 _STAGES = ((6, "ordered"), (5, "in checkout"), (3, "filled basket"), (1, "saw products"), (0, "browsed"))
 
@@ -94,9 +95,9 @@ def evaluation_window_traffic(spark: SparkSession, data_dir: str, windows: Windo
 
 def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the shop's traffic totals and its sales totals side by side in one row."""
-    sessions = SESSIONS.read(spark, data_dir)
+    sessions = _WITH_REVENUE.read(spark, data_dir)
     traffic = sessions.agg(F.count("*").alias("sessions"), F.count_distinct(VISITOR).alias("visitors"))
-    sales = flatten.product_lines(sessions).agg(F.sum("localproductrevenue").alias("revenue_micros"))
+    sales = flatten.product_lines(sessions).agg(F.sum(REVENUE).alias("revenue_micros"))
     return one_row(traffic, sales).withColumn("micros_per_visitor", F.try_divide("revenue_micros", "visitors"))
 
 
@@ -113,16 +114,16 @@ def visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count purchases by how many of their product lines carry revenue."""
-    paid_lines = visits.list_length(F.array_compact(visits.product_field("localproductrevenue")))
-    baskets = SESSIONS.read(spark, data_dir).where(visits.is_purchase()).select(paid_lines.alias("paid_lines"))
+    paid_lines = visits.list_length(F.array_compact(visits.products()[REVENUE]))
+    baskets = _WITH_REVENUE.read(spark, data_dir).where(visits.is_purchase()).select(paid_lines.alias("paid_lines"))
     return baskets.groupBy("paid_lines").agg(F.count("*").alias("purchases"))
 
 
 def first_visit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what future return buyers and other visitors do on their first visits, hit by hit."""
     sessions = SESSIONS.read(spark, data_dir)
-    labelled = labels.with_label(labels.first_visits(sessions), labels.return_buyers(sessions))
-    return flatten.hits(labelled, LABEL).groupBy(LABEL, "action_type").agg(F.count("*").alias("hits"))
+    hits = labels.labelled_hits(labels.first_visits(sessions), labels.return_buyers(sessions))
+    return hits.groupBy(LABEL, "action_type").agg(F.count("*").alias("hits"))
 
 
 def action_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def sessions_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each country's revenue, exactly and then to whole cents."""
-    rows = SESSIONS.read(spark, data_dir).select(feature("country"), visits.visit_revenue().alias("micros"))
+    rows = _WITH_REVENUE.read(spark, data_dir).select(feature("country"), visits.visit_revenue().alias("micros"))
     return rows.groupBy("country").agg(money(exact_sum("micros")).cast("double").alias("revenue"))
 
 
@@ -206,14 +207,12 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the units and revenue of every product category."""
-    by_category = flatten.product_lines(SESSIONS.read(spark, data_dir)).groupBy(CATEGORY)
-    return by_category.agg(
-        F.sum("productquantity").alias("units_sold"), F.sum("localproductrevenue").alias("revenue_micros")
-    )
+    lines = flatten.product_lines(SESSIONS.with_product_fields(CATEGORY, QUANTITY, REVENUE).read(spark, data_dir))
+    return lines.groupBy(CATEGORY).agg(F.sum(QUANTITY).alias("units_sold"), F.sum(REVENUE).alias("revenue_micros"))
 
 
 def customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everyone who ever bought, the highest revenue first."""
-    bought = SESSIONS.read(spark, data_dir).where(visits.has_visitor() & visits.is_purchase())
+    bought = _WITH_REVENUE.read(spark, data_dir).where(visits.has_visitor() & visits.is_purchase())
     customers = bought.groupBy(VISITOR).agg(F.sum(visits.visit_revenue()).alias("revenue_micros"))
     return customers.orderBy(F.desc("revenue_micros"), VISITOR)

@@ -27,7 +27,11 @@ def score_with_stored_model(
 
 
 def class_probabilities(
-    spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, name: str = IMPORTED_MODEL, windows: Windows = WINDOWS
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = NAMESPACE,
+    name: str = IMPORTED_MODEL,
+    windows: Windows = WINDOWS,
 ) -> DataFrame:
     """Give each latest first visit its predicted class and one row per class with that class's probability."""
     model = read_revisions(MODEL_WEIGHTS.read(spark, data_dir), namespace, name)[-1]

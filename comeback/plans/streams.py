@@ -67,7 +67,8 @@ def stream_score_first_visits(
     """Score first visits as they arrive with a named model, and keep a live list of promising visitors."""
     folder = output_folder(spark, output_dir)
     model = read_revisions(MODEL_WEIGHTS.read(spark, data_dir), namespace, name)[-1]
-    return scoring.promising_visitors(replay(spark, SESSIONS, data_dir, folder), model, folder).catch_up()
+    sessions = replay(spark, SESSIONS.without("product"), data_dir, folder)
+    return scoring.promising_visitors(sessions, model, folder).catch_up()
 
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

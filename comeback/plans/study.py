@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,13 @@ from comeback.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-_REPORTS = {
-    "conversion_rate": purchases.conversion_rate,
-    "top_products": purchases.top_products,
-    "return_buyer_counts": purchases.return_buyer_counts,
-    "longest_first_visits": purchases.longest_first_visits,
-}
+_REPORTS = (
+    purchases.conversion_rate,
+    purchases.top_products,
+    purchases.return_buyer_counts,
+    purchases.longest_first_visits,
+)
+_MODEL_FIGURES = ("basic_auc", "rich_auc", "lift")
 
 
 def run_propensity_study(
@@ -49,60 +52,72 @@ def run_propensity_study(
     lines = EXPORT_LINES.read(spark, data_dir)
     stages = _Stages(spark, output_folder(spark, output_dir), _fingerprint(lines))
     loader = SessionLoader(spark, stages.folder)
-    stages.ensure(loader.sessions, lambda notes: loader.load_export(lines, **notes))
+    stages.ensure(loader.sessions, partial(loader.load_export, lines))
     sessions = loader.sessions.read()
 
-    modelling = Modelling(sessions, ModelStore.inside(spark, stages.folder), windows)
+    windowed = stages.given(windows)
+    modelling = Modelling(sessions, stages.store, windows)
+    basic_rows = windowed.table("basic_features", partial(modelling.rows, BASIC, *SPLITS), "data_split")
+    rich_rows = windowed.table("rich_features", partial(modelling.rows, RICH, *SPLITS), "data_split")
     branches = [
-        lambda: _explore(stages, sessions),
-        lambda: _model(stages.given(windows), modelling, BASIC, "basic")[-1],
-        lambda: _model_and_target(stages.given(windows), modelling, share),
+        partial(_explore, stages, sessions),
+        partial(_basic_model, windowed, basic_rows),
+        partial(_rich_model, windowed, rich_rows, share),
     ]
     figures = one_row(
         sessions.agg(F.count("*").alias("lines_loaded")),
         loader.quarantine.read().agg(F.count("*").alias("lines_rejected")),
-        *side_by_side(spark, lambda branch: branch(), branches),
+        *side_by_side(spark, call, branches),
     )
-    return figures.select(*figures.drop("basic_auc", "rich_auc", "lift").columns, "basic_auc", "rich_auc", "lift")
+    return figures.select(*figures.drop(*_MODEL_FIGURES).columns, *_MODEL_FIGURES)
 
 
+@dataclass(frozen=True)
 class _Stages:
     """Runs a stage unless its output was already made from the same ``basis``."""
 
-    def __init__(self, spark: SparkSession, folder: str, basis: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.basis = basis
+    spark: SparkSession
+    folder: str
+    basis: str
+
+    @property
+    def store(self) -> ModelStore:
+        return ModelStore.inside(self.spark, self.folder)
 
     def given(self, parameter: object) -> _Stages:
         """For stages that also depend on this parameter."""
-        return _Stages(self.spark, self.folder, f"{self.basis} {parameter!r}")
+        return replace(self, basis=f"{self.basis}; {parameter!r}")
 
-    def ensure(self, output: StoredTable, write: Callable[[dict], object]) -> None:
-        if output.notes().get("made_from") == self.basis:
-            log.info("keeping %s", output.path)
-        else:
-            log.info("making %s", output.path)
-            write({"made_from": self.basis})
+    def ensure(self, output: StoredTable, write: Callable[..., object]) -> None:
+        is_finished = output.notes().get("made_from") == self.basis
+        log.info("%s %s", "keeping" if is_finished else "making", output.path)
+        if not is_finished:
+            write(made_from=self.basis)
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         output = StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
-        self.ensure(output, lambda notes: output.replace(build(), **notes))
+        self.ensure(output, lambda **notes: output.replace(build(), **notes))
         return output.read()
 
+    def model(self, recipe: Recipe, rows: DataFrame) -> LogisticModel:
+        def train(**notes: object) -> None:
+            self.store.save(NAMESPACE, recipe.name, recipe.training_set(only_split(rows, "train")).fit(), **notes)
+
+        self.ensure(self.store.table(NAMESPACE, recipe.name), train)
+        return self.store.load(NAMESPACE, recipe.name)
+
 
 def _fingerprint(lines: DataFrame) -> str:
     """Changes whenever an input file is added, removed or rewritten. No column of the files is read."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = lines.select(file.alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
-    return hashlib.sha256(repr(tuple(files)).encode()).hexdigest()[:16]
+    count, checksum = lines.select(file.alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{count} files with checksum {checksum}"
 
 
 def _explore(stages: _Stages, sessions: DataFrame) -> DataFrame:
-    def report(name: str) -> DataFrame:
-        return stages.table(f"reports/{name}", lambda: _REPORTS[name](sessions))
-
-    conversion, products, buyers, longest = map(report, _REPORTS)
+    conversion, products, buyers, longest = (
+        stages.table(f"reports/{report.__name__}", partial(report, sessions)) for report in _REPORTS
+    )
     return one_row(
         conversion,
         products.agg(F.max("revenue").alias("top_product_revenue")),
@@ -111,28 +126,22 @@ def _explore(stages: _Stages, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _model(
-    stages: _Stages, modelling: Modelling, recipe: Recipe, title: str
-) -> tuple[DataFrame, LogisticModel, DataFrame]:
-    """Store a model's features, the model and its evaluation; return the first two and its headline figures."""
-    store = modelling.store
-    rows = stages.table(f"{title}_features", lambda: modelling.rows(recipe, *SPLITS), "data_split")
+def _evaluate(stages: _Stages, title: str, model: LogisticModel, rows: DataFrame) -> DataFrame:
+    evaluation = stages.table(f"reports/{title}_evaluation", partial(evaluate_model, only_split(rows, "eval"), model))
+    train_rows = F.lit(model.intercept.training_rows).cast("long").alias(f"{title}_train_rows")
+    return evaluation.select(train_rows, F.col("roc_auc").alias(f"{title}_auc"))
 
-    def train(notes: dict) -> None:
-        store.save(NAMESPACE, recipe.name, recipe.training_set(only_split(rows, "train")).fit(), **notes)
 
-    stages.ensure(store.table(NAMESPACE, recipe.name), train)
-    model = modelling.load(recipe)
-    evaluation = stages.table(f"reports/{title}_evaluation", lambda: evaluate_model(only_split(rows, "eval"), model))
-    train_rows = F.lit(model.intercept.training_rows).cast("long").alias(f"{title}_train_rows")
-    return rows, model, evaluation.select(train_rows, F.col("roc_auc").alias(f"{title}_auc"))
+def _basic_model(stages: _Stages, rows: DataFrame) -> DataFrame:
+    return _evaluate(stages, "basic", stages.model(BASIC, rows), rows)
 
 
-def _model_and_target(stages: _Stages, modelling: Modelling, share: float) -> DataFrame:
-    rows, model, figures = _model(stages, modelling, RICH, "rich")
-    predictions = stages.table("predictions", lambda: predict(only_split(rows, "score"), model))
-    ranking = stages.table("ranking", lambda: rank_predictions(predictions))
-    stages = stages.given(share)
-    stages.table("audience", lambda: ranking.where(targeting.in_audience(share)))
-    gains = stages.table("reports/audience_metrics", lambda: targeting.audience_metrics(ranking, share=share))
+def _rich_model(stages: _Stages, rows: DataFrame, share: float) -> DataFrame:
+    model = stages.model(RICH, rows)
+    figures = _evaluate(stages, "rich", model, rows)
+    predictions = stages.table("predictions", partial(predict, only_split(rows, "score"), model))
+    ranking = stages.table("ranking", partial(rank_predictions, predictions))
+    sized = stages.given(share)
+    sized.table("audience", lambda: ranking.where(targeting.in_audience(share)))
+    gains = sized.table("reports/audience_metrics", partial(targeting.audience_metrics, ranking, share=share))
     return one_row(figures, gains.select(F.col("visits").alias("scored_rows"), "audience_size", "lift"))

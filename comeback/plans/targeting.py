@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from comeback.operators import bootstrap, targeting
 from comeback.operators.scores import BY_SCORER
 from comeback.plans.inputs import read_labelled_scores, read_latest_scores
-from comeback.settings import AUDIENCE_SHARE, LABEL, SESSION_ID, VISITOR
+from comeback.settings import AUDIENCE_SHARE, LABEL, REVENUE, SESSION_ID, VISITOR
 from comeback.sources.folders import folder_name
 from comeback.sources.inputs import SESSIONS, VISIT_SCORES
-from comeback.sources.tables import StoredTable
+from comeback.sources.tables import DailyTable, StoredTable
 from comeback.sources.workspace import output_folder
 
 
@@ -25,17 +25,21 @@ def top_fraction(
 ) -> DataFrame:
     """Export each scorer's top share of first visits to a folder of its own, replacing the earlier audiences."""
     chosen = _ranked(read_latest_scores(spark, data_dir), VISITOR).where(targeting.in_audience(share))
-    columns = ["score_id", "scorer", VISITOR, SESSION_ID, "prob"]
+    rows = chosen.select("score_id", "scorer", VISITOR, SESSION_ID, "prob")
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/audiences", partition_by="audience")
-    return table.replace(chosen.select(*columns, folder_name(F.col("scorer")).alias("audience"))).read().select(*columns)
+    return table.replace(rows.withColumn("audience", folder_name(F.col("scorer")))).read().drop("audience")
 
 
 def daily_audiences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer: str = "fine", share: float = AUDIENCE_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: str = "fine",
+    share: float = AUDIENCE_SHARE,
 ) -> DataFrame:
     """Store a contact list per day from that day's top scores, never contacting a visitor twice."""
     log = VISIT_SCORES.read(spark, data_dir).where(F.col("scorer") == scorer)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/contact_lists", partition_by="contact_day")
+    table = DailyTable(spark, f"{output_folder(spark, output_dir)}/contact_lists", "contact_day")
     return table.replace(targeting.daily_audiences(log, share)).read()
 
 
@@ -73,7 +77,8 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_revenue_capture(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:
     """Measure how much of the return-visit revenue each audience accounts for."""
     ranked = _ranked(read_latest_scores(spark, data_dir), VISITOR)
-    return targeting.audience_revenue_capture(ranked, SESSIONS.read(spark, data_dir), BY_SCORER, share)
+    sessions = SESSIONS.with_product_fields(REVENUE).read(spark, data_dir)
+    return targeting.audience_revenue_capture(ranked, sessions, BY_SCORER, share)
 
 
 def bootstrap_audience_lift(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:

@@ -30,11 +30,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on ``local_cores`` cores of this machine, or else on the submitting cluster."""
     builder = SparkSession.builder.appName("comeback").config(map=_DEFAULTS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
-        )
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -51,6 +47,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn model parameters or a few summary rows into a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

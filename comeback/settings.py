@@ -10,6 +10,12 @@ VISITOR = "fullvisitorid"
 SESSION_ID = "unique_session_id"
 LABEL = "will_buy_on_return_visit"
 
+# The fields of a product line. Revenue is in millionths of a currency unit.
+PRODUCT = "v2productname"
+CATEGORY = "v2productcategory"
+QUANTITY = "productquantity"
+REVENUE = "localproductrevenue"
+
 # Where the study's models live in the model store.
 NAMESPACE = "ecommerce"
 BASIC_MODEL = "classification_model"

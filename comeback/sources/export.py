@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
@@ -20,6 +20,13 @@ _STRICT_JSON = {
 }
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered JSON-lines files, plain or compressed, as a table of export lines."""
+    lines = spark.read.text(str(path))
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return lines.select(line_id, "_metadata.file_name", F.col("value").alias("payload"))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add to each line either its typed ``visit`` or the ``reason`` why it cannot be loaded.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from comeback.session import default_settings
+from comeback.settings import CATEGORY, PRODUCT, QUANTITY, REVENUE
 from comeback.sources import schemas
 
 
@@ -19,9 +20,13 @@ class InputTable:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def without(self, column: str) -> InputTable:
-        """The same table, declared without a column that a job has no use for."""
-        return InputTable(self.name, StructType([field for field in self.schema if field.name != column]))
+    def without(self, *fields: str) -> InputTable:
+        """The same table, declared without fields that a job has no use for."""
+        return InputTable(self.name, schemas.without(self.schema, fields))
+
+    def with_product_fields(self, *kept: str) -> InputTable:
+        """Spark prunes unused fields by itself, except inside a list within a list. This does it for products."""
+        return self.without(*{PRODUCT, CATEGORY, QUANTITY, REVENUE}.difference(kept))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))

@@ -22,7 +22,7 @@ def replay(spark: SparkSession, table: InputTable, data_dir: str, folder: str, b
     copy = StoredTable(spark, f"{folder}/replay/{table.name}")
     files = len(rows.inputFiles())
     if files < max(batches, 2) and not copy.exists():
-        StoredTable(spark, copy.path, rows_per_file=math.ceil(rows.count() / batches)).replace(rows)
+        StoredTable(spark, copy.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
     if copy.exists():
         files, (path,) = len(copy.read().inputFiles()), copy.folders()
     files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)

@@ -5,7 +5,7 @@ Reading with a declared schema skips inference, keeps ``date`` as text and leave
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 
 from pyspark.sql.types import (
     ArrayType,
@@ -36,11 +36,18 @@ def reshape(
     return leaf(kind)
 
 
+def without(kind: DataType, names: Container[str]) -> DataType:
+    """The same nesting less the named fields, at whatever depth they are."""
+    if isinstance(kind, StructType):
+        return struct(**{field.name: without(field.dataType, names) for field in kind if field.name not in names})
+    return ArrayType(without(kind.elementType, names)) if isinstance(kind, ArrayType) else kind
+
+
+_PRODUCT = struct(v2ProductName=TEXT, v2ProductCategory=TEXT, productQuantity=INTEGER, localProductRevenue=INTEGER)
+
+
 def _visit(visit_extras: dict[str, DataType], hit_extras: dict[str, DataType]) -> StructType:
-    product = struct(
-        v2ProductName=TEXT, v2ProductCategory=TEXT, productQuantity=INTEGER, localProductRevenue=INTEGER
-    )
-    hit = struct(**hit_extras, eCommerceAction=struct(action_type=TEXT), product=ArrayType(product))
+    hit = struct(**hit_extras, eCommerceAction=struct(action_type=TEXT), product=ArrayType(_PRODUCT))
     return struct(
         fullVisitorId=TEXT,
         visitId=INTEGER,

@@ -14,12 +14,14 @@ table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comeback.session import default_settings
 from comeback.sources.folders import Folder
 
 _WRITE = "write_id"
@@ -27,19 +29,17 @@ _SEQUENCE = "upsert_sequence"
 
 
 class StoredTable:
-    """A Parquet table at ``path``, optionally with a folder per value of the column ``partition_by``.
+    """A Parquet table at ``path``, optionally with a folder for each of the few values of ``partition_by``.
 
     Every write can carry ``notes``, such as the last batch or the finished days. They take effect in the
     same instant as its rows, which is what lets a job resume without losing or repeating work.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **options: object) -> None:
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
-        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._writer_options = options
         self._commits = Folder(spark, f"{path}/_commits")
         self._number = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
 
@@ -69,15 +69,15 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
-    def replace(self, rows: DataFrame, **notes: object) -> StoredTable:
+    def replace(self, rows: DataFrame, **notes: object) -> Self:
         """Make these rows the whole table."""
         return self._write(rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes: object) -> StoredTable:
+    def append(self, rows: DataFrame, **notes: object) -> Self:
         commit = self._current()
         return self._write(rows, commit["folders"], commit["notes"] | notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Container[str], **notes: object) -> StoredTable:
+    def replace_partitions(self, rows: DataFrame, partitions: Container[str], **notes: object) -> Self:
         """Make these rows the whole of the given partitions, emptying any that they leave out."""
         commit = self._current()
         kept = [folder for folder in commit["folders"] if _value(folder) not in partitions]
@@ -87,23 +87,38 @@ class StoredTable:
         number = self.commit_number()
         return self._commits.read_json(_commit_name(number)) if number else {"folders": [], "notes": {}}
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> StoredTable:
+    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> Self:
+        if kept and _columns(rows.schema) != _columns(StructType.fromJson(self._current()["schema"])):
+            raise ValueError(f"the new rows do not have the columns of the table at {self.path}")
         number = self.commit_number() + 1
         name = f"{_WRITE}={number}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/{name}"
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-            writer.options(**self._options).parquet(target)
-            written = [f"{name}/{partition}" for partition in Folder(self.spark, target).names()]
-        else:
-            rows.write.options(**self._options).parquet(target)
-            written = [name]
+        target = Folder(self.spark, f"{self.path}/{name}")
+        rows.write.options(**self._writer_options).parquet(target.path, partitionBy=self.partition_by)
+        written = [f"{name}/{partition}" for partition in target.names()] if self.partition_by else [name]
         commit = {"schema": rows.schema.jsonValue(), "folders": kept + written, "notes": notes}
         self._commits.publish_json(_commit_name(number), commit)
         return self
 
 
+class DailyTable(StoredTable):
+    """A stored table with a folder per day. With hundreds of folders, the number of files has to be managed."""
+
+    def __init__(self, spark: SparkSession, path: str, day_column: str = "date") -> None:
+        super().__init__(spark, path, day_column)
+
+    def read(self, partitions: Container[str] | None = None) -> DataFrame:
+        # List the folders in one wave of tasks, not in a task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return super().read(partitions)
+
+    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> Self:
+        # Rebalancing gathers a small day into one file and spreads a large one over many tasks. Small days are
+        # still shared out over all cores, because creating their files takes longer than filling them.
+        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            return super()._write(rows.hint("rebalance", self.partition_by), kept, notes)
+
+
 class KeyedTable:
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
@@ -130,19 +145,19 @@ class KeyedTable:
     def notes(self) -> dict:
         return self.stored.notes()
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Spark applies a filter or semi join on the keys before picking."""
-        rows = self.stored.read()
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key. ``narrow`` may drop unwanted keys before anything is shuffled."""
+        rows = narrow(self.stored.read())
         if len(self.stored.folders()) > 1:
             best_first = Window.partitionBy(*self.keys).orderBy(*self._prefer, F.desc(_SEQUENCE))
             rows = rows.withColumn(_SEQUENCE, F.row_number().over(best_first)).where(F.col(_SEQUENCE) == 1)
         return rows.drop(_SEQUENCE)
 
-    def replace(self, rows: DataFrame, **notes: object) -> KeyedTable:
+    def replace(self, rows: DataFrame, **notes: object) -> Self:
         self.stored.replace(self._stamped(rows), **notes)
         return self
 
-    def upsert(self, rows: DataFrame, **notes: object) -> KeyedTable:
+    def upsert(self, rows: DataFrame, **notes: object) -> Self:
         """Add or replace rows, of which there must be at most one per key."""
         if len(self.stored.folders()) >= self._max_writes:
             self.replace(self.read(), **self.notes())
@@ -157,5 +172,9 @@ def _commit_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from comeback.functions.figures import total
 from comeback.functions.visits import products
 from comeback.operators.lookups import Lookup
-from comeback.operators.purchases import CATEGORY, PRODUCT
 from comeback.operators.updates import VISIT_KEY, keyless_updates, newest_versions
-from comeback.sources.tables import StoredTable
+from comeback.settings import CATEGORY, PRODUCT, QUANTITY, REVENUE
+from comeback.sources.tables import KeyedTable, StoredTable
 from comeback.sources.workspace import materialize
 from comeback.streaming.ingest import NewestVisits
 from comeback.streaming.live import LiveTable, is_new_batch
 
-_SUMMED = {"units_sold": "productquantity", "revenue_micros": "localproductrevenue"}
+_SUMMED = {"units_sold": QUANTITY, "revenue_micros": REVENUE}
 _VERSION = ("exported_at", "update_id")
 
 
@@ -33,9 +33,7 @@ def product_revenue(updates: DataFrame, folder: str) -> LiveTable:
         if not is_new_batch(visits.table, batch):
             return
         visits.quarantine.upsert(keyless_updates(rows), batch=batch)
-        arrivals = newest_versions(rows.select(*VISIT_KEY, *_VERSION, products().alias("lines")))
-        held = visits.table.read() if visits.table.exists() else arrivals.limit(0)
-        winners = materialize(_displacing(arrivals, held))
+        winners = materialize(_displacing(newest_versions(rows), visits.table))
         if is_new_batch(totals, batch):
             changes = _line_changes(winners, "lines", 1).unionByName(_line_changes(winners, "old_lines", -1))
             totals.replace(_added_up(changes.unionByName(totals.read()) if totals.exists() else changes), batch=batch)
@@ -44,12 +42,15 @@ def product_revenue(updates: DataFrame, folder: str) -> LiveTable:
     def read() -> DataFrame:
         return totals.read().select(PRODUCT, CATEGORY, "product_lines", *_SUMMED)
 
-    return LiveTable(spark, folder, updates.writeStream.foreachBatch(take), read)
+    versions = updates.select(*VISIT_KEY, *_VERSION, products().alias("lines"))
+    return LiveTable(spark, folder, versions.writeStream.foreachBatch(take), read)
 
 
-def _displacing(arrivals: DataFrame, held: DataFrame) -> DataFrame:
+def _displacing(arrivals: DataFrame, held: KeyedTable) -> DataFrame:
     """The arrivals that are newer than what is held, each with the ``old_lines`` that it displaces."""
-    contested = Lookup(arrivals.select(*VISIT_KEY), VISIT_KEY).join(held, "left_semi")
+    if not held.exists():
+        return arrivals.withColumn("old_lines", F.lit(None).cast(arrivals.schema["lines"].dataType))
+    contested = held.read(narrow=Lookup(arrivals.select(*VISIT_KEY), VISIT_KEY).matching)
     old = contested.select(*VISIT_KEY, F.struct(*_VERSION).alias("old_version"), F.col("lines").alias("old_lines"))
     is_newer = F.col("old_version").isNull() | (F.struct(*_VERSION) > F.col("old_version"))
     return arrivals.join(old, list(VISIT_KEY), "left").where(is_newer).drop("old_version")

@@ -23,9 +23,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def tuples(rows: DataFrame | pa.Table, keep_order: bool = False) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fetched = list(zip(*(column.to_pylist() for column in table.columns)))
+    if keep_order:
+        return fetched
     is_real = [pa.types.is_floating(kind) for kind in table.schema.types]
     exact_first = sorted(range(len(is_real)), key=is_real.__getitem__)
-    return fetched if keep_order else sorted(fetched, key=lambda row: [(row[at] is None, row[at]) for at in exact_first])
+    return sorted(fetched, key=lambda row: [(row[at] is None, row[at]) for at in exact_first])
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:

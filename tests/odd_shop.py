@@ -148,7 +148,8 @@ class OddShop:
     def updates(self, sessions: list[dict]) -> list[dict]:
         rows = []
         for update_id, old in enumerate(self.random.choices(sessions[:300], k=400)):
-            version = self.visit(f"new{update_id % 20}", 1, 0.7, self.mostly(None, [1], 0.4), self.mostly(None, [1], 0.4))
+            new, transactions = self.mostly(None, [1], 0.4), self.mostly(None, [1], 0.4)
+            version = self.visit(f"new{update_id % 20}", 1, 0.7, new, transactions)
             key = self.mostly({name: old[name] for name in ("fullvisitorid", "visitid", "date")}, [{}], 0.2)
             rows.append(update(update_id, self.random.randint(1, 3), version | key))
         rows += [rows[0]] * 200 + self.random.sample(rows, 30)

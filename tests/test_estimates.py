@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,7 +75,8 @@ def test_engagement_quantiles(spark, data_dir):
 
 
 def test_audience_cutoff(spark, data_dir):
-    for result, rows in matched(estimates.approx_audience_cutoff(spark, data_dir), exact("FROM ranked", data_dir), "scorer"):
+    truth = exact("FROM ranked", data_dir)
+    for result, rows in matched(estimates.approx_audience_cutoff(spark, data_dir), truth, "scorer"):
         probs, cutoff = column(rows, "prob"), result["cutoff"]
         counts = len(probs), (probs > cutoff).sum(), (probs == cutoff).sum()
         assert (result["visits"], result["above_cutoff"], result["at_cutoff"]) == counts
@@ -139,7 +141,8 @@ def test_bootstrap_reruns_agree_however_the_work_is_split(spark, odd_shop, reque
 
 def test_calibration_is_the_isotonic_fit(spark, data_dir):
     truth = exact(
-        "SELECT scorer, prob, count(*) AS visits, sum(bought)::BIGINT AS positives FROM judged GROUP BY ALL ORDER BY ALL",
+        """SELECT scorer, prob, count(*) AS visits, sum(bought)::BIGINT AS positives
+           FROM judged GROUP BY ALL ORDER BY ALL""",
         data_dir,
     )
     fits = [isotonic(column(rows, "visits"), column(rows, "positives")) for rows in grouped(truth, "scorer").values()]
@@ -160,7 +163,7 @@ def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, shop, tmp_
 def test_purchase_chances_solve_the_chain(spark, data_dir):
     moves = defaultdict(Counter)
     for row in exact("SELECT [h.ecommerceaction.action_type FOR h IN hits] AS actions FROM visits", data_dir):
-        codes = [int(text) for text in row["actions"] or [] if text and text.isascii() and text.isdigit() and len(text) < 10]
+        codes = [int(text) for text in row["actions"] or [] if re.fullmatch("[0-9]{1,9}", text or "")]
         for code, target in zip(codes, [*codes[1:], "exit"]):
             if code == 6:
                 break
@@ -178,7 +181,8 @@ def test_a_chain_too_large_to_solve_directly_gets_the_same_answer(spark, max_dir
     paths = ["1 1 1 2 6 4", "1 2", "2 3 6", "3", "9", "6"]
     sessions = frame(spark, [session(hits=[hit(action) for action in path.split()]) for path in paths])
     chances = transitions.purchase_chances(transitions.action_moves(sessions), max_direct_codes)
-    assert np.array(tuples(chances)) == pytest.approx(np.array([(1, 4, 0, 0.5), (2, 3, 1, 0.5), (3, 2, 1, 0.5), (9, 1, 1, 0)]))
+    half = pytest.approx(0.5)
+    assert tuples(chances) == [(1, 4, 0, half), (2, 3, 1, half), (3, 2, 1, half), (9, 1, 1, 0)]
 
 
 @pytest.mark.parametrize(

@@ -135,7 +135,8 @@ def test_the_forest_beats_chance_on_later_months_and_scores_alike_once_reloaded(
 def test_the_forest_learns_an_interaction_that_no_linear_model_can(spark):
     points = np.random.default_rng(0).random((1200, 2)).tolist()
     rows = [(int((x > 0.5) != (y > 0.5)), x, y) for x, y in points]
-    training, held_out = (small_frame(spark, part, f"{LABEL} long, x double, y double") for part in (rows[200:], rows[:200]))
+    columns = f"{LABEL} long, x double, y double"
+    training, held_out = small_frame(spark, rows[200:], columns), small_frame(spark, rows[:200], columns)
     scored = records(Forest.train(training, TrainingSet.of(training).terms).score(held_out))
     assert pairwise_auc(column(scored, "prob"), column(scored, LABEL)) > 0.95
 

@@ -88,7 +88,7 @@ def test_retraining_compares_both_candidates_on_the_merged_sessions(spark, shop,
     imported = read_revisions(MODEL_WEIGHTS.read(spark, shop), NAMESPACE, IMPORTED_MODEL)[-1]
     imported_scores = log_odds_of([term._asdict() for term in imported.terms], rows)
 
-    retrained, stored = sorted(records(serving.retrain_and_promote(spark, shop, tmp_path)), key=lambda row: row["candidate"])
+    retrained, stored = records(serving.retrain_and_promote(spark, shop, tmp_path).orderBy("candidate"))
 
     for row in (retrained, stored):
         assert (row["train_rows"], row["eval_rows"], row["positives"]) == (len(expected.rich["train"]), *sizes(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from comeback.operators.lookups import BROADCAST_SETTING, Lookup
-from comeback.operators.ordering import SLICE, in_slices, with_rank, with_running_max, with_running_sums
+from comeback.operators.ordering import SLICE, in_slices, task_per_slice, with_rank, with_running_max, with_running_sums
 from tests.compare import assert_same_rows, settings, tuples
 
 ROWS = 60_000
@@ -61,7 +61,9 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark):
 
 def test_slices_cut_through_a_run_of_tied_scores(spark, tied, as_if_huge):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        assert largest_share(in_slices(tied, ["group"], [F.desc("score"), F.asc("id")]), SLICE) < 1 / 8
+        slices = task_per_slice(in_slices(tied, ["group"], [F.desc("score"), F.asc("id")]))
+        windowed = slices.withColumn("rows", F.count("*").over(Window.partitionBy("group", SLICE))).where("rows > 0")
+        assert largest_share(windowed, F.spark_partition_id()) < 1 / 8
 
 
 def test_ranks_equal_those_of_a_window(tied, as_if_huge):

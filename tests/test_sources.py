@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from types import SimpleNamespace
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from comeback.operators.loading import SessionLoader
 from comeback.sources import schemas
-from comeback.sources.export import check_lines
+from comeback.sources.export import check_lines, read_export_files
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.workspace import output_folder, shared_folder
-from tests.builders import frame, hit, lines, product, session
+from tests.builders import frame, hit, lines, payload, product, session
 from tests.compare import records, tuples
 from tests.odd_shop import BAD_LINES, GOOD_LINES, OddShop
 
@@ -36,6 +37,14 @@ def test_nested_visits_survive_export_and_load_unchanged(spark, tmp_path):
     assert tuples(loader.quarantine.read().select("payload", "reason")) == sorted(BAD_LINES.items())
 
 
+def test_delivered_files_load_like_a_table_of_lines(spark, tmp_path):
+    (tmp_path / "monday.json").write_text(f"{payload(visitId=1)}\r\n\n{payload(visitId=2)}\n")
+    (tmp_path / "tuesday.json.gz").write_bytes(gzip.compress(payload(visitId=3).encode()))
+    loader = SessionLoader(spark, tmp_path / "out").load_export(read_export_files(spark, tmp_path / "*.json*"))
+    assert tuples(loader.sessions.read().select("visitid")) == [(1,), (2,), (3,)]
+    assert tuples(loader.quarantine.read().drop("line_id")) == [("monday.json", "", "malformed")]
+
+
 def test_the_schema_check_ignores_case_and_extra_fields():
     schemas.check_schema(schemas.reshape(schemas.TRACKED_SESSIONS, name=str.upper))
 

@@ -54,6 +54,12 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, rows):
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path).replace(rows(("a", 1)))
+    with pytest.raises(ValueError, match="columns"):
+        table.append(rows(("b", 2)).drop("amount"))
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_json("1.json", {"writer": "first"})
