@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from comeback.functions.figures import indicator
 from comeback.functions.visits import has_hits, session_key
 from comeback.ml.model import LogisticModel
-from comeback.ml.scoring import score_with_each
+from comeback.ml.scoring import grade_models, score_with_each
 from comeback.ml.training import MissingClass, TrainingSet
-from comeback.operators.evaluation import roc_auc
 from comeback.operators.features import RICH_FEATURES, describe_visits, merge_repeats
 from comeback.operators.labels import first_visits, with_first_purchase
 from comeback.session import side_by_side, small_frame
@@ -58,13 +57,13 @@ def rolling_backtest(sessions: DataFrame, start: str, months: Sequence[str]) ->
 
     figures, scored = zip(*side_by_side(spark, replay, months))
     trained = small_frame(spark, figures, "model string, train_rows long, train_positives long, train_log_loss double")
-    tested = roc_auc(reduce(DataFrame.unionByName, scored), ["model"], "log_odds")
-    return trained.join(tested, "model", "left").select(
+    tested = grade_models(reduce(DataFrame.unionByName, scored), months, "log_odds")
+    return trained.join(tested, "model").select(
         F.col("model").alias("test_month"),
         "train_rows",
         "train_positives",
-        F.coalesce("visits", F.lit(0)).alias("test_rows"),
-        F.coalesce("positives", F.lit(0)).alias("test_positives"),
+        F.col("eval_rows").alias("test_rows"),
+        F.col("positives").alias("test_positives"),
         "train_log_loss",
         F.when(F.col("train_log_loss").isNotNull(), F.col("roc_auc")).alias("roc_auc"),
     )

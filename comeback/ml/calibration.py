@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.figures import log_loss
+from comeback.ml.store import ModelStore, UnknownModel
 from comeback.operators.ordering import SLICE, in_slices, task_per_slice, with_running_max
-from comeback.settings import LABEL
+from comeback.settings import LABEL, NAMESPACE
+from comeback.sources.folders import folder_name
 
 
 def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
@@ -56,6 +58,25 @@ def apply_correction(rows: DataFrame, steps: DataFrame, by: Sequence[str], ident
     return with_running_max(together, by, order, "calibrated_prob").where("_is_row").drop("_is_row")
 
 
+class StoredCorrections:
+    """The scorers' corrections in the model store, each in a folder under its scorer's name."""
+
+    def __init__(self, store: ModelStore, namespace: str = NAMESPACE) -> None:
+        self.table = store.table(namespace, "score_corrections", partition_by="name")
+
+    def save(self, steps: DataFrame) -> None:
+        self.table.replace(steps.withColumn("name", folder_name(F.col("scorer"))))
+
+    def load_all(self) -> DataFrame:
+        return self.table.read().drop("name")
+
+    def load(self, scorer: str) -> DataFrame:
+        steps = self.load_all().where(F.col("scorer") == scorer)
+        if steps.isEmpty():
+            raise UnknownModel(f"no correction is stored for the scorer {scorer!r}")
+        return steps
+
+
 def _pool_neighbours(outcomes: pd.DataFrame) -> pd.DataFrame:
     """Merge adjacent scores until their rates rise strictly; a pool keeps the row of its lowest score."""
     outcomes = outcomes.sort_values("prob")

@@ -6,48 +6,49 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.figures import log_loss, model_quality
+from comeback.functions.figures import log_loss
 from comeback.functions.shapes import melt, named
 from comeback.ml.encoding import VECTOR, Vocabulary, filled_number
 from comeback.ml.model import NUMBER, LogisticModel, Term
-from comeback.ml.scoring import score
+from comeback.ml.scoring import grade_models, score
 from comeback.ml.store import ModelStore
-from comeback.operators.evaluation import roc_auc
 from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
 
 # A text value's buying rate is blended with this many rows at the overall rate. Rare values then sit near
 # the middle, and the trees cannot read a row's own label out of them.
 _PRIOR_ROWS = 200
+_RATE = "_rate"
 
 
 @dataclass(frozen=True)
 class Forest:
     """Trees over the numbers as they are and each text as its smoothed buying rate in training.
 
-    That keeps one input per feature however many values a text has.
+    That keeps one input per feature however many values a text has. The trees regress on the 0/1 label: Spark's
+    classification trees merge leaves that agree in class, which with rare buyers is nearly all of them.
     """
 
     terms: tuple[Term, ...]
-    trees: RandomForestClassificationModel
+    trees: RandomForestRegressionModel
 
     @classmethod
     def train(
         cls, rows: DataFrame, terms: Sequence[Term], trees: int = 60, depth: int = 6, min_leaf_rows: int = 20
     ) -> Forest:
         """Grow all trees in the same few passes over the rows that ``terms`` were learnt from."""
-        learner = RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, seed=0)
+        learner = RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol=_RATE, seed=0)
         learner.setParams(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows)
         return cls(tuple(terms), learner.fit(materialize(_with_vector(rows, terms).select(LABEL, VECTOR))))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         scored = self.trees.transform(_with_vector(rows, self.terms))
-        return scored.select(*map(named, rows.columns), vector_to_array("probability")[1].alias(name))
+        return scored.select(*map(named, rows.columns), F.col(_RATE).alias(name))
 
     def save(self, store: ModelStore, namespace: str, name: str) -> None:
         """The trees go to a new folder first; saving the terms then switches to them in one step."""
@@ -58,7 +59,7 @@ class Forest:
     @classmethod
     def load(cls, store: ModelStore, namespace: str, name: str) -> Forest:
         terms, table = store.load_terms(namespace, name), store.table(namespace, name)
-        return cls(terms, RandomForestClassificationModel.load(f"{table.path}/{table.notes()['trees']}"))
+        return cls(terms, RandomForestRegressionModel.load(f"{table.path}/{table.notes()['trees']}"))
 
 
 def _with_vector(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
@@ -76,14 +77,11 @@ def _with_vector(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
 
 
 def challenge(evaluation: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
-    """Both models on the same rows: one row each with its AUC, grade, log loss and AUC gain over the other."""
+    """Both models on the same rows: one row each with its AUC, grade and log loss, and whether its AUC is best."""
     both = forest.score(score(evaluation, logistic), "forest_prob")
     probs = {"logistic": F.col("prob"), "random_forest": F.col("forest_prob")}
     scored = materialize(both.select(LABEL, melt(probs, "model", "prob")))
     losses = scored.groupBy("model").agg(F.avg(log_loss(F.col("prob"), F.col(LABEL))).alias("log_loss"))
-    measured = roc_auc(scored, ["model"]).withColumnRenamed("visits", "eval_rows").select("*", model_quality())
-    paired = measured.join(losses, "model").agg(
-        F.sort_array(F.collect_list(F.struct("*"))).alias("models"), F.sum("roc_auc").alias("both_aucs")
-    )
-    gain = 2 * F.col("roc_auc") - F.col("both_aucs")
-    return paired.select(F.inline("models"), "both_aucs").withColumn("auc_gain", gain).drop("both_aucs")
+    results = materialize(grade_models(scored, probs, "prob").join(losses, "model", "left"))
+    best = results.orderBy(F.desc("roc_auc"), "model").first().model
+    return results.withColumn("is_best", F.col("model") == best).orderBy("model")

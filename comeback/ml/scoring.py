@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -83,8 +83,13 @@ def evaluate_models(rows: DataFrame, models: Mapping[str, LogisticModel], label:
     Rows are compared by log-odds, which stay distinct where probabilities would saturate into ties.
     """
     scored = score_with_each(rows, models, named(label).cast("long").alias(LABEL))
-    measured = roc_auc(scored, ["model"], "log_odds").withColumnRenamed("visits", "eval_rows")
-    every_model = small_frame(rows.sparkSession, [(name,) for name in models], "model string")
+    return grade_models(scored, models, "log_odds")
+
+
+def grade_models(scored: DataFrame, names: Iterable[str], score_column: str) -> DataFrame:
+    """Measure labelled scores per ``model``. Every named model gets a row, even if it scored nothing."""
+    measured = roc_auc(scored, ["model"], score_column).withColumnRenamed("visits", "eval_rows")
+    every_model = small_frame(scored.sparkSession, [(name,) for name in names], "model string")
     complete = every_model.join(measured, "model", "left").fillna(0, ["eval_rows", "positives"])
     return complete.select("*", model_quality())
 

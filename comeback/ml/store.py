@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +52,9 @@ class ModelStore:
     def has_namespace(self, namespace: str) -> bool:
         return self._namespace(namespace).exists()
 
-    def table(self, namespace: str, name: str) -> StoredTable:
+    def table(self, namespace: str, name: str, partition_by: str | None = None) -> StoredTable:
         """Where the model of that name lives. Models of other shapes, such as step functions, use it directly."""
-        return StoredTable(self.spark, f"{self._namespace(namespace).path}/{_folder_name(name)}")
+        return StoredTable(self.spark, f"{self._namespace(namespace).path}/{_folder_name(name)}", partition_by)
 
     def read(self, namespace: str, name: str) -> DataFrame:
         table = self.table(namespace, name)
@@ -85,11 +85,15 @@ class ModelStore:
         if stored is None or stored < model.revision:
             self.save(namespace, name, model)
 
-    def import_models(self, models: dict[ModelId, LogisticModel]) -> None:
-        """Bring every name in the store up to its highest revision among ``models``."""
-        side_by_side(
-            self.spark, lambda key: self.save_if_newer(key.namespace, key.name, models[key]), current_revisions(models)
-        )
+    def import_models(self, models: Mapping[ModelId, LogisticModel]) -> None:
+        """Save every revision that the store has not reached yet, each replacing the one before."""
+
+        def import_revisions(current: ModelId) -> None:
+            for key in sorted(models):
+                if (key.namespace, key.name) == (current.namespace, current.name):
+                    self.save_if_newer(key.namespace, key.name, models[key])
+
+        side_by_side(self.spark, import_revisions, current_revisions(models))
 
     def catalogue(self, namespace: str) -> DataFrame:
         """The logistic models of a namespace, with their label, size and training set."""

@@ -19,11 +19,10 @@ from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
 
 MAX_ITERATIONS = 200
-# Relative tolerances of the optimizer. Without a penalty it ends within about 1e-5 of the lowest mean loss;
-# what is left is the endless drift of weights for text values that only one class has. A penalty stops that
-# drift and gives a single minimum, which is worth following further.
-TOLERANCE = 1e-4
-PENALISED_TOLERANCE = 1e-5
+TOLERANCE = 1e-6
+# Without a penalty, the weight of a text value that only one class has drifts forever for ever smaller gains.
+# Such a fit stops sooner, within about 1e-5 of the lowest mean loss.
+DRIFTING_TOLERANCE = 1e-4
 
 _OUTCOME, _COPIES, _WEIGHT = "_outcome", "_copies", "_weight"
 
@@ -95,6 +94,7 @@ class TrainingSet:
             class_rows = F.when(F.col(_OUTCOME) == 1, self.positives).otherwise(self.rows - self.positives)
             class_weight = self.rows / 2 / class_rows
         vectors = self._vectors.withColumn(_WEIGHT, F.col(_COPIES) * class_weight)
+        drifts = not penalty and any(term.positives in (0, term.training_rows) for term in self.terms)
         fitted = LogisticRegression(
             featuresCol=VECTOR,
             labelCol=_OUTCOME,
@@ -102,7 +102,7 @@ class TrainingSet:
             family="binomial",
             regParam=penalty * self._variance_correction(vectors) if penalty else 0.0,
             maxIter=MAX_ITERATIONS,
-            tol=PENALISED_TOLERANCE if penalty else TOLERANCE,
+            tol=DRIFTING_TOLERANCE if drifts else TOLERANCE,
         ).fit(vectors)
         weights = fitted.coefficients.toArray().tolist()
         terms = [term._replace(weight=weight) for term, weight in zip(self.terms, weights, strict=True)]

@@ -57,7 +57,7 @@ def bootstrap_lift(
         return drawn.assign(**dict(zip(by, key)))
 
     schema = StructType([*kinds.select(*by).schema, *struct(resample=INTEGER, **dict.fromkeys(_COUNTS, INTEGER))])
-    drawn = kinds.groupBy(*keys).cogroup(told.toDF(*told.columns).groupBy(*keys)).applyInPandas(draw, schema)
+    drawn = kinds.groupBy(*keys).cogroup(told.groupBy(*keys)).applyInPandas(draw, schema)
     totals = drawn.groupBy(*by, "resample").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     is_observed = F.col("resample") == _OBSERVED

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from comeback.functions.dates import month_text
 from comeback.functions.figures import model_quality
+from comeback.ml import calibration
 from comeback.ml.store import ModelStore
-from comeback.operators import calibration, evaluation
+from comeback.operators import evaluation
 from comeback.operators.scores import BY_SCORER
 from comeback.plans.inputs import read_labelled_scores
-from comeback.settings import NAMESPACE
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.workspace import materialize, output_folder
 
@@ -57,6 +57,6 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store, per scorer, an order-keeping correction from its scores to honest probabilities."""
     outcomes = materialize(calibration.outcomes_by_score(read_labelled_scores(spark, data_dir), BY_SCORER))
-    table = ModelStore.inside(spark, output_folder(spark, output_dir)).table(NAMESPACE, "score_corrections")
-    steps = table.replace(calibration.fit_correction(outcomes, BY_SCORER)).read()
-    return calibration.apply_correction(outcomes, steps, BY_SCORER)
+    corrections = calibration.StoredCorrections(ModelStore.inside(spark, output_folder(spark, output_dir)))
+    corrections.save(calibration.fit_correction(outcomes, BY_SCORER))
+    return calibration.apply_correction(outcomes, corrections.load_all(), BY_SCORER)

@@ -17,7 +17,7 @@ from comeback.session import side_by_side, small_frame
 from comeback.settings import AUDIENCE_SHARE, LABEL, NAMESPACE, SESSION_ID, SPLITS, WINDOWS, Windows
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import StoredTable
-from comeback.sources.workspace import output_folder
+from comeback.sources.workspace import materialize, output_folder
 
 _SANDBOX = "sandbox"
 
@@ -62,15 +62,9 @@ def compare_models(
     modelling = open_modelling(spark, data_dir, output_dir, windows)
     basic_rows, rich_rows = modelling.rows(BASIC, "eval"), modelling.rows(RICH, "eval")
     basic, rich = side_by_side(spark, lambda recipe: modelling.train(recipe).load(recipe), [BASIC, RICH])
-    on_own_rows = scoring.evaluate_models(basic_rows, {"basic": basic}).withColumn("is_common", F.lit(False))
-    on_common = scoring.evaluate_models(rich_rows, {"basic": basic, "rich": rich}).withColumn("is_common", F.lit(True))
-    figures = F.struct("eval_rows", "positives", "roc_auc", "model_quality")
-    return (
-        on_own_rows.unionByName(on_common)
-        .groupBy("model")
-        .agg(F.min_by(figures, "is_common").alias("own"), F.max_by("roc_auc", "is_common").alias("common_auc"))
-        .select("model", "own.*", "common_auc")
-    )
+    common = materialize(scoring.evaluate_models(rich_rows, {"basic": basic, "rich": rich}))
+    own = scoring.evaluate_models(basic_rows, {"basic": basic}).unionByName(common.where(F.col("model") == "rich"))
+    return own.join(common.select("model", F.col("roc_auc").alias("common_auc")), "model")
 
 
 def predict_return_buyers(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from multiprocessing.pool import ThreadPool
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +27,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lending = Lock()
+_borrowers: Counter[tuple[int, str]] = Counter()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or else on the submitting cluster."""
@@ -36,15 +41,24 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, those of the SQL settings that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, within the block, those of the SQL settings that the session's owner has not chosen.
+
+    Blocks in several threads may overlap; the last one to end takes the setting back.
+    """
+    with _lending:
+        lent = [key for key in settings if _borrowers[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            _borrowers[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lending:
+            for key in lent:
+                _borrowers[id(spark), key] -= 1
+                if not _borrowers[id(spark), key]:
+                    del _borrowers[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""Fetching and comparing results."""
+"""Fetching and comparing results, under chosen session settings."""
 
 from __future__ import annotations
 
@@ -10,8 +10,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.operators.lookups import BROADCAST_SETTING
 from tests.builders import TABLE_SCHEMAS
 
+# Makes tiny tables behave like huge ones: nothing may be broadcast, and every shuffle keeps all its partitions.
+AS_IF_HUGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:

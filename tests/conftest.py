@@ -4,19 +4,11 @@ import os
 
 import pytest
 
-from comeback.operators.lookups import BROADCAST_SETTING
 from comeback.session import build_session
 from tests.builders import write_tables
-from tests.compare import settings
+from tests.compare import AS_IF_HUGE, settings
 from tests.odd_shop import OddShop
 
-# Makes tiny tables behave like huge ones: nothing may be broadcast, and every shuffle keeps all its partitions.
-AS_IF_HUGE = {
-    BROADCAST_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 # Tiny inputs never repay the optimizing compiler or a concurrent collector.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.ml.store import ModelStore
-from comeback.operators import calibration, sketches, transitions
+from comeback.ml import calibration
+from comeback.ml.store import ModelStore, UnknownModel
+from comeback.operators import sketches, transitions
 from comeback.plans import estimates, evaluation, purchases, targeting
 from comeback.plans.shared_sql import JUDGED, LABELLED, LINES, RANKED, VISITS
 from comeback.session import small_frame
-from comeback.settings import LABEL, NAMESPACE
+from comeback.settings import LABEL
 from tests.brute_force import column, isotonic, pairwise_auc
 from tests.builders import frame, hit, session
 from tests.compare import records, run_sql, tuples
@@ -153,7 +154,10 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir):
 
 def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, shop, tmp_path):
     fitted = records(evaluation.calibrate_scores(spark, shop, tmp_path).where("scorer = 'fine'"))
-    steps = ModelStore.inside(spark, tmp_path).read(NAMESPACE, "score_corrections")
+    corrections = calibration.StoredCorrections(ModelStore.inside(spark, tmp_path))
+    steps = corrections.load("fine")
+    with pytest.raises(UnknownModel):
+        corrections.load("unknown")
     fresh = small_frame(spark, [("fine", 0.0), ("fine", 0.123456789), ("unknown", 0.5)], "scorer string, prob double")
     below = max(row["calibrated_prob"] for row in fitted if row["prob"] <= 0.123456789)
     corrected = [row[-1] for row in tuples(calibration.apply_correction(fresh, steps, ["scorer"]))]

@@ -126,7 +126,7 @@ def test_the_forest_beats_chance_on_later_months_and_scores_alike_once_reloaded(
     assert (logistic["model"], forest["model"]) == ("logistic", "random_forest")
     assert (forest["eval_rows"], forest["positives"]) == sizes(Expected(shop).rich["eval"])
     assert forest["roc_auc"] > 0.65
-    assert forest["auc_gain"] == pytest.approx(forest["roc_auc"] - logistic["roc_auc"])
+    assert forest["is_best"] == (forest["roc_auc"] > logistic["roc_auc"]) != logistic["is_best"]
     reloaded = Forest.load(ModelStore.inside(spark, tmp_path), NAMESPACE, "forest_challenger")
     scored = records(reloaded.score(rich_features(SESSIONS.read(spark, shop), splits=["eval"])))
     assert pairwise_auc(column(scored, "prob"), column(scored, LABEL)) == pytest.approx(forest["roc_auc"])

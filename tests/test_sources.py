@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators.loading import SessionLoader
+from comeback.session import default_settings
 from comeback.sources import schemas
 from comeback.sources.export import check_lines, read_export_files
 from comeback.sources.inputs import SESSIONS
@@ -77,6 +78,15 @@ def test_outputs_default_to_new_folders_in_the_configured_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_default_settings_yield_to_chosen_ones_and_are_taken_back(spark):
+    chosen, open_key = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "Asia/Tokyo", open_key: "7"}):
+        with default_settings(spark, {open_key: "7"}):
+            assert spark.conf.get(chosen) != "Asia/Tokyo"
+        assert spark.conf.get(open_key) == "7"
+    assert spark.conf.get(open_key, None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
