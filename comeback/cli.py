@@ -81,6 +81,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, DateWindow):
         shown = f"{default.start}-{default.end}"
         command.add_argument(flag, type=date_window, default=default, metavar="FIRST-LAST", help=f"default: {shown}")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif default is None:
         command.add_argument(flag, help="default: a new folder in shared storage")
     else:

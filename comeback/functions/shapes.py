@@ -1,13 +1,19 @@
-"""Expressions that turn columns into rows."""
+"""Expressions that build lists and structs, and turn columns into rows."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_list(values: Iterable, element_type: str) -> Column:
+    """A literal list. It reaches the JVM as one text, where ``lit`` would make a call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def record(**fields: object) -> Column:
     """A struct from named columns or constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -6,18 +6,20 @@ null and the empty text included, becomes a 0/1 term, and any other value become
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from comeback.functions.shapes import as_rows, named, record
+from comeback.functions.shapes import as_rows, constant_list, named, record
 from comeback.ml.model import NUMBER, TEXT, Term, collect_terms
+from comeback.session import small_frame
 
 VECTOR = "_features"
+# Up to this many values, searching a list costs less than building and probing a hash table.
+MAX_SEARCHED_VALUES = 512
 
 
 def feature_kind(field: StructField) -> str:
@@ -39,7 +41,7 @@ def filled_number(term: Term) -> Column:
 def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1) -> tuple[Term, ...]:
     """Learn the terms, still without weights, in one aggregation. A term's position is its slot.
 
-    Numbers come first, then the texts' values in sorted order. Each row stands for ``copies`` equal rows.
+    Numbers come first, then each text's values, the commonest first. Each row stands for ``copies`` equal rows.
     """
     kinds = [feature_kind(field) for field in rows.select(*map(named, features)).schema]
     cells = (
@@ -60,7 +62,7 @@ def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies
     )
     numbers = {name: Term(NUMBER, name, None, 0, 0, 0.0) for name, kind in zip(features, kinds) if kind == NUMBER}
     texts = []
-    for tally in sorted(collect_terms(tallies), key=lambda row: (row.position, _token(row.category))):
+    for tally in sorted(collect_terms(tallies), key=lambda row: (row.position, -row.rows, _token(row.category))):
         name = features[tally.position]
         if name in numbers:
             numbers[name] = Term(NUMBER, name, None, tally.rows, tally.positives, tally.mean)
@@ -70,7 +72,7 @@ def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies
 
 
 class Vocabulary:
-    """The text values that some terms know. Looking them up is row by row, with no join or shuffle."""
+    """The text values that some terms know, and the way to look a row's texts up among them without a shuffle."""
 
     def __init__(self, terms: Iterable[Term]) -> None:
         self.categories: dict[str, list[str | None]] = {}
@@ -79,24 +81,30 @@ class Vocabulary:
         self.index_columns = {feature: f"_index_{position}" for position, feature in enumerate(self.categories)}
 
     def index(self, rows: DataFrame) -> DataFrame:
-        """Add each text's position in the vocabulary; an unknown value gets the position after the last."""
-        tokens = {f"{column}_token": _token_column(feature) for feature, column in self.index_columns.items()}
-        rows = rows.withColumns(tokens)
+        """Add each text's position in the vocabulary; an unknown value gets the position after the last.
+
+        A short list is searched in place. A longer one, which ``MAX_TERMS`` bounds, is broadcast as a hash table.
+        """
+        positions = {}
         for feature, column in self.index_columns.items():
-            labels = [_token(category) for category in self.categories[feature]]
-            indexer = StringIndexerModel.from_labels(labels, f"{column}_token", column, handleInvalid="keep")
-            rows = indexer.transform(rows)
-        return rows.drop(*tokens)
+            tokens = [_token(category) for category in self.categories[feature]]
+            if len(tokens) <= MAX_SEARCHED_VALUES:
+                found = F.array_position(constant_list(tokens, "string"), _token_column(feature))
+                positions[column] = F.pmod(found - 1, len(tokens) + 1).cast("int")
+            else:
+                table = F.broadcast(small_frame(rows.sparkSession, enumerate(tokens), f"{column} int, _token string"))
+                rows = rows.withColumn("_token", _token_column(feature)).join(table, "_token", "left").drop("_token")
+                positions[column] = F.coalesce(column, F.lit(len(tokens)))
+        return rows.withColumns(positions)
 
     def pick(self, feature: str, values: Mapping[str | None, float], otherwise: float | None) -> Column:
         """On indexed rows: the number that ``values`` gives the row's text."""
         by_position = [values.get(category, otherwise) for category in self.categories[feature]] + [otherwise]
-        constant = F.from_json(F.lit(json.dumps(by_position)), "array<double>")
-        return F.get(constant, F.col(self.index_columns[feature]).cast("int"))
+        return F.get(constant_list(by_position, "double"), self.index_columns[feature])
 
 
 def _token(category: str | None) -> str:
-    """Spark ML accepts neither null nor empty labels, so values get a prefix that null lacks."""
+    """Null equals nothing in a search or a join, so it gets a token, and other values a prefix that it lacks."""
     return "-" if category is None else f"={category}"
 
 
@@ -132,9 +140,14 @@ def encode_as_vectors(training: DataFrame, terms: Sequence[Term], *carry: str) -
         if term.kind == NUMBER
     }
     rows = vocabulary.index(training).withColumns(numbers)
-    indexes = list(vocabulary.index_columns.values())
+    # Declaring how many positions there are spares the encoder a pass; it drops the last, which means unknown.
+    indexes = {
+        column: F.col(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+        for column, values in zip(vocabulary.index_columns.values(), vocabulary.categories.values())
+    }
+    rows = rows.select(*carry, *numbers, *indexes.values())
     flags = [f"{column}_flags" for column in indexes]
     if indexes:
-        rows = OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=True).fit(rows).transform(rows)
+        rows = OneHotEncoder(inputCols=list(indexes), outputCols=flags, dropLast=True).fit(rows).transform(rows)
     vectors = VectorAssembler(inputCols=[*numbers, *flags], outputCol=VECTOR).transform(rows)
     return vectors.select(*carry, VECTOR).withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(terms)}})

@@ -59,6 +59,9 @@ class Modelling:
         self.store.save(self.namespace, recipe.name, self.training_set(recipe).fit())
         return self
 
+    def train_if(self, wanted: bool, recipe: Recipe) -> Modelling:
+        return self.train(recipe) if wanted else self
+
     def load(self, recipe: Recipe) -> LogisticModel:
         return self.store.load(self.namespace, recipe.name)
 

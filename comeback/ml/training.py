@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
@@ -77,7 +77,7 @@ class TrainingSet:
         """The same rows with fewer features, and so fewer patterns."""
         patterns = self.patterns.groupBy(_OUTCOME, *map(named, features)).agg(F.sum(_COPIES).alias(_COPIES))
         terms = tuple(term for term in self.terms if term.feature in features)
-        return TrainingSet(materialize(patterns), terms, self.label, self.rows, self.positives)
+        return replace(self, patterns=patterns, terms=terms)
 
     @cached_property
     def _vectors(self) -> DataFrame:

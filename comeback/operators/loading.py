@@ -9,15 +9,19 @@ from comeback.functions.dates import has_valid_date, in_window
 from comeback.functions.visits import hit_count, is_first_visit, list_length, products, visit_revenue, visit_units
 from comeback.settings import VISITOR, DateWindow
 from comeback.sources.export import accepted_visits, check_lines, rejected_lines
+from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import DailyTable, StoredTable
 from comeback.sources.workspace import cached
 
 
 class SessionLoader:
-    """A session table and the quarantine beside it. Every input row ends up in exactly one of the two."""
+    """A session table and the quarantine beside it. Every input row ends up in exactly one of the two.
+
+    Afterwards, ``folder`` can serve as the data folder of any job that reads sessions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.sessions = DailyTable(spark, f"{folder}/sessions")
+        self.sessions = DailyTable(spark, SESSIONS.path(folder))
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def load_export(self, lines: DataFrame, **notes: object) -> SessionLoader:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.dates import has_valid_date, month_text, visit_month
 from comeback.functions.figures import total
-from comeback.functions.shapes import melt
+from comeback.functions.shapes import constant_list, melt
 from comeback.functions.visits import has_visitor, is_conversion
 from comeback.operators.evaluation import auc_of_tallies
 from comeback.operators.features import describe_visits
@@ -88,7 +88,7 @@ def monthly_score_summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Unlike fixed bins, quantiles follow the scores wherever they crowd, so the error bound always holds.
     """
-    middles = F.expr(f"array({', '.join(f'{(point + 0.5) / _SUMMARY_POINTS}D' for point in range(_SUMMARY_POINTS))})")
+    middles = constant_list(((point + 0.5) / _SUMMARY_POINTS for point in range(_SUMMARY_POINTS)), "double")
     return scored.groupBy(*by, month_text(F.col("scored_at")).alias("month"), LABEL).agg(
         F.count("*").alias("rows"), F.percentile_approx("prob", middles, _RANK_ACCURACY).alias("quantiles")
     )

@@ -15,6 +15,7 @@ from comeback.functions.figures import indicator
 from comeback.functions.visits import has_visitor, hit_count, is_return_purchase
 from comeback.operators.lookups import Lookup
 from comeback.settings import LABEL, VISITOR
+from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import DailyTable, KeyedTable
 
 VISIT_KEY = (VISITOR, "visitid", "date")
@@ -67,10 +68,11 @@ class RestatedSessions:
     """A stored session table that takes updates by rewriting only the days they touch.
 
     Rows with a malformed date are still visits with a key. They keep their date text and share one partition.
+    ``<folder>/restated`` can serve as the data folder of any job that reads sessions.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DailyTable(spark, f"{folder}/restated_sessions", _DAY)
+        self.table = DailyTable(spark, SESSIONS.path(f"{folder}/restated"), _DAY)
         self.quarantine = KeyedTable(spark, f"{folder}/keyless_updates", ["update_id"])
 
     def start_from(self, sessions: DataFrame) -> RestatedSessions:

@@ -85,7 +85,7 @@ WITH {VISITS}, {LABELLED}, {RICH}, cells AS (
     FROM rich
 ), terms AS (
     SELECT feature, category, coalesce(avg(number) FILTER (data_split = 'train'), 0) AS mean,
-           row_number() OVER (ORDER BY place, category NULLS FIRST) - 1 AS slot
+           row_number() OVER (ORDER BY place, count(*) DESC, category NULLS FIRST) - 1 AS slot
     FROM cells WHERE data_split = 'train' OR place < 4 GROUP BY place, feature, category
 )
 SELECT data_split, unique_session_id, cells.feature, cells.category, coalesce(number, mean) AS encoded_value, slot

@@ -1,4 +1,8 @@
-"""Jobs that train, store, evaluate and apply the return-purchase models."""
+"""Jobs that train, store, evaluate and apply the return-purchase models.
+
+A job that uses a model trains and stores it first. With ``retrain=False`` it takes the one that is already in the
+output folder's model store, and fails if there is none.
+"""
 
 from __future__ import annotations
 
@@ -39,21 +43,21 @@ def train_rich_model(
 
 
 def evaluate_basic_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS, retrain: bool = True
 ) -> DataFrame:
     """Train and store the two-feature model, then load it and grade its AUC on the evaluation months."""
-    return open_modelling(spark, data_dir, output_dir, windows).train(BASIC).evaluate(BASIC)
+    return open_modelling(spark, data_dir, output_dir, windows).train_if(retrain, BASIC).evaluate(BASIC)
 
 
 def evaluate_rich_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS, retrain: bool = True
 ) -> DataFrame:
     """Train and store the nine-feature model, then load it and grade its AUC on the evaluation months."""
-    return open_modelling(spark, data_dir, output_dir, windows).train(RICH).evaluate(RICH)
+    return open_modelling(spark, data_dir, output_dir, windows).train_if(retrain, RICH).evaluate(RICH)
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS, retrain: bool = True
 ) -> DataFrame:
     """Compare the two models on the evaluation months, each on its own rows and both on the very same visits.
 
@@ -61,17 +65,17 @@ def compare_models(
     """
     modelling = open_modelling(spark, data_dir, output_dir, windows)
     basic_rows, rich_rows = modelling.rows(BASIC, "eval"), modelling.rows(RICH, "eval")
-    basic, rich = side_by_side(spark, lambda recipe: modelling.train(recipe).load(recipe), [BASIC, RICH])
+    basic, rich = side_by_side(spark, lambda recipe: modelling.train_if(retrain, recipe).load(recipe), [BASIC, RICH])
     common = materialize(scoring.evaluate_models(rich_rows, {"basic": basic, "rich": rich}))
     own = scoring.evaluate_models(basic_rows, {"basic": basic}).unionByName(common.where(F.col("model") == "rich"))
     return own.join(common.select("model", F.col("roc_auc").alias("common_auc")), "model")
 
 
 def predict_return_buyers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS, retrain: bool = True
 ) -> DataFrame:
     """Store the nine-feature model's predictions for the latest first visits; predicted buyers come first."""
-    predictions = _store_predictions(spark, data_dir, output_folder(spark, output_dir), windows)
+    predictions = _store_predictions(spark, data_dir, output_folder(spark, output_dir), windows, retrain)
     probs = {f"prob_{outcome}": scoring.predicted_probability(outcome) for outcome in (1, 0)}
     # Sorting by class alone would put all of class 0, which is nearly everyone, into one task.
     order = [F.desc(f"predicted_{LABEL}"), F.desc("prob_1"), SESSION_ID]
@@ -84,10 +88,11 @@ def target_top_visitors(
     output_dir: str | None = None,
     windows: Windows = WINDOWS,
     share: float = AUDIENCE_SHARE,
+    retrain: bool = True,
 ) -> DataFrame:
     """Store the latest first visits' ranking and its top share, and report the gain over targeting everyone."""
     folder = output_folder(spark, output_dir)
-    predictions = _store_predictions(spark, data_dir, folder, windows)
+    predictions = _store_predictions(spark, data_dir, folder, windows, retrain)
     ranking = StoredTable(spark, f"{folder}/ranking").replace(rank_predictions(predictions)).read()
     StoredTable(spark, f"{folder}/audience").replace(ranking.where(targeting.in_audience(share)))
     return targeting.audience_metrics(ranking, share=share)
@@ -149,6 +154,6 @@ def overfitting_check(
     return scoring.evaluate_by(modelling.rows(RICH, *SPLITS), modelling.load(RICH), "data_split")
 
 
-def _store_predictions(spark: SparkSession, data_dir: str, folder: str, windows: Windows) -> DataFrame:
-    predictions = open_modelling(spark, data_dir, folder, windows).train(RICH).predict(RICH)
+def _store_predictions(spark: SparkSession, data_dir: str, folder: str, windows: Windows, retrain: bool) -> DataFrame:
+    predictions = open_modelling(spark, data_dir, folder, windows).train_if(retrain, RICH).predict(RICH)
     return StoredTable(spark, f"{folder}/predictions").replace(predictions).read()

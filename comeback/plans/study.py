@@ -52,7 +52,8 @@ def run_propensity_study(
     lines = EXPORT_LINES.read(spark, data_dir)
     stages = _Stages(spark, output_folder(spark, output_dir), _fingerprint(lines))
     loader = SessionLoader(spark, stages.folder)
-    stages.ensure(loader.sessions, partial(loader.load_export, lines))
+    for loaded in (loader.sessions, loader.quarantine):
+        stages.ensure(loaded, partial(loader.load_export, lines))
     sessions = loader.sessions.read()
 
     windowed = stages.given(windows)

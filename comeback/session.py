@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from multiprocessing.pool import ThreadPool
 from threading import Lock
 from typing import TypeVar
 
@@ -77,7 +77,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
-    """Run independent Spark jobs at the same time, so that short stages do not leave the cluster idle."""
-    with ThreadPool(threads) as pool:
-        started = [pool.apply_async(inheritable_thread_target(spark)(work), (item,)) for item in items]
-        return [result.get() for result in started]
+    """Run independent Spark jobs at the same time, so that short stages do not leave the cluster idle.
+
+    If one fails, its error is raised only after the others have ended, so none goes on writing unseen.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

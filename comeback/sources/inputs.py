@@ -1,4 +1,7 @@
-"""The five input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""The five input tables.
+
+A data folder holds each as ``<name>.parquet``: a file, a folder of files, or a table that a load job stored.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql.types import StructType
 from comeback.session import default_settings
 from comeback.settings import CATEGORY, PRODUCT, QUANTITY, REVENUE
 from comeback.sources import schemas
+from comeback.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
@@ -29,15 +33,22 @@ class InputTable:
         return self.without(*{PRODUCT, CATEGORY, QUANTITY, REVENUE}.difference(kept))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return _read(spark, self.path(data_dir), self.schema)
 
     def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``read``, but refuse a table whose missing fields would silently come back as nulls."""
         with default_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-            schemas.check_schema(spark.read.parquet(self.path(data_dir)).schema, self.schema)
+            schemas.check_schema(_read(spark, self.path(data_dir)).schema, self.schema)
         return self.read(spark, data_dir)
 
 
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    stored = StoredTable(spark, path)
+    if stored.exists():
+        return stored.read(schema=schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
 SESSIONS = InputTable("web_sessions", schemas.SESSIONS)
 TRACKED_SESSIONS = InputTable("web_sessions", schemas.TRACKED_SESSIONS)
 SESSION_UPDATES = InputTable("session_updates", schemas.SESSION_UPDATES)

@@ -15,13 +15,15 @@ MAX_FILES_PER_BATCH = 2000
 def replay(spark: SparkSession, table: InputTable, data_dir: str, folder: str, batches: int = 3) -> DataFrame:
     """Stream all of a table's rows, unchanged, in about ``batches`` batches, or more if it is very large.
 
-    A table of several files is read where it lies, and files added later follow. A stream cannot take part
-    of a file, so a table with too few files is first copied to ``folder`` in smaller ones, once.
+    A plain folder of several files is read where it lies, and files added later follow. A stream can neither
+    take part of a file nor skip a stored table's replaced writes, so other tables are first copied to ``folder``
+    in suitable files, once.
     """
     rows, path = table.read(spark, data_dir), table.path(data_dir)
     copy = StoredTable(spark, f"{folder}/replay/{table.name}")
     files = len(rows.inputFiles())
-    if files < max(batches, 2) and not copy.exists():
+    is_streamable = files >= max(batches, 2) and not StoredTable(spark, path).exists()
+    if not is_streamable and not copy.exists():
         StoredTable(spark, copy.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
     if copy.exists():
         files, (path,) = len(copy.read().inputFiles()), copy.folders()

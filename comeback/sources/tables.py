@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Container, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comeback.functions.shapes import named
 from comeback.session import default_settings
 from comeback.sources.folders import Folder
 
@@ -28,6 +29,15 @@ _WRITE = "write_id"
 _SEQUENCE = "upsert_sequence"
 
 
+class _Commit(NamedTuple):
+    """The state of a table after its first ``number`` writes."""
+
+    number: int
+    schema: dict | None
+    folders: list[str]
+    notes: dict
+
+
 class StoredTable:
     """A Parquet table at ``path``, optionally with a folder for each of the few values of ``partition_by``.
 
@@ -53,52 +63,57 @@ class StoredTable:
         return self.commit_number() > 0
 
     def notes(self) -> dict:
-        return self._current()["notes"]
+        return self._current().notes
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read or a retention job to keep."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
+        return [f"{self.path}/{folder}" for folder in self._current().folders]
 
-    def read(self, partitions: Container[str] | None = None) -> DataFrame:
+    def read(self, partitions: Container[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, or those of some partitions only. Later writes do not change the result."""
-        if not self.exists():
+        current = self._current()
+        if not current.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        commit = self._current()
-        folders = [name for name in commit["folders"] if partitions is None or _value(name) in partitions]
-        schema = StructType.fromJson(commit["schema"])
+        folders = [name for name in current.folders if partitions is None or _value(name) in partitions]
+        schema = schema or StructType.fromJson(current.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        # Many folders are listed in one wave of tasks, not in a task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*map(named, schema.names))
 
     def replace(self, rows: DataFrame, **notes: object) -> Self:
-        """Make these rows the whole table."""
-        return self._write(rows, [], notes)
+        """Make these rows the whole table, and these notes its only ones."""
+        return self._add(rows, self._current()._replace(folders=[], notes={}), notes)
 
     def append(self, rows: DataFrame, **notes: object) -> Self:
-        commit = self._current()
-        return self._write(rows, commit["folders"], commit["notes"] | notes)
+        return self._add(rows, self._current(), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Container[str], **notes: object) -> Self:
         """Make these rows the whole of the given partitions, emptying any that they leave out."""
-        commit = self._current()
-        kept = [folder for folder in commit["folders"] if _value(folder) not in partitions]
-        return self._write(rows, kept, commit["notes"] | notes)
+        current = self._current()
+        others = [folder for folder in current.folders if _value(folder) not in partitions]
+        return self._add(rows, current._replace(folders=others), notes)
 
-    def _current(self) -> dict:
+    def _current(self) -> _Commit:
         number = self.commit_number()
-        return self._commits.read_json(_commit_name(number)) if number else {"folders": [], "notes": {}}
+        return _Commit(**self._commits.read_json(_commit_name(number))) if number else _Commit(0, None, [], {})
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> Self:
-        if kept and _columns(rows.schema) != _columns(StructType.fromJson(self._current()["schema"])):
+    def _add(self, rows: DataFrame, kept: _Commit, notes: dict) -> Self:
+        if kept.folders and _columns(rows.schema) != _columns(StructType.fromJson(kept.schema)):
             raise ValueError(f"the new rows do not have the columns of the table at {self.path}")
-        number = self.commit_number() + 1
+        number = kept.number + 1
         name = f"{_WRITE}={number}-{uuid.uuid4().hex[:8]}"
         target = Folder(self.spark, f"{self.path}/{name}")
-        rows.write.options(**self._writer_options).parquet(target.path, partitionBy=self.partition_by)
+        self._write_files(rows, target.path)
         written = [f"{name}/{partition}" for partition in target.names()] if self.partition_by else [name]
-        commit = {"schema": rows.schema.jsonValue(), "folders": kept + written, "notes": notes}
-        self._commits.publish_json(_commit_name(number), commit)
+        commit = _Commit(number, rows.schema.jsonValue(), kept.folders + written, kept.notes | notes)
+        self._commits.publish_json(_commit_name(number), commit._asdict())
         return self
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**self._writer_options).parquet(path, partitionBy=self.partition_by)
+
 
 class DailyTable(StoredTable):
     """A stored table with a folder per day. With hundreds of folders, the number of files has to be managed."""
@@ -106,17 +121,11 @@ class DailyTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, day_column: str = "date") -> None:
         super().__init__(spark, path, day_column)
 
-    def read(self, partitions: Container[str] | None = None) -> DataFrame:
-        # List the folders in one wave of tasks, not in a task each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return super().read(partitions)
-
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> Self:
+    def _write_files(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks. Small days are
         # still shared out over all cores, because creating their files takes longer than filling them.
         with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            return super()._write(rows.hint("rebalance", self.partition_by), kept, notes)
+            super()._write_files(rows.hint("rebalance", self.partition_by), path)
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The caller's output folder, or else a new one in shared storage."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/comeback-{uuid.uuid4().hex}"
+    if chosen:
+        return str(chosen)
+    folder = f"{shared_folder(spark)}/comeback-{uuid.uuid4().hex}"
+    log.info("storing outputs in %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from comeback.ml.store import ModelStore
+from comeback.ml.store import ModelStore, UnknownModel
 from comeback.ml.training import MissingClass
 from comeback.operators.features import BASIC_FEATURES, NUMBER_FEATURES, TEXT_FEATURES
 from comeback.plans import models
@@ -25,7 +25,7 @@ from tests.brute_force import (
     sizes,
 )
 from tests.builders import session, write_tables
-from tests.compare import records, run_sql
+from tests.compare import records, run_sql, tuples
 
 
 @pytest.fixture(scope="module", params=["shop", "odd_shop"])
@@ -71,6 +71,13 @@ def test_training_without_buyers_fails_and_leaves_the_earlier_model(spark, shop,
     assert stored_terms(spark, tmp_path, BASIC_MODEL) == earlier
 
 
+def test_a_stored_model_can_be_evaluated_without_training_but_must_exist(spark, odd_shop, empty_shop, tmp_path):
+    with pytest.raises(UnknownModel):
+        models.evaluate_basic_model(spark, odd_shop, tmp_path, retrain=False)
+    models.train_basic_model(spark, odd_shop, tmp_path)
+    assert tuples(models.evaluate_basic_model(spark, empty_shop, tmp_path, retrain=False)) == [(0, 0, None, "poor")]
+
+
 def test_evaluating_the_basic_model(spark, expected):
     (result,), rows = records(models.evaluate_basic_model(spark, expected.data_dir)), expected.basic["eval"]
     assert (result["eval_rows"], result["positives"]) == sizes(rows)

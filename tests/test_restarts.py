@@ -14,7 +14,7 @@ from comeback.ml.store import ModelStore, read_revisions
 from comeback.operators.labels import return_purchase_labels
 from comeback.operators.loading import SessionLoader
 from comeback.operators.updates import RestatedSessions, apply_updates, version_overview
-from comeback.plans import features, ingest_sql, purchases_sql, serving, serving_sql, study, targeting
+from comeback.plans import features, ingest_sql, purchases_sql, serving, serving_sql, streams, study, targeting
 from comeback.plans.shared_sql import MERGED, WINNERS
 from comeback.settings import IMPORTED_MODEL, LABEL, NAMESPACE, VISITOR, DateWindow
 from comeback.sources.inputs import MODEL_WEIGHTS, SESSION_UPDATES, SESSIONS, TRACKED_SESSIONS
@@ -30,7 +30,9 @@ def test_a_reload_replaces_exactly_the_days_it_covers(spark, tmp_path):
     second = [session("new", date=day) for day in ("20170101", "20170102", "20170102 ")]
     loader = SessionLoader(spark, tmp_path).load_sessions(frame(spark, first))
     loader.reload_days(frame(spark, second), DateWindow("20170102", "20170103"))
-    assert tuples(loader.sessions.read().select("date", VISITOR)) == [("20170101", "old"), ("20170102", "new")]
+    as_input = SESSIONS.read_checked(spark, tmp_path)
+    assert tuples(as_input.select("date", VISITOR)) == [("20170101", "old"), ("20170102", "new")]
+    assert tuples(streams.stream_return_labels(spark, tmp_path).select(VISITOR, "sessions")) == [("new", 1), ("old", 1)]
     assert tuples(loader.quarantine.read().select("date")) == [("2017010",)]
 
 
@@ -38,13 +40,14 @@ def test_updates_merge_alike_in_any_batches_and_after_a_stop(spark, odd_shop, tm
     sessions, updates = TRACKED_SESSIONS.read(spark, odd_shop), SESSION_UPDATES.read(spark, odd_shop)
     is_recent = F.day(F.col("exported_at").cast("date")) > 1
     RestatedSessions(spark, tmp_path).start_from(sessions).merge(updates.where(is_recent))
-    with stopped_before_commit("restated_sessions", 3):
+    with stopped_before_commit("web_sessions.parquet", 3):
         RestatedSessions(spark, tmp_path).start_from(sessions).merge(updates.where(~is_recent))
     stored = RestatedSessions(spark, tmp_path).start_from(sessions).merge(updates.where(~is_recent))
 
     expected = run_sql(ingest_sql.MERGE_SESSION_UPDATES, odd_shop)
     assert_same_rows(version_overview(stored.read()), expected)
     assert_same_rows(version_overview(stored.merge(updates).read()), expected)
+    assert SESSIONS.read(spark, tmp_path / "restated").count() == expected.num_rows
     keyless = "SELECT DISTINCT update_id FROM session_updates WHERE fullvisitorid || visitid || date IS NULL"
     assert_same_rows(stored.quarantine.read().select("update_id"), run_sql(keyless, odd_shop))
 
@@ -119,7 +122,7 @@ def test_only_a_finished_run_with_a_strictly_better_model_changes_what_serves(sp
 
 def test_the_study_resumes_after_stops_and_redoes_only_what_a_parameter_affects(spark, odd_shop, tmp_path):
     output = tmp_path / "study"
-    for table in ("sessions", "classification_model_2", "ranking"):
+    for table in ("web_sessions.parquet", "classification_model_2", "ranking"):
         with stopped_before_commit(table):
             study.run_propensity_study(spark, odd_shop, output)
     (figures,) = records(study.run_propensity_study(spark, odd_shop, output))

@@ -53,7 +53,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_shop, tmp_pa
 
 
 def test_a_restarted_load_stores_every_line_once(spark, odd_shop, tmp_path):
-    with stopped_before_commit("sessions", 2):
+    with stopped_before_commit("web_sessions.parquet", 2):
         streams.stream_load_sessions(spark, odd_shop, tmp_path)
     totals = streams.stream_load_sessions(spark, odd_shop, tmp_path)
     assert_same_rows(totals, run_sql(streams_sql.STREAM_LOAD_SESSIONS, odd_shop))

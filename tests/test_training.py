@@ -7,8 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.ml import encoding
 from comeback.ml import model as model_module
-from comeback.ml.scoring import evaluate_model, predict, score
+from comeback.ml.scoring import evaluate_model, predict, predicted_probability, score
 from comeback.ml.store import ModelId, ModelStore, UnknownModel, read_models
 from comeback.ml.training import MissingClass, TrainingSet, train_logistic
 from comeback.plans import serving
@@ -16,7 +17,7 @@ from comeback.session import small_frame
 from comeback.sources.schemas import MODEL_WEIGHTS
 from tests.brute_force import ConvergedFit
 from tests.builders import frame, weight, write_tables
-from tests.compare import records, tuples
+from tests.compare import assert_same_rows, records, tuples
 
 RATES = {None: 0.2, "": 0.4, "null": 0.6, "-": 0.8}
 
@@ -42,6 +43,14 @@ def test_null_empty_and_lookalike_texts_are_separate_terms(table, model):
     assert fitted == pytest.approx(RATES, abs=1e-3)
 
 
+def test_a_vocabulary_too_long_to_search_trains_and_predicts_alike(table, model, monkeypatch):
+    rows = table.unionByName(table.withColumn("a.b `c`", F.lit("new"))).fillna(0)
+    searched = predict(rows, model).select("`a.b ``c```", predicted_probability(1, "Bought").alias("chance"))
+    monkeypatch.setattr(encoding, "MAX_SEARCHED_VALUES", 2)
+    joined = predict(rows, train_logistic(table, "Bought"))
+    assert_same_rows(joined.select("`a.b ``c```", predicted_probability(1, "Bought").alias("chance")), searched)
+
+
 def test_numbers_that_never_vary_get_no_weight(model):
     numbers = {term.feature: (term.fill_value, term.weight) for term in model.terms if term.kind == "number"}
     assert numbers == {"intercept": (pytest.approx(0.1), 0), "prob": (0, 0), "gaps": (3, 0)}
