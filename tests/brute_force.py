@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -121,6 +121,11 @@ class Expected:
         return ConvergedFit(self.rich["train"] if rows is None else rows, LABEL, numbers, texts, **options)
 
 
+@cache
+def expected_for(data_dir: str) -> Expected:
+    return Expected(data_dir)
+
+
 def sizes(rows: Sequence[dict]) -> tuple[int, int]:
     """How many rows there are, and how many of them are labelled 1."""
     return len(rows), sum(row[LABEL] for row in rows)

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from comeback.session import build_session
+from tests.brute_force import Expected, expected_for
 from tests.builders import write_tables
 from tests.compare import AS_IF_HUGE, settings
 from tests.odd_shop import OddShop
+from tests.runs import Run
 
 # Tiny inputs never repay the optimizing compiler or a concurrent collector.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -50,3 +54,29 @@ def odd_shop(tmp_path_factory) -> str:
 def empty_shop(tmp_path_factory) -> str:
     """A shop that has its models but has not had a visit yet."""
     return write_tables(tmp_path_factory.mktemp("empty_shop"), model_weights=OddShop().weights())
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, tmp_path_factory):
+    """Start the jobs of this module's selected tests. Those on the odd shop run as if it were huge."""
+    huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        huge.conf.set(key, value)
+    tests = [item for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        started = {}
+        for job, data in dict.fromkeys(test.callspec.params["run"] for test in tests):
+            session, folder = huge if data == "odd_shop" else spark, tmp_path_factory.mktemp("output")
+            started[job, data] = pool.submit(Run.of, session, job, request.getfixturevalue(data), folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs) -> Run:
+    return started_runs[request.param].result()
+
+
+@pytest.fixture
+def expected(run) -> Expected:
+    return expected_for(run.data_dir)

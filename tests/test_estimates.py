@@ -19,13 +19,7 @@ from comeback.settings import LABEL
 from tests.brute_force import column, isotonic, pairwise_auc
 from tests.builders import frame, hit, session
 from tests.compare import records, run_sql, tuples
-
-
-@pytest.fixture(params=["shop", "odd_shop"])
-def data_dir(request) -> str:
-    if request.param == "odd_shop":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(request.param)
+from tests.runs import running
 
 
 def exact(select: str, data_dir: str) -> list[dict]:
@@ -46,13 +40,14 @@ def matched(results, truth: list[dict], *key: str):
     return [(result, truth[value]) for value, (result,) in results.items()]
 
 
-def test_conversion_rollup(spark, data_dir):
+@running(estimates.approx_conversion_rollup, on="shop odd_shop")
+def test_conversion_rollup(run):
     truth = exact(
         """SELECT fullvisitorid, transactions, unnest(['day', 'month', 'all']) AS grain,
                   unnest([date, date[:6], 'all']) AS period FROM labelled WHERE day IS NOT NULL""",
-        data_dir,
+        run.data_dir,
     )
-    for result, rows in matched(estimates.approx_conversion_rollup(spark, data_dir), truth, "grain", "period"):
+    for result, rows in matched(run.table, truth, "grain", "period"):
         purchasers = {row["fullvisitorid"] for row in rows if row["transactions"] is not None}
         assert result["sessions"] == len(rows)
         assert result["visitors"] == pytest.approx(len({row["fullvisitorid"] for row in rows}), rel=0.03)
@@ -60,33 +55,36 @@ def test_conversion_rollup(spark, data_dir):
         assert result["conversion_rate"] == pytest.approx(100 * result["purchasers"] / result["visitors"])
 
 
-def test_engagement_quantiles(spark, data_dir):
+@running(estimates.approx_engagement_quantiles, on="shop odd_shop")
+def test_engagement_quantiles(run):
     truth = exact(
         f"""SELECT *, unnest([25, 50, 75, 90, 99]) AS pct FROM (
                 SELECT {LABEL}, unnest(['time_on_site', 'pageviews']) AS measure,
                        unnest([coalesce(timeonsite, 0), pageviews]) AS value FROM labelled WHERE newvisits = 1)
             WHERE value IS NOT NULL""",
-        data_dir,
+        run.data_dir,
     )
-    for result, rows in matched(estimates.approx_engagement_quantiles(spark, data_dir), truth, LABEL, "measure", "pct"):
+    for result, rows in matched(run.table, truth, LABEL, "measure", "pct"):
         values, quantile = column(rows, "value"), result["quantile_value"]
         assert result["value_count"] == len(values)
         assert quantile in values
         assert (values < quantile).mean() - 0.001 <= result["pct"] / 100 <= (values <= quantile).mean() + 0.001
 
 
-def test_audience_cutoff(spark, data_dir):
-    truth = exact("FROM ranked", data_dir)
-    for result, rows in matched(estimates.approx_audience_cutoff(spark, data_dir), truth, "scorer"):
+@running(estimates.approx_audience_cutoff, on="shop odd_shop")
+def test_audience_cutoff(run):
+    truth = exact("FROM ranked", run.data_dir)
+    for result, rows in matched(run.table, truth, "scorer"):
         probs, cutoff = column(rows, "prob"), result["cutoff"]
         counts = len(probs), (probs > cutoff).sum(), (probs == cutoff).sum()
         assert (result["visits"], result["above_cutoff"], result["at_cutoff"]) == counts
         assert (probs > cutoff).mean() <= 0.0605 and (probs >= cutoff).mean() >= 0.0595
 
 
-def test_monthly_auc(spark, data_dir):
-    truth = exact("SELECT *, unnest([strftime(scored_at, '%Y%m'), 'all']) AS period FROM judged", data_dir)
-    for result, rows in matched(estimates.approx_roc_auc(spark, data_dir), truth, "scorer", "period"):
+@running(estimates.approx_roc_auc, on="shop odd_shop")
+def test_monthly_auc(run):
+    truth = exact("SELECT *, unnest([strftime(scored_at, '%Y%m'), 'all']) AS period FROM judged", run.data_dir)
+    for result, rows in matched(run.table, truth, "scorer", "period"):
         bought = column(rows, "bought")
         assert (result["visits"], result["positives"]) == (len(rows), bought.sum())
         assert result["roc_auc"] == pytest.approx(pairwise_auc(column(rows, "prob"), bought), abs=0.0015)
@@ -105,25 +103,27 @@ def test_auc_summaries_resolve_scores_that_crowd_together(spark):
     assert estimated.where("period = 'all'").first().roc_auc == pytest.approx(expected, abs=0.0015)
 
 
-def test_heavy_keys(spark, data_dir):
+@running(estimates.approx_heavy_keys, on="shop odd_shop")
+def test_heavy_keys(run):
     truth = exact(
         """SELECT key_kind, key_value, (sum(count(*)) OVER (PARTITION BY key_kind))::BIGINT AS total, count(*) AS own
            FROM (SELECT unnest(['visitor', 'source']) AS key_kind, unnest([fullvisitorid, source]) AS key_value
                  FROM visits UNION ALL SELECT 'product', v2productname FROM product_lines)
            WHERE key_value IS NOT NULL GROUP BY key_kind, key_value QUALIFY 100 * own >= total""",
-        data_dir,
+        run.data_dir,
     )
-    assert tuples(estimates.approx_heavy_keys(spark, data_dir)) == sorted(tuple(row.values()) for row in truth)
+    assert tuples(run.table) == sorted(tuple(row.values()) for row in truth)
 
 
-def test_bootstrap_interval_agrees_with_plain_resampling(spark, data_dir):
+@running(targeting.bootstrap_audience_lift, on="shop odd_shop")
+def test_bootstrap_interval_agrees_with_plain_resampling(run):
     visitors = exact(
         """SELECT scorer, count(*) AS visits, sum(bought) AS buyers, count(*) FILTER (chosen) AS chosen,
                   count(*) FILTER (chosen AND bought = 1) AS chosen_buyers
            FROM judged GROUP BY scorer, fullvisitorid ORDER BY fullvisitorid""",
-        data_dir,
+        run.data_dir,
     )
-    for result, rows in matched(targeting.bootstrap_audience_lift(spark, data_dir), visitors, "scorer"):
+    for result, rows in matched(run.table, visitors, "scorer"):
         counts = np.column_stack([column(rows, name) for name in ("visits", "buyers", "chosen", "chosen_buyers")])
         random = np.random.default_rng(1)
         totals = [counts.sum(axis=0), *(random.choice(counts, len(counts)).sum(axis=0) for _ in range(4000))]
@@ -134,27 +134,28 @@ def test_bootstrap_interval_agrees_with_plain_resampling(spark, data_dir):
         assert bounds[2] <= result["lift_high"] <= bounds[3]
 
 
-def test_bootstrap_reruns_agree_however_the_work_is_split(spark, odd_shop, request):
-    first = tuples(targeting.bootstrap_audience_lift(spark, odd_shop))
-    request.getfixturevalue("as_if_huge")
-    assert tuples(targeting.bootstrap_audience_lift(spark, odd_shop)) == first
+@running(targeting.bootstrap_audience_lift, on="odd_shop")
+def test_bootstrap_reruns_agree_however_the_work_is_split(spark, run):
+    assert tuples(targeting.bootstrap_audience_lift(spark, run.data_dir)) == tuples(run.table)
 
 
-def test_calibration_is_the_isotonic_fit(spark, data_dir):
+@running(evaluation.calibrate_scores, on="shop odd_shop")
+def test_calibration_is_the_isotonic_fit(run):
     truth = exact(
         """SELECT scorer, prob, count(*) AS visits, sum(bought)::BIGINT AS positives
            FROM judged GROUP BY ALL ORDER BY ALL""",
-        data_dir,
+        run.data_dir,
     )
     fits = [isotonic(column(rows, "visits"), column(rows, "positives")) for rows in grouped(truth, "scorer").values()]
-    results = sorted(tuples(evaluation.calibrate_scores(spark, data_dir)))
+    results = sorted(tuples(run.table))
     assert [result[:-1] for result in results] == [tuple(row.values()) for row in truth]
     assert [result[-1] for result in results] == pytest.approx(np.concatenate(fits))
 
 
-def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, shop, tmp_path):
-    fitted = records(evaluation.calibrate_scores(spark, shop, tmp_path).where("scorer = 'fine'"))
-    corrections = calibration.StoredCorrections(ModelStore.inside(spark, tmp_path))
+@running(evaluation.calibrate_scores)
+def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, run):
+    fitted = [row for row in run.rows if row["scorer"] == "fine"]
+    corrections = calibration.StoredCorrections(ModelStore.inside(spark, run.output_dir))
     steps = corrections.load("fine")
     with pytest.raises(UnknownModel):
         corrections.load("unknown")
@@ -164,15 +165,16 @@ def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, shop, tmp_
     assert corrected == [min(column(fitted, "calibrated_prob")), below, None]
 
 
-def test_purchase_chances_solve_the_chain(spark, data_dir):
+@running(purchases.checkout_completion_chance, on="shop odd_shop")
+def test_purchase_chances_solve_the_chain(run):
     moves = defaultdict(Counter)
-    for row in exact("SELECT [h.ecommerceaction.action_type FOR h IN hits] AS actions FROM visits", data_dir):
+    for row in exact("SELECT [h.ecommerceaction.action_type FOR h IN hits] AS actions FROM visits", run.data_dir):
         codes = [int(text) for text in row["actions"] or [] if re.fullmatch("[0-9]{1,9}", text or "")]
         for code, target in zip(codes, [*codes[1:], "exit"]):
             if code == 6:
                 break
             moves[code][target] += 1
-    results = {row["action_code"]: row for row in records(purchases.checkout_completion_chance(spark, data_dir))}
+    results = {row["action_code"]: row for row in run.rows}
     chances = {code: row["purchase_chance"] for code, row in results.items()} | {6: 1, "exit": 0}
     assert results.keys() == moves.keys()
     for code, targets in moves.items():
@@ -189,18 +191,16 @@ def test_a_chain_too_large_to_solve_directly_gets_the_same_answer(spark, max_dir
     assert tuples(chances) == [(1, 4, 0, half), (2, 3, 1, half), (3, 2, 1, half), (9, 1, 1, 0)]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        estimates.approx_conversion_rollup,
-        estimates.approx_engagement_quantiles,
-        estimates.approx_audience_cutoff,
-        estimates.approx_roc_auc,
-        estimates.approx_heavy_keys,
-        targeting.bootstrap_audience_lift,
-        evaluation.calibrate_scores,
-        purchases.checkout_completion_chance,
-    ],
+@running(
+    estimates.approx_conversion_rollup,
+    estimates.approx_engagement_quantiles,
+    estimates.approx_audience_cutoff,
+    estimates.approx_roc_auc,
+    estimates.approx_heavy_keys,
+    targeting.bootstrap_audience_lift,
+    evaluation.calibrate_scores,
+    purchases.checkout_completion_chance,
+    on="empty_shop",
 )
-def test_no_rows_give_no_estimates(spark, job, empty_shop):
-    assert tuples(job(spark, empty_shop)) == []
+def test_no_rows_give_no_estimates(run):
+    assert run.rows == []

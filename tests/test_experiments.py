@@ -17,20 +17,16 @@ from comeback.plans.shared_sql import LABELLED, VISITS
 from comeback.session import small_frame
 from comeback.settings import LABEL, NAMESPACE
 from comeback.sources.inputs import SESSIONS
-from tests.brute_force import ConvergedFit, Expected, by_split, column, mean_log_loss, pairwise_auc, sizes
+from tests.brute_force import ConvergedFit, by_split, column, expected_for, mean_log_loss, pairwise_auc, sizes
 from tests.compare import records, run_sql
+from tests.runs import running
 
 
-@pytest.fixture(scope="module")
-def expected(odd_shop) -> Expected:
-    return Expected(odd_shop)
-
-
-def test_forward_selection_tries_every_remaining_group_on_top_of_the_chosen(spark, expected):
-    tries = records(experiments.forward_feature_selection(spark, expected.data_dir))
+@running(experiments.forward_feature_selection, on="odd_shop")
+def test_forward_selection_tries_every_remaining_group_on_top_of_the_chosen(run, expected):
     features, remaining = list(BASIC_FEATURES), set(FEATURE_GROUPS)
     for step in range(1, 6):
-        in_step = {row["candidate"]: row for row in tries if row["selection_round"] == step}
+        in_step = {row["candidate"]: row for row in run.rows if row["selection_round"] == step}
         assert set(in_step) == remaining
         for name, row in in_step.items():
             best = expected.fit([*features, *FEATURE_GROUPS[name]])
@@ -43,8 +39,9 @@ def test_forward_selection_tries_every_remaining_group_on_top_of_the_chosen(spar
         remaining.remove(chosen)
 
 
-def test_every_penalty_reaches_its_lowest_objective_and_the_best_is_stored(spark, shop, tmp_path):
-    expected, tries = Expected(shop), records(experiments.tune_regularization(spark, shop, tmp_path))
+@running(experiments.tune_regularization)
+def test_every_penalty_reaches_its_lowest_objective_and_the_best_is_stored(spark, run, expected):
+    tries = run.rows
     assert [row["penalty"] for row in tries] == list(PENALTIES)
     for row in tries:
         best = expected.fit(penalty=row["penalty"])
@@ -52,7 +49,7 @@ def test_every_penalty_reaches_its_lowest_objective_and_the_best_is_stored(spark
         assert row["roc_auc"] == pytest.approx(best.auc(expected.rich["eval"]), abs=0.002)
     (chosen,) = (row for row in tries if row["chosen"])
     assert chosen["roc_auc"] == max(column(tries, "roc_auc"))
-    assert ModelStore.inside(spark, tmp_path).load(NAMESPACE, "regularized_model").loss == chosen["objective"]
+    assert ModelStore.inside(spark, run.output_dir).load(NAMESPACE, "regularized_model").loss == chosen["objective"]
 
 
 def test_without_any_auc_the_strongest_penalty_is_chosen(spark):
@@ -64,10 +61,10 @@ def test_without_any_auc_the_strongest_penalty_is_chosen(spark):
     ]
 
 
-def test_the_balanced_model_predicts_like_a_converged_one(spark, shop):
-    expected = Expected(shop)
+@running(experiments.train_balanced_model)
+def test_the_balanced_model_predicts_like_a_converged_one(run, expected):
     best = expected.fit(balanced=True)
-    results = {row["data_split"]: row for row in records(experiments.train_balanced_model(spark, shop))}
+    results = {row["data_split"]: row for row in run.rows}
     assert results["train"]["balanced_log_loss"] == pytest.approx(best.loss, abs=1e-4)
     for split, rows in expected.rich.items():
         predicted, bought = best.log_odds(rows) > 0, column(rows, LABEL) == 1
@@ -82,13 +79,14 @@ def assert_lowest_loss(rows, features, intercept, weights, reported_loss):
     assert reported_loss == pytest.approx(ConvergedFit(rows, LABEL, features).loss, abs=1e-4)
 
 
-def test_each_country_with_enough_buyers_gets_a_stored_model(spark, expected, tmp_path):
+@running(experiments.train_segment_models, on="odd_shop")
+def test_each_country_with_enough_buyers_gets_a_stored_model(spark, run):
     training = f"""WITH {VISITS}, {LABELLED}
         SELECT coalesce(country, '') AS country, coalesce(bounces, 0) AS bounces,
                coalesce(timeonsite, 0) AS time_on_site, {LABEL}
         FROM labelled WHERE newvisits = 1 AND data_split = 'train'"""
-    rows = records(run_sql(training, expected.data_dir))
-    results = records(experiments.train_segment_models(spark, expected.data_dir, tmp_path))
+    rows = records(run_sql(training, run.data_dir))
+    results = run.rows
     assert sorted(result["country"] for result in results) == sorted({row["country"] for row in rows})
     for result in results:
         own = [row for row in rows if row["country"] == result["country"]]
@@ -101,7 +99,7 @@ def test_each_country_with_enough_buyers_gets_a_stored_model(spark, expected, tm
         else:
             assert fit == (None, (None, None), None)
 
-    stored = ModelStore.inside(spark, tmp_path).read(NAMESPACE, "country_models")
+    stored = ModelStore.inside(spark, run.output_dir).read(NAMESPACE, "country_models")
     (norland,) = (result for result in results if result["country"] == "Norland")
     assert segment_model(stored, "country", "Norland").intercept.weight == norland["intercept"]
     with pytest.raises(UnknownModel):
@@ -121,14 +119,15 @@ def test_segments_fit_alike_inside_a_task_and_across_tasks(spark, max_task_patte
         assert_lowest_loss(own, weights, result["intercept"], weights.values(), result["log_loss"])
 
 
-def test_the_forest_beats_chance_on_later_months_and_scores_alike_once_reloaded(spark, shop, tmp_path):
-    logistic, forest = records(experiments.train_tree_challenger(spark, shop, tmp_path))
+@running(experiments.train_tree_challenger)
+def test_the_forest_beats_chance_on_later_months_and_scores_alike_once_reloaded(spark, run, expected):
+    logistic, forest = run.rows
     assert (logistic["model"], forest["model"]) == ("logistic", "random_forest")
-    assert (forest["eval_rows"], forest["positives"]) == sizes(Expected(shop).rich["eval"])
+    assert (forest["eval_rows"], forest["positives"]) == sizes(expected.rich["eval"])
     assert forest["roc_auc"] > 0.65
     assert forest["is_best"] == (forest["roc_auc"] > logistic["roc_auc"]) != logistic["is_best"]
-    reloaded = Forest.load(ModelStore.inside(spark, tmp_path), NAMESPACE, "forest_challenger")
-    scored = records(reloaded.score(rich_features(SESSIONS.read(spark, shop), splits=["eval"])))
+    reloaded = Forest.load(ModelStore.inside(spark, run.output_dir), NAMESPACE, "forest_challenger")
+    scored = records(reloaded.score(rich_features(SESSIONS.read(spark, run.data_dir), splits=["eval"])))
     assert pairwise_auc(column(scored, "prob"), column(scored, LABEL)) == pytest.approx(forest["roc_auc"])
 
 
@@ -155,8 +154,9 @@ def backtest_rows(data_dir: str, first_day: str, next_first_day: str) -> dict[st
     return by_split(sql, data_dir)
 
 
-def test_the_backtest_trains_only_on_what_was_known(spark, expected):
-    results = {row["test_month"]: row for row in records(experiments.rolling_backtest(spark, expected.data_dir))}
+@running(experiments.rolling_backtest, on="odd_shop")
+def test_the_backtest_trains_only_on_what_was_known(run, expected):
+    results = {row["test_month"]: row for row in run.rows}
     months = month_range("201611", "201708")
     assert sorted(results) == months[:-1]
     for month, following in zip(months, months[1:]):
@@ -171,7 +171,7 @@ def test_the_backtest_trains_only_on_what_was_known(spark, expected):
 def test_backtest_aucs_match_converged_fits_and_a_month_without_history_gets_none(spark, shop):
     rows = backtest_rows(shop, "20170601", "20170701")
     (june,) = records(experiments.rolling_backtest(spark, shop, first_month="201706", last_month="201706"))
-    assert june["roc_auc"] == pytest.approx(Expected(shop).fit(rows=rows["train"]).auc(rows["eval"]), abs=0.03)
+    assert june["roc_auc"] == pytest.approx(expected_for(shop).fit(rows=rows["train"]).auc(rows["eval"]), abs=0.03)
     (first,) = records(experiments.rolling_backtest(spark, shop, first_month="201608", last_month="201608"))
     assert (first["train_rows"], first["train_log_loss"], first["roc_auc"]) == (0, None, None)
     assert first["test_positives"] > 0

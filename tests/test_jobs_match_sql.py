@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
-import pytest
-
 from comeback.cli import jobs
-from tests.compare import AS_IF_HUGE, assert_same_rows, run_sql, settings
+from tests.compare import assert_same_rows, run_sql
+from tests.runs import running
 
 SORTED_JOBS = {"top_products", "longest_first_visits", "top_sources", "customers_by_revenue"}
 
@@ -19,17 +17,6 @@ def sql_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(scope="module", params=["shop", "odd_shop", "empty_shop"])
-def running(request, spark):
-    """A data folder and the selected jobs' results on it. Tiny jobs mostly wait, so they run side by side."""
-    data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [case["job"] for case in cases if case["running"] == request.param]
-    with settings(spark, AS_IF_HUGE if request.param == "odd_shop" else {}), ThreadPoolExecutor(6) as pool:
-        yield data_dir, {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in selected}
-
-
-@pytest.mark.parametrize("job", [job for job in jobs().values() if sql_of(job)])
-def test_job_matches_its_sql(running, job):
-    data_dir, results = running
-    assert_same_rows(results[job].result(), run_sql(sql_of(job), data_dir), keep_order=job.__name__ in SORTED_JOBS)
+@running(*filter(sql_of, jobs().values()), on="shop odd_shop empty_shop")
+def test_job_matches_its_sql(run):
+    assert_same_rows(run.table, run_sql(sql_of(run.job), run.data_dir), keep_order=run.job.__name__ in SORTED_JOBS)

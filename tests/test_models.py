@@ -16,8 +16,8 @@ from comeback.settings import BASIC_MODEL, LABEL, NAMESPACE, RICH_MODEL, SESSION
 from comeback.sources.tables import StoredTable
 from tests.brute_force import (
     ConvergedFit,
-    Expected,
     column,
+    expected_for,
     log_odds_of,
     mean_log_loss,
     pairwise_auc,
@@ -26,41 +26,34 @@ from tests.brute_force import (
 )
 from tests.builders import session, write_tables
 from tests.compare import records, run_sql, tuples
-
-
-@pytest.fixture(scope="module", params=["shop", "odd_shop"])
-def either(request) -> Expected:
-    return Expected(request.getfixturevalue(request.param))
-
-
-@pytest.fixture(scope="module")
-def expected(shop) -> Expected:
-    return Expected(shop)
+from tests.runs import running
 
 
 def stored_terms(spark, folder, name) -> list[dict]:
     return records(ModelStore.inside(spark, folder).read(NAMESPACE, name))
 
 
-def test_the_basic_model_reaches_the_lowest_loss(spark, either):
-    terms, training = records(models.train_basic_model(spark, either.data_dir)), either.basic["train"]
+@running(models.train_basic_model, on="shop odd_shop")
+def test_the_basic_model_reaches_the_lowest_loss(run, expected):
+    terms, training = run.rows, expected.basic["train"]
     assert [term["feature"] for term in terms] == ["intercept", *BASIC_FEATURES]
     assert {(term["training_rows"], term["positives"]) for term in terms} == {sizes(training)}
     loss = mean_log_loss(log_odds_of(terms, training), column(training, LABEL))
-    assert loss == pytest.approx(either.basic_fit.loss, abs=1e-6)
+    assert loss == pytest.approx(expected.basic_fit.loss, abs=1e-6)
 
 
-def test_the_rich_model_has_a_term_per_value_and_reaches_the_lowest_loss(spark, either):
-    terms, training = records(models.train_rich_model(spark, either.data_dir)), either.rich["train"]
+@running(models.train_rich_model, on="shop odd_shop")
+def test_the_rich_model_has_a_term_per_value_and_reaches_the_lowest_loss(run, expected):
+    terms, training = run.rows, expected.rich["train"]
     counts = {(name, None): sizes(training) for name in ("intercept", *NUMBER_FEATURES)}
-    for name, value in either.rich_fit.categories:
+    for name, value in expected.rich_fit.categories:
         counts[name, value] = sizes([row for row in training if row[name] == value])
     assert len(terms) == len(counts)
     assert {(term["feature"], term["category"]): (term["training_rows"], term["positives"]) for term in terms} == counts
     fills = {term["feature"]: term["fill_value"] for term in terms if term["fill_value"] is not None}
-    assert fills == pytest.approx(either.rich_fit.means)
+    assert fills == pytest.approx(expected.rich_fit.means)
     loss = mean_log_loss(log_odds_of(terms, training), column(training, LABEL))
-    assert loss == pytest.approx(either.rich_fit.loss, abs=1e-4)
+    assert loss == pytest.approx(expected.rich_fit.loss, abs=1e-4)
 
 
 def test_training_without_buyers_fails_and_leaves_the_earlier_model(spark, shop, tmp_path):
@@ -78,22 +71,25 @@ def test_a_stored_model_can_be_evaluated_without_training_but_must_exist(spark,
     assert tuples(models.evaluate_basic_model(spark, empty_shop, tmp_path, retrain=False)) == [(0, 0, None, "poor")]
 
 
-def test_evaluating_the_basic_model(spark, expected):
-    (result,), rows = records(models.evaluate_basic_model(spark, expected.data_dir)), expected.basic["eval"]
+@running(models.evaluate_basic_model)
+def test_evaluating_the_basic_model(run, expected):
+    (result,), rows = run.rows, expected.basic["eval"]
     assert (result["eval_rows"], result["positives"]) == sizes(rows)
     assert result["roc_auc"] == pytest.approx(expected.basic_fit.auc(rows), abs=1e-3)
 
 
-def test_the_rich_models_auc_is_exact_for_its_stored_weights(spark, expected, tmp_path):
-    (result,), rows = records(models.evaluate_rich_model(spark, expected.data_dir, tmp_path)), expected.rich["eval"]
-    exact = pairwise_auc(log_odds_of(stored_terms(spark, tmp_path, RICH_MODEL), rows), column(rows, LABEL))
+@running(models.evaluate_rich_model)
+def test_the_rich_models_auc_is_exact_for_its_stored_weights(spark, run, expected):
+    (result,), rows = run.rows, expected.rich["eval"]
+    exact = pairwise_auc(log_odds_of(stored_terms(spark, run.output_dir, RICH_MODEL), rows), column(rows, LABEL))
     assert (result["eval_rows"], result["positives"]) == sizes(rows)
     assert result["roc_auc"] == pytest.approx(exact, abs=1e-12)
     assert result["roc_auc"] == pytest.approx(expected.rich_fit.auc(rows), abs=0.02)
 
 
-def test_comparing_the_models_on_their_own_and_on_common_rows(spark, expected):
-    results = {row["model"]: row for row in records(models.compare_models(spark, expected.data_dir))}
+@running(models.compare_models)
+def test_comparing_the_models_on_their_own_and_on_common_rows(run, expected):
+    results = {row["model"]: row for row in run.rows}
     basic, rich = results["basic"], results["rich"]
     assert (basic["eval_rows"], basic["positives"]) == sizes(expected.basic["eval"])
     assert (rich["eval_rows"], rich["positives"]) == sizes(expected.rich["eval"])
@@ -103,60 +99,64 @@ def test_comparing_the_models_on_their_own_and_on_common_rows(spark, expected):
     assert rich["common_auc"] == rich["roc_auc"]
 
 
-def test_predictions_keep_their_input_and_follow_the_stored_weights(spark, expected, tmp_path):
-    rows = records(models.predict_return_buyers(spark, expected.data_dir, tmp_path))
+@running(models.predict_return_buyers)
+def test_predictions_keep_their_input_and_follow_the_stored_weights(spark, run, expected):
+    rows = run.rows
     inputs = [SESSION_ID, LABEL, *NUMBER_FEATURES, *TEXT_FEATURES]
     assert Counter(tuple(map(row.get, inputs)) for row in rows) == Counter(
         tuple(map(row.get, inputs)) for row in expected.rich["score"]
     )
     probs, classes = column(rows, "prob_1"), column(rows, f"predicted_{LABEL}")
-    assert probs == pytest.approx(sigmoid(log_odds_of(stored_terms(spark, tmp_path, RICH_MODEL), rows)))
+    assert probs == pytest.approx(sigmoid(log_odds_of(stored_terms(spark, run.output_dir, RICH_MODEL), rows)))
     assert np.abs(probs - sigmoid(expected.rich_fit.log_odds(rows))).mean() < 0.001
     assert column(rows, "prob_0") == pytest.approx(1 - probs)
     assert list(classes) == list(probs > 0.5) == sorted(classes, reverse=True)
-    stored = records(StoredTable(spark, tmp_path / "predictions").read())
+    stored = records(StoredTable(spark, run.output_dir / "predictions").read())
     assert len(stored) == len(rows)
     assert [pair["label"] for pair in stored[0][f"predicted_{LABEL}_probs"]] == [1, 0]
 
 
-def test_targeting_figures_agree_with_the_written_ranking(spark, expected, tmp_path):
-    (figures,) = records(models.target_top_visitors(spark, expected.data_dir, tmp_path))
-    ranking = records(StoredTable(spark, tmp_path / "ranking").read())
+@running(models.target_top_visitors)
+def test_targeting_figures_agree_with_the_written_ranking(spark, run, expected):
+    (figures,) = run.rows
+    ranking = records(StoredTable(spark, run.output_dir / "ranking").read())
     ranking.sort(key=lambda row: (-row["prob"], row[SESSION_ID] or "", row[LABEL], row["propensity_rank"]))
     size = math.ceil(6 * len(ranking) / 100)
     assert [row["propensity_rank"] for row in ranking] == list(range(1, len(ranking) + 1))
     assert (figures["visits"], figures["buyers"]) == sizes(ranking) == sizes(expected.rich["score"])
     assert (figures["audience_size"], figures["audience_buyers"]) == sizes(ranking[:size])
-    assert sizes(records(StoredTable(spark, tmp_path / "audience").read())) == sizes(ranking[:size])
+    assert sizes(records(StoredTable(spark, run.output_dir / "audience").read())) == sizes(ranking[:size])
     converged = np.argsort(-expected.rich_fit.log_odds(expected.rich["score"]))[:size]
     assert figures["audience_buyers"] == pytest.approx(column(expected.rich["score"], LABEL)[converged].sum(), abs=1)
 
 
-def test_the_loss_curve_falls_to_the_stored_models_loss(spark, odd_shop, tmp_path):
-    curve, training = records(models.training_loss_curve(spark, odd_shop, tmp_path)), Expected(odd_shop).rich["train"]
+@running(models.training_loss_curve, on="odd_shop")
+def test_the_loss_curve_falls_to_the_stored_models_loss(spark, run, expected):
+    curve, training = run.rows, expected.rich["train"]
     losses = column(curve, "log_loss")
     assert [step["iteration"] for step in curve] == list(range(len(curve)))
     assert [step["is_final"] for step in curve] == [False] * (len(curve) - 1) + [True]
     assert [step["improvement"] for step in curve] == [None, *-np.diff(losses)]
     assert np.all(np.diff(losses) <= 0)
-    final = log_odds_of(stored_terms(spark, tmp_path, RICH_MODEL), training)
+    final = log_odds_of(stored_terms(spark, run.output_dir, RICH_MODEL), training)
     assert losses[-1] == pytest.approx(mean_log_loss(final, column(training, LABEL)), abs=1e-9)
 
 
-def test_the_purchase_model_reaches_the_lowest_loss(spark, either):
+@running(models.train_purchase_model, on="shop odd_shop")
+def test_the_purchase_model_reaches_the_lowest_loss(run):
     table = """SELECT totals.bounces, totals.pageviews, trafficsource.medium, device.devicecategory,
                       coalesce(totals.transactions > 0, false)::INT AS bought FROM web_sessions"""
-    rows = records(run_sql(table, either.data_dir))
+    rows = records(run_sql(table, run.data_dir))
     best = ConvergedFit(rows, "bought", ["bounces", "pageviews"], ["medium", "devicecategory"])
-    patterns = records(models.train_purchase_model(spark, either.data_dir))
-    sessions, positives, prob = (column(patterns, name) for name in ("sessions", "positives", "prob"))
+    sessions, positives, prob = (column(run.rows, name) for name in ("sessions", "positives", "prob"))
     prob = prob.clip(1e-15, 1 - 1e-15)
     assert sessions.sum() == len(rows)
     loss = -(positives @ np.log(prob) + (sessions - positives) @ np.log(1 - prob)) / len(rows)
     assert loss == pytest.approx(best.loss, abs=1e-4)
 
 
-def test_refitting_replaces_the_stored_model(spark, expected, tmp_path):
+def test_refitting_replaces_the_stored_model(spark, shop, tmp_path):
+    expected = expected_for(shop)
     models.train_basic_model(spark, expected.data_dir, tmp_path)
     terms = records(models.refit_basic_model(spark, expected.data_dir, tmp_path))
     best = ConvergedFit(expected.basic["train"] + expected.basic["eval"], LABEL, BASIC_FEATURES)
@@ -164,15 +164,17 @@ def test_refitting_replaces_the_stored_model(spark, expected, tmp_path):
     assert list(column(stored_terms(spark, tmp_path, BASIC_MODEL), "weight")) == list(column(terms, "weight"))
 
 
-def test_the_sandbox_is_a_namespace_of_its_own(spark, expected, tmp_path):
-    (entry,) = records(models.start_model_sandbox(spark, expected.data_dir, tmp_path))
+@running(models.start_model_sandbox)
+def test_the_sandbox_is_a_namespace_of_its_own(spark, run, expected):
+    (entry,) = run.rows
     assert tuple(entry.values()) == ("sandbox", "baseline", LABEL, 3, *sizes(expected.basic["train"]))
-    assert not ModelStore.inside(spark, tmp_path).has_namespace(NAMESPACE)
+    assert not ModelStore.inside(spark, run.output_dir).has_namespace(NAMESPACE)
 
 
-def test_the_overfitting_check_measures_every_window(spark, odd_shop, tmp_path):
-    results = {row.pop("data_split"): row for row in records(models.overfitting_check(spark, odd_shop, tmp_path))}
-    terms = stored_terms(spark, tmp_path, RICH_MODEL)
-    for split, rows in Expected(odd_shop).rich.items():
+@running(models.overfitting_check, on="odd_shop")
+def test_the_overfitting_check_measures_every_window(spark, run, expected):
+    results = {row.pop("data_split"): row for row in run.rows}
+    terms = stored_terms(spark, run.output_dir, RICH_MODEL)
+    for split, rows in expected.rich.items():
         assert (results[split]["visits"], results[split]["positives"]) == sizes(rows)
         assert results[split]["roc_auc"] == pytest.approx(pairwise_auc(log_odds_of(terms, rows), column(rows, LABEL)))
