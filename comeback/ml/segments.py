@@ -19,7 +19,8 @@ from comeback.sources.workspace import materialize
 
 _FIT_COLUMNS = "segment string, intercept double, weights array<double>, log_loss double"
 _NEWTON_STEPS = 100
-_NEWTON_GAIN = 1e-10
+_SETTLED_LOG_ODDS = 1e-6
+_LOSS_NOISE = 1e-14
 
 
 def train_segment_models(
@@ -76,25 +77,29 @@ def segment_model(models: DataFrame, segment: str, value: str) -> LogisticModel:
 
 
 def _newton_fit(values: np.ndarray, outcomes: np.ndarray, copies: np.ndarray) -> tuple[float, list[float], float]:
-    """Intercept, weights and mean loss. Steps are halved until they help, so separable rows stay finite."""
-    share = copies / copies.sum()
-    centre = share @ values
-    spread = np.where(np.ptp(values, axis=0) > 0, np.sqrt(share @ (values - centre) ** 2), np.inf)
-    design = np.column_stack([np.ones(len(values)), (values - centre) / spread])
+    """Intercept, weights and mean loss, by Newton steps that are halved until they do no harm.
+
+    It stops when the log-odds settle, not when the loss does: one absurd value can hold the loss still for many
+    steps before the other rows get their say.
+    """
+    share, sign = copies / copies.sum(), 2 * outcomes - 1
+    centre = np.median(values, axis=0)
+    design = np.column_stack([np.ones(len(values)), values - centre])
 
     def loss(weights: np.ndarray) -> float:
-        return share @ np.logaddexp(0, (1 - 2 * outcomes) * (design @ weights))
+        return share @ np.logaddexp(0, -sign * (design @ weights))
 
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
-        prob = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = design.T @ (design * (share * prob * (1 - prob))[:, None])
-        step = np.linalg.lstsq(curvature, design.T @ (share * (outcomes - prob)), rcond=None)[0]
-        before = loss(weights)
-        while loss(weights + step) > before:
+        miss = np.exp(-np.logaddexp(0, sign * (design @ weights)))
+        curvature = design.T @ (design * (share * miss * (1 - miss))[:, None])
+        scale = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1))
+        slope = design.T @ (share * sign * miss)
+        step = np.linalg.lstsq(curvature / np.outer(scale, scale), slope / scale, rcond=None)[0] / scale
+        ceiling = loss(weights) + _LOSS_NOISE
+        while loss(weights + step) > ceiling:
             step /= 2
         weights = weights + step
-        if before - loss(weights) < _NEWTON_GAIN:
+        if np.abs(design @ step).max() < _SETTLED_LOG_ODDS:
             break
-    slopes = weights[1:] / spread
-    return weights[0] - slopes @ centre, slopes.tolist(), loss(weights)
+    return weights[0] - weights[1:] @ centre, weights[1:].tolist(), loss(weights)

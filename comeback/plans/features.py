@@ -25,11 +25,12 @@ def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The labels are first built from the sessions if the output folder has none. A second run reports nothing.
     """
-    sessions = SESSIONS.read(spark, data_dir)
-    table = _label_table(spark, output_folder(spark, output_dir))
+    sessions, folder = SESSIONS.read(spark, data_dir), output_folder(spark, output_dir)
+    table = _label_table(spark, folder)
     if not table.exists():
         table.replace(labels.return_purchase_labels(sessions))
-    changes = materialize(updates.label_changes(table.read(), sessions, SESSION_UPDATES.read(spark, data_dir)))
+    found = updates.label_changes(table.read(), sessions, SESSION_UPDATES.read(spark, data_dir))
+    changes = StoredTable(spark, f"{folder}/label_changes").replace(found).read()
     table.upsert(changes.select(VISITOR, F.col("new_label").alias(LABEL)))
     return changes
 

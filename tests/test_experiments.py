@@ -119,6 +119,14 @@ def test_segments_fit_alike_inside_a_task_and_across_tasks(spark, max_task_patte
         assert_lowest_loss(own, weights, result["intercept"], weights.values(), result["log_loss"])
 
 
+def test_one_absurd_value_does_not_hide_a_segments_trend(spark):
+    ordinary = [("shop", int(x % 10 < x // 10), x) for x in range(100)]
+    table = small_frame(spark, [*ordinary, ("shop", 1, 10**15)], f"shelf string, {LABEL} long, x long")
+    (result,) = records(train_segment_models(table, "shelf", ["x"]))
+    best = ConvergedFit(records(table)[:-1], LABEL, ["x"])
+    assert [result["intercept"], dict(result["weights"])["x"]] == pytest.approx(best.weights)
+
+
 @running(experiments.train_tree_challenger)
 def test_the_forest_beats_chance_on_later_months_and_scores_alike_once_reloaded(spark, run, expected):
     logistic, forest = run.rows

@@ -149,10 +149,13 @@ def test_the_purchase_model_reaches_the_lowest_loss(run):
     rows = records(run_sql(table, run.data_dir))
     best = ConvergedFit(rows, "bought", ["bounces", "pageviews"], ["medium", "devicecategory"])
     sessions, positives, prob = (column(run.rows, name) for name in ("sessions", "positives", "prob"))
-    prob = prob.clip(1e-15, 1 - 1e-15)
-    assert sessions.sum() == len(rows)
-    loss = -(positives @ np.log(prob) + (sessions - positives) @ np.log(1 - prob)) / len(rows)
-    assert loss == pytest.approx(best.loss, abs=1e-4)
+
+    def loss(chances: np.ndarray) -> float:
+        chances = chances.clip(1e-15, 1 - 1e-15)
+        return -(positives @ np.log(chances) + (sessions - positives) @ np.log(1 - chances)) / len(rows)
+
+    assert (sessions.sum(), positives.sum()) == (len(rows), column(rows, "bought").sum())
+    assert loss(prob) == pytest.approx(loss(sigmoid(best.log_odds(run.rows))), abs=1e-4)
 
 
 def test_refitting_replaces_the_stored_model(spark, shop, tmp_path):
