@@ -26,6 +26,7 @@ def total(column: str | Column) -> Column:
 
 
 def percentage(part: str | Column, whole: str | Column) -> Column:
+    """Null where the whole is 0."""
     return F.try_divide(part, whole) * 100
 
 

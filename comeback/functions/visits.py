@@ -70,6 +70,7 @@ def action_types() -> Column:
 
 
 def is_action_code(action_type: Column) -> Column:
+    """One to nine ASCII digits. A plain cast would also accept signs and surrounding white space."""
     return action_type.rlike(r"\A[0-9]{1,9}\z")
 
 

@@ -34,6 +34,7 @@ class DailyScores:
         return self._score(sessions, model, sorted(stale))
 
     def summary(self) -> DataFrame:
+        """Per day: the revision that scored it, and how many buyers it predicts and expects."""
         return (
             self.table.read()
             .groupBy("date", "revision")

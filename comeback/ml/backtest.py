@@ -27,6 +27,7 @@ def next_month(month: str) -> str:
 
 
 def month_range(first: str, last: str) -> list[str]:
+    """Every ``yyyyMM`` from the first to the last, both included."""
     return [first, *month_range(next_month(first), last)] if first <= last else []
 
 

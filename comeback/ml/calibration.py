@@ -29,6 +29,7 @@ def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = 20) -> D
 
 
 def outcomes_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``visits`` and ``positives`` per group and distinct ``prob``."""
     return scored.groupBy(*by, "prob").agg(F.count("*").alias("visits"), F.sum(LABEL).alias("positives"))
 
 

@@ -35,6 +35,7 @@ def _known_number(feature: str) -> Column:
 
 
 def filled_number(term: Term) -> Column:
+    """The term's column as a double, with its fill value, or else 0, in place of null and NaN."""
     return F.coalesce(_known_number(term.feature), F.lit(term.fill_value or 0.0))
 
 

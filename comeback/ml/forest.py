@@ -47,6 +47,7 @@ class Forest:
         return cls(tuple(terms), learner.fit(materialize(_with_vector(rows, terms).select(LABEL, VECTOR))))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
+        """Add the probability of label 1 as the column ``name``."""
         scored = self.trees.transform(_with_vector(rows, self.terms))
         return scored.select(*map(named, rows.columns), F.col(_RATE).alias(name))
 

@@ -49,6 +49,7 @@ class Modelling:
         return return_buyers(self.sessions)
 
     def rows(self, recipe: Recipe, *splits: str) -> DataFrame:
+        """The model's labelled feature rows for the named windows."""
         return recipe.build_rows(self.sessions, self.windows, splits, self.buyers)
 
     def training_set(self, recipe: Recipe) -> TrainingSet:

@@ -95,6 +95,7 @@ def grade_models(scored: DataFrame, names: Iterable[str], score_column: str) ->
 
 
 def evaluate_model(rows: DataFrame, model: LogisticModel) -> DataFrame:
+    """Like ``evaluate_models``, as one row for one model."""
     return evaluate_models(rows, {"only": model}, model.label).drop("model")
 
 

@@ -57,12 +57,14 @@ class ModelStore:
         return StoredTable(self.spark, f"{self._namespace(namespace).path}/{_folder_name(name)}", partition_by)
 
     def read(self, namespace: str, name: str) -> DataFrame:
+        """A model's stored rows; an unknown name is an error."""
         table = self.table(namespace, name)
         if not table.exists():
             raise UnknownModel(f"there is no model {name!r} in namespace {namespace!r} under {self.root}")
         return table.read()
 
     def save_terms(self, namespace: str, name: str, terms: Iterable[Term], **notes: object) -> None:
+        """Store bare terms, such as an encoding, replacing anything of that name."""
         self.create_namespace(namespace)
         self.table(namespace, name).replace(terms_frame(self.spark, terms).coalesce(1), name=name, **notes)
 
@@ -71,6 +73,7 @@ class ModelStore:
         return tuple(Term(*row[1:]) for row in rows)
 
     def save(self, namespace: str, name: str, model: LogisticModel, **notes: object) -> None:
+        """Store a model, creating the namespace if needed and replacing any model of that name."""
         about = {"label": model.label, "loss_history": model.loss_history, "revision": model.revision}
         self.save_terms(namespace, name, model.terms, **about, **notes)
 
@@ -119,6 +122,7 @@ def _folder_name(name: str) -> str:
 
 
 def current_revisions(keys: Iterable[ModelId]) -> list[ModelId]:
+    """The highest revision of each namespace and name."""
     return list({(key.namespace, key.name): key for key in sorted(keys)}.values())
 
 

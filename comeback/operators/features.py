@@ -38,6 +38,7 @@ def feature(name: str) -> Column:
 
 
 def describe_visits(sessions: DataFrame, names: Sequence[str], *carry: str | Column) -> DataFrame:
+    """One flat row per session: the carried columns and the named features."""
     return sessions.select(*carry, *map(feature, names))
 
 

@@ -24,6 +24,7 @@ def return_purchase_labels(sessions: DataFrame) -> DataFrame:
 
 
 def return_purchases(sessions: DataFrame) -> DataFrame:
+    """The sessions that make their visitor's label 1."""
     return sessions.where(has_visitor() & is_return_purchase())
 
 

@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _PROBE_FRACTION = 0.01
+# Pieces land on partitions at random, so they must be small enough for several to share one.
+_PIECES_PER_PARTITION = 8
 _HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
 
 
@@ -55,16 +57,16 @@ class Lookup:
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that would fill over half a shuffle partition, and how many pieces each needs.
+    """Keys with more rows than one piece of a shuffle partition may have, and how many pieces each needs.
 
-    There can be at most two such keys per shuffle partition. They are spotted on a probe of the rows, which
-    affects the balance of the join and never its result.
+    There cannot be more such keys than pieces. They are spotted on a probe of the rows, which affects the
+    balance of the join and never its result.
     """
     probe = facts.select(F.xxhash64(*keys).alias(_HASH)).sample(_PROBE_FRACTION, seed=0)
     counts = materialize(probe.groupBy(_HASH).count())
     probed = counts.agg(F.sum("count")).first()[0] or 0
-    half_partition = max(probed / (2 * shuffle_partitions(facts.sparkSession)), 1)
-    pieces = F.ceil(F.col("count") / half_partition).cast("int")
+    piece_rows = max(probed / (_PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)), 1)
+    pieces = F.ceil(F.col("count") / piece_rows).cast("int")
     return counts.select(_HASH, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
 
 

@@ -82,6 +82,7 @@ class RestatedSessions:
         return self
 
     def merge(self, updates: DataFrame) -> RestatedSessions:
+        """Apply the updates to all the days they touch in one commit, and quarantine those without a key."""
         self.quarantine.upsert(keyless_updates(updates))
         touched = _with_day(updates.where(has_visit_key())).select(_DAY).distinct()
         days = {row[_DAY] for row in touched.collect()}
@@ -101,7 +102,8 @@ def _with_day(rows: DataFrame) -> DataFrame:
 def label_changes(labels: DataFrame, sessions: DataFrame, updates: DataFrame) -> DataFrame:
     """The visitors whose stored label the updates change, or who are new, with ``old_label`` and ``new_label``.
 
-    Of the sessions, only return purchases and earlier restatements can matter, so only they are shuffled.
+    Of the sessions, only return purchases and earlier restatements can matter, so only they are shuffled. Updates
+    that the labels already reflect must be given again, or be merged into the sessions.
     """
     bought = indicator(is_return_purchase()).alias("bought")
     incoming = updates.where(has_visit_key()).select(*VISIT_KEY, *_VERSION_TYPES, bought)

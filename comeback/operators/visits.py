@@ -26,6 +26,7 @@ _SUMMED_TOTALS = ("transactions", "timeonsite", "pageviews")
 
 
 def identified_visits(sessions: DataFrame) -> DataFrame:
+    """The rows that name both their visitor and their visit."""
     return sessions.where(has_visitor() & F.col("visitid").isNotNull())
 
 

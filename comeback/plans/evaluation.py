@@ -1,4 +1,4 @@
-"""Jobs that judge the scorers in the score log by what their visitors went on to do."""
+"""Jobs that measure the scorers in the score log by what their visitors went on to do."""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Jobs that bring a live table up to date with an input table, read as a stream, and then stop.
 
-Run again with the same output folder, each resumes where it stopped.
+Each keeps its tables and its progress in a subfolder named after it. Run again with the same output folder, it
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -26,34 +27,34 @@ from comeback.streaming import ingest, revenue, scoring, visitors
 
 def stream_load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load export lines as they arrive, storing a redelivered line only once, and report totals per day."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_load_sessions"
     stored = ingest.load_sessions(replay(spark, EXPORT_LINES, data_dir, folder), folder).catch_up()
     return daily_totals(stored).drop("product_lines")
 
 
 def stream_upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each visit's newest version while restatements arrive out of order."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_upsert_sessions"
     updates = replay(spark, SESSION_UPDATES, data_dir, folder)
     return version_overview(ingest.upsert_sessions(updates, folder).catch_up())
 
 
 def stream_product_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep units and revenue per product current, taking back what a restated visit no longer holds."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_product_revenue"
     return revenue.product_revenue(replay(spark, SESSION_UPDATES, data_dir, folder), folder).catch_up()
 
 
 def stream_daily_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's conversion rate per channel current."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_daily_conversion"
     sessions = replay(spark, TRACKED_SESSIONS.without("hits"), data_dir, folder)
     return visitors.daily_conversion(sessions, folder).catch_up()
 
 
 def stream_return_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every visitor's return-purchase label current."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_return_labels"
     return visitors.return_labels(replay(spark, SESSIONS.without("hits"), data_dir, folder), folder).catch_up()
 
 
@@ -65,7 +66,7 @@ def stream_score_first_visits(
     name: str = IMPORTED_MODEL,
 ) -> DataFrame:
     """Score first visits as they arrive with a named model, and keep a live list of promising visitors."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_score_first_visits"
     model = read_revisions(MODEL_WEIGHTS.read(spark, data_dir), namespace, name)[-1]
     sessions = replay(spark, SESSIONS.without("product"), data_dir, folder)
     return scoring.promising_visitors(sessions, model, folder).catch_up()
@@ -73,7 +74,7 @@ def stream_score_first_visits(
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the stream of scores with the stream of later purchases, to see predictions come true."""
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_score_outcomes"
     scores = replay(spark, VISIT_SCORES, data_dir, folder)
     sessions = replay(spark, TRACKED_SESSIONS.without("hits"), data_dir, folder)
     return scoring.score_outcomes(scores, sessions, folder).catch_up()

@@ -35,7 +35,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     batches and streams alike.
     """
     # Exploding a one-element list stops Spark from copying the parse into every expression that uses it.
-    parsed = lines.select("*", F.explode(F.array(_parse(TEXT))).alias("parsed"))
+    parsed = _on_all_cores(lines).select("*", F.explode(F.array(_parse(TEXT))).alias("parsed"))
     parsed = parsed.withColumn("raw", F.get("parsed.values", 0))
     raw = F.col("raw")
     reason = (
@@ -55,9 +55,18 @@ def accepted_visits(checked: DataFrame, *carry: str | Column) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The bad lines as delivered, each with its reason."""
     return checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "payload", "reason")
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so a delivery of a few unsplittable files is spread out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "line_id")
+
+
 def _end_mark() -> Column:
     return F.xxhash64("payload").cast("string")
 

@@ -21,6 +21,8 @@ def folder_name(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Folder:
+    """A folder as Hadoop's file system API sees it, with the session's credentials and settings."""
+
     spark: SparkSession
     path: str
 

@@ -18,6 +18,8 @@ from comeback.sources.tables import StoredTable
 
 @dataclass(frozen=True)
 class InputTable:
+    """A table's name and the schema that it is read with."""
+
     name: str
     schema: StructType
 

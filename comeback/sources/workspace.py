@@ -40,7 +40,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, so that every later use sees the very same rows."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities; with their old ones, a join back to their source can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

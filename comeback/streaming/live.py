@@ -25,7 +25,7 @@ _STATE_ON_DISK = {
 class LiveTable:
     """A streaming job that is ready to start, and the way to ``read`` what it has stored so far.
 
-    Its progress is kept in ``folder``, so a job built again on the same folder resumes where it stopped.
+    Its progress is kept in ``folder``, which no other job may use. Built again on that folder, it resumes.
     """
 
     spark: SparkSession

@@ -21,7 +21,7 @@ from comeback.sources.inputs import MODEL_WEIGHTS, SESSION_UPDATES, SESSIONS, TR
 from comeback.sources.tables import KeyedTable, StoredTable
 from tests.brute_force import Expected, column, log_odds_of, pairwise_auc, sizes
 from tests.builders import frame, return_purchase, session, weight, write_tables
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, settings, tuples
 from tests.stops import commit_counts, stopped_before_commit
 
 
@@ -52,6 +52,12 @@ def test_updates_merge_alike_in_any_batches_and_after_a_stop(spark, odd_shop, tm
     assert_same_rows(stored.quarantine.read().select("update_id"), run_sql(keyless, odd_shop))
 
 
+def test_updates_apply_alike_without_ansi_mode_and_adaptive_execution(spark, odd_shop):
+    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):
+        merged = apply_updates(SESSIONS.read(spark, odd_shop), SESSION_UPDATES.read(spark, odd_shop))
+        assert_same_rows(version_overview(merged), run_sql(ingest_sql.MERGE_SESSION_UPDATES, odd_shop))
+
+
 def test_refreshed_labels_equal_fresh_ones_and_a_second_refresh_changes_nothing(spark, odd_shop, tmp_path):
     changes = tuples(features.refresh_labels(spark, odd_shop, tmp_path).drop(VISITOR).distinct())
     assert changes == [(0, 1), (1, 0), (None, 0), (None, 1)]

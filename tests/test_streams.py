@@ -14,7 +14,7 @@ from comeback.sources import schemas
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import StoredTable
 from comeback.streaming import revenue, scoring, visitors
-from tests.builders import arrow, hit, product, return_purchase, score, session, update
+from tests.builders import arrow, hit, product, return_purchase, score, session, update, weight, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.stops import commit_counts, stopped_before_commit
 
@@ -57,7 +57,7 @@ def test_a_restarted_load_stores_every_line_once(spark, odd_shop, tmp_path):
         streams.stream_load_sessions(spark, odd_shop, tmp_path)
     totals = streams.stream_load_sessions(spark, odd_shop, tmp_path)
     assert_same_rows(totals, run_sql(streams_sql.STREAM_LOAD_SESSIONS, odd_shop))
-    quarantined = StoredTable(spark, tmp_path / "quarantine").read().drop("payload")
+    quarantined = StoredTable(spark, tmp_path / "stream_load_sessions/quarantine").read().drop("payload")
     assert_same_rows(quarantined, run_sql(ingest_sql.VALIDATE_EXPORT_LINES, odd_shop))
 
 
@@ -67,7 +67,14 @@ def test_a_restarted_scorer_appends_every_prediction_once(spark, odd_shop, tmp_p
     promising = streams.stream_score_first_visits(spark, odd_shop, tmp_path)
     assert_same_rows(promising, run_sql(streams_sql.STREAM_SCORE_FIRST_VISITS, odd_shop))
     identified = f"FROM ({serving_sql.SCORE_WITH_STORED_MODEL}) WHERE fullvisitorid || visitid IS NOT NULL"
-    assert_same_rows(StoredTable(spark, tmp_path / "live_predictions").read(), run_sql(identified, odd_shop))
+    predictions = StoredTable(spark, tmp_path / "stream_score_first_visits/live_predictions")
+    assert_same_rows(predictions.read(), run_sql(identified, odd_shop))
+
+
+def test_two_jobs_can_share_an_output_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", web_sessions=[session("a")], model_weights=[weight("intercept", 0.0)])
+    assert tuples(streams.stream_return_labels(spark, data_dir, tmp_path)) == [("a", 1, 0, "20170101", None)]
+    assert tuples(streams.stream_score_first_visits(spark, data_dir, tmp_path)) == [("a", 1, 0.5)]
 
 
 def test_product_totals_follow_each_restatement(spark, tmp_path):
