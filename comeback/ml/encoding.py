@@ -30,13 +30,13 @@ def feature_kind(field: StructField) -> str:
     raise TypeError(f"the feature {field.name!r} is {field.dataType.simpleString()}, neither a number nor a text")
 
 
-def _known_number(feature: str) -> Column:
+def known_number(feature: str) -> Column:
     return F.nanvl(named(feature).cast("double"), F.lit(None))
 
 
 def filled_number(term: Term) -> Column:
     """The term's column as a double, with its fill value, or else 0, in place of null and NaN."""
-    return F.coalesce(_known_number(term.feature), F.lit(term.fill_value or 0.0))
+    return F.coalesce(known_number(term.feature), F.lit(term.fill_value or 0.0))
 
 
 def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1) -> tuple[Term, ...]:
@@ -49,7 +49,7 @@ def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies
         record(
             position=position,
             category=named(name) if kind == TEXT else F.lit(None).cast("string"),
-            value=_known_number(name) if kind == NUMBER else F.lit(None).cast("double"),
+            value=known_number(name) if kind == NUMBER else F.lit(None).cast("double"),
         )
         for position, (name, kind) in enumerate(zip(features, kinds))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from comeback.functions.figures import total
 from comeback.functions.shapes import named
-from comeback.ml.encoding import VECTOR, encode_as_vectors, fit_encoding
+from comeback.ml.encoding import VECTOR, encode_as_vectors, feature_kind, filled_number, fit_encoding, known_number
 from comeback.ml.model import INTERCEPT, NUMBER, LogisticModel, Term
+from comeback.ml.scoring import score_with_each
 from comeback.session import side_by_side
 from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
@@ -24,6 +25,9 @@ TOLERANCE = 1e-6
 # Such a fit stops sooner, within about 1e-5 of the lowest mean loss.
 DRIFTING_TOLERANCE = 1e-4
 
+# A number counts as absurd at this many times its column's typical magnitude, such as a timestamp among durations.
+_ABSURD_FACTOR = 1e5
+
 _OUTCOME, _COPIES, _WEIGHT = "_outcome", "_copies", "_weight"
 
 
@@ -48,6 +52,7 @@ class TrainingSet:
     label: str
     rows: int
     positives: int
+    absurd_beyond: Mapping[str, float]
 
     @classmethod
     def of(cls, table: DataFrame, label: str = LABEL, copies: str | None = None) -> TrainingSet:
@@ -56,22 +61,21 @@ class TrainingSet:
         features = [name for name in table.columns if name not in (label, copies)]
         if not features:
             raise ValueError("the table has no column besides the label")
-        outcome = named(label).try_cast("double").alias(_OUTCOME)
+        keys = [named(label).try_cast("double").alias(_OUTCOME), *map(named, features)]
         weight = F.sum(named(copies)) if copies else F.count("*")
-        patterns = materialize(table.groupBy(outcome, *map(named, features)).agg(weight.alias(_COPIES)))
-
-        def rows_where(condition: Column) -> Column:
-            return total(F.when(condition, F.col(_COPIES)))
+        patterns = materialize(table.groupBy(*keys).agg(weight.alias(_COPIES)))
 
-        outcome = F.col(_OUTCOME)
-        rows, positives, negatives = patterns.agg(
-            total(_COPIES), rows_where(outcome == 1), rows_where(outcome == 0)
-        ).first()
+        numbers = [name for name in features if feature_kind(table.schema[name]) == NUMBER]
+        class_sizes = [total(F.when(F.col(_OUTCOME) == outcome, F.col(_COPIES))) for outcome in (0, 1)]
+        summary = patterns.agg(total(_COPIES), *class_sizes, *map(_absurd_beyond, numbers))
+        rows, negatives, positives, *bounds = summary.first()
         if positives + negatives < rows:
             raise ValueError(f"the label {label!r} is null or neither 0 nor 1 in {rows - positives - negatives} rows")
         if not positives or not negatives:
             raise MissingClass(rows, positives)
-        return cls(patterns, fit_encoding(patterns, features, outcome, F.col(_COPIES)), label, rows, positives)
+        terms = fit_encoding(patterns, features, F.col(_OUTCOME), F.col(_COPIES))
+        absurd_beyond = {name: bound for name, bound in zip(numbers, bounds) if bound}
+        return cls(patterns, terms, label, rows, positives, absurd_beyond)
 
     def only(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with fewer features, and so fewer patterns."""
@@ -79,21 +83,37 @@ class TrainingSet:
         terms = tuple(term for term in self.terms if term.feature in features)
         return replace(self, patterns=patterns, terms=terms)
 
+    def fit(self, penalty: float = 0.0, balanced: bool = False) -> LogisticModel:
+        """Minimise the mean log loss, plus ``penalty / 2`` times the squared standardized weights.
+
+        With ``balanced``, each class counts for half of the loss however rare it is.
+        """
+        model = self._optimize(penalty, balanced)
+        if penalty or not any(term.feature in self.absurd_beyond for term in self.terms):
+            return model
+        # Standardized beside an absurd value, all ordinary ones look alike and the optimizer can miss their trend.
+        # So weights are also sought with such values drawn in, and are kept if they fit the true rows better.
+        found = self._drawn_in()._optimize(penalty, balanced)
+        terms = tuple(term._replace(weight=other.weight) for term, other in zip(model.terms, found.terms))
+        loss = self._loss_of(replace(model, terms=terms), balanced)
+        history = (*model.loss_history[:MAX_ITERATIONS], loss)
+        return replace(model, terms=terms, loss_history=history) if loss < model.loss else model
+
+    def fit_each(self, penalties: Sequence[float]) -> list[LogisticModel]:
+        """One model per penalty, fitted at the same time on the same stored vectors."""
+        return side_by_side(self._vectors.sparkSession, self.fit, penalties)
+
     @cached_property
     def _vectors(self) -> DataFrame:
         """Stored, so that no iteration has to ship the vocabulary to its tasks again."""
         return materialize(encode_as_vectors(self.patterns, self.terms, _OUTCOME, _COPIES))
 
-    def fit(self, penalty: float = 0.0, balanced: bool = False) -> LogisticModel:
-        """Minimise the mean log loss, plus ``penalty / 2`` times the squared standardized weights.
+    def _pattern_weight(self, balanced: bool) -> Column:
+        class_rows = F.when(F.col(_OUTCOME) == 1, self.positives).otherwise(self.rows - self.positives)
+        return F.col(_COPIES) * (self.rows / 2 / class_rows if balanced else 1.0)
 
-        With ``balanced``, each class counts for half of the loss however rare it is.
-        """
-        class_weight = F.lit(1.0)
-        if balanced:
-            class_rows = F.when(F.col(_OUTCOME) == 1, self.positives).otherwise(self.rows - self.positives)
-            class_weight = self.rows / 2 / class_rows
-        vectors = self._vectors.withColumn(_WEIGHT, F.col(_COPIES) * class_weight)
+    def _optimize(self, penalty: float, balanced: bool) -> LogisticModel:
+        vectors = self._vectors.withColumn(_WEIGHT, self._pattern_weight(balanced))
         drifts = not penalty and any(term.positives in (0, term.training_rows) for term in self.terms)
         fitted = LogisticRegression(
             featuresCol=VECTOR,
@@ -110,10 +130,6 @@ class TrainingSet:
         intercept = Term(INTERCEPT, INTERCEPT, None, self.rows, self.positives, None, at_zero)
         return LogisticModel((intercept, *terms), self.label, tuple(fitted.summary.objectiveHistory))
 
-    def fit_each(self, penalties: Sequence[float]) -> list[LogisticModel]:
-        """One model per penalty, fitted at the same time on the same stored vectors."""
-        return side_by_side(self._vectors.sparkSession, self.fit, penalties)
-
     def _variance_correction(self, vectors: DataFrame) -> float:
         """Spark ML reads weights as reliabilities, not as repeat counts, when it estimates variances.
 
@@ -122,6 +138,27 @@ class TrainingSet:
         squared_weights = vectors.agg(F.sum(F.pow(_WEIGHT, 2))).first()[0]
         return (self.rows - squared_weights / self.rows) / (self.rows - 1)
 
+    def _drawn_in(self) -> TrainingSet:
+        patterns, terms = self.patterns, list(self.terms)
+        for slot, term in enumerate(self.terms):
+            if bound := self.absurd_beyond.get(term.feature):
+                value = F.greatest(F.lit(-bound), F.least(filled_number(term), F.lit(bound)))
+                patterns, terms[slot] = patterns.withColumn(term.feature, value), term._replace(fill_value=0.0)
+        return replace(self, patterns=patterns, terms=tuple(terms))
+
+    def _loss_of(self, model: LogisticModel, balanced: bool) -> float:
+        scored = score_with_each(self.patterns, {"only": model}, _OUTCOME, _COPIES)
+        against = F.col("log_odds") * (1 - 2 * F.col(_OUTCOME))
+        loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+        return scored.agg(F.sum(loss * self._pattern_weight(balanced))).first()[0] / self.rows
+
+
+def _absurd_beyond(number: str) -> Column:
+    """An aggregate: the magnitude beyond which a column's values are absurd, or null if none is."""
+    magnitude = F.abs(known_number(number))
+    bound = _ABSURD_FACTOR * F.exp(F.avg(F.log(magnitude)))
+    return F.when(F.max(magnitude) > bound, bound)
+
 
 def train_logistic(table: DataFrame, label: str = LABEL) -> LogisticModel:
     """Fit an unpenalised logistic regression of ``label`` on every other column of a flat table."""

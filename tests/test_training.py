@@ -69,6 +69,17 @@ def test_evaluating_no_rows_gives_one_ungraded_row(table, model):
     assert tuples(evaluate_model(table.limit(0), model)) == [(0, 0, None, "poor")]
 
 
+@pytest.mark.parametrize("absurd", [10**10, 2**63 - 1])
+def test_one_absurd_value_does_not_hide_the_trend(spark, absurd):
+    ordinary = [{"bought": int(x % 10 < x // 10), "seconds": x} for x in range(100)]
+    rows = [tuple(row.values()) for row in ordinary]
+    with_trend = train_logistic(small_frame(spark, [*rows, (1, absurd)], "bought long, seconds long"), "bought")
+    assert with_trend.loss == pytest.approx(ConvergedFit(ordinary, "bought", ["seconds"]).loss * 100 / 101, abs=1e-5)
+    assert with_trend.terms[1].fill_value == pytest.approx((absurd + sum(range(100))) / 101)
+    against_trend = train_logistic(small_frame(spark, [*rows, (0, absurd)], "bought long, seconds long"), "bought")
+    assert against_trend.loss == pytest.approx(ConvergedFit(ordinary, "bought").loss * 100 / 101, abs=1e-5)
+
+
 def test_the_penalty_counts_repeated_rows_as_rows(spark):
     rows = small_frame(spark, [(0, 0)] * 50 + [(1, 0)] * 5 + [(0, 1), (1, 1), (1, 2)], "bought long, pages long")
     best = ConvergedFit(records(rows), "bought", ["pages"], penalty=0.1)
