@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -10,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 24 << 20
@@ -42,6 +45,24 @@ def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def record_batches(make_rows: Callable[[Iterator], Iterator[tuple]], ddl: str) -> tuple[Callable, StructType]:
+    """The arguments of ``mapInArrow`` for a generator of rows. They go out in batches of a few megabytes."""
+    schema = StructType.fromDDL(ddl)
+    row_type = to_arrow_type(schema)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in make_rows(batches):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                held, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+    return in_batches, schema
+
+
 def bounds_of(lengths: np.ndarray | pa.Array) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(np.asarray(lengths), dtype=np.int64)])

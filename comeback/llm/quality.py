@@ -17,6 +17,7 @@ from comeback.sources.workspace import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+SEGMENT_WORDS = 50
 MAX_TRAINING_ROWS = 50_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -26,7 +27,7 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` are the code points in words, ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in any 8-word window that occurs twice
-    or more. ``n_lines``, ``n_distinct_words``, ``n_short_words``, ``n_capitals`` and ``n_non_letters`` follow.
+    or more. ``n_lines``, ``n_fresh_words``, ``n_short_words``, ``n_capitals`` and ``n_non_letters`` follow.
     """
 
     def counts(parts: Column) -> Column:
@@ -38,7 +39,7 @@ def text_counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_fresh_words": _fresh_words(words),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= 3)),
             "n_capitals": F.regexp_count(joined, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(joined, F.lit(r"\P{L}")),
@@ -62,7 +63,7 @@ def statistics(counts: Column) -> Column:
         "capital_share": ("n_capitals", "word_chars"),
         "non_letter_share": ("n_non_letters", "word_chars"),
         "short_word_share": ("n_short_words", "n_words"),
-        "distinct_word_share": ("n_distinct_words", "n_words"),
+        "fresh_word_share": ("n_fresh_words", "n_words"),
         "words_per_line": ("n_words", "n_lines"),
     }
     shares = (F.try_divide(counts[part], counts[whole]).alias(name) for name, (part, whole) in ratios.items())
@@ -128,8 +129,15 @@ def _is_kept(counts: Column, rules: DecisionList) -> Column:
     return ~fails_base_rules(counts) & rules.first_match(statistics(counts)).isNull()
 
 
+def _fresh_words(words: Column) -> Column:
+    """Words that are new to their segment of the text. Counted over a whole text, they would fall with its length."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(SEGMENT_WORDS))
+    distinct = F.transform(starts, lambda start: F.size(F.array_distinct(F.slice(words, start, SEGMENT_WORDS))))
+    return F.aggregate(distinct, F.lit(0), lambda total, fresh: total + fresh)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Hashes show that most texts repeat no window. The others sort the windows themselves, so collisions are harmless."""
+    """Hashes show that most texts repeat no window. The rest sort the windows themselves, so no collision counts."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
