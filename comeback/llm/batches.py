@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 32 << 20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -83,7 +83,7 @@ class WordMemo:
     Beyond ``max_bytes`` it forgets the half that it met last, which holds the rarer words. That costs time only.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES) -> None:
+    def __init__(self, compute: Callable[[Iterable[str]], pa.Array], max_bytes: int = MEMO_BYTES) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
@@ -91,12 +91,15 @@ class WordMemo:
 
     def __call__(self, words: pa.Array) -> pa.Array:
         coded = words.cast(pa.string()).dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # The known words are sought among the batch's, not the reverse, so that the smaller set is the one hashed.
+        met_at = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met_at[met_at >= 0]] = np.flatnonzero(met_at >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = coded.dictionary.take(new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays([self._results, self._compute(new_words.to_pylist())])
+        self._results = pa.concat_arrays([self._results, self._compute(new_words.to_numpy(zero_copy_only=False))])
         results = self._results.take(places).take(coded.indices)
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             half = len(self._words) // 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 import zlib
 from itertools import pairwise
 from pathlib import Path
@@ -19,24 +21,25 @@ from comeback.llm.batches import PerWorker, WordMemo, as_lists, bounds_of, sum_b
 
 MAX_VOCABULARY_BYTES = 128 << 20
 
-_WORDS_PER_CALL = 4096
-# Steps that are known to act on each word alone, and steps that are known to cut at white space and drop it.
+# A tokenizer made of these steps drops white space, treats each word alone and keeps runs of letters or signs whole.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_SPACE_DROPPING_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORDWISE_SPLITTERS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Characters that those steps spell the same whatever stands beside them: Latin-1 letters, and ASCII signs but one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SIGNS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{re.escape(_SIGNS)}]*+)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -59,15 +62,20 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker:
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens, padding or truncation.
 
-    Where the tokenizer never looks across white space, each distinct word is encoded once, which is many times
-    faster. Any other tokenizer is given the texts whole.
+    Where the tokenizer never looks across white space, each distinct word is encoded once, and a plain word goes
+    straight to the tokenizer's model. That is many times faster. Any other tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words) if _is_wordwise(json.loads(definition)) else None
+        self._memo = None
+        if _is_wordwise(json.loads(definition)):
+            normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(plain): split(normalize(plain))[0][0] for plain in _LETTERS + _SIGNS}
+            self._model = self._tokenizer.model
+            self._memo = WordMemo(lambda words: pa.array(map(self._encode_word, words), pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the bounds between the texts."""
@@ -81,24 +89,22 @@ class Encoder:
             lengths = encoded.value_lengths().to_numpy()
         return np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id), bounds_of(lengths + 1)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            parts.append(as_lists(np.array(encoding.ids, np.int32), bounds_of(lengths)))
-        return pa.concat_arrays(parts)
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            runs = [self._model.tokenize(run.translate(self._spelling)) for run in plain.groups() if run]
+            return tuple([token.id for tokens in runs for token in tokens])
+        return tuple(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 def _is_wordwise(definition: dict) -> bool:
     def steps(stage: str, key: str) -> list[dict]:
-        return definition[stage].get(key, [definition[stage]]) if definition.get(stage) else []
+        return definition[stage].get(key, [definition[stage]]) if definition.get(stage) else [{}]
 
+    added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in _SPACE_DROPPING_SPLITTERS for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        and steps("pre_tokenizer", "pretokenizers") == _WORDWISE_SPLITTERS
+        and all(text.split() == [text] and not _PLAIN_WORD.fullmatch(text) for text in added)
         and not definition["model"].get("dropout")
     )
 
