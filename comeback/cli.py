@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -57,11 +57,11 @@ def date_window(text: str) -> DateWindow:
     return DateWindow(start, end)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="comeback", description="Clickstream and purchase-propensity jobs.")
+    parser = argparse.ArgumentParser(prog="comeback", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="folder with the input tables")
@@ -84,15 +84,16 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif default is None:
-        command.add_argument(flag, help="default: a new folder in shared storage")
+        command.add_argument(flag, help="default: a new folder in shared storage" if name == "output_dir" else None)
     else:
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    offered = offered or jobs()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
-    job, cores, save = jobs()[options.pop("job")], options.pop("local"), options.pop("save")
+    job, cores, save = offered[options.pop("job")], options.pop("local"), options.pop("save")
     if "windows" in inspect.signature(job).parameters:
         try:
             options["windows"] = Windows(*(options.pop(split) for split in SPLITS))
