@@ -34,7 +34,9 @@ CLASS_WORDS = {
     Symbol.INTENT: "deserve go going gonna i'll shall should wanna we'll will",
     Symbol.VIOLENCE: "beat burn destroy hang hurt kill murder punch shoot stab strangle",
     Symbol.TARGET: "y'all you you're your yourself yourselves dich dir euch toi vous usted ustedes",
-    Symbol.NEGATOR: "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't kein nicht jamais nunca",
+    Symbol.NEGATOR: (
+        "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't kein nicht jamais nunca"
+    ),
     Symbol.PAUSE: ", but however yet",
     Symbol.REPORT: "alleged called calling claimed claims quoted reported said says shouted wrote",
     Symbol.QUOTE: '" “ ” „ « »',

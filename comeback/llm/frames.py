@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Callable
 
@@ -30,11 +29,6 @@ def find_all(text: Column, pattern: str = SPACED_WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def literal(value: list, ddl: str) -> Column:
-    """A long list as one constant. ``lit`` would make a call to the JVM, and a node in the plan, for each item."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row.
 

@@ -72,7 +72,7 @@ def _word_bag(text: Column) -> Column:
 
 def _terms(word: Column) -> Column:
     """A word and its stems, with nulls for the stems that it is too short to have."""
-    stems = (F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
+    stems = (F.when(F.length(word) > size, F.concat(word.substr(1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
     return F.array(word, *stems)
 
 
@@ -91,7 +91,8 @@ def _shortlist(uses: DataFrame, max_terms: int) -> list[str]:
     def log_ratio(seen: Column, overall: int) -> Column:
         return F.coalesce(seen * F.log(seen / (toxic + clean) * ((all_toxic + all_clean) / overall)), F.lit(0.0))
 
-    terms = words.select(F.explode(_terms(F.col("word"))).alias("term"), toxic, clean).dropna().groupBy("term").agg(*sums)
+    terms = words.select(F.explode(_terms(F.col("word"))).alias("term"), toxic, clean).dropna()
+    terms = terms.groupBy("term").agg(*sums)
     surprise = log_ratio(toxic, all_toxic) + log_ratio(clean, all_clean)
     leaning = terms.where((toxic > clean * max(all_toxic / all_clean, 1.0)) & (surprise >= _MIN_SURPRISE))
     return [row.term for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]

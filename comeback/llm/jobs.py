@@ -112,6 +112,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    toxicity_scores,
+    quality_verdicts,
+    license_labels,
+    simhash_groups,
+    embedding_groups,
+    source_mixture,
+    document_token_counts,
+    store_token_ids,
+    packed_sequences,
+)
+
+
 def training_lexicon(documents: DataFrame, data_dir: str) -> toxicity.Lexicon:
     """The insults that these documents show, by the labels that are not held out."""
     return learn_lexicon(documents, read_table(documents.sparkSession, data_dir, "labels").where(~_is_held_out()))

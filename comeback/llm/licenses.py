@@ -21,8 +21,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.functions.shapes import named
-from comeback.llm.frames import ascii_lower, each_window, find_all, let, literal, stored, whole_text
+from comeback.functions.shapes import constant_list, named
+from comeback.llm.frames import ascii_lower, each_window, find_all, let, stored, whole_text
 from comeback.llm.license_templates import PHRASES, TEMPLATES, Template
 
 # After lower-casing: a run of ASCII letters, ASCII digits and any characters beyond ASCII.
@@ -31,7 +31,7 @@ MAX_INDEX_WORDS = 10_000_000
 
 _PLACES = "array<struct<word: long, label: string>>"
 _MATCHES = "array<struct<block: int, label: string, template: int, containment: double, is_specific: boolean>>"
-_INDEX = "array<struct<template: int, label: string, needed: int, template_ranks: array<int>>>"
+_INDEX_ENTRY = "struct<template: int, label: string, needed: int, template_ranks: array<int>>"
 
 
 def scan_licenses(
@@ -127,12 +127,12 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: lis
         for number, template in enumerate(templates)
     ]
     prefix = F.slice("template_ranks", 1, F.size("template_ranks") - F.col("needed") + 1)
-    return spark.tvf.inline(literal(entries, _INDEX)).withColumn("rank", F.explode(prefix))
+    return spark.tvf.inline(constant_list(entries, _INDEX_ENTRY)).withColumn("rank", F.explode(prefix))
 
 
 def _containment_join(blocks: DataFrame, templates: Sequence[Template], order: list[str]) -> DataFrame:
-    fewest = min(map(needed_words, templates))
-    ranks = F.sort_array(F.transform("words", lambda word: F.array_position(literal(order, "array<string>"), word)))
+    fewest, rarest_first = min(map(needed_words, templates)), constant_list(order, "string")
+    ranks = F.sort_array(F.transform("words", lambda word: F.array_position(rarest_first, word)))
     long_enough = blocks.where(F.size("words") >= fewest)
     ranked = long_enough.select("row", "block", ranks.cast("array<int>").alias("ranks"))
     size, needed = F.size("ranks"), F.col("needed")

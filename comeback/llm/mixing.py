@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.shapes import named
-from comeback.llm.frames import SPACED_WORD, find_all, let
+from comeback.llm.frames import SPACED_WORD, find_all
 from comeback.operators.lookups import Lookup
 from comeback.sources.workspace import materialize
 

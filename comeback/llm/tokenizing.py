@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from comeback.llm.batches import PerWorker, WordMemo, as_lists, bounds_of, sum_by_list
+from comeback.llm.batches import PerWorker, WordMemo, bounds_of, sum_by_list
 
 MAX_VOCABULARY_BYTES = 128 << 20
 

@@ -12,7 +12,6 @@ from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -34,7 +33,7 @@ STEM_LENGTHS = range(4, 9)
 
 # Common English insults, for use before any labels exist. One alone, aimed at nobody, stays below the threshold.
 SEED_INSULTS = dict.fromkeys(
-    "asshole bastard bitch cretin dickhead dumbass idiot idiots imbecile jerk loser moron morons scum scumbag stupid".split(),
+    "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser moron morons scum scumbag stupid".split(),
     0.5,
 )
 

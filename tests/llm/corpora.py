@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from comeback.session import small_frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "row key node count label counts cell draw score ids piece bin verdict scan _salt _pieces".split() + ["a.b`c"]
+CLASHING = "row key node count label counts cell draw score ids piece bin verdict scan _salt _pieces a.b`c".split()
 
 ODD_TEXTS = [
     None,

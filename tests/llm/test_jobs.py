@@ -22,16 +22,7 @@ def table(data_dir: str, name: str) -> dict[int, dict]:
     return {next(iter(row.values())): row for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()}
 
 
-@running(
-    jobs.store_token_ids,
-    jobs.license_labels,
-    jobs.simhash_groups,
-    jobs.source_mixture,
-    jobs.document_token_counts,
-    jobs.quality_verdicts,
-    jobs.embedding_groups,
-    jobs.toxicity_scores,
-)
+@running(*(job for job in jobs.JOBS if job is not jobs.packed_sequences))
 def test_a_job_returns_each_row_of_its_table_once(run):
     name = "embeddings" if run.job is jobs.embedding_groups else "documents"
     assert sorted(run.table.column(0).to_pylist()) == sorted(table(run.data_dir, name))

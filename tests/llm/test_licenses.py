@@ -31,7 +31,8 @@ def scanned_by_hand(doc_id, text, templates, phrases) -> tuple:
         for block, line in enumerate((text or "").split("\n"))
         for number, template in enumerate(templates)
         for wanted in [set(words_in(template.text))]
-        if (share := Fraction(len(wanted.intersection(words_in(line))), len(wanted))) >= Fraction(str(template.threshold))
+        for share in [Fraction(len(wanted.intersection(words_in(line))), len(wanted))]
+        if share >= Fraction(str(template.threshold))
     ]
     return doc_id, len(words), sorted(places), matches
 
@@ -55,7 +56,8 @@ def test_the_filters_lose_no_match_among_heavily_overlapping_sets(spark):
     def some_words(most: int) -> str:
         return " ".join(pick.choices(vocabulary, range(1, 19), k=pick.randint(1, most)))
 
-    templates = [Template(f"t{number % 5}", some_words(12), pick.choice([0.3, 0.5, 0.7, 0.8, 1.0])) for number in range(25)]
+    thresholds = [0.3, 0.5, 0.7, 0.8, 1.0]
+    templates = [Template(f"t{number % 5}", some_words(12), pick.choice(thresholds)) for number in range(25)]
     rows = [(doc_id, "\n".join(some_words(20) for _ in range(4))) for doc_id in range(60)]
     assert_scan_is_exact(spark, rows, templates, {"w17 w17": "twice", "w16": "once"})
 
@@ -74,11 +76,13 @@ def test_the_most_specific_license_of_a_block_wins(spark):
         "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
         "Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0.": {"cc-by", "cc-by-sa"},
         "See the GNU Lesser General Public License, version 3. All rights reserved.": {"lgpl-3", "all-rights-reserved"},
-        "Permission is hereby given, free of charge, to any person getting a copy of this software and associated files": {"mit"},
+        "Permission is hereby given, free of charge, to any person getting a copy of this software "
+        "and associated files": {"mit"},
         "The general public has a license to read.": set(),
     }
     rows = records(scan_licenses(documents(spark, enumerate(expected))).orderBy("doc_id"))
-    assert [{match["label"] for match in row["matches"] if match["is_specific"]} for row in rows] == list(expected.values())
+    labels = [{match["label"] for match in row["matches"] if match["is_specific"]} for row in rows]
+    assert labels == list(expected.values())
 
 
 def test_paragraphs_can_be_the_blocks(spark):

@@ -42,8 +42,9 @@ def test_the_sample_meets_its_targets_although_one_source_dominates(spark, plan)
     mixed = mix(corpus, mixture)
     sample, budget = mixed.where("sampled"), 0.3 * corpus.agg(F.sum("n_tokens")).first()[0]
     for column, shares in (("source", [0.25] * 4), ("lang", [0.45, 0.55])):
-        assert [size / budget for _, size in tuples(sample.groupBy(column).sum("n_tokens"))] == pytest.approx(shares, rel=0.04)
-    assert tuples(mix(corpus.repartition(3), mixture).where("sampled").select("doc_id")) == tuples(sample.select("doc_id"))
+        drawn = [size / budget for _, size in tuples(sample.groupBy(column).sum("n_tokens"))]
+        assert drawn == pytest.approx(shares, rel=0.04)
+    assert tuples(mix(corpus.repartition(3), mixture).where("sampled").select("doc_id")) == tuples(sample[["doc_id"]])
     assert not re.search("Python|Arrow|hashpartitioning", plan(mixed))
 
 
@@ -52,7 +53,8 @@ def test_nulls_are_values_and_every_row_comes_back_with_its_columns(spark, as_if
     corpus = with_clashes(small_frame(spark, rows, COLUMNS)).withColumn("probability", F.lit("replaced"))
     mixed = mix(corpus, Mixture([Marginal("source", power=0), Marginal("lang")], budget=0.2))
     assert mixed.columns == [*corpus.columns, "sampled"]
-    assert [row[1] for row in tuples(mixed.select("doc_id", "probability"))] == pytest.approx([0.5, 0.5, 0.125, 0, 0.125])
+    probabilities = [probability for _, probability in tuples(mixed.select("doc_id", "probability"))]
+    assert probabilities == pytest.approx([0.5, 0.5, 0.125, 0, 0.125])
     assert len({row["sampled"] for row in records(mixed) if row["doc_id"] == 1}) == 1
 
 
@@ -70,7 +72,8 @@ def test_no_rows_give_no_sample(spark):
 
 
 def test_topics_follow_the_most_frequent_long_word(spark):
-    texts = ["gardening", "Gardening, the the the cookery GARDENING", "cookery", "cookery gardening", "gardening cookery", "a b", ""]
+    texts = ["gardening", "Gardening, the the the cookery GARDENING", "cookery"]
+    texts += ["cookery gardening", "gardening cookery", "a b", ""]
     table = small_frame(spark, zip(texts), "text string")
     topics, sizes = zip(*tuples(table.select(keyword_topic(F.col("text"), 1000), word_count(F.col("text"))), True))
     assert topics[0] == topics[1] != topics[2]

@@ -101,18 +101,22 @@ def test_crowded_buckets_lose_no_link_and_emit_no_pairs(spark, distance, block_r
     prints = {centre ^ sum(1 << bit for bit in pick.sample(range(0, 64, 3), 3)) for centre in centres * 80}
     rows = small_frame(spark, [(signed(bits),) for bits in prints], "node long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        links = [(one % 2**64, other % 2**64) for one, other in tuples(hamming_links(rows, SimHash(3, distance, block_rows)))]
+        found = tuples(hamming_links(rows, SimHash(3, distance, block_rows)))
+    links = [(one % 2**64, other % 2**64) for one, other in found]
     assert smallest_reachable(prints, links) == hamming_classes(prints, distance)
     assert block_rows < len(prints) or len(links) < 8 * len(prints)
 
 
 def test_no_documents_give_no_groups(spark):
-    assert tuples(near_duplicate_groups(documents(spark, []))) == tuples(drop_near_duplicates(documents(spark, []))) == []
+    assert tuples(near_duplicate_groups(documents(spark, []))) == []
+    assert tuples(drop_near_duplicates(documents(spark, []))) == []
 
 
 def cosine(one: list | None, other: list | None) -> float:
-    usable = all(vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector) for vector in (one, other))
-    if not usable or len(one) != len(other):
+    def is_usable(vector: list | None) -> bool:
+        return any(vector or []) and all(x is not None and math.isfinite(x) for x in vector)
+
+    if not is_usable(one) or not is_usable(other) or len(one) != len(other):
         return -math.inf
     return math.fsum(x / math.hypot(*one) * (y / math.hypot(*other)) for x, y in zip(one, other))
 
@@ -125,7 +129,8 @@ def test_vector_groups_equal_those_of_all_pairs(spark, block_values):
     unusable = [None, [], [0.0] * 16, [-0.0] * 16, [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = list(enumerate([*unusable, *clustered, *scaled, [1.0, 0.0], [2.0, 0.1], [1.0, 0.0, 0.0]]))
     rows.append(rows[20])
-    links = [(one, other) for one, other in combinations(range(len(rows)), 2) if cosine(rows[one][1], rows[other][1]) >= 0.9]
+    pairs = combinations(range(len(rows)), 2)
+    links = [(one, other) for one, other in pairs if cosine(rows[one][1], rows[other][1]) >= 0.9]
     firsts = smallest_reachable(range(len(rows)), links)
     expected = [
         (vec_id, sum(place in link for link in links), firsts[place], vec_id == firsts[place])
@@ -138,7 +143,8 @@ def test_vector_groups_equal_those_of_all_pairs(spark, block_values):
 def test_pairs_at_the_threshold_are_decided_in_full_precision(spark, as_if_huge):
     rows = [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [9.0, -3, -3, -1.000001]), (None, [0, 0, 0, 1.0])]
     vectors = small_frame(spark, rows, "vec_id long, embedding array<float>")
-    assert tuples(near_duplicate_vectors(vectors)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)]
+    found = tuples(near_duplicate_vectors(vectors))
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)]
 
 
 @pytest.mark.parametrize("length", [2, 64, 1100])
@@ -146,7 +152,8 @@ def test_the_error_bound_holds_for_every_pair(length):
     block = QuantisedBlock(np.random.default_rng(length).standard_cauchy((200, length)))
     units, decoded = block.vectors / block.norm[:, None], block.codes * block.scale[:, None]
     assert block.codes.dtype == np.int8
-    assert (np.abs(units @ units.T - decoded @ decoded.T) <= np.outer(1 + block.error, 1 + block.error) - 1 + 1e-12).all()
+    bounds = np.outer(1 + block.error, 1 + block.error) - 1
+    assert (np.abs(units @ units.T - decoded @ decoded.T) <= bounds + 1e-12).all()
 
 
 def test_unrelated_vectors_are_never_recomputed():

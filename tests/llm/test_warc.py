@@ -124,13 +124,15 @@ def test_markup_that_is_never_closed_takes_linear_time(opening):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression):
     sources = [record(1, bytes(range(256))), record(2, record(3, b"nested")), record(4, b"")]
-    write_records(small_frame(spark, zip([*sources, None]), "record binary").coalesce(2), f"{tmp_path}/out", compression)
+    rows = small_frame(spark, zip([*sources, None]), "record binary").coalesce(2)
+    write_records(rows, f"{tmp_path}/out", compression)
     assert tuples(read_records(spark, f"{tmp_path}/out").select("record", "error")) == [(one, None) for one in sources]
 
 
 def test_an_archive_becomes_wat_and_wet_files_and_its_faults_are_reported(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    sources = [record(1, b"", kind="warcinfo"), record(2, http(b"<p>a")), record(3, http(b"b"), "WARC-Block-Digest: md5:0")]
+    sources = [record(1, b"", kind="warcinfo"), record(2, http(b"<p>a"))]
+    sources.append(record(3, http(b"b"), "WARC-Block-Digest: md5:0"))
     (tmp_path / "in/by_record.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
     (tmp_path / "in/cut.warc").write_bytes(record(4, http(b"c")) + record(5, http(b"lost"))[:-6])
     faults = derive_archive(spark, f"{tmp_path}/in", f"{tmp_path}/out")
