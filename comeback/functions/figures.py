@@ -57,6 +57,12 @@ def log_loss(prob: Column, label: Column) -> Column:
     return 0 - F.log(F.greatest(given_to_truth, F.lit(SMALLEST_PROBABILITY)))
 
 
+def log_odds_loss(log_odds: Column, label: Column) -> Column:
+    """The same loss from log-odds, which is exact however certain the prediction was."""
+    against = log_odds * (1 - 2 * label)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
 def model_quality(column: str = "roc_auc") -> Column:
     """Grade an AUC in words. An undefined one is poor, although Spark sorts NaN above every number."""
     auc = F.nanvl(F.col(column), F.lit(0.0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from comeback.functions.shapes import as_rows, constant_list, named, record
-from comeback.ml.model import NUMBER, TEXT, Term, collect_terms
+from comeback.ml.model import MAX_TERMS, NUMBER, TEXT, Term, collect_terms
 from comeback.session import small_frame
 
 VECTOR = "_features"
@@ -39,7 +39,9 @@ def filled_number(term: Term) -> Column:
     return F.coalesce(known_number(term.feature), F.lit(term.fill_value or 0.0))
 
 
-def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1) -> tuple[Term, ...]:
+def fit_encoding(
+    rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1, max_terms: int = MAX_TERMS
+) -> tuple[Term, ...]:
     """Learn the terms, still without weights, in one aggregation. A term's position is its slot.
 
     Numbers come first, then each text's values, the commonest first. Each row stands for ``copies`` equal rows.
@@ -63,7 +65,8 @@ def fit_encoding(rows: DataFrame, features: Sequence[str], label: Column, copies
     )
     numbers = {name: Term(NUMBER, name, None, 0, 0, 0.0) for name, kind in zip(features, kinds) if kind == NUMBER}
     texts = []
-    for tally in sorted(collect_terms(tallies), key=lambda row: (row.position, -row.rows, _token(row.category))):
+    fetched = collect_terms(tallies, max_terms)
+    for tally in sorted(fetched, key=lambda row: (row.position, -row.rows, _token(row.category))):
         name = features[tally.position]
         if name in numbers:
             numbers[name] = Term(NUMBER, name, None, tally.rows, tally.positives, tally.mean)
@@ -84,7 +87,7 @@ class Vocabulary:
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each text's position in the vocabulary; an unknown value gets the position after the last.
 
-        A short list is searched in place. A longer one, which ``MAX_TERMS`` bounds, is broadcast as a hash table.
+        A short list is searched in place. A longer one, whose size was checked, is broadcast as a hash table.
         """
         positions = {}
         for feature, column in self.index_columns.items():

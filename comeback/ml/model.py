@@ -13,7 +13,7 @@ from comeback.settings import LABEL
 
 INTERCEPT, NUMBER, TEXT, UNUSED = "intercept", "number", "text", "unused"
 
-# A model is held in memory and sent to every task, as in Spark ML. This is the bound on its size.
+# A model is held in memory and sent to every task, as in Spark ML. This is the default bound on its size.
 MAX_TERMS = 1_000_000
 
 
@@ -37,12 +37,16 @@ _TERM_COLUMNS = (
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights in log-odds per original unit. ``loss_history`` is the training objective by iteration."""
+    """Weights in log-odds per original unit. ``loss_history`` is the training objective by iteration.
+
+    ``converged`` is false if training ended at its limit of iterations and not because the loss had settled.
+    """
 
     terms: tuple[Term, ...]
     label: str = LABEL
     loss_history: tuple[float, ...] = ()
     revision: int | None = None
+    converged: bool = True
 
     @property
     def intercept(self) -> Term:
@@ -58,9 +62,9 @@ def terms_frame(spark: SparkSession, terms: Iterable[Term]) -> DataFrame:
     return small_frame(spark, ((position, *term) for position, term in enumerate(terms)), _TERM_COLUMNS)
 
 
-def collect_terms(rows: DataFrame) -> list[Row]:
-    """Fetch one row per term, refusing a model that is too large rather than truncating it."""
-    fetched = rows.limit(MAX_TERMS + 1).collect()
-    if len(fetched) > MAX_TERMS:
-        raise ValueError(f"the model would have over {MAX_TERMS:,} terms; is an id column among the features?")
+def collect_terms(rows: DataFrame, max_terms: int = MAX_TERMS, terms_per_row: int = 1) -> list[Row]:
+    """Fetch the rows of one model, refusing a model that is too large rather than truncating it."""
+    fetched = rows.limit(max_terms // terms_per_row + 1).collect()
+    if len(fetched) * terms_per_row > max_terms:
+        raise ValueError(f"the model would have over {max_terms:,} terms; is an id column among the features?")
     return fetched

@@ -1,60 +1,62 @@
-"""A separate small logistic model for every segment, such as every country."""
+"""A separate small logistic model for every segment, such as every country.
+
+All segments are fitted at once, as one Spark ML regression in which each has an intercept and weights of its own.
+No weight is shared, so the joint optimum is every segment's own optimum, and no segment has to meet in one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add, mul, or_
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import Interaction, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.ml.model import INTERCEPT, NUMBER, LogisticModel, Term
+from comeback.functions.figures import log_odds_loss
+from comeback.ml.model import INTERCEPT, MAX_TERMS, NUMBER, LogisticModel, Term, collect_terms
 from comeback.ml.store import UnknownModel
-from comeback.ml.training import TrainingSet
+from comeback.ml.training import absurd_beyond, check_convergence
 from comeback.operators.lookups import Lookup
 from comeback.session import side_by_side, small_frame
 from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
 
-_FIT_COLUMNS = "segment string, intercept double, weights array<double>, log_loss double"
-_NEWTON_STEPS = 100
-_SETTLED_LOG_ODDS = 1e-6
-_LOSS_NOISE = 1e-14
+# The optimizer sees only the mean loss of all segments, in which one segment's shortfall is diluted by the others.
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 250
+
+_FAN_OUT = 8
 
 
 def train_segment_models(
-    rows: DataFrame, segment: str, features: Sequence[str], min_per_class: int = 5, max_task_patterns: int = 1_000_000
+    rows: DataFrame, segment: str, features: Sequence[str], min_per_class: int = 5, max_terms: int = MAX_TERMS
 ) -> DataFrame:
     """One row per value of the text ``segment``, with a model if both classes have ``min_per_class`` rows.
 
-    The segment and the numeric ``features`` must have no nulls. Equal rows are merged into patterns first.
-    Segments with up to ``max_task_patterns`` patterns are each fitted inside one task, all at once. A larger
-    segment never meets in one task: it gets a distributed fit of its own.
+    The segment and the numeric ``features`` must have no nulls. Equal rows are merged into patterns first. The
+    joint regression may have ``max_terms`` weights; more is an error.
     """
     patterns = materialize(rows.groupBy(F.col(segment).alias("segment"), LABEL, *features).count())
     sizes = patterns.groupBy("segment").agg(
         F.sum("count").alias("training_rows"),
         F.sum(F.col("count") * F.col(LABEL)).alias("positives"),
-        (F.count("*") <= max_task_patterns).alias("fits_task"),
+        F.array(*map(absurd_beyond, features)).alias("bounds"),
     )
     smaller_class = F.least("positives", F.col("training_rows") - F.col("positives"))
     sizes = Lookup(sizes.withColumn("trained", smaller_class >= min_per_class), ["segment"])
-
-    def fit_in_task(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values([LABEL, *features])
-        values, outcomes, copies = (own[names].to_numpy(float) for names in (list(features), LABEL, "count"))
-        return pd.DataFrame([(own["segment"].iloc[0], *_newton_fit(values, outcomes, copies))])
-
-    def fit_distributed(name: str) -> tuple:
-        model = TrainingSet.of(patterns.where(F.col("segment") == name).drop("segment"), copies="count").fit()
-        return name, model.intercept.weight, [term.weight for term in model.terms[1:]], model.loss
-
-    spark = rows.sparkSession
-    small = sizes.join(patterns, "inner").where("trained AND fits_task")
-    large = [row.segment for row in sizes.rows.where("trained AND NOT fits_task").collect()]
-    fits = small.groupBy("segment").applyInPandas(fit_in_task, _FIT_COLUMNS)
-    fits = fits.unionByName(small_frame(spark, side_by_side(spark, fit_distributed, large), _FIT_COLUMNS))
+    trained = sizes.join(patterns, "inner").where("trained")
+    trained = trained.withColumn("share", F.col("count") / F.col("training_rows"))
+
+    # Beside an absurd value, all ordinary ones look alike and the optimizer can miss their trend. So a segment that
+    # has such values also takes part without them, and keeps the weights that fit all its rows better.
+    magnitudes = (F.abs(F.col(name).cast("double")) for name in features)
+    is_absurd = reduce(or_, (magnitude > F.col("bounds")[at] for at, magnitude in enumerate(magnitudes)))
+    ordinary = trained.where(F.array_max("bounds").isNotNull() & ~F.coalesce(is_absurd, F.lit(False)))
+    blocks = trained.withColumn("whole", F.lit(True)).unionByName(ordinary.withColumn("whole", F.lit(False)))
+    fits = _best_fits(trained, _fit_blocks(blocks, features, max_terms), features)
     return sizes.rows.join(fits, "segment", "left").select(
         F.col("segment").alias(segment),
         "training_rows",
@@ -76,30 +78,61 @@ def segment_model(models: DataFrame, segment: str, value: str) -> LogisticModel:
     return LogisticModel((intercept, *numbers), loss_history=(row.log_loss,))
 
 
-def _newton_fit(values: np.ndarray, outcomes: np.ndarray, copies: np.ndarray) -> tuple[float, list[float], float]:
-    """Intercept, weights and mean loss, by Newton steps that are halved until they do no harm.
-
-    It stops when the log-odds settle, not when the loss does: one absurd value can hold the loss still for many
-    steps before the other rows get their say.
+def _fit_blocks(rows: DataFrame, features: Sequence[str], max_terms: int) -> DataFrame:
+    """The ``intercept`` and ``weights``, in original units, of each block of rows. Every block counts the same."""
+    spark, key, width = rows.sparkSession, ["segment", "whole"], len(features) + 1
+    spreads = (F.coalesce(F.nullif(F.stddev_pop(name), F.lit(0)), F.lit(1.0)) for name in features)
+    scales = rows.groupBy(*key).agg(F.array(*map(F.avg, features)).alias("means"), F.array(*spreads).alias("spreads"))
+    blocks = sorted(collect_terms(scales, max_terms, width))
+    numbered = small_frame(
+        spark,
+        ((number, *block) for number, block in enumerate(blocks)),
+        "number int, segment string, whole boolean, means array<double>, spreads array<double>",
+    )
+    # Standardized block by block, the weights of all blocks are on one scale, which the optimizer needs.
+    inputs = {"one": F.lit(1.0)} | {
+        name: (F.col(name) - F.col("means")[at]) / F.col("spreads")[at] for at, name in enumerate(features)
+    }
+    standard = rows.join(F.broadcast(numbered), key).withColumns(inputs)
+    # With a single value, the number would be taken for a quantity.
+    standard = standard.withMetadata("number", {"ml_attr": {"type": "nominal", "num_vals": len(blocks) + 1}})
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="inputs").transform(standard)
+    vectors = Interaction(inputCols=["number", "inputs"], outputCol="features").transform(assembled)
+    vectors, fits = materialize(vectors.select(LABEL, "share", "features", "number")), []
+    for number, (own, *scaled) in _solve(vectors, len(blocks), width):
+        block = blocks[number]
+        weights = [weight / spread for weight, spread in zip(scaled, block.spreads)]
+        fits.append((block.segment, own - sum(map(mul, weights, block.means)), weights))
+    return small_frame(spark, fits, "segment string, intercept double, weights array<double>")
+
+
+def _solve(vectors: DataFrame, blocks: int, width: int) -> Iterator[tuple[int, list[float]]]:
+    """Each block's number, with its intercept and weights in standardized units.
+
+    A nearly separable block slows down all that are fitted with it. So the blocks of a regression that has not
+    settled are dealt into smaller ones, until each block is in one that has, or stands alone.
     """
-    share, sign = copies / copies.sum(), 2 * outcomes - 1
-    centre = np.median(values, axis=0)
-    design = np.column_stack([np.ones(len(values)), values - centre])
-
-    def loss(weights: np.ndarray) -> float:
-        return share @ np.logaddexp(0, -sign * (design @ weights))
-
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        miss = np.exp(-np.logaddexp(0, sign * (design @ weights)))
-        curvature = design.T @ (design * (share * miss * (1 - miss))[:, None])
-        scale = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1))
-        slope = design.T @ (share * sign * miss)
-        step = np.linalg.lstsq(curvature / np.outer(scale, scale), slope / scale, rcond=None)[0] / scale
-        ceiling = loss(weights) + _LOSS_NOISE
-        while loss(weights + step) > ceiling:
-            step /= 2
-        weights = weights + step
-        if np.abs(design @ step).max() < _SETTLED_LOG_ODDS:
-            break
-    return weights[0] - weights[1:] @ centre, weights[1:].tolist(), loss(weights)
+    regression = LogisticRegression(labelCol=LABEL, weightCol="share", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+
+    def fit(numbers: range) -> LogisticRegressionModel:
+        return regression.copy().fit(vectors.where(F.col("number") % numbers.step == numbers.start))
+
+    groups = [range(blocks)] if blocks else []
+    while groups:
+        results, groups = zip(groups, side_by_side(vectors.sparkSession, fit, groups)), []
+        for numbers, fitted in results:
+            if len(numbers) > 1 and fitted.summary.totalIterations >= MAX_ITERATIONS:
+                groups += filter(None, (numbers[start::_FAN_OUT] for start in range(_FAN_OUT)))
+                continue
+            check_convergence(fitted)
+            weights = fitted.coefficients.toArray().reshape(-1, width).tolist()
+            yield from ((number, [fitted.intercept + weights[number][0], *weights[number][1:]]) for number in numbers)
+
+
+def _best_fits(patterns: DataFrame, fits: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each segment's fit with the lowest ``log_loss`` on all its rows. The fits' number has been checked."""
+    log_odds = reduce(add, (F.col(name) * F.col("weights")[at] for at, name in enumerate(features)), F.col("intercept"))
+    loss = F.sum(log_odds_loss(log_odds, F.col(LABEL)) * F.col("share")).alias("log_loss")
+    measured = patterns.join(F.broadcast(fits.distinct()), "segment").groupBy(*fits.columns).agg(loss)
+    best = F.min(F.struct("log_loss", "intercept", "weights")).alias("best")
+    return measured.groupBy("segment").agg(best).select("segment", "best.*")

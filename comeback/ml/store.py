@@ -11,7 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.ml.model import INTERCEPT, NUMBER, TEXT, UNUSED, LogisticModel, Term, collect_terms, terms_frame
+from comeback.ml.model import (
+    INTERCEPT,
+    MAX_TERMS,
+    NUMBER,
+    TEXT,
+    UNUSED,
+    LogisticModel,
+    Term,
+    collect_terms,
+    terms_frame,
+)
 from comeback.operators.features import NUMBER_FEATURES, TEXT_FEATURES
 from comeback.session import side_by_side, small_frame
 from comeback.sources.folders import PLAIN_NAME, Folder
@@ -34,11 +44,13 @@ class ModelStore:
     """A folder per namespace and a small Parquet table per model.
 
     Saving replaces a model in one step, so a run that fails or is stopped leaves the earlier model in place.
+    Loading a model of more than ``max_terms`` terms is an error.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_terms: int = MAX_TERMS) -> None:
         self.spark = spark
         self.root = str(root)
+        self.max_terms = max_terms
 
     @classmethod
     def inside(cls, spark: SparkSession, output_folder: str) -> ModelStore:
@@ -69,18 +81,19 @@ class ModelStore:
         self.table(namespace, name).replace(terms_frame(self.spark, terms).coalesce(1), name=name, **notes)
 
     def load_terms(self, namespace: str, name: str) -> tuple[Term, ...]:
-        rows = sorted(collect_terms(self.read(namespace, name).select("position", *Term._fields)))
+        rows = sorted(collect_terms(self.read(namespace, name).select("position", *Term._fields), self.max_terms))
         return tuple(Term(*row[1:]) for row in rows)
 
     def save(self, namespace: str, name: str, model: LogisticModel, **notes: object) -> None:
         """Store a model, creating the namespace if needed and replacing any model of that name."""
         about = {"label": model.label, "loss_history": model.loss_history, "revision": model.revision}
-        self.save_terms(namespace, name, model.terms, **about, **notes)
+        self.save_terms(namespace, name, model.terms, **about, converged=model.converged, **notes)
 
     def load(self, namespace: str, name: str) -> LogisticModel:
         terms = self.load_terms(namespace, name)
         notes = self.table(namespace, name).notes()
-        return LogisticModel(terms, notes["label"], tuple(notes["loss_history"]), notes["revision"])
+        history = tuple(notes["loss_history"])
+        return LogisticModel(terms, notes["label"], history, notes["revision"], notes.get("converged", True))
 
     def save_if_newer(self, namespace: str, name: str, model: LogisticModel) -> None:
         """Save a numbered revision, unless the store already holds that one or a higher one."""
@@ -126,20 +139,26 @@ def current_revisions(keys: Iterable[ModelId]) -> list[ModelId]:
     return list({(key.namespace, key.name): key for key in sorted(keys)}.values())
 
 
-def read_models(weights: DataFrame) -> dict[ModelId, LogisticModel]:
-    """Every revision in a table of model weights. Rows for unknown features are kept and add nothing."""
+def read_models(weights: DataFrame, max_terms: int = MAX_TERMS) -> dict[ModelId, LogisticModel]:
+    """Every revision in a table of model weights. Rows for unknown features are kept and add nothing.
+
+    Each revision may have ``max_terms`` terms. That is checked before any is fetched.
+    """
+    sizes = weights.groupBy("model_namespace", "model_name", "revision").count()
+    if too_large := sizes.where(F.col("count") > max_terms).first():
+        raise ValueError(f"{ModelId(*too_large[:-1])} has over {max_terms:,} terms")
     terms: dict[ModelId, list[Term]] = defaultdict(list)
-    for row in collect_terms(weights.orderBy("feature", "category")):
+    for row in sorted(weights.collect(), key=lambda row: (row.feature, row.category is not None, row.category)):
         kind = _IMPORTED_KINDS.get(row.feature, UNUSED)
         term = Term(kind, row.feature, row.category, fill_value=row.fill_value, weight=row.weight)
         terms[ModelId(row.model_namespace, row.model_name, row.revision)].append(term)
     return {key: LogisticModel(tuple(terms[key]), revision=key.revision) for key in sorted(terms)}
 
 
-def read_revisions(weights: DataFrame, namespace: str, name: str) -> list[LogisticModel]:
+def read_revisions(weights: DataFrame, namespace: str, name: str, max_terms: int = MAX_TERMS) -> list[LogisticModel]:
     """The revisions of one model in a table of model weights, oldest first; the last is current."""
     is_wanted = (F.col("model_namespace") == namespace) & (F.col("model_name") == name)
-    revisions = list(read_models(weights.where(is_wanted)).values())
+    revisions = list(read_models(weights.where(is_wanted), max_terms).values())
     if not revisions:
         raise UnknownModel(f"the model weights hold no model {name!r} in namespace {namespace!r}")
     return revisions

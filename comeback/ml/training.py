@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.figures import total
+from comeback.functions.figures import log_odds_loss, total
 from comeback.functions.shapes import named
 from comeback.ml.encoding import VECTOR, encode_as_vectors, feature_kind, filled_number, fit_encoding, known_number
-from comeback.ml.model import INTERCEPT, NUMBER, LogisticModel, Term
+from comeback.ml.model import INTERCEPT, MAX_TERMS, NUMBER, LogisticModel, Term
 from comeback.ml.scoring import score_with_each
 from comeback.session import side_by_side
 from comeback.settings import LABEL
 from comeback.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-6
-# Without a penalty, the weight of a text value that only one class has drifts forever for ever smaller gains.
-# Such a fit stops sooner, within about 1e-5 of the lowest mean loss.
-DRIFTING_TOLERANCE = 1e-4
+# Every fit ends once the length of its gradient is this share of its loss.
+TOLERANCE = 1e-5
 
 # A number counts as absurd at this many times its column's typical magnitude, such as a timestamp among durations.
 _ABSURD_FACTOR = 1e5
@@ -55,27 +56,26 @@ class TrainingSet:
     absurd_beyond: Mapping[str, float]
 
     @classmethod
-    def of(cls, table: DataFrame, label: str = LABEL, copies: str | None = None) -> TrainingSet:
-        """Take every column but the 0/1 ``label`` as a feature; ``copies`` may name a count of equal rows."""
+    def of(cls, table: DataFrame, label: str = LABEL, max_terms: int = MAX_TERMS) -> TrainingSet:
+        """Take every column but the 0/1 ``label`` as a feature. More than ``max_terms`` terms are an error."""
         label = _column_name(table, label)
-        features = [name for name in table.columns if name not in (label, copies)]
+        features = [name for name in table.columns if name != label]
         if not features:
             raise ValueError("the table has no column besides the label")
         keys = [named(label).try_cast("double").alias(_OUTCOME), *map(named, features)]
-        weight = F.sum(named(copies)) if copies else F.count("*")
-        patterns = materialize(table.groupBy(*keys).agg(weight.alias(_COPIES)))
+        patterns = materialize(table.groupBy(*keys).agg(F.count("*").alias(_COPIES)))
 
         numbers = [name for name in features if feature_kind(table.schema[name]) == NUMBER]
         class_sizes = [total(F.when(F.col(_OUTCOME) == outcome, F.col(_COPIES))) for outcome in (0, 1)]
-        summary = patterns.agg(total(_COPIES), *class_sizes, *map(_absurd_beyond, numbers))
+        summary = patterns.agg(total(_COPIES), *class_sizes, *map(absurd_beyond, numbers))
         rows, negatives, positives, *bounds = summary.first()
         if positives + negatives < rows:
             raise ValueError(f"the label {label!r} is null or neither 0 nor 1 in {rows - positives - negatives} rows")
         if not positives or not negatives:
             raise MissingClass(rows, positives)
-        terms = fit_encoding(patterns, features, F.col(_OUTCOME), F.col(_COPIES))
-        absurd_beyond = {name: bound for name, bound in zip(numbers, bounds) if bound}
-        return cls(patterns, terms, label, rows, positives, absurd_beyond)
+        terms = fit_encoding(patterns, features, F.col(_OUTCOME), F.col(_COPIES), max_terms)
+        exceeded = {name: bound for name, bound in zip(numbers, bounds) if bound}
+        return cls(patterns, terms, label, rows, positives, exceeded)
 
     def only(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with fewer features, and so fewer patterns."""
@@ -83,21 +83,21 @@ class TrainingSet:
         terms = tuple(term for term in self.terms if term.feature in features)
         return replace(self, patterns=patterns, terms=terms)
 
-    def fit(self, penalty: float = 0.0, balanced: bool = False) -> LogisticModel:
+    def fit(self, penalty: float = 0.0, balanced: bool = False, max_iterations: int = MAX_ITERATIONS) -> LogisticModel:
         """Minimise the mean log loss, plus ``penalty / 2`` times the squared standardized weights.
 
-        With ``balanced``, each class counts for half of the loss however rare it is.
+        With ``balanced``, each class counts for half of the loss however rare it is. A fit that ends at
+        ``max_iterations`` logs a warning, and its model is marked as not ``converged``.
         """
-        model = self._optimize(penalty, balanced)
+        model = self._optimize(penalty, balanced, max_iterations)
         if penalty or not any(term.feature in self.absurd_beyond for term in self.terms):
             return model
         # Standardized beside an absurd value, all ordinary ones look alike and the optimizer can miss their trend.
-        # So weights are also sought with such values drawn in, and are kept if they fit the true rows better.
-        found = self._drawn_in()._optimize(penalty, balanced)
+        # So a fit is also made with such values drawn in. The one that suits the true rows better is kept, whole.
+        found = self._drawn_in()._optimize(penalty, balanced, max_iterations)
         terms = tuple(term._replace(weight=other.weight) for term, other in zip(model.terms, found.terms))
-        loss = self._loss_of(replace(model, terms=terms), balanced)
-        history = (*model.loss_history[:MAX_ITERATIONS], loss)
-        return replace(model, terms=terms, loss_history=history) if loss < model.loss else model
+        rival = replace(found, terms=terms)
+        return rival if self._loss_of(rival, balanced) < model.loss else model
 
     def fit_each(self, penalties: Sequence[float]) -> list[LogisticModel]:
         """One model per penalty, fitted at the same time on the same stored vectors."""
@@ -112,23 +112,23 @@ class TrainingSet:
         class_rows = F.when(F.col(_OUTCOME) == 1, self.positives).otherwise(self.rows - self.positives)
         return F.col(_COPIES) * (self.rows / 2 / class_rows if balanced else 1.0)
 
-    def _optimize(self, penalty: float, balanced: bool) -> LogisticModel:
+    def _optimize(self, penalty: float, balanced: bool, max_iterations: int) -> LogisticModel:
         vectors = self._vectors.withColumn(_WEIGHT, self._pattern_weight(balanced))
-        drifts = not penalty and any(term.positives in (0, term.training_rows) for term in self.terms)
         fitted = LogisticRegression(
             featuresCol=VECTOR,
             labelCol=_OUTCOME,
             weightCol=_WEIGHT,
             family="binomial",
             regParam=penalty * self._variance_correction(vectors) if penalty else 0.0,
-            maxIter=MAX_ITERATIONS,
-            tol=DRIFTING_TOLERANCE if drifts else TOLERANCE,
+            maxIter=max_iterations,
+            tol=TOLERANCE,
         ).fit(vectors)
         weights = fitted.coefficients.toArray().tolist()
         terms = [term._replace(weight=weight) for term, weight in zip(self.terms, weights, strict=True)]
         at_zero = fitted.intercept - sum(term.weight * term.fill_value for term in terms if term.kind == NUMBER)
         intercept = Term(INTERCEPT, INTERCEPT, None, self.rows, self.positives, None, at_zero)
-        return LogisticModel((intercept, *terms), self.label, tuple(fitted.summary.objectiveHistory))
+        history = tuple(fitted.summary.objectiveHistory)
+        return LogisticModel((intercept, *terms), self.label, history, converged=check_convergence(fitted))
 
     def _variance_correction(self, vectors: DataFrame) -> float:
         """Spark ML reads weights as reliabilities, not as repeat counts, when it estimates variances.
@@ -148,21 +148,30 @@ class TrainingSet:
 
     def _loss_of(self, model: LogisticModel, balanced: bool) -> float:
         scored = score_with_each(self.patterns, {"only": model}, _OUTCOME, _COPIES)
-        against = F.col("log_odds") * (1 - 2 * F.col(_OUTCOME))
-        loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+        loss = log_odds_loss(F.col("log_odds"), F.col(_OUTCOME))
         return scored.agg(F.sum(loss * self._pattern_weight(balanced))).first()[0] / self.rows
 
 
-def _absurd_beyond(number: str) -> Column:
+def check_convergence(fitted: LogisticRegressionModel) -> bool:
+    """Whether a fit ended before its limit of iterations. If not, that is also logged."""
+    limit = fitted.getMaxIter()
+    if fitted.summary.totalIterations < limit:
+        return True
+    *_, before, last = fitted.summary.objectiveHistory
+    log.warning("training ended at its limit of %d iterations; the last gained %.1e", limit, before - last)
+    return False
+
+
+def absurd_beyond(number: str) -> Column:
     """An aggregate: the magnitude beyond which a column's values are absurd, or null if none is."""
     magnitude = F.abs(known_number(number))
     bound = _ABSURD_FACTOR * F.exp(F.avg(F.log(magnitude)))
     return F.when(F.max(magnitude) > bound, bound)
 
 
-def train_logistic(table: DataFrame, label: str = LABEL) -> LogisticModel:
+def train_logistic(table: DataFrame, label: str = LABEL, max_terms: int = MAX_TERMS) -> LogisticModel:
     """Fit an unpenalised logistic regression of ``label`` on every other column of a flat table."""
-    return TrainingSet.of(table, label).fit()
+    return TrainingSet.of(table, label, max_terms).fit()
 
 
 def _column_name(table: DataFrame, name: str) -> str:

@@ -106,19 +106,32 @@ def test_each_country_with_enough_buyers_gets_a_stored_model(spark, run):
         segment_model(stored, "country", "null")
 
 
-@pytest.mark.parametrize("max_task_patterns", [0, 10, 1000])
-def test_segments_fit_alike_inside_a_task_and_across_tasks(spark, max_task_patterns):
-    rows = [("separable", int(x >= 10), x, 3) for x in range(20)]
-    rows += [("constant", int(x < 5), 7, 3) for x in range(20)]
-    rows += [("mixed", int(x % 7 < x % 5), x % 7, x % 3) for x in range(100)]
+def assert_each_segment_has_its_lowest_loss(spark, rows):
     table = small_frame(spark, rows, f"shelf string, {LABEL} long, x long, y long")
-    results = records(train_segment_models(table, "shelf", ["x", "y"], max_task_patterns=max_task_patterns))
-    assert len(results) == 3
+    examples, results = records(table), records(train_segment_models(table, "shelf", ["x", "y"]))
+    assert len(results) == len({row["shelf"] for row in examples})
     for result in results:
-        own, weights = [row for row in records(table) if row["shelf"] == result["shelf"]], dict(result["weights"])
+        own, weights = [row for row in examples if row["shelf"] == result["shelf"]], dict(result["weights"])
         assert_lowest_loss(own, weights, result["intercept"], weights.values(), result["log_loss"])
 
 
+def test_separable_constant_and_mixed_segments_are_fitted_together(spark):
+    rows = [("separable", int(x >= 10), x, 3) for x in range(20)]
+    rows += [("constant", int(x < 5), 7, 3) for x in range(20)]
+    rows += [("mixed", int(x % 7 < x % 5), x % 7, x % 3) for x in range(100)]
+    assert_each_segment_has_its_lowest_loss(spark, rows)
+
+
+def test_a_hard_segment_is_not_lost_among_many_others(spark):
+    rows = [("narrow gap", int(x >= 1000), x, x % 2) for x in (*range(0, 3000, 50), 999, 30_000)]
+    rows += [("rare", int(x % 400 == 0), x % 977, x % 2) for x in range(4000)]
+    draw = np.random.default_rng(0)
+    for shelf in map(str, range(40)):
+        seconds, slope = draw.lognormal(4, 1.5, 150).astype(int).tolist(), draw.exponential(3)
+        rows += [(shelf, int(slope * np.log((x + 1) / 200) > draw.logistic()), x, int(x < 20)) for x in seconds]
+    assert_each_segment_has_its_lowest_loss(spark, rows)
+
+
 def test_one_absurd_value_does_not_hide_a_segments_trend(spark):
     ordinary = [("shop", int(x % 10 < x // 10), x) for x in range(100)]
     table = small_frame(spark, [*ordinary, ("shop", 1, 10**15)], f"shelf string, {LABEL} long, x long")

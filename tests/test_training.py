@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from comeback.ml import encoding
-from comeback.ml import model as model_module
 from comeback.ml.scoring import evaluate_model, predict, predicted_probability, score
 from comeback.ml.store import ModelId, ModelStore, UnknownModel, read_models
-from comeback.ml.training import MissingClass, TrainingSet, train_logistic
+from comeback.ml.training import TOLERANCE, MissingClass, TrainingSet, train_logistic
 from comeback.plans import serving
 from comeback.session import small_frame
 from comeback.sources.schemas import MODEL_WEIGHTS
@@ -76,6 +76,8 @@ def test_one_absurd_value_does_not_hide_the_trend(spark, absurd):
     with_trend = train_logistic(small_frame(spark, [*rows, (1, absurd)], "bought long, seconds long"), "bought")
     assert with_trend.loss == pytest.approx(ConvergedFit(ordinary, "bought", ["seconds"]).loss * 100 / 101, abs=1e-5)
     assert with_trend.terms[1].fill_value == pytest.approx((absurd + sum(range(100))) / 101)
+    assert sorted(with_trend.loss_history, reverse=True) == list(with_trend.loss_history)
+    assert with_trend.loss_history[-2] == pytest.approx(with_trend.loss, abs=1e-4)
     against_trend = train_logistic(small_frame(spark, [*rows, (0, absurd)], "bought long, seconds long"), "bought")
     assert against_trend.loss == pytest.approx(ConvergedFit(ordinary, "bought").loss * 100 / 101, abs=1e-5)
 
@@ -106,10 +108,39 @@ def test_a_feature_that_is_neither_number_nor_text_is_refused(table):
         train_logistic(table.withColumn("day", F.current_date()), "bought")
 
 
-def test_a_model_with_too_many_terms_is_refused_not_truncated(table, monkeypatch):
-    monkeypatch.setattr(model_module, "MAX_TERMS", 5)
+def test_a_model_with_too_many_terms_is_refused_not_truncated(spark, tmp_path, table, model):
     with pytest.raises(ValueError, match="over 5 terms"):
-        train_logistic(table, "bought")
+        train_logistic(table, "bought", max_terms=5)
+    ModelStore(spark, tmp_path).save("shop", "large", model)
+    with pytest.raises(ValueError, match="over 5 terms"):
+        ModelStore(spark, tmp_path, max_terms=5).load("shop", "large")
+
+
+def test_the_bound_on_terms_holds_for_each_imported_revision_alone(spark):
+    rows = [weight(feature, 1.0, revision=revision) for feature in ("intercept", "bounces") for revision in range(3)]
+    assert len(read_models(frame(spark, rows, MODEL_WEIGHTS), max_terms=2)) == 3
+    with pytest.raises(ValueError, match="over 1 terms"):
+        read_models(frame(spark, rows, MODEL_WEIGHTS), max_terms=1)
+
+
+def test_a_fit_that_ends_at_its_limit_says_so_also_once_stored(spark, tmp_path, table, model, caplog):
+    store = ModelStore(spark, tmp_path)
+    store.save("shop", "hasty", TrainingSet.of(table, "bought").fit(max_iterations=1))
+    assert (model.converged, store.load("shop", "hasty").converged) == (True, False)
+    assert "limit of 1 iterations" in caplog.text
+
+
+def test_a_text_value_that_only_one_class_has_does_not_change_the_tolerance(table, monkeypatch):
+    fit, tolerances = LogisticRegression.fit, []
+
+    def noting_fit(regression, rows):
+        tolerances.append(regression.getTol())
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", noting_fit)
+    for rows in (table, table.unionByName(table.where("Bought").withColumn("a.b `c`", F.lit("buyers only")))):
+        train_logistic(rows, "bought")
+    assert tolerances == [TOLERANCE] * 2
 
 
 def test_a_model_is_the_same_after_saving_under_any_name(spark, tmp_path, model):
