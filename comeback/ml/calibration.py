@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.figures import log_loss
+from comeback.functions.figures import indicator, log_loss
 from comeback.ml.store import ModelStore, UnknownModel
 from comeback.operators.ordering import SLICE, in_slices, task_per_slice, with_running_max
 from comeback.settings import LABEL, NAMESPACE
@@ -40,13 +40,27 @@ def fit_correction(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     the score range is pooled in its own task, and only the surviving steps meet. Their rates are distinct
     fractions, so n visits leave at most about n^(2/3) of them, and typically n^(1/3).
     """
-    slices = task_per_slice(in_slices(outcomes, by, [F.col("prob")]))
+    slices = pool_falling_runs(outcomes, by)
     pooled = slices.groupBy(*by, SLICE).applyInPandas(_pool_neighbours, slices.schema).drop(SLICE)
     steps = pooled.groupBy(*by).applyInPandas(_pool_from_zero, pooled.schema)
     rate = F.col("positives") / F.col("visits")
     return steps.select(*by, F.col("prob").alias("from_prob"), rate.alias("calibrated_prob"))
 
 
+def pool_falling_runs(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut the scores into slices, and in each merge every run of neighbours whose rates do not rise.
+
+    A run can only start at a score with a positive, so what is left follows the number of positives, not of visits.
+    """
+    rising = Window.partitionBy(*by, SLICE).orderBy("prob")
+    rate = F.col("positives") / F.col("visits")
+    slices = task_per_slice(in_slices(outcomes, by, [F.col("prob")]))
+    runs = slices.withColumn("rises", indicator(rate > F.lag(rate).over(rising)))
+    runs = runs.withColumn("run", F.sum("rises").over(rising)).groupBy(*by, SLICE, "run")
+    sums = (F.sum(name).alias(name) for name in ("visits", "positives"))
+    return runs.agg(F.min("prob").alias("prob"), *sums).drop("run")
+
+
 def apply_correction(rows: DataFrame, steps: DataFrame, by: Sequence[str], identity: Sequence[str] = ()) -> DataFrame:
     """Add ``calibrated_prob``: the value of the last step at or below each row's ``prob``.
 

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.figures import total
 from comeback.functions.visits import PURCHASE, action_codes
 from comeback.operators.lookups import Lookup
-from comeback.session import small_frame
+from comeback.operators.ordering import with_rank
 from comeback.sources.workspace import materialize
 
 EXIT = -1
 
 
+class ChainUnsettled(RuntimeError):
+    """The chances of a chain were still uncertain after the last pass allowed."""
+
+
 def action_moves(sessions: DataFrame) -> DataFrame:
     """How often each ``action_code`` is followed by each ``target``, up to a visit's first purchase."""
     path = F.col("path")
@@ -25,48 +29,52 @@ def action_moves(sessions: DataFrame) -> DataFrame:
     return paths.select(F.inline(pairs)).groupBy("action_code", "target").agg(F.count("*").alias("moves"))
 
 
-def purchase_chances(moves: DataFrame, max_direct_codes: int = 1000, precision: float = 1e-12) -> DataFrame:
+def purchase_chances(
+    moves: DataFrame, block_codes: int = 1000, precision: float = 1e-12, max_passes: int = 200
+) -> DataFrame:
     """Per action code: its moves, its exits, and the chance that a visit goes on from it to a purchase.
 
-    A chain of up to ``max_direct_codes`` codes, which is any real tracker's, is solved as one small linear
-    system. A larger one is solved to ``precision`` by repeated joins.
+    The codes, busiest first, are cut into blocks. In each pass, a task solves its block's equations exactly, given
+    what the pass before found for the codes outside. So a pass follows any number of moves within a block, and the
+    passes end once a visit is undecided with a chance of at most ``precision``. Needing more than ``max_passes``
+    raises ``ChainUnsettled``.
     """
-    moves = materialize(moves)
+    moves, target = materialize(moves), F.col("target")
     codes = moves.groupBy("action_code").agg(
-        F.sum("moves").alias("moves"), total(F.when(F.col("target") == EXIT, F.col("moves"))).alias("exits")
+        F.sum("moves").alias("moves"), total(F.when(target == EXIT, F.col("moves"))).alias("exits")
     )
-    if codes.count() <= max_direct_codes:
-        solved = _solve_directly(moves.toArrow().to_pandas())
-        chances = small_frame(moves.sparkSession, solved.items(), "action_code long, purchase_chance double")
-    else:
-        chances = _solve_by_joins(moves, precision)
-    return codes.join(chances, "action_code")
-
-
-def _solve_directly(moves: pd.DataFrame) -> pd.Series:
-    counts = moves.pivot(index="action_code", columns="target", values="moves").fillna(0)
-    shares = counts.div(counts.sum(axis=1), axis=0)
-    onward = shares.reindex(columns=shares.index, fill_value=0).to_numpy(float)
-    buying = shares.reindex(columns=[PURCHASE], fill_value=0).to_numpy(float)
-    chances = np.linalg.solve(np.eye(len(shares)) - onward, buying)
-    return pd.Series(chances[:, 0].clip(0, 1), index=shares.index)
-
-
-def _solve_by_joins(moves: DataFrame, precision: float) -> DataFrame:
-    """Look one move further ahead per pass, until hardly any visit is still undecided.
-
-    Repeating an action only delays the outcome, so such moves are left out, which speeds things up.
-    """
-    target = F.col("target")
-    leaving = moves.where(F.col("action_code") != target)
-    ahead = leaving.withColumns({"bought": F.lit(0.0), "undecided": F.lit(1.0)})
+    ranked = with_rank(codes, [], [F.desc("moves"), F.asc("action_code")], "rank", "codes")
+    block = F.ceil(F.col("rank") / block_codes).alias("block")
+    blocks = Lookup(ranked.select(F.col("action_code").alias("code"), block), ["code"])
+    placed = blocks.join(moves.withColumn("code", target)).withColumnRenamed("block", "target_block")
+    placed = blocks.join(placed.withColumn("code", F.col("action_code")))
+    inside = F.when(F.col("target_block") == F.col("block"), target).otherwise(EXIT).alias("inside")
     outcomes = {
         "bought": F.when(target == PURCHASE, 1.0).when(target == EXIT, 0.0).otherwise(F.col("bought")),
         "undecided": F.when(target.isin(PURCHASE, EXIT), 0.0).otherwise(F.col("undecided")),
+        "moves": F.lit(1.0),
     }
-    means = [(F.sum(value * F.col("moves")) / F.sum("moves")).alias(name) for name, value in outcomes.items()]
-    while True:
-        states = Lookup(ahead.groupBy(F.col("action_code").alias("target")).agg(*means), ["target"])
+    sums = [F.sum(value * F.col("moves")).alias(name) for name, value in outcomes.items()]
+    ahead = placed.withColumns({"bought": F.lit(0.0), "undecided": F.lit(1.0)})
+    for _ in range(max_passes):
+        equations = ahead.groupBy("block", "action_code", inside).agg(*sums).groupBy("block")
+        solved = equations.applyInArrow(_solve_block, "target long, bought double, undecided double")
+        states = Lookup(solved, ["target"])
         if states.rows.where(F.col("undecided") > precision).isEmpty():
-            return states.rows.select(target.alias("action_code"), F.col("bought").alias("purchase_chance"))
-        ahead = states.join(leaving)
+            chances = states.rows.select(target.alias("action_code"), F.col("bought").alias("purchase_chance"))
+            return codes.join(chances, "action_code")
+        ahead = states.join(placed)
+    raise ChainUnsettled(f"the chances are not within {precision} after {max_passes} passes; use larger blocks")
+
+
+def _solve_block(equations: pa.Table) -> pa.Table:
+    """A code has a row for each target ``inside`` its block, and one for all its moves that leave the block."""
+    codes, source = np.unique(equations["action_code"].to_numpy(), return_inverse=True)
+    inside, moves = equations["inside"].to_numpy(), equations["moves"].to_numpy()
+    stays = inside != EXIT
+    balance = np.diag(np.bincount(source, moves))
+    balance[source[stays], np.searchsorted(codes, inside[stays])] -= moves[stays]
+    leaving = np.zeros((len(codes), 2))
+    leaving[source[~stays]] = np.column_stack([equations["bought"], equations["undecided"]])[~stays]
+    bought, undecided = np.linalg.solve(balance, leaving).clip(0, 1).T
+    return pa.table({"target": codes, "bought": bought, "undecided": undecided})

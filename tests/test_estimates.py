@@ -165,6 +165,14 @@ def test_a_stored_correction_applies_to_scores_it_has_not_seen(spark, run):
     assert corrected == [min(column(fitted, "calibrated_prob")), below, None]
 
 
+def test_on_continuous_scores_the_rows_left_for_python_follow_the_positives(spark, as_if_huge):
+    positives = (F.pmod(F.hash("id"), 500) == 0).cast("long").alias("positives")
+    outcomes = spark.range(50_000).select((F.col("id") / 50_000).alias("prob"), F.lit(1).alias("visits"), positives)
+    pools = records(calibration.pool_falling_runs(outcomes, []))
+    assert sum(pool["visits"] for pool in pools) == 50_000
+    assert len(pools) <= sum(pool["positives"] for pool in pools) + 4 < 200
+
+
 @running(purchases.checkout_completion_chance, on="shop odd_shop")
 def test_purchase_chances_solve_the_chain(run):
     moves = defaultdict(Counter)
@@ -182,15 +190,30 @@ def test_purchase_chances_solve_the_chain(run):
         assert chances[code] == pytest.approx(np.mean([chances[target] for target in targets.elements()]))
 
 
-@pytest.mark.parametrize("max_direct_codes", [0, 1000])
-def test_a_chain_too_large_to_solve_directly_gets_the_same_answer(spark, max_direct_codes):
-    paths = ["1 1 1 2 6 4", "1 2", "2 3 6", "3", "9", "6"]
-    sessions = frame(spark, [session(hits=[hit(action) for action in path.split()]) for path in paths])
-    chances = transitions.purchase_chances(transitions.action_moves(sessions), max_direct_codes)
+def moves_of(spark, *paths: str):
+    return transitions.action_moves(frame(spark, [session(hits=map(hit, path.split())) for path in paths]))
+
+
+@pytest.mark.parametrize("block_codes", [1, 1000])
+def test_a_chain_gets_the_same_answer_in_blocks_of_any_size(spark, block_codes):
+    chances = transitions.purchase_chances(moves_of(spark, "1 1 1 2 6 4", "1 2", "2 3 6", "3", "9", "6"), block_codes)
     half = pytest.approx(0.5)
     assert tuples(chances) == [(1, 4, 0, half), (2, 3, 1, half), (3, 2, 1, half), (9, 1, 1, 0)]
 
 
+@pytest.mark.parametrize("block_codes", [2, 1000])
+def test_cycles_are_followed_within_and_across_blocks(spark, block_codes):
+    # 7 and 8 pass a visit back and forth 250 times. For the other cycle, p1 = 3/4 + p2/4 and p2 = p1/4.
+    moves = moves_of(spark, "7 8 " * 250 + "6", "1 2 1 6", "1 6", "1 6", "2", "2", "2", *["9"] * 5)
+    chances = dict(tuples(transitions.purchase_chances(moves, block_codes, 1e-7).drop("moves", "exits")))
+    assert chances == pytest.approx({1: 0.8, 2: 0.2, 7: 1, 8: 1, 9: 0})
+
+
+def test_a_chain_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(transitions.ChainUnsettled):
+        transitions.purchase_chances(moves_of(spark, "1 2 1 2 6"), block_codes=1, max_passes=2)
+
+
 @running(
     estimates.approx_conversion_rollup,
     estimates.approx_engagement_quantiles,
