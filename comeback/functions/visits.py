@@ -59,9 +59,9 @@ def list_length(items: Column) -> Column:
 
 
 def list_sum(numbers: Column) -> Column:
-    """Sum of a list's non-null integers; null if there are none, or if it does not fit 64 bits."""
+    """Sum of a list's non-null integers; null if there are none. It is a decimal, which cannot overflow."""
     present = F.array_compact(numbers)
-    return F.when(F.array_size(present) > 0, F.aggregate(present, F.lit(0).cast("long"), F.try_add))
+    return F.when(F.array_size(present) > 0, F.aggregate(present, F.lit(0).cast("decimal(38,0)"), F.try_add))
 
 
 def action_types() -> Column:
@@ -102,5 +102,5 @@ def visit_units() -> Column:
 
 
 def visit_revenue() -> Column:
-    """Revenue of the visit in millionths of a currency unit."""
+    """Revenue of the visit in millionths of a currency unit, as a decimal."""
     return list_sum(products()[REVENUE])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from comeback.ml.model import LogisticModel
 from comeback.ml.selection import contest
@@ -19,7 +20,8 @@ def promote_if_better(
     """Make ``retrained`` the next revision of the named model if its AUC is strictly higher.
 
     The comparison is written to ``record`` and returned. Switching the model is the very last step, so a run
-    that fails or is stopped leaves the earlier one serving.
+    that fails or is stopped leaves the earlier one serving. The record also names the ``serving_revision`` that
+    was decided on: until the store holds that revision, the decision has not been carried out.
     """
     serving = store.load(namespace, name)
     winner, results = contest(evaluation, {"stored": serving, "retrained": retrained})
@@ -29,7 +31,8 @@ def promote_if_better(
         [(key, train_rows, row.eval_rows, row.positives, row.roc_auc, key == winner) for key, row in results.items()],
         "candidate string, train_rows long, eval_rows long, positives long, roc_auc double, serving boolean",
     )
-    record.replace(comparison.coalesce(1))
+    revision = (serving.revision or 0) + 1 if winner == "retrained" else serving.revision
+    record.replace(comparison.withColumn("serving_revision", F.lit(revision).cast("long")).coalesce(1))
     if winner == "retrained":
-        store.save(namespace, name, replace(retrained, revision=(serving.revision or 0) + 1))
-    return record.read()
+        store.save(namespace, name, replace(retrained, revision=revision))
+    return record.read().drop("serving_revision")

@@ -33,10 +33,13 @@ def first_visits(sessions: DataFrame) -> DataFrame:
     return sessions.where(has_visitor() & is_first_visit())
 
 
-def return_buyers(sessions: DataFrame) -> Lookup:
-    """The visitors labelled 1. They are a few percent of all, so only they take part in joins."""
+def return_buyers(sessions: DataFrame, origin: DataFrame | None = None) -> Lookup:
+    """The visitors labelled 1. They are a few percent of all, so only they take part in joins.
+
+    The rows to be labelled are taken to come from the sessions, unless ``origin`` names another table.
+    """
     buyers = return_purchases(sessions).select(VISITOR).distinct()
-    return Lookup(buyers.withColumn(LABEL, F.lit(1).cast("long")), [VISITOR])
+    return Lookup(buyers.withColumn(LABEL, F.lit(1).cast("long")), [VISITOR], origin or sessions)
 
 
 def with_label(rows: DataFrame, buyers: Lookup) -> DataFrame:

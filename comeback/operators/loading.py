@@ -48,7 +48,7 @@ class SessionLoader:
 
 
 def flat_fields() -> list[str | Column]:
-    """A session as flat columns: its scalar fields, and its lists reduced to counts and sums."""
+    """A session as flat columns: its scalar fields, and its lists reduced to counts and sums (null beyond 64 bits)."""
     return [
         VISITOR,
         "visitid",
@@ -60,8 +60,8 @@ def flat_fields() -> list[str | Column]:
         "geonetwork.*",
         hit_count().alias("hit_count"),
         list_length(products()).alias("product_lines"),
-        visit_units().alias("units"),
-        visit_revenue().alias("revenue_micros"),
+        visit_units().try_cast("long").alias("units"),
+        visit_revenue().try_cast("long").alias("revenue_micros"),
     ]
 
 
@@ -73,5 +73,5 @@ def daily_totals(sessions: DataFrame) -> DataFrame:
         F.count_if(is_first_visit()).alias("first_visits"),
         F.sum(hit_count()).alias("hit_count"),
         F.sum(list_length(products())).alias("product_lines"),
-        F.sum(visit_revenue()).alias("revenue_micros"),
+        F.sum(visit_revenue()).cast("long").alias("revenue_micros"),
     )

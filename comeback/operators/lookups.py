@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,15 @@ class Lookup:
     A lookup that is measured to be small is broadcast, and the large side is not shuffled at all. Otherwise
     both sides are shuffled and hot keys are salted. Adaptive execution cannot be trusted with that: it
     leaves a skewed join alone whenever splitting it would cost a later step its partitioning.
+
+    Hot keys are spotted on the facts of each join, which runs their plan once more. Given ``origin``, a table that
+    is cheap to scan and that the facts' keys come from, they are spotted there instead, once for all joins.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None) -> None:
         self.rows = materialize(rows)
         self.keys = list(keys)
+        self._origin = origin
         row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), _ROW_OVERHEAD_BYTES)
         size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
         self.is_small = size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -40,7 +45,7 @@ class Lookup:
         """An inner, left, semi or anti join of ``facts`` with the lookup. Null keys match nothing."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        hot = F.broadcast(_hot_keys(facts, self.keys))
+        hot = F.broadcast(_hot_keys(facts, self.keys) if self._origin is None else self._hot_at_origin)
 
         def with_pieces(rows: DataFrame) -> DataFrame:
             marked = rows.withColumn(_HASH, F.xxhash64(*self.keys)).join(hot, _HASH, "left")
@@ -55,6 +60,10 @@ class Lookup:
         """The facts whose key is in the lookup."""
         return self.join(facts, "left_semi")
 
+    @cached_property
+    def _hot_at_origin(self) -> DataFrame:
+        return _hot_keys(self._origin, self.keys)
+
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with more rows than one piece of a shuffle partition may have, and how many pieces each needs.

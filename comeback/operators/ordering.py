@@ -7,7 +7,7 @@ one row per slice carries the result forward from earlier slices.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +74,35 @@ def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[Column]
     return carried.withColumn(column, F.greatest("_earlier", so_far)).select(*rows.columns)
 
 
+def over_earlier_rows(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    sums: Collection[str] = (),
+    maxima: Collection[str] = (),
+) -> DataFrame:
+    """Replace the named columns by their sum (0 for none) or largest value (null) over the group's earlier rows.
+
+    Only a group that runs on from an earlier slice needs anything carried to it. Each slice has at most one, so
+    the carried table stays small however many groups there are.
+    """
+    placed = _settled(in_slices(rows, by, order), by)
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    slices = placed.groupBy(_GROUP, SLICE).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+    def folded(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(fold(name).over(earlier).alias(name) for name, fold in folds.items()))
+
+    carried = F.when(F.row_number().over(_across_slices()) > 1, folded(_across_slices())).alias("_carried")
+    joined = Lookup(slices.select(_GROUP, SLICE, carried).dropna(), [_GROUP, SLICE]).join(placed)
+    near, far = F.col("_near"), F.col("_carried")
+    totals = {name: F.zeroifnull(near[name]) + F.zeroifnull(far[name]) for name in sums}
+    largest = {name: F.greatest(near[name], far[name]) for name in maxima}
+    swept = task_per_slice(joined).withColumn("_near", folded(_within_slice(order)))
+    return swept.withColumns(totals | largest).select(*rows.columns)
+
+
 def _settled(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fix the slices. The group becomes a struct, because structs join even where a field is null."""
     return materialize(sliced.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)))

@@ -35,4 +35,4 @@ def latest_scores(log: DataFrame, per: Sequence[str] = BY_SCORER) -> DataFrame:
 
 def labelled_scores(log: DataFrame, sessions: DataFrame) -> DataFrame:
     """The latest scores with what really happened. A visitor without sessions did not buy."""
-    return with_label(latest_scores(log), return_buyers(sessions))
+    return with_label(latest_scores(log), return_buyers(sessions, origin=log))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from comeback.functions.figures import audience_size, total
 from comeback.functions.visits import visit_revenue
 from comeback.operators.labels import return_purchases
-from comeback.operators.ordering import with_rank
+from comeback.operators.lookups import Lookup
+from comeback.operators.ordering import with_rank, with_running_sums
 from comeback.operators.scores import latest_scores
 from comeback.settings import AUDIENCE_SHARE, LABEL, SESSION_ID, VISITOR
+from comeback.sources.workspace import materialize
 
-RANK, RANKED_ROWS = "propensity_rank", "ranked_rows"
+RANK, RANKED_ROWS, CHOSEN = "propensity_rank", "ranked_rows", "in_audience"
 
 
 def rank_by_propensity(scored: DataFrame, by: Sequence[str] = (), last_resort: str = "score_id") -> DataFrame:
@@ -30,6 +32,21 @@ def in_audience(share: float = AUDIENCE_SHARE) -> Column:
     return F.col(RANK) <= audience_size(F.col(RANKED_ROWS), share)
 
 
+def with_audience(scored: DataFrame, by: Sequence[str], share: float = AUDIENCE_SHARE) -> DataFrame:
+    """Add ``CHOSEN``: what ``in_audience`` would say of the ranked row. The columns ``by`` must have no nulls.
+
+    Tallies of the scores give the exact score at which each group is cut, so only the rows tied at it are ranked.
+    """
+    places = audience_size(F.col("count_total"), share) - F.col("count_before")
+    rows, prob, cut = materialize(scored), F.col("prob"), F.col("cut")
+    tallies = with_running_sums(rows.groupBy(*by, prob).count(), by, [prob.desc()], ["count"])
+    cuts = tallies.where(places.between(1, F.col("count"))).select(*by, prob.alias("cut"), places.alias("places"))
+    marked = Lookup(cuts, by).join(rows, "inner")
+    tied = rank_by_propensity(marked.where(prob == cut), by).withColumn(CHOSEN, F.col(RANK) <= F.col("places"))
+    clear = marked.where(prob != cut).withColumn(CHOSEN, prob > cut)
+    return clear.select(*scored.columns, CHOSEN).unionByName(tied.select(*scored.columns, CHOSEN))
+
+
 def base_rate(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of buyers that targeting everyone would reach."""
     counts = labelled.groupBy(*by).agg(F.count("*").alias("visits"), total(LABEL).alias("buyers"))
@@ -48,8 +65,13 @@ def audience_gains() -> list[Column]:
 
 def audience_metrics(ranked: DataFrame, by: Sequence[str] = (), share: float = AUDIENCE_SHARE) -> DataFrame:
     """What targeting the top ``share`` of labelled, ranked visits gains over targeting them all."""
-    chosen = in_audience(share)
-    counts = ranked.groupBy(*by).agg(
+    return measure_audience(ranked.withColumn(CHOSEN, in_audience(share)), by)
+
+
+def measure_audience(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What targeting the labelled visits that are ``CHOSEN`` gains over targeting them all."""
+    chosen = F.col(CHOSEN)
+    counts = marked.groupBy(*by).agg(
         F.count("*").alias("visits"),
         total(LABEL).alias("buyers"),
         F.try_divide(F.sum(LABEL), F.count("*")).alias("base_rate"),
@@ -77,21 +99,19 @@ def gains_table(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     return grown.select(*by, percentage, "audience_size", "min_prob", "audience_buyers", *audience_gains())
 
 
-def audience_revenue_capture(
-    ranked: DataFrame, sessions: DataFrame, by: Sequence[str], share: float = AUDIENCE_SHARE
-) -> DataFrame:
-    """The audience's share of return-visit revenue, counting each visitor once."""
+def audience_revenue_capture(marked: DataFrame, sessions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The share of return-visit revenue that the ``CHOSEN`` visits' visitors bring, each counted once."""
     revenue = return_purchases(sessions).groupBy(VISITOR).agg(F.sum(visit_revenue()).alias("micros"))
-    visitors = ranked.groupBy(*by, VISITOR).agg(F.bool_or(in_audience(share)).alias("chosen"))
+    visitors = marked.groupBy(*by, VISITOR).agg(F.bool_or(CHOSEN).alias("chosen"))
     capture = F.try_divide("audience_revenue_micros", "revenue_micros")
     return (
         visitors.join(revenue, VISITOR, "left")
         .groupBy(*by)
         .agg(
             F.count("*").alias("visitors"),
-            total("micros").alias("revenue_micros"),
+            total("micros").cast("long").alias("revenue_micros"),
             F.count_if("chosen").alias("audience_visitors"),
-            total(F.when(F.col("chosen"), F.col("micros"))).alias("audience_revenue_micros"),
+            total(F.when(F.col("chosen"), F.col("micros"))).cast("long").alias("audience_revenue_micros"),
         )
         .withColumn("revenue_capture", capture)
         .withColumn("revenue_lift", F.try_divide(capture * F.col("visitors"), "audience_visitors"))

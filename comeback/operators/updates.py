@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from comeback.functions.dates import has_valid_date
 from comeback.functions.figures import indicator
 from comeback.functions.visits import has_visitor, hit_count, is_return_purchase
+from comeback.operators.labels import return_purchase_labels
 from comeback.operators.lookups import Lookup
 from comeback.settings import LABEL, VISITOR
 from comeback.sources.inputs import SESSIONS
@@ -20,7 +21,7 @@ from comeback.sources.tables import DailyTable, KeyedTable
 
 VISIT_KEY = (VISITOR, "visitid", "date")
 _VERSION_TYPES = {"update_id": "long", "exported_at": "timestamp_ntz"}
-_DAY = "stored_day"
+STORED_DAY = "stored_day"
 
 
 def has_visit_key() -> Column:
@@ -72,43 +73,52 @@ class RestatedSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DailyTable(spark, SESSIONS.path(f"{folder}/restated"), _DAY)
+        self.table = DailyTable(spark, SESSIONS.path(f"{folder}/restated"), STORED_DAY)
         self.quarantine = KeyedTable(spark, f"{folder}/keyless_updates", ["update_id"])
 
     def start_from(self, sessions: DataFrame) -> RestatedSessions:
         """Write the initial rows, unless an earlier run already has."""
         if not self.table.exists():
-            self.table.replace(_with_day(with_version(sessions)))
+            self.table.replace(with_day(with_version(sessions)))
         return self
 
     def merge(self, updates: DataFrame) -> RestatedSessions:
         """Apply the updates to all the days they touch in one commit, and quarantine those without a key."""
         self.quarantine.upsert(keyless_updates(updates))
-        touched = _with_day(updates.where(has_visit_key())).select(_DAY).distinct()
-        days = {row[_DAY] for row in touched.collect()}
-        merged = apply_updates(self.table.read(days).drop(_DAY), updates)
-        self.table.replace_partitions(_with_day(merged), days)
+        days = days_touched(updates)
+        merged = apply_updates(self.table.read(days).drop(STORED_DAY), updates)
+        self.table.replace_partitions(with_day(merged), days)
         return self
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_DAY)
+        return self.table.read().drop(STORED_DAY)
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
+def with_day(rows: DataFrame) -> DataFrame:
     """Add the partition column, whose distinct values the calendar bounds."""
-    return rows.withColumn(_DAY, F.when(has_valid_date(), F.col("date")).otherwise("undated"))
+    return rows.withColumn(STORED_DAY, F.when(has_valid_date(), F.col("date")).otherwise("undated"))
 
 
-def label_changes(labels: DataFrame, sessions: DataFrame, updates: DataFrame) -> DataFrame:
-    """The visitors whose stored label the updates change, or who are new, with ``old_label`` and ``new_label``.
+def days_touched(updates: DataFrame) -> set[str]:
+    """The partitions that the updates belong to."""
+    return {day for (day,) in with_day(updates.where(has_visit_key())).select(STORED_DAY).distinct().collect()}
 
-    Of the sessions, only return purchases and earlier restatements can matter, so only they are shuffled. Updates
-    that the labels already reflect must be given again, or be merged into the sessions.
+
+def visit_outcomes(updates: DataFrame) -> DataFrame:
+    """All that labels need to know of each visit's winning version: its key, its version and whether it ``bought``."""
+    bought = indicator(is_return_purchase()).alias("bought")
+    return newest_versions(updates.select(*VISIT_KEY, *_VERSION_TYPES, bought))
+
+
+def restated_labels(sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For every visitor in ``outcomes``: the ``old_label`` by the sessions alone, and the ``new_label`` by both.
+
+    Of the sessions, only return purchases and earlier restatements can matter to the new label, so only they are
+    shuffled by visit. The old label is null for a visitor whom the sessions lack.
     """
     bought = indicator(is_return_purchase()).alias("bought")
-    incoming = updates.where(has_visit_key()).select(*VISIT_KEY, *_VERSION_TYPES, bought)
     stored = with_version(sessions).where(is_return_purchase() | F.col("update_id").isNotNull())
-    versions = incoming.withColumn("updated", F.lit(True)).unionByName(
+    versions = outcomes.withColumn("updated", F.lit(True)).unionByName(
         stored.select(*VISIT_KEY, *_VERSION_TYPES, bought, F.lit(False).alias("updated"))
     )
     visits = versions.groupBy(*VISIT_KEY).agg(
@@ -118,5 +128,5 @@ def label_changes(labels: DataFrame, sessions: DataFrame, updates: DataFrame) ->
     visitors = visits.groupBy(VISITOR).agg(
         F.max("winner.bought").alias("new_label"), F.bool_or("updated").alias("updated")
     )
-    compared = visitors.where("updated").join(labels.withColumnRenamed(LABEL, "old_label"), VISITOR, "left")
-    return compared.where(~F.col("old_label").eqNullSafe(F.col("new_label"))).select(VISITOR, "old_label", "new_label")
+    old_labels = return_purchase_labels(sessions).withColumnRenamed(LABEL, "old_label")
+    return visitors.where("updated").join(old_labels, VISITOR, "left").select(VISITOR, "old_label", "new_label")

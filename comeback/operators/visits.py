@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.visits import (
@@ -30,6 +30,11 @@ def identified_visits(sessions: DataFrame) -> DataFrame:
     return sessions.where(has_visitor() & F.col("visitid").isNotNull())
 
 
+def row_digest() -> Column:
+    """A SHA-256 digest that two rows share only if they are equal in every column."""
+    return F.unhex(F.sha2(F.to_json(F.struct("*"), _LOSSLESS_JSON), 256))
+
+
 def session_keys(sessions: DataFrame) -> DataFrame:
     """Each distinct visit with its key in both spellings and the number of rows that carry it."""
     visits = identified_visits(sessions).groupBy(VISITOR, "visitid").agg(F.count("*").alias("session_rows"))
@@ -60,9 +65,8 @@ def checkout_progress(sessions: DataFrame) -> DataFrame:
 def stitch_split_visits(sessions: DataFrame) -> DataFrame:
     """One row per visit: redelivered copies count once, and pieces cut at midnight are added up.
 
-    Copies are recognised by a SHA-256 digest of the whole row, so the hits never cross the network.
+    Copies are recognised by a digest of the whole row, so the hits never cross the network.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _LOSSLESS_JSON), 256))
     pieces = identified_visits(sessions).select(
         VISITOR,
         "visitid",
@@ -71,7 +75,7 @@ def stitch_split_visits(sessions: DataFrame) -> DataFrame:
         *(f"totals.{name}" for name in _SUMMED_TOTALS),
         hit_count().alias("hit_count"),
         furthest_action().alias(PROGRESS),
-        digest.alias("digest"),
+        row_digest().alias("digest"),
     )
     return (
         pieces.distinct()

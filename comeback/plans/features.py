@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from comeback.ml.encoding import encode_as_cells, fit_encoding
 from comeback.ml.store import ModelStore
-from comeback.operators import diagnostics, features, labels, updates
+from comeback.operators import diagnostics, features, histories, labels, updates
 from comeback.settings import LABEL, NAMESPACE, SESSION_ID, VISITOR, WINDOWS, Windows
-from comeback.sources.inputs import SESSION_UPDATES, SESSIONS
+from comeback.sources.inputs import SESSION_UPDATES, SESSIONS, TRACKED_SESSIONS
 from comeback.sources.tables import KeyedTable, StoredTable
 from comeback.sources.workspace import materialize, output_folder
 
@@ -21,18 +21,22 @@ def return_purchase_labels(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert into the stored labels what late and restated visits change, and report those changes.
+    """Bring the stored labels up to date with late and restated visits, and report how they differ from the sessions'.
 
-    The labels are first built from the sessions if the output folder has none. A second run reports nothing.
+    The labels are first built from the sessions if the output folder has none. The folder remembers each updated
+    visit's winning version, so updates may come in any deliveries, in any order and any number of times.
     """
     sessions, folder = SESSIONS.read(spark, data_dir), output_folder(spark, output_dir)
     table = _label_table(spark, folder)
     if not table.exists():
         table.replace(labels.return_purchase_labels(sessions))
-    found = updates.label_changes(table.read(), sessions, SESSION_UPDATES.read(spark, data_dir))
-    changes = StoredTable(spark, f"{folder}/label_changes").replace(found).read()
-    table.upsert(changes.select(VISITOR, F.col("new_label").alias(LABEL)))
-    return changes
+    winners = KeyedTable(spark, f"{folder}/visit_outcomes", updates.VISIT_KEY, prefer=updates.newest_first())
+    winners.upsert(updates.visit_outcomes(SESSION_UPDATES.read(spark, data_dir)))
+    restated = materialize(updates.restated_labels(sessions, winners.read()))
+    wanted = restated.select(VISITOR, F.col("new_label").alias(LABEL))
+    table.upsert(wanted.join(table.read(), [VISITOR, LABEL], "left_anti"))
+    changes = restated.where(~F.col("old_label").eqNullSafe(F.col("new_label")))
+    return StoredTable(spark, f"{folder}/label_changes").replace(changes).read()
 
 
 def labelled_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +80,12 @@ def rich_features(
     return _split_table(spark, output_dir, "rich_features").replace(rows).read()
 
 
+def visitor_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store what each visitor had done before each visit, to model return visits without seeing later ones."""
+    rows = histories.visitor_history(TRACKED_SESSIONS.read(spark, data_dir))
+    return StoredTable(spark, f"{output_folder(spark, output_dir)}/visitor_history").replace(rows).read()
+
+
 def encode_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS
 ) -> DataFrame:

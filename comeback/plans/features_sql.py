@@ -127,3 +127,19 @@ SELECT later AS data_split, feature, count(*) AS buckets,
        coalesce(sum(after) FILTER (before = 0), 0)::BIGINT AS unseen_rows, sum((q - p) * ln(q / p)) AS psi
 FROM shares GROUP BY later, feature HAVING sum(before) > 0 AND sum(after) > 0
 """
+
+VISITOR_HISTORY_FEATURES = f"""
+WITH {VISITS}, whole AS (
+    SELECT fullvisitorid, visitid, epoch_us(min(visitstarttime)) AS start, max(progress) AS progress,
+           coalesce(bool_or(transactions > 0), false)::BIGINT AS bought
+    FROM visits WHERE fullvisitorid || visitid || visitstarttime IS NOT NULL GROUP BY fullvisitorid, visitid
+)
+SELECT fullvisitorid, visitid, bought, count(*) OVER history AS prior_visits,
+       count(*) FILTER (bought = 1) OVER history AS prior_purchases, count(*) OVER month AS visits_last_30_days,
+       (start - max(start) OVER history) // 1000000 AS seconds_since_visit,
+       (start - max(start) FILTER (bought = 1) OVER history) // 1000000 AS seconds_since_purchase,
+       max(progress) OVER history AS prior_progress
+FROM whole
+WINDOW history AS (PARTITION BY fullvisitorid ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       month AS (PARTITION BY fullvisitorid ORDER BY start RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING)
+"""

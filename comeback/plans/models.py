@@ -75,7 +75,9 @@ def predict_return_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = WINDOWS, retrain: bool = True
 ) -> DataFrame:
     """Store the nine-feature model's predictions for the latest first visits; predicted buyers come first."""
-    predictions = _store_predictions(spark, data_dir, output_folder(spark, output_dir), windows, retrain)
+    folder = output_folder(spark, output_dir)
+    predictions = open_modelling(spark, data_dir, folder, windows).train_if(retrain, RICH).predict(RICH)
+    predictions = StoredTable(spark, f"{folder}/predictions").replace(predictions).read()
     probs = {f"prob_{outcome}": scoring.predicted_probability(outcome) for outcome in (1, 0)}
     # Sorting by class alone would put all of class 0, which is nearly everyone, into one task.
     order = [F.desc(f"predicted_{LABEL}"), F.desc("prob_1"), SESSION_ID]
@@ -92,7 +94,7 @@ def target_top_visitors(
 ) -> DataFrame:
     """Store the latest first visits' ranking and its top share, and report the gain over targeting everyone."""
     folder = output_folder(spark, output_dir)
-    predictions = _store_predictions(spark, data_dir, folder, windows, retrain)
+    predictions = open_modelling(spark, data_dir, folder, windows).train_if(retrain, RICH).predict(RICH)
     ranking = StoredTable(spark, f"{folder}/ranking").replace(rank_predictions(predictions)).read()
     StoredTable(spark, f"{folder}/audience").replace(ranking.where(targeting.in_audience(share)))
     return targeting.audience_metrics(ranking, share=share)
@@ -152,8 +154,3 @@ def overfitting_check(
     """Measure the nine-feature model on all three windows; a large drop after training means overfitting."""
     modelling = open_modelling(spark, data_dir, output_dir, windows).train(RICH)
     return scoring.evaluate_by(modelling.rows(RICH, *SPLITS), modelling.load(RICH), "data_split")
-
-
-def _store_predictions(spark: SparkSession, data_dir: str, folder: str, windows: Windows, retrain: bool) -> DataFrame:
-    predictions = open_modelling(spark, data_dir, folder, windows).train_if(retrain, RICH).predict(RICH)
-    return StoredTable(spark, f"{folder}/predictions").replace(predictions).read()

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.operators import journeys, purchases, transitions, visits
+from comeback.operators import baskets, histories, journeys, purchases, transitions, visits
 from comeback.settings import PRODUCT, REVENUE
-from comeback.sources.inputs import SESSIONS
+from comeback.sources.inputs import SESSIONS, TRACKED_SESSIONS
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,13 @@ def return_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewed_then_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per product seen on a first visit, the viewers who later buy anything and who buy that product."""
     return journeys.viewed_then_bought(SESSIONS.with_product_fields(PRODUCT, REVENUE).read(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which products are bought in the same visit, with each pair's support, confidence and lift."""
+    return baskets.products_bought_together(SESSIONS.with_product_fields(PRODUCT, REVENUE).read(spark, data_dir))
+
+
+def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit purchases and revenue to the channels that led up to them: by first touch, last touch and equally."""
+    return histories.attribute_purchases(TRACKED_SESSIONS.read(spark, data_dir))

@@ -137,3 +137,39 @@ SELECT v2productname, count(*) AS viewers, sum(will_buy_on_return_visit)::BIGINT
 FROM views LEFT JOIN sales USING (fullvisitorid, v2productname)
 WHERE v2productname IS NOT NULL GROUP BY v2productname
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {VISITS}, {LINES}, items AS (
+    SELECT *, count(*) OVER (PARTITION BY name) AS baskets FROM (
+        SELECT DISTINCT fullvisitorid, visitid, v2productname AS name FROM product_lines
+        WHERE transactions > 0 AND localproductrevenue > 0 AND fullvisitorid || visitid || name IS NOT NULL)
+), everyone AS (SELECT count(DISTINCT (fullvisitorid, visitid)) AS n FROM items)
+SELECT one.name AS product_name, two.name AS other_product_name, count(*) AS pair_baskets,
+       one.baskets AS product_baskets, two.baskets AS other_baskets, count(*) / (FROM everyone) AS support,
+       count(*) / one.baskets AS confidence, count(*) / one.baskets * (FROM everyone) / two.baskets AS lift
+FROM items AS one JOIN items AS two USING (fullvisitorid, visitid) WHERE one.name <> two.name
+GROUP BY one.name, two.name, one.baskets, two.baskets
+"""
+
+ATTRIBUTE_PURCHASES = """
+WITH visits AS (
+    SELECT fullvisitorid, visitid, min(visitstarttime) AS start,
+           first(channelgrouping ORDER BY visitstarttime, channelgrouping NULLS FIRST) AS channelgrouping,
+           coalesce(bool_or(totals.transactions > 0), false) AS bought,
+           coalesce(sum(list_sum([list_sum([line.localproductrevenue FOR line IN h.product]) FOR h IN hits])), 0)
+               / 1e6 AS revenue
+    FROM (SELECT DISTINCT * FROM web_sessions WHERE fullvisitorid || visitid || visitstarttime IS NOT NULL)
+    GROUP BY fullvisitorid, visitid
+), paths AS (
+    SELECT list(channelgrouping ORDER BY start, visitid) AS channels, max(revenue) FILTER (bought) AS revenue
+    FROM (SELECT *, count(*) FILTER (bought) OVER (PARTITION BY fullvisitorid ORDER BY start DESC, visitid DESC) AS path
+          FROM visits)
+    WHERE path > 0 GROUP BY fullvisitorid, path
+), credits AS (
+    SELECT 'linear' AS attribution, unnest(channels) AS channelgrouping, 1 / len(channels) AS credit, revenue FROM paths
+    UNION ALL SELECT 'first_touch', channels[1], 1, revenue FROM paths
+    UNION ALL SELECT 'last_touch', channels[-1], 1, revenue FROM paths
+)
+SELECT attribution, channelgrouping, sum(credit) AS purchases, sum(credit * revenue) AS revenue
+FROM credits GROUP BY ALL
+"""

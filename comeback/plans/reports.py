@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions import visits
 from comeback.functions.dates import in_window
-from comeback.functions.figures import exact_sum, indicator, money, percentage, total
+from comeback.functions.figures import indicator, money, percentage, total
 from comeback.operators import flatten, labels, purchases
 from comeback.operators.features import BASIC_FEATURES, PROGRESS, describe_visits, feature
 from comeback.operators.loading import flat_fields
@@ -18,8 +18,8 @@ from comeback.sources.inputs import SESSIONS
 
 _WITH_REVENUE = SESSIONS.with_product_fields(REVENUE)
 
-# A visit's stage is the first whose action code it reached.
-_STAGES = ((6, "ordered"), (5, "in checkout"), (3, "filled basket"), (1, "saw products"), (0, "browsed"))
+# The stage of a visit without a purchase action is the first whose action code it reached.
+_STAGES = ((7, "refund or other"), (5, "in checkout"), (3, "filled basket"), (1, "saw products"), (0, "browsed"))
 
 
 def flat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +134,11 @@ def action_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count sessions by the furthest stage of shopping that they reached."""
-    tallies = SESSIONS.read(spark, data_dir).groupBy(feature(PROGRESS)).count()
-    stage = F.coalesce(*(F.when(F.col(PROGRESS) >= code, name) for code, name in _STAGES), F.lit("unknown"))
+    """Count sessions by the furthest stage of shopping that they reached. Only a purchase action means ordered."""
+    has_ordered = F.array_contains(visits.action_codes(), visits.PURCHASE).alias("has_ordered")
+    tallies = SESSIONS.read(spark, data_dir).groupBy(feature(PROGRESS), has_ordered).count()
+    reached = (F.when(F.col(PROGRESS) >= code, name) for code, name in _STAGES)
+    stage = F.coalesce(F.when(F.col("has_ordered"), "ordered"), *reached, F.lit("unknown"))
     return tallies.groupBy(stage.alias("stage")).agg(F.sum("count").alias("sessions"))
 
 
@@ -179,7 +181,7 @@ def sessions_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each country's revenue, exactly and then to whole cents."""
     rows = _WITH_REVENUE.read(spark, data_dir).select(feature("country"), visits.visit_revenue().alias("micros"))
-    return rows.groupBy("country").agg(money(exact_sum("micros")).cast("double").alias("revenue"))
+    return rows.groupBy("country").agg(money(F.sum("micros")).cast("double").alias("revenue"))
 
 
 def traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,5 +216,5 @@ def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everyone who ever bought, the highest revenue first."""
     bought = _WITH_REVENUE.read(spark, data_dir).where(visits.has_visitor() & visits.is_purchase())
-    customers = bought.groupBy(VISITOR).agg(F.sum(visits.visit_revenue()).alias("revenue_micros"))
+    customers = bought.groupBy(VISITOR).agg(F.sum(visits.visit_revenue()).cast("long").alias("revenue_micros"))
     return customers.orderBy(F.desc("revenue_micros"), VISITOR)

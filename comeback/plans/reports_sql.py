@@ -82,7 +82,9 @@ FROM (SELECT unnest(hits).ecommerceaction.action_type AS action_type FROM web_se
 CHECKOUT_STAGES = f"""{_WITH}
 SELECT CASE WHEN progress IS NULL THEN 'unknown' WHEN progress = 0 THEN 'browsed'
             WHEN progress <= 2 THEN 'saw products' WHEN progress <= 4 THEN 'filled basket'
-            WHEN progress = 5 THEN 'in checkout' ELSE 'ordered' END AS stage, count(*) AS sessions
+            WHEN progress = 5 THEN 'in checkout'
+            WHEN len([h FOR h IN hits IF regexp_full_match(h.ecommerceaction.action_type, '0{{0,8}}6')]) > 0
+            THEN 'ordered' ELSE 'refund or other' END AS stage, count(*) AS sessions
 FROM visits GROUP BY ALL
 """
 

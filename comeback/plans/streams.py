@@ -1,7 +1,7 @@
 """Jobs that bring a live table up to date with an input table, read as a stream, and then stop.
 
 Each keeps its tables and its progress in a subfolder named after it. Run again with the same output folder, it
-resumes where it stopped.
+resumes where it stopped and takes what has been added to the input since.
 """
 
 from __future__ import annotations
@@ -72,9 +72,14 @@ def stream_score_first_visits(
     return scoring.promising_visitors(sessions, model, folder).catch_up()
 
 
-def stream_score_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match the stream of scores with the stream of later purchases, to see predictions come true."""
+def stream_score_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: int = scoring.DEFAULT_SALTS
+) -> DataFrame:
+    """Match the stream of scores with the stream of later purchases, to see predictions come true.
+
+    Each visitor's scores are spread over ``salts`` keys. The number is fixed by the first run in an output folder.
+    """
     folder = f"{output_folder(spark, output_dir)}/stream_score_outcomes"
     scores = replay(spark, VISIT_SCORES, data_dir, folder)
     sessions = replay(spark, TRACKED_SESSIONS.without("hits"), data_dir, folder)
-    return scoring.score_outcomes(scores, sessions, folder).catch_up()
+    return scoring.score_outcomes(scores, sessions, folder, salts=salts).catch_up()

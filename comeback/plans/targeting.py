@@ -24,7 +24,7 @@ def top_fraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = AUDIENCE_SHARE
 ) -> DataFrame:
     """Export each scorer's top share of first visits to a folder of its own, replacing the earlier audiences."""
-    chosen = _ranked(read_latest_scores(spark, data_dir), VISITOR).where(targeting.in_audience(share))
+    chosen = _marked(read_latest_scores(spark, data_dir), share, VISITOR).where(targeting.CHOSEN)
     rows = chosen.select("score_id", "scorer", VISITOR, SESSION_ID, "prob")
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/audiences", partition_by="audience")
     return table.replace(rows.withColumn("audience", folder_name(F.col("scorer")))).read().drop("audience")
@@ -50,7 +50,7 @@ def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_metrics(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:
     """Report base rate, precision, capture and lift of each scorer's audience."""
-    return targeting.audience_metrics(_ranked(read_labelled_scores(spark, data_dir), LABEL), BY_SCORER, share)
+    return targeting.measure_audience(_marked(read_labelled_scores(spark, data_dir), share, LABEL), BY_SCORER)
 
 
 def audience_precision(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:
@@ -76,9 +76,9 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_revenue_capture(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:
     """Measure how much of the return-visit revenue each audience accounts for."""
-    ranked = _ranked(read_latest_scores(spark, data_dir), VISITOR)
+    marked = _marked(read_latest_scores(spark, data_dir), share, VISITOR)
     sessions = SESSIONS.with_product_fields(REVENUE).read(spark, data_dir)
-    return targeting.audience_revenue_capture(ranked, sessions, BY_SCORER, share)
+    return targeting.audience_revenue_capture(marked, sessions, BY_SCORER)
 
 
 def bootstrap_audience_lift(spark: SparkSession, data_dir: str, share: float = AUDIENCE_SHARE) -> DataFrame:
@@ -89,3 +89,8 @@ def bootstrap_audience_lift(spark: SparkSession, data_dir: str, share: float = A
 def _ranked(scores: DataFrame, *carry: str) -> DataFrame:
     """Rank within each scorer. Ranking stores its input, so only the columns in ``carry`` are taken along."""
     return targeting.rank_by_propensity(scores.select("score_id", "scorer", SESSION_ID, "prob", *carry), BY_SCORER)
+
+
+def _marked(scores: DataFrame, share: float, *carry: str) -> DataFrame:
+    """Mark each scorer's audience, taking along only the columns in ``carry``."""
+    return targeting.with_audience(scores.select("score_id", "scorer", SESSION_ID, "prob", *carry), BY_SCORER, share)

@@ -40,6 +40,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._entry())
 
+    def is_file(self) -> bool:
+        """Whether the path names a plain file and no folder."""
+        return self._files.isFile(self._entry())
+
     def create(self) -> None:
         self._files.mkdirs(self._entry())
 

@@ -1,4 +1,4 @@
-"""Reading a stored table as a stream, to start a live table from history."""
+"""Reading an input table as a stream: first its history, and on every later run what has been added since."""
 
 from __future__ import annotations
 
@@ -6,26 +6,50 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.sources.folders import Folder
 from comeback.sources.inputs import InputTable
 from comeback.sources.tables import StoredTable
 
 MAX_FILES_PER_BATCH = 2000
+# By default, Spark skips a new file that is dated a week before the newest one. A late delivery can be.
+_ANY_AGE = "100000d"
+
+
+class SourceReplaced(ValueError):
+    """Rows that a live table may already hold have since been changed or removed at their source."""
 
 
 def replay(spark: SparkSession, table: InputTable, data_dir: str, folder: str, batches: int = 3) -> DataFrame:
     """Stream all of a table's rows, unchanged, in about ``batches`` batches, or more if it is very large.
 
-    A plain folder of several files is read where it lies, and files added later follow. A stream can neither
-    take part of a file nor skip a stored table's replaced writes, so other tables are first copied to ``folder``
-    in suitable files, once.
+    A folder is read where it lies, and so are the committed writes of a stored table. A table that is one plain
+    file cannot grow, and a stream cannot take part of a file, so only that is first cut into pieces in ``folder``.
+
+    A stream cannot take rows back. ``folder`` therefore lists the files of the last run, and ``SourceReplaced`` is
+    raised if one of them has changed or is no longer part of the table.
     """
-    rows, path = table.read(spark, data_dir), table.path(data_dir)
-    copy = StoredTable(spark, f"{folder}/replay/{table.name}")
-    files = len(rows.inputFiles())
-    is_streamable = files >= max(batches, 2) and not StoredTable(spark, path).exists()
-    if not is_streamable and not copy.exists():
-        StoredTable(spark, copy.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
-    if copy.exists():
-        files, (path,) = len(copy.read().inputFiles()), copy.folders()
+    path, reader = table.path(data_dir), spark.readStream.schema(table.schema)
+    stored = StoredTable(spark, path)
+    parts = stored.folders() if stored.exists() else [path]
+    files = _note_files(parts, StoredTable(spark, f"{folder}/sources/{table.name}_files"))
+    if stored.exists():
+        reader = reader.option("basePath", path)
+        path += "/{" + (",".join(part.removeprefix(f"{path}/") for part in parts) or "nothing") + "}"
+    elif Folder(spark, path).is_file():
+        rows, pieces = table.read(spark, data_dir), StoredTable(spark, f"{folder}/sources/{table.name}_pieces")
+        if not pieces.exists():
+            StoredTable(spark, pieces.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
+        files, (path,) = len(pieces.read().inputFiles()), pieces.folders()
     files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
+    return stream.select(*table.schema.names)
+
+
+def _note_files(parts: list[str], noted: StoredTable) -> int:
+    """Check that every file noted before is still there and unchanged; then note the present ones and count them."""
+    listing = noted.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(parts)
+    present = listing.select("path", "length", "modificationTime")
+    if noted.exists() and (lost := noted.read().subtract(present).first()):
+        raise SourceReplaced(f"{lost.path} has changed or gone since the last run; start over in a new output folder")
+    noted.replace(present)
+    return len(present.inputFiles())

@@ -13,7 +13,9 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple, Self
 
@@ -26,6 +28,7 @@ from comeback.session import default_settings
 from comeback.sources.folders import Folder
 
 _WRITE = "write_id"
+_WRITE_FOLDER = re.compile(_WRITE + "=([0-9]+)-[0-9a-f]{8}")
 _SEQUENCE = "upsert_sequence"
 
 
@@ -66,9 +69,21 @@ class StoredTable:
         return self._current().notes
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for other tools to read or a retention job to keep."""
+        """The folders that hold the current rows, for other tools to read."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
+    def replaced_folders(self, kept_commits: int = 1) -> list[str]:
+        """This table's own write folders that none of its last commits names, which their owner is free to remove.
+
+        A write that may still be under way is never among them.
+        """
+        newest = self.commit_number()
+        kept = range(max(newest - max(kept_commits, 1), 0) + 1, newest + 1)
+        named_writes = {folder.partition("/")[0] for number in kept for folder in self._commit(number).folders}
+        writes = map(_WRITE_FOLDER.fullmatch, Folder(self.spark, self.path).names())
+        finished = (write[0] for write in writes if write and int(write[1]) <= newest)
+        return [f"{self.path}/{name}" for name in finished if name not in named_writes]
+
     def read(self, partitions: Container[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, or those of some partitions only. Later writes do not change the result."""
         current = self._current()
@@ -96,7 +111,9 @@ class StoredTable:
         return self._add(rows, current._replace(folders=others), notes)
 
     def _current(self) -> _Commit:
-        number = self.commit_number()
+        return self._commit(self.commit_number())
+
+    def _commit(self, number: int) -> _Commit:
         return _Commit(**self._commits.read_json(_commit_name(number))) if number else _Commit(0, None, [], {})
 
     def _add(self, rows: DataFrame, kept: _Commit, notes: dict) -> Self:
@@ -132,7 +149,8 @@ class KeyedTable:
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
     Changes are appended, and reading picks each key's best row: the first by ``prefer``, then the latest
-    written. After ``max_writes`` upserts they are folded into one, which also bounds the rows per key.
+    written. If that row meets ``removed_if``, the key is gone. After ``max_writes`` upserts they are folded into
+    one, which also bounds the rows per key.
     """
 
     def __init__(
@@ -142,11 +160,13 @@ class KeyedTable:
         keys: Sequence[str],
         prefer: Sequence[Column] = (),
         max_writes: int = 64,
+        removed_if: Column | bool = False,
     ) -> None:
         self.stored = StoredTable(spark, path)
         self.keys = list(keys)
         self._prefer = list(prefer)
         self._max_writes = max_writes
+        self._is_removed = F.lit(removed_if)
 
     def exists(self) -> bool:
         return self.stored.exists()
@@ -156,11 +176,7 @@ class KeyedTable:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current row of every key. ``narrow`` may drop unwanted keys before anything is shuffled."""
-        rows = narrow(self.stored.read())
-        if len(self.stored.folders()) > 1:
-            best_first = Window.partitionBy(*self.keys).orderBy(*self._prefer, F.desc(_SEQUENCE))
-            rows = rows.withColumn(_SEQUENCE, F.row_number().over(best_first)).where(F.col(_SEQUENCE) == 1)
-        return rows.drop(_SEQUENCE)
+        return self._best(narrow(self.stored.read()), is_contested=len(self.stored.folders()) > 1)
 
     def replace(self, rows: DataFrame, **notes: object) -> Self:
         self.stored.replace(self._stamped(rows), **notes)
@@ -173,10 +189,54 @@ class KeyedTable:
         self.stored.append(self._stamped(rows), **notes)
         return self
 
+    def _best(self, rows: DataFrame, is_contested: bool) -> DataFrame:
+        if is_contested:
+            best_first = Window.partitionBy(*self.keys).orderBy(*self._prefer, F.desc(_SEQUENCE))
+            rows = rows.withColumn(_SEQUENCE, F.row_number().over(best_first)).where(F.col(_SEQUENCE) == 1)
+        return rows.where(~self._is_removed).drop(_SEQUENCE)
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SEQUENCE, F.lit(self.stored.commit_number()).cast("long"))
 
 
+class DailyKeyedTable(KeyedTable):
+    """A keyed table with a folder per day, for keys that each belong to one day.
+
+    An upsert never touches another day's files, since every day is folded on its own. Reading shuffles only the
+    days that have several writes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        day_column: str,
+        prefer: Sequence[Column] = (),
+        max_writes: int = 16,
+    ) -> None:
+        super().__init__(spark, path, keys, prefer, max_writes)
+        self.stored = DailyTable(spark, path, day_column)
+
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, days: Container[str] | None = None
+    ) -> DataFrame:
+        """The current rows of all days, or of some ``days`` only."""
+        writes = {day: count for day, count in self._writes_by_day().items() if days is None or day in days}
+        contested = {day for day, count in writes.items() if count > 1}
+        settled = self._best(narrow(self.stored.read(writes.keys() - contested)), is_contested=False)
+        return settled.unionByName(self._best(narrow(self.stored.read(contested)), is_contested=bool(contested)))
+
+    def upsert(self, rows: DataFrame, **notes: object) -> Self:
+        self.stored.append(self._stamped(rows), **notes)
+        if crowded := {day for day, count in self._writes_by_day().items() if count > self._max_writes}:
+            self.stored.replace_partitions(self._stamped(self.read(days=crowded)), crowded)
+        return self
+
+    def _writes_by_day(self) -> Counter[str]:
+        return Counter(map(_value, self.stored.folders()))
+
+
 def _commit_name(number: int) -> str:
     return f"{number:08d}.json"
 

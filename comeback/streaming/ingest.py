@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.operators.loading import SessionLoader
-from comeback.operators.updates import VISIT_KEY, keyless_updates, newest_first, newest_versions
+from comeback.operators.updates import STORED_DAY, VISIT_KEY, keyless_updates, newest_first, newest_versions, with_day
 from comeback.sources.export import accepted_visits, check_lines, rejected_lines
-from comeback.sources.tables import KeyedTable
+from comeback.sources.tables import DailyKeyedTable, KeyedTable
 from comeback.sources.workspace import cached
 from comeback.streaming.live import LiveTable, is_new_batch
 
@@ -43,19 +43,22 @@ def load_sessions(lines: DataFrame, folder: str) -> LiveTable:
 
 
 class NewestVisits:
-    """The newest version of every visit seen on a stream, and the updates that name no visit."""
+    """The newest version of every visit seen on a stream, a folder per day, and the updates that name no visit."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/newest_visits", VISIT_KEY, prefer=newest_first())
+        self.table = DailyKeyedTable(spark, f"{folder}/newest_visits", VISIT_KEY, STORED_DAY, prefer=newest_first())
         self.quarantine = KeyedTable(spark, f"{folder}/keyless_updates", ["update_id"])
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop(STORED_DAY)
+
 
 def upsert_sessions(updates: DataFrame, folder: str) -> LiveTable:
-    """Keep each visit's newest whole version. A batch writes only its own winners and reads nothing back."""
+    """Keep each visit's newest whole version. A batch appends its own winners to the days that it touches."""
     visits = NewestVisits(updates.sparkSession, folder)
 
     def take(rows: DataFrame, batch: int) -> None:
         visits.quarantine.upsert(keyless_updates(rows), batch=batch)
-        visits.table.upsert(newest_versions(rows), batch=batch)
+        visits.table.upsert(with_day(newest_versions(rows)), batch=batch)
 
-    return LiveTable(updates.sparkSession, folder, updates.writeStream.foreachBatch(take), visits.table.read)
+    return LiveTable(updates.sparkSession, folder, updates.writeStream.foreachBatch(take), visits.read)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from comeback.session import default_settings
+from comeback.sources.folders import Folder
 from comeback.sources.tables import KeyedTable, StoredTable
 
 # State is never evicted, so it belongs on disk rather than on the executors' heaps.
@@ -45,6 +46,15 @@ class LiveTable:
         return self.read()
 
 
+def fix_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings that shape a job's state when it first starts, and refuse to resume under others."""
+    notes, name = Folder(spark, str(folder)), "settings.json"
+    if not notes.holds(name):
+        notes.publish_json(name, settings)
+    if (first := notes.read_json(name)) != settings:
+        raise ValueError(f"the state in {folder} was built with {first}; use those or start in a new folder")
+
+
 def is_new_batch(table: StoredTable | KeyedTable, batch: int) -> bool:
     """False for a batch that the table took just before a stop, and that Spark now delivers again."""
     return batch > table.notes().get("batch", -1)

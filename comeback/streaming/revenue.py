@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from comeback.functions.figures import total
 from comeback.functions.visits import products
 from comeback.operators.lookups import Lookup
-from comeback.operators.updates import VISIT_KEY, keyless_updates, newest_versions
+from comeback.operators.updates import VISIT_KEY, days_touched, keyless_updates, newest_versions, with_day
 from comeback.settings import CATEGORY, PRODUCT, QUANTITY, REVENUE
-from comeback.sources.tables import KeyedTable, StoredTable
+from comeback.sources.tables import DailyKeyedTable, KeyedTable
 from comeback.sources.workspace import materialize
 from comeback.streaming.ingest import NewestVisits
 from comeback.streaming.live import LiveTable, is_new_batch
 
+_PRODUCT_KEY = (PRODUCT, CATEGORY)
 _SUMMED = {"units_sold": QUANTITY, "revenue_micros": REVENUE}
 _VERSION = ("exported_at", "update_id")
 
@@ -22,45 +23,56 @@ _VERSION = ("exported_at", "update_id")
 def product_revenue(updates: DataFrame, folder: str) -> LiveTable:
     """Lines, units and revenue per product, counting only each visit's newest version.
 
-    A batch adds the lines of the versions that win and takes back the lines of those they displace. The
-    totals are committed before the visits, so a batch that is stopped between the two is never counted twice.
+    A batch adds the lines of the versions that win and takes back the lines of those they displace. It reads only
+    the days that it touches, and writes only the products that it changes. The totals are committed before the
+    visits, so a batch that is stopped between the two is never counted twice.
     """
     spark = updates.sparkSession
     visits = NewestVisits(spark, folder)
-    totals = StoredTable(spark, f"{folder}/product_totals")
+    totals = KeyedTable(spark, f"{folder}/product_totals", _PRODUCT_KEY, removed_if=F.col("product_lines") == 0)
 
     def take(rows: DataFrame, batch: int) -> None:
         if not is_new_batch(visits.table, batch):
             return
         visits.quarantine.upsert(keyless_updates(rows), batch=batch)
-        winners = materialize(_displacing(newest_versions(rows), visits.table))
+        winners = materialize(_displacing(rows, visits.table))
         if is_new_batch(totals, batch):
             changes = _line_changes(winners, "lines", 1).unionByName(_line_changes(winners, "old_lines", -1))
-            totals.replace(_added_up(changes.unionByName(totals.read()) if totals.exists() else changes), batch=batch)
-        visits.table.upsert(winners.drop("old_lines"), batch=batch)
+            totals.upsert(_new_totals(changes, totals), batch=batch)
+        visits.table.upsert(with_day(winners.drop("old_lines")), batch=batch)
 
     def read() -> DataFrame:
-        return totals.read().select(PRODUCT, CATEGORY, "product_lines", *_SUMMED)
+        return totals.read().select(*_PRODUCT_KEY, "product_lines", *_SUMMED)
 
     versions = updates.select(*VISIT_KEY, *_VERSION, products().alias("lines"))
     return LiveTable(spark, folder, versions.writeStream.foreachBatch(take), read)
 
 
-def _displacing(arrivals: DataFrame, held: KeyedTable) -> DataFrame:
-    """The arrivals that are newer than what is held, each with the ``old_lines`` that it displaces."""
+def _displacing(updates: DataFrame, held: DailyKeyedTable) -> DataFrame:
+    """The updates' winners that are newer than what is held, each with the ``old_lines`` that it displaces."""
+    arrivals = newest_versions(updates)
     if not held.exists():
         return arrivals.withColumn("old_lines", F.lit(None).cast(arrivals.schema["lines"].dataType))
-    contested = held.read(narrow=Lookup(arrivals.select(*VISIT_KEY), VISIT_KEY).matching)
+    contested = held.read(Lookup(arrivals.select(*VISIT_KEY), VISIT_KEY).matching, days_touched(updates))
     old = contested.select(*VISIT_KEY, F.struct(*_VERSION).alias("old_version"), F.col("lines").alias("old_lines"))
     is_newer = F.col("old_version").isNull() | (F.struct(*_VERSION) > F.col("old_version"))
     return arrivals.join(old, list(VISIT_KEY), "left").where(is_newer).drop("old_version")
 
 
+def _new_totals(changes: DataFrame, totals: KeyedTable) -> DataFrame:
+    """The totals of the changed products only. Names can be null, so products are matched as structs."""
+    if not totals.exists():
+        return _added_up(changes)
+    product = F.struct(*_PRODUCT_KEY).alias("product")
+    changed = Lookup(changes.select(product).distinct(), ["product"])
+    before = totals.read(narrow=lambda rows: changed.matching(rows.select("*", product)).drop("product"))
+    return _added_up(changes.unionByName(before))
+
+
 def _line_changes(winners: DataFrame, lines: str, sign: int) -> DataFrame:
     """Signed lines. Values are counted too, so that a sum becomes null again when its last one is taken back."""
     return winners.select(F.inline(lines)).select(
-        PRODUCT,
-        CATEGORY,
+        *_PRODUCT_KEY,
         F.lit(sign).cast("long").alias("product_lines"),
         *((sign * F.col(field)).alias(name) for name, field in _SUMMED.items()),
         *((sign * F.col(field).isNotNull().cast("long")).alias(f"{name}_values") for name, field in _SUMMED.items()),
@@ -68,12 +80,8 @@ def _line_changes(winners: DataFrame, lines: str, sign: int) -> DataFrame:
 
 
 def _added_up(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy(PRODUCT, CATEGORY)
-        .agg(
-            F.sum("product_lines").alias("product_lines"),
-            *(F.when(F.sum(f"{name}_values") > 0, total(name)).alias(name) for name in _SUMMED),
-            *(F.sum(f"{name}_values").alias(f"{name}_values") for name in _SUMMED),
-        )
-        .where(F.col("product_lines") > 0)
+    return changes.groupBy(*_PRODUCT_KEY).agg(
+        F.sum("product_lines").alias("product_lines"),
+        *(F.when(F.sum(f"{name}_values") > 0, total(name)).alias(name) for name in _SUMMED),
+        *(F.sum(f"{name}_values").alias(f"{name}_values") for name in _SUMMED),
     )

@@ -15,7 +15,10 @@ from comeback.operators.visits import identified_visits
 from comeback.settings import VISITOR
 from comeback.sources.tables import KeyedTable, StoredTable
 from comeback.sources.workspace import cached
-from comeback.streaming.live import LiveTable, drop_repeats, is_new_batch
+from comeback.streaming.live import LiveTable, drop_repeats, fix_settings, is_new_batch
+
+DEFAULT_SALTS = 8
+JOIN_KEY = (VISITOR, "period", "salt")
 
 
 def promising_visitors(sessions: DataFrame, model: LogisticModel, folder: str, min_prob: float = 0.1) -> LiveTable:
@@ -37,39 +40,47 @@ def promising_visitors(sessions: DataFrame, model: LogisticModel, folder: str, m
     return LiveTable(spark, folder, scores.writeStream.foreachBatch(take), promising.read)
 
 
-def score_outcomes(scores: DataFrame, sessions: DataFrame, folder: str, days: int = 30, salts: int = 8) -> LiveTable:
+def score_outcomes(
+    scores: DataFrame, sessions: DataFrame, folder: str, days: int = 30, salts: int = DEFAULT_SALTS
+) -> LiveTable:
     """Match each score with the visitor's return purchases in the ``days`` after it, whichever arrives first.
 
     The streams are joined on the visitor, a period of ``days`` and a salt. A purchase is offered to its own
     period and the one before, so it is compared only with nearby scores. It is offered under every salt, so
     the scores of a very busy visitor are spread over tasks; purchases are rare enough to repeat.
+
+    Take as many ``salts`` as the busiest visitor's share of the scores times the number of shuffle partitions.
+    They are part of the stored keys, so they cannot change once the job has run in ``folder``.
     """
+    if days < 1 or salts < 1:
+        raise ValueError("days and salts must be at least 1")
     spark = scores.sparkSession
-
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / days)
-
-    keyed_scores = scores.where(is_usable_score()).select(
-        "score_id",
-        "scorer",
-        VISITOR,
-        "prob",
-        "scored_at",
-        period("scored_at").alias("period"),
-        F.pmod(F.hash("score_id"), salts).alias("salt"),
-    )
+    fix_settings(spark, folder, days=days, salts=salts)
+    period = _period("visitstarttime", days)
     purchases = return_purchases(sessions).select(VISITOR, F.col("visitid").alias("purchase_visitid"), "visitstarttime")
     keyed_purchases = (
         drop_repeats(purchases.dropna(), purchases.columns)
-        .withColumn("period", F.explode(F.sequence(period("visitstarttime") - 1, period("visitstarttime"))))
+        .withColumn("period", F.explode(F.sequence(period - 1, period)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     gap = F.col("visitstarttime") - F.col("scored_at")
     matches = (
-        keyed_scores.join(keyed_purchases, [VISITOR, "period", "salt"])
+        keyed_scores(scores, days, salts)
+        .join(keyed_purchases, list(JOIN_KEY))
         .where((gap > F.lit(timedelta(0))) & (gap <= F.lit(timedelta(days))))
         .select("score_id", "scorer", VISITOR, "prob", "purchase_visitid", gap.cast("long").alias("seconds_later"))
     )
     path = f"{folder}/score_outcomes"
     writer = matches.writeStream.format("parquet").option("path", path)
     return LiveTable(spark, folder, writer, lambda: spark.read.schema(matches.schema).parquet(path))
+
+
+def keyed_scores(scores: DataFrame, days: int, salts: int) -> DataFrame:
+    """The usable scores with their ``JOIN_KEY``, which decides the task that holds them."""
+    salt = F.pmod(F.xxhash64("score_id"), F.lit(salts)).cast("int").alias("salt")
+    usable = scores.where(is_usable_score())
+    return usable.select("score_id", "scorer", VISITOR, "prob", "scored_at", _period("scored_at", days), salt)
+
+
+def _period(moment: str, days: int) -> Column:
+    return F.floor(F.unix_date(F.col(moment).cast("date")) / days).alias("period")

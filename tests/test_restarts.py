@@ -14,13 +14,23 @@ from comeback.ml.store import ModelStore, read_revisions
 from comeback.operators.labels import return_purchase_labels
 from comeback.operators.loading import SessionLoader
 from comeback.operators.updates import RestatedSessions, apply_updates, version_overview
-from comeback.plans import features, ingest_sql, purchases_sql, serving, serving_sql, streams, study, targeting
+from comeback.plans import (
+    features,
+    features_sql,
+    ingest_sql,
+    purchases_sql,
+    serving,
+    serving_sql,
+    streams,
+    study,
+    targeting,
+)
 from comeback.plans.shared_sql import MERGED, WINNERS
 from comeback.settings import IMPORTED_MODEL, LABEL, NAMESPACE, VISITOR, DateWindow
 from comeback.sources.inputs import MODEL_WEIGHTS, SESSION_UPDATES, SESSIONS, TRACKED_SESSIONS
 from comeback.sources.tables import KeyedTable, StoredTable
 from tests.brute_force import Expected, column, log_odds_of, pairwise_auc, sizes
-from tests.builders import frame, return_purchase, session, weight, write_tables
+from tests.builders import frame, return_purchase, session, update, weight, write_tables
 from tests.compare import assert_same_rows, records, run_sql, settings, tuples
 from tests.stops import commit_counts, stopped_before_commit
 
@@ -59,11 +69,27 @@ def test_updates_apply_alike_without_ansi_mode_and_adaptive_execution(spark, odd
 
 
 def test_refreshed_labels_equal_fresh_ones_and_a_second_refresh_changes_nothing(spark, odd_shop, tmp_path):
-    changes = tuples(features.refresh_labels(spark, odd_shop, tmp_path).drop(VISITOR).distinct())
-    assert changes == [(0, 1), (1, 0), (None, 0), (None, 1)]
-    assert tuples(features.refresh_labels(spark, odd_shop, tmp_path)) == []
     merged = apply_updates(SESSIONS.read(spark, odd_shop), SESSION_UPDATES.read(spark, odd_shop))
-    assert_same_rows(KeyedTable(spark, tmp_path / "labels", [VISITOR]).read(), return_purchase_labels(merged))
+    with stopped_before_commit("labels", 2):
+        features.refresh_labels(spark, odd_shop, tmp_path)
+    for _ in range(2):
+        changes = features.refresh_labels(spark, odd_shop, tmp_path)
+        assert tuples(changes.drop(VISITOR).distinct()) == [(0, 1), (1, 0), (None, 0), (None, 1)]
+        assert_same_rows(changes, run_sql(features_sql.REFRESH_LABELS, odd_shop))
+        assert_same_rows(StoredTable(spark, tmp_path / "label_changes").read(), changes)
+        assert_same_rows(KeyedTable(spark, tmp_path / "labels", [VISITOR]).read(), return_purchase_labels(merged))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_separate_deliveries_in_either_order_give_the_labels_of_all_together(spark, tmp_path, order):
+    sessions = [session("keen"), session("fickle")]
+    purchases = [update(1, 1, return_purchase("keen")), update(2, 1, return_purchase("fickle"))]
+    later = [update(3, 2, session("keen", 3, new=None)), update(4, 2, session("fickle", 2, "20170201", new=None))]
+    for number, delivery in enumerate([purchases, later][::order]):
+        data_dir = write_tables(tmp_path / str(number), web_sessions=sessions, session_updates=delivery)
+        changes = features.refresh_labels(spark, data_dir, tmp_path)
+    assert tuples(changes) == [("keen", 0, 1)]
+    assert tuples(KeyedTable(spark, tmp_path / "labels", [VISITOR]).read()) == [("fickle", 0), ("keen", 1)]
 
 
 def test_a_restarted_backfill_scores_only_unfinished_days(spark, odd_shop, tmp_path):
@@ -122,6 +148,10 @@ def test_only_a_finished_run_with_a_strictly_better_model_changes_what_serves(sp
     with stopped_before_commit("promotion_decision"):
         winner()
     assert serving_revision() == 1
+    with stopped_before_commit(IMPORTED_MODEL, 2):
+        winner()
+    decided = StoredTable(spark, tmp_path / "promotion_decision").read().select("serving_revision").distinct()
+    assert (tuples(decided), serving_revision()) == ([(2,)], 1)
     assert (winner(), serving_revision()) == ([("retrained",)], 2)
     assert (winner(), serving_revision()) == ([("stored",)], 2)
 

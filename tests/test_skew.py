@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from comeback.operators import lookups, targeting
+from comeback.operators.baskets import products_bought_together
 from comeback.operators.lookups import BROADCAST_SETTING, Lookup
-from comeback.operators.ordering import SLICE, in_slices, task_per_slice, with_rank, with_running_max, with_running_sums
+from comeback.operators.ordering import (
+    SLICE,
+    in_slices,
+    over_earlier_rows,
+    task_per_slice,
+    with_rank,
+    with_running_max,
+    with_running_sums,
+)
+from comeback.settings import SESSION_ID
+from tests.builders import frame, hit, product, return_purchase
 from tests.compare import assert_same_rows, settings, tuples
 
 ROWS = 60_000
@@ -85,3 +99,36 @@ def test_a_running_maximum_is_carried_across_slices_without_values(tied, as_if_h
     sparse = tied.withColumn("score", F.when(F.col("id").isin(11, 59_001), F.col("id")))
     expected = sparse.withColumn("score", F.max("score").over(Window.partitionBy("group").orderBy("id")))
     assert_same_rows(with_running_max(sparse, ["group"], [F.asc("id")], "score"), expected)
+
+
+def test_figures_over_earlier_rows_equal_those_of_a_window(tied, as_if_huge):
+    rows = tied.withColumn("peak", F.when(F.col("id") % 20_001 == 11, F.col("score")))
+    earlier = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumns(
+        {"score": F.zeroifnull(F.sum("score").over(earlier)), "peak": F.max("peak").over(earlier)}
+    )
+    assert_same_rows(over_earlier_rows(rows, ["group"], [F.asc("id")], ["score"], ["peak"]), expected)
+
+
+def test_hot_keys_are_spotted_once_at_their_origin_for_all_joins(spark, facts, known, as_if_huge):
+    lookup = Lookup(known, ["key"], origin=facts)
+    watched = patch.object(lookups, "_hot_keys", wraps=lookups._hot_keys)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), watched as probe:
+        for rows in (facts, facts.where("key = 'robot'")):
+            assert largest_share(lookup.join(rows), F.spark_partition_id()) < 1 / 8
+    probe.assert_called_once_with(facts, ["key"])
+
+
+@pytest.mark.parametrize("share", [0.0001, 0.5, 1])
+def test_an_audience_cut_from_tallies_equals_that_of_the_full_ranking(tied, share, as_if_huge):
+    ids = F.col("id").alias("score_id"), F.col("id").cast("string").alias(SESSION_ID)
+    scored = tied.where("id < 3000").select(*ids, F.zeroifnull("group").alias("group"), F.col("score").alias("prob"))
+    ranked = targeting.rank_by_propensity(scored, ["group"])
+    expected = ranked.select(*scored.columns, targeting.in_audience(share).alias(targeting.CHOSEN))
+    assert_same_rows(targeting.with_audience(scored, ["group"], share), expected)
+
+
+def test_a_large_basket_cut_into_parts_gives_each_pair_once(spark, as_if_huge):
+    basket = return_purchase(hits=[hit("6", *(product(str(number), micros=1) for number in range(30)))])
+    pairs = products_bought_together(frame(spark, [basket]), products_per_part=4)
+    assert tuples(pairs.groupBy("pair_baskets", "lift").count()) == [(1, 1.0, 30 * 29)]

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.plans import ingest_sql, serving_sql, streams, streams_sql
+from comeback.session import side_by_side
 from comeback.sources import schemas
 from comeback.sources.inputs import SESSIONS
-from comeback.sources.tables import StoredTable
-from comeback.streaming import revenue, scoring, visitors
-from tests.builders import arrow, hit, product, return_purchase, score, session, update, weight, write_tables
+from comeback.sources.replay import SourceReplaced
+from comeback.sources.tables import DailyTable, StoredTable
+from comeback.streaming import ingest, revenue, scoring, visitors
+from tests.builders import (
+    TABLE_SCHEMAS,
+    arrow,
+    frame,
+    hit,
+    product,
+    return_purchase,
+    score,
+    session,
+    update,
+    weight,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.stops import commit_counts, stopped_before_commit
 
@@ -120,7 +136,107 @@ def test_a_table_of_several_files_is_streamed_in_place_and_followed(spark, tmp_p
     inbox.deliver(session("a", date="20161231"))
     labels = tuples(streams.stream_return_labels(spark, tmp_path, tmp_path / "out"))
     assert labels[:2] == [("a", 2, 1, "20161231", "20170201"), ("b", 1, 1, None, "20170201")]
-    assert commit_counts(tmp_path / "out") == {"live_labels": 4}
+    assert commit_counts(tmp_path / "out") == {"live_labels": 4, "web_sessions_files": 2}
+
+
+@pytest.mark.parametrize("start", ["one file", "two files", "stored table"])
+def test_every_stream_takes_the_rows_added_since_its_last_run(spark, odd_shop, tmp_path, start):
+    jobs = [job for name, job in vars(streams).items() if name.startswith("stream_")]
+
+    def deliver(part: int) -> None:
+        for name, schema in TABLE_SCHEMAS.items():
+            rows, folder = pq.read_table(f"{odd_shop}/{name}.parquet").to_pylist(), tmp_path / f"in/{name}.parquet"
+            rows = rows[part::3] if name != "model_weights" else [] if part else rows
+            if start == "stored table":
+                StoredTable(spark, folder).append(frame(spark, rows, schema).coalesce(1))
+            else:
+                folder.mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow(rows, schema), folder / f"{part}.parquet")
+
+    for parts in ([0, 1], [2]) if start == "two files" else ([0], [1, 2]):
+        for part in parts:
+            deliver(part)
+        results = side_by_side(spark, lambda job: job(spark, tmp_path / "in", tmp_path / "out").toArrow(), jobs)
+    assert len(jobs) == 7
+    for job, result in zip(jobs, results):
+        assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), odd_shop))
+    assert not list(tmp_path.rglob("*_pieces"))
+
+
+def test_a_stored_table_is_streamed_by_its_commits_until_it_is_replaced(spark, tmp_path):
+    def first_visits() -> list[tuple]:
+        labels = streams.stream_return_labels(spark, tmp_path, tmp_path)
+        return tuples(labels.select("fullvisitorid", "first_visit_date"))
+
+    def visit(visitor: str, date: str):
+        return frame(spark, [session(visitor, date=date)])
+
+    table = DailyTable(spark, SESSIONS.path(tmp_path)).replace(visit("old", "20170101")).replace(visit("a", "20170102"))
+    with stopped_before_commit("web_sessions.parquet", 3):
+        table.append(visit("unfinished", "20170103"))
+    assert first_visits() == [("a", "20170102")]
+    table.append(visit("b", "20170103"))
+    assert first_visits() == [("a", "20170102"), ("b", "20170103")]
+    table.replace_partitions(visit("c", "20170102"), {"20170102"})
+    with pytest.raises(SourceReplaced, match="20170102"):
+        first_visits()
+
+
+def test_a_rewritten_file_is_refused(spark, tmp_path):
+    streams.stream_return_labels(spark, write_tables(tmp_path / "in", web_sessions=[session("a")]), tmp_path)
+    with pytest.raises(SourceReplaced):
+        streams.stream_return_labels(spark, write_tables(tmp_path / "in", web_sessions=[session("b")]), tmp_path)
+
+
+def test_a_file_that_is_dated_years_back_is_still_taken(spark, tmp_path):
+    inbox = Inbox(spark, Path(SESSIONS.path(tmp_path)), schemas.SESSIONS)
+    inbox.deliver(session("a"))
+    streams.stream_return_labels(spark, tmp_path, tmp_path)
+    inbox.deliver(session("b"))
+    os.utime(inbox.folder / "1.parquet", (1e9, 1e9))
+    assert streams.stream_return_labels(spark, tmp_path, tmp_path).count() == 2
+
+
+@pytest.mark.parametrize("live_table", [ingest.upsert_sessions, revenue.product_revenue])
+def test_a_one_day_batch_reads_and_writes_only_that_days_files(spark, tmp_path, live_table):
+    def version(update_id: int, date: str, name: str) -> dict:
+        return update(update_id, update_id, session(date=date, hits=[hit("6", product(name))]))
+
+    def visit_files() -> set[Path]:
+        return set((tmp_path / "newest_visits").rglob("*.parquet"))
+
+    inbox = Inbox(spark, tmp_path / "in", schemas.SESSION_UPDATES)
+    inbox.deliver(version(1, "20170101", "Mug"), version(2, "20170102", "Cap"))
+    live_table(inbox.stream, tmp_path).catch_up()
+    earlier = visit_files()
+    (other_day,) = (file for file in earlier if "20170101" in file.parent.name)
+    # Made-up damage, so that any read of the other day fails the batch.
+    content = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(content)))
+    inbox.deliver(version(3, "20170102", "Pen"))
+    result = live_table(inbox.stream, tmp_path).catch_up()
+    other_day.write_bytes(content)
+
+    assert {file.parent.name for file in visit_files() - earlier} == {"stored_day=20170102"}
+    assert result.count() == 2
+    changed = [row for file in tmp_path.glob("product_totals/write_id=2-*/*.parquet") for row in pq.read_table(file)[0]]
+    assert "Mug" not in map(str, changed)
+
+
+@pytest.mark.parametrize("salts, least, most", [(1, 1 / 3, 1), (256, 0, 1 / 20)])
+def test_salts_spread_a_robots_scores_over_the_tasks(spark, salts, least, most):
+    visitor = F.when(F.col("score_id") % 3 == 0, "robot").otherwise(F.col("score_id").cast("string"))
+    log = frame(spark, [score(0, "", 0.5)], schemas.VISIT_SCORES)
+    log = log.withColumn("score_id", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    log = log.withColumn("fullvisitorid", visitor)
+    tasks = scoring.keyed_scores(log, 30, salts).repartition(32, *scoring.JOIN_KEY).groupBy(F.spark_partition_id())
+    assert least < max(count for _, count in tuples(tasks.count())) / 30_000 < most
+
+
+def test_the_salts_cannot_change_once_there_is_state(spark, empty_shop, tmp_path):
+    streams.stream_score_outcomes(spark, empty_shop, tmp_path, salts=3)
+    with pytest.raises(ValueError, match="'salts': 3"):
+        streams.stream_score_outcomes(spark, empty_shop, tmp_path, salts=4)
 
 
 def test_a_running_job_revises_a_day_when_a_late_row_arrives(spark, tmp_path):

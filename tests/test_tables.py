@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comeback.session import small_frame
 from comeback.sources.folders import Folder
-from comeback.sources.tables import KeyedTable, StoredTable
+from comeback.sources.tables import DailyKeyedTable, KeyedTable, StoredTable
 from tests.compare import tuples
 
 
@@ -81,3 +81,27 @@ def test_a_preferred_row_beats_a_later_one(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, ["day"], prefer=[F.desc("amount")])
     table.upsert(rows(("a", 5), ("b", 5))).upsert(rows(("a", 4), ("b", 6)))
     assert tuples(table.read()) == [("a", 5), ("b", 6)]
+
+
+def test_a_removed_key_stays_away_until_it_is_written_again(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, ["day"], max_writes=2, removed_if=F.col("amount") == 0)
+    assert tuples(table.upsert(rows(("a", 1), ("b", 1))).upsert(rows(("a", 0), ("b", 0))).read()) == []
+    assert tuples(table.upsert(rows(("a", 2))).read()) == [("a", 2)]
+
+
+def test_each_day_is_folded_on_its_own(spark, tmp_path, rows):
+    table = DailyKeyedTable(spark, tmp_path, ["day"], "day", max_writes=2).upsert(rows(("01", 9), ("02", 9)))
+    quiet_day = table.stored.folders()[0]
+    for amount, folders in ((3, 3), (2, 2), (1, 3)):
+        table.upsert(rows(("02", amount)), batch=amount)
+        assert (tuples(table.read()), table.notes()) == ([("01", 9), ("02", amount)], {"batch": amount})
+        assert (len(table.stored.folders()), table.stored.folders()[0]) == (folders, quiet_day)
+    assert tuples(table.read(days={"01"})) == [("01", 9)]
+
+
+def test_only_its_own_finished_and_unused_writes_are_listed_as_replaced(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path)
+    first, second, _ = (table.replace(rows(("a", amount))).folders() for amount in range(3))
+    for foreign in ("write_id=mine", "write_id=4-0123abcd"):
+        (tmp_path / foreign).mkdir()
+    assert (table.replaced_folders(), table.replaced_folders(kept_commits=2)) == (first + second, first)
