@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
+# By default a batch is ten thousand rows, which for whole texts is a lot to hold on both sides of the socket.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -83,13 +85,13 @@ class WordMemo:
     Beyond ``max_bytes`` it forgets the half that it met last, which holds the rarer words. That costs time only.
     """
 
-    def __init__(self, compute: Callable[[Iterable[str]], pa.Array], max_bytes: int = MEMO_BYTES) -> None:
-        self._compute = compute
+    def __init__(self, result_type: pa.DataType, max_bytes: int = MEMO_BYTES) -> None:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
-        self._results = compute([])
+        self._results = pa.array([], result_type)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def apply(self, compute: Callable[[str], Any], words: pa.Array) -> pa.Array:
+        """The function must always be the same. Kept here, a method would tie its owner and the memo in a cycle."""
         coded = words.cast(pa.string()).dictionary_encode()
         # The known words are sought among the batch's, not the reverse, so that the smaller set is the one hashed.
         met_at = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
@@ -99,11 +101,14 @@ class WordMemo:
         places[new] = len(self._words) + np.arange(len(new))
         new_words = coded.dictionary.take(new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays([self._results, self._compute(new_words.to_numpy(zero_copy_only=False))])
+        new_results = pa.array(map(compute, new_words.to_numpy(zero_copy_only=False)), self._results.type)
+        self._results = pa.concat_arrays([self._results, new_results])
         results = self._results.take(places).take(coded.indices)
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._results = self._words[:half], self._results[:half]
+        # Arrow would otherwise hold on to every outgrown copy of the memo.
+        pa.default_memory_pool().release_unused()
         return results
 
 

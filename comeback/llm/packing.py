@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.shapes import named
-from comeback.llm.batches import as_lists, bounds_of, gathered, small_batches
+from comeback.llm.batches import SMALL_BATCHES, as_lists, bounds_of, gathered, small_batches
 from comeback.llm.frames import stored, whole_text
 from comeback.llm.tokenizing import shared_encoder
+from comeback.session import default_settings
 from comeback.sources.workspace import materialize
 
 # A bin's number holds its task in the upper bits and a counter in these lower ones.
@@ -104,7 +105,8 @@ def pack_documents(
             first_bin += int(bins.max()) + 1
 
     texts = documents.select(named(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
-    placed = stored(texts.mapInArrow(pack_partition, _PLACED))
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        placed = stored(texts.mapInArrow(pack_partition, _PLACED))
     residual = placed.where("is_open").withColumnsRenamed({"bin": "leaf", "offset": "leaf_offset"})
     merged = _merge_bins(residual.groupBy("leaf").agg(F.sum("length").alias("length")), packing)
     moved = residual.join(merged, "leaf").withColumn("offset", F.col("offset") + F.col("leaf_offset"))

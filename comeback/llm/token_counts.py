@@ -63,13 +63,14 @@ class PieceCounter:
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, piece == vocabulary.unknown_piece))
         self._automaton.make_automaton()
-        self._memo = WordMemo(lambda words: pa.array([self.in_word(SPACE_MARK + word) for word in words], pa.int32()))
+        self._memo = WordMemo(pa.int32())
 
     def in_texts(self, texts: pa.Array) -> np.ndarray:
         """Every space starts a word, and so does the start of a text that begins with anything else."""
         words = pc.split_pattern(pc.replace_substring(texts, SPACE_MARK, " "), " ")
         has_no_first_word = np.asarray(pc.equal(pc.list_element(words, 0), ""))
-        return sum_by_list(self._memo(words.flatten()), words) - has_no_first_word * self.in_word(SPACE_MARK)
+        counts = self._memo.apply(lambda word: self.in_word(SPACE_MARK + word), words.flatten())
+        return sum_by_list(counts, words) - has_no_first_word * self.in_word(SPACE_MARK)
 
     def in_word(self, word: str) -> int:
         """Of paths with equal scores, the one with the longer last piece wins. Unknown neighbours are fused."""

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.shapes import named
-from comeback.llm.batches import as_lists, small_batches
+from comeback.llm.batches import SMALL_BATCHES, as_lists, small_batches
 from comeback.llm.frames import whole_text
 from comeback.llm.tokenizing import shared_encoder
 from comeback.operators.ordering import sum_before
+from comeback.session import default_settings
 
 _ASCENDING = ("doc_id", "shard", "shard_start", "shard_stop")
 _TOKENS = "doc_id long, shard int, shard_start long, shard_stop long, ids array<int>"
@@ -147,7 +148,8 @@ def write_token_store(
     texts = documents.select(named(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
     order = "doc_id", F.xxhash64("text")
     tokens = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, _TOKENS)
-    tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
     store = TokenStore(documents.sparkSession, path)
     store._write_shards()
     return store

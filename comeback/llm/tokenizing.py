@@ -75,13 +75,13 @@ class Encoder:
             normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
             self._spelling = {ord(plain): split(normalize(plain))[0][0] for plain in _LETTERS + _SIGNS}
             self._model = self._tokenizer.model
-            self._memo = WordMemo(lambda words: pa.array(map(self._encode_word, words), pa.list_(pa.int32())))
+            self._memo = WordMemo(pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the bounds between the texts."""
         if self._memo:
             words = pc.ascii_split_whitespace(texts)
-            encoded = self._memo(words.flatten())
+            encoded = self._memo.apply(self._encode_word, words.flatten())
             lengths = sum_by_list(encoded.value_lengths(), words)
         else:
             each = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())

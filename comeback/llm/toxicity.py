@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +37,7 @@ SEED_INSULTS = dict.fromkeys(
     0.5,
 )
 
+_CLASSES = {word: symbol for symbol, words in CLASS_WORDS.items() for word in words.split()}
 _CLAUSE = r"[^.!?;\n]+"
 _TOKEN = rf'{WORD}|[,"“”„«»]'
 _VERDICT = "score double, clauses array<struct<start: int, stop: int, evidence: double>>"
@@ -56,16 +57,15 @@ class ClauseScorer:
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
         self._machine = Machine()
-        self._classes = {word: symbol for symbol, words in CLASS_WORDS.items() for word in words.split()}
         self._clause, self._token = regex.compile(_CLAUSE), regex.compile(_TOKEN)
-        self._read = lru_cache(1 << 17)(self._look_up)
-        self._triggers = WordMemo(lambda chunks: pa.array(map(self._can_match, chunks), pa.bool_()))
+        self._read = lru_cache(1 << 17)(partial(_look_up, lexicon))
+        self._triggers = WordMemo(pa.bool_())
 
     def verdicts(self, texts: pa.Array) -> Iterator[dict]:
         """Only a text with an insult or a violent verb can match, and a vectorised pass finds those."""
         for rows in text_slices(texts):
             chunks = pc.ascii_split_whitespace(texts[rows])
-            triggers = sum_by_list(self._triggers(chunks.flatten()), chunks)
+            triggers = sum_by_list(self._triggers.apply(self._can_match, chunks.flatten()), chunks)
             yield from (self.verdict(text.as_py() if found else "") for text, found in zip(texts[rows], triggers))
 
     def verdict(self, text: str) -> dict:
@@ -86,13 +86,6 @@ class ClauseScorer:
     def _tokens(self, text: str) -> list[str]:
         return self._token.findall(text.lower().replace("’", "'"))
 
-    def _look_up(self, token: str) -> tuple[Symbol, float]:
-        if token in self._classes:
-            return self._classes[token], 1.0
-        stems = (token[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(token))
-        evidence = sum(self._lexicon.insults.get(term, 0.0) for term in (token, *stems))
-        return (Symbol.INSULT, evidence) if evidence else (Symbol.OTHER, 1.0)
-
     def _can_match(self, chunk: str) -> bool:
         return any(self._read(token)[0] in (Symbol.INSULT, Symbol.VIOLENCE) for token in self._tokens(chunk))
 
@@ -117,6 +110,15 @@ def drop_toxic(
     return documents.where(_verdict(documents.sparkSession, lexicon, whole_text(text_column))["score"] < threshold)
 
 
+def _look_up(lexicon: Lexicon, token: str) -> tuple[Symbol, float]:
+    """A token's symbol in the grammar, and the factor that it brings to a match."""
+    if token in _CLASSES:
+        return _CLASSES[token], 1.0
+    stems = (token[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(token))
+    evidence = sum(lexicon.insults.get(term, 0.0) for term in (token, *stems))
+    return (Symbol.INSULT, evidence) if evidence else (Symbol.OTHER, 1.0)
+
+
 def _verdict(spark: SparkSession, lexicon: Lexicon, text: Column) -> Column:
     scorer = PerWorker(spark, lambda fields: ClauseScorer(Lexicon(**fields)), asdict(lexicon))
     schema = StructType.fromDDL(_VERDICT)

@@ -54,13 +54,13 @@ def test_encoding_word_by_word_never_changes_an_id(text):
 def test_a_full_memo_forgets_words_but_stays_right():
     asked = []
 
-    def lengths(words):
-        asked.extend(words)
-        return pa.array(map(len, words), pa.int32())
+    def length(word: str) -> int:
+        asked.append(word)
+        return len(word)
 
-    memo, words = WordMemo(lengths, max_bytes=60), ["a", "bb", "a", "", "cccc", "d" * 100]
+    memo, words = WordMemo(pa.int32(), max_bytes=60), ["a", "bb", "a", "", "cccc", "d" * 100]
     for _ in range(2):
-        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
+        assert memo.apply(length, pa.array(words)).to_pylist() == list(map(len, words))
     assert (asked.count("a"), asked.count("d" * 100)) == (1, 2)
 
 
