@@ -40,33 +40,44 @@ def filled_number(term: Term) -> Column:
 
 
 def fit_encoding(
-    rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1, max_terms: int = MAX_TERMS
+    rows: DataFrame, features: Sequence[str], label: Column, max_terms: int = MAX_TERMS
 ) -> tuple[Term, ...]:
-    """Learn the terms, still without weights, in one aggregation. A term's position is its slot.
+    """Learn the terms, still without weights, in one aggregation."""
+    return terms_of(rows, features, collect_terms(tally_features(rows, features, label), max_terms))
 
-    Numbers come first, then each text's values, the commonest first. Each row stands for ``copies`` equal rows.
+
+def tally_features(
+    rows: DataFrame, features: Sequence[str], label: Column, copies: Column | int = 1, **further: Column
+) -> DataFrame:
+    """The ``rows``, ``positives`` and ``mean`` of each number and of each value of a text.
+
+    Each row stands for ``copies`` equal rows. ``further`` aggregates may use ``label``, ``copies`` and ``value``.
     """
-    kinds = [feature_kind(field) for field in rows.select(*map(named, features)).schema]
     cells = (
         record(
             position=position,
             category=named(name) if kind == TEXT else F.lit(None).cast("string"),
             value=known_number(name) if kind == NUMBER else F.lit(None).cast("double"),
         )
-        for position, (name, kind) in enumerate(zip(features, kinds))
+        for position, (name, kind) in enumerate(_kinds(rows, features).items())
     )
     melted = rows.select(label.alias("label"), F.lit(copies).cast("long").alias("copies"), as_rows(cells))
     value, weight = F.col("value"), F.col("copies")
     mean = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
-    tallies = melted.groupBy("position", "category").agg(
+    return melted.groupBy("position", "category").agg(
         F.sum(weight).alias("rows"),
         F.sum(F.when(F.col("label") == 1, weight).otherwise(0)).alias("positives"),
         F.coalesce(mean, F.lit(0.0)).alias("mean"),
+        *(figure.alias(name) for name, figure in further.items()),
     )
-    numbers = {name: Term(NUMBER, name, None, 0, 0, 0.0) for name, kind in zip(features, kinds) if kind == NUMBER}
+
+
+def terms_of(rows: DataFrame, features: Sequence[str], tallies: Iterable[Row]) -> tuple[Term, ...]:
+    """Numbers come first, then each text's values, the commonest first. A term's position is its slot."""
+    kinds = _kinds(rows, features)
+    numbers = {name: Term(NUMBER, name, None, 0, 0, 0.0) for name in features if kinds[name] == NUMBER}
     texts = []
-    fetched = collect_terms(tallies, max_terms)
-    for tally in sorted(fetched, key=lambda row: (row.position, -row.rows, _token(row.category))):
+    for tally in sorted(tallies, key=lambda row: (row.position, -row.rows, _token(row.category))):
         name = features[tally.position]
         if name in numbers:
             numbers[name] = Term(NUMBER, name, None, tally.rows, tally.positives, tally.mean)
@@ -75,6 +86,10 @@ def fit_encoding(
     return (*numbers.values(), *texts)
 
 
+def _kinds(rows: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    return dict(zip(features, map(feature_kind, rows.select(*map(named, features)).schema)))
+
+
 class Vocabulary:
     """The text values that some terms know, and the way to look a row's texts up among them without a shuffle."""
 

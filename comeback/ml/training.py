@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from comeback.functions.figures import log_odds_loss, total
 from comeback.functions.shapes import named
-from comeback.ml.encoding import VECTOR, encode_as_vectors, feature_kind, filled_number, fit_encoding, known_number
-from comeback.ml.model import INTERCEPT, MAX_TERMS, NUMBER, LogisticModel, Term
+from comeback.ml.encoding import VECTOR, encode_as_vectors, filled_number, known_number, tally_features, terms_of
+from comeback.ml.model import INTERCEPT, MAX_TERMS, NUMBER, LogisticModel, Term, collect_terms
 from comeback.ml.scoring import score_with_each
 from comeback.session import side_by_side
 from comeback.settings import LABEL
@@ -65,17 +65,19 @@ class TrainingSet:
         keys = [named(label).try_cast("double").alias(_OUTCOME), *map(named, features)]
         patterns = materialize(table.groupBy(*keys).agg(F.count("*").alias(_COPIES)))
 
-        numbers = [name for name in features if feature_kind(table.schema[name]) == NUMBER]
-        class_sizes = [total(F.when(F.col(_OUTCOME) == outcome, F.col(_COPIES))) for outcome in (0, 1)]
-        summary = patterns.agg(total(_COPIES), *class_sizes, *map(absurd_beyond, numbers))
-        rows, negatives, positives, *bounds = summary.first()
+        negative = total(F.when(F.col("label") == 0, F.col("copies")))
+        checks = {"negatives": negative, "bound": absurd_beyond("value")}
+        tallies = tally_features(patterns, features, F.col(_OUTCOME), F.col(_COPIES), **checks)
+        tallies = collect_terms(tallies, max_terms)
+        # The tallies of any one feature cover every row once.
+        first = [tally for tally in tallies if tally.position == 0]
+        rows, negatives, positives = (sum(row[name] for row in first) for name in ("rows", "negatives", "positives"))
         if positives + negatives < rows:
             raise ValueError(f"the label {label!r} is null or neither 0 nor 1 in {rows - positives - negatives} rows")
         if not positives or not negatives:
             raise MissingClass(rows, positives)
-        terms = fit_encoding(patterns, features, F.col(_OUTCOME), F.col(_COPIES), max_terms)
-        exceeded = {name: bound for name, bound in zip(numbers, bounds) if bound}
-        return cls(patterns, terms, label, rows, positives, exceeded)
+        exceeded = {features[tally.position]: tally.bound for tally in tallies if tally.bound}
+        return cls(patterns, terms_of(patterns, features, tallies), label, rows, positives, exceeded)
 
     def only(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with fewer features, and so fewer patterns."""

@@ -39,7 +39,7 @@ def return_buyers(sessions: DataFrame, origin: DataFrame | None = None) -> Looku
     The rows to be labelled are taken to come from the sessions, unless ``origin`` names another table.
     """
     buyers = return_purchases(sessions).select(VISITOR).distinct()
-    return Lookup(buyers.withColumn(LABEL, F.lit(1).cast("long")), [VISITOR], origin or sessions)
+    return Lookup(buyers.withColumn(LABEL, F.lit(1).cast("long")), [VISITOR], sessions if origin is None else origin)
 
 
 def with_label(rows: DataFrame, buyers: Lookup) -> DataFrame:
