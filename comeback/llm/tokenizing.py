@@ -17,16 +17,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from comeback.llm.batches import PerWorker, WordMemo, bounds_of, sum_by_list
+from comeback.llm.batches import PerWorker, WordMemo, as_lists, bounds_of, sum_by_list
 
 MAX_VOCABULARY_BYTES = 128 << 20
 
-# A tokenizer made of these steps drops white space, treats each word alone and keeps runs of letters or signs whole.
-_WORDWISE_NORMALIZERS = (
+# A tokenizer made of these steps ignores case, treats each word alone and keeps runs of letters or signs whole.
+_WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
 _WORDWISE_SPLITTERS = [
     {
         "type": "Split",
@@ -39,7 +39,8 @@ _WORDWISE_SPLITTERS = [
 # Characters that those steps spell the same whatever stands beside them: Latin-1 letters, and ASCII signs but one.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _SIGNS = string.punctuation.replace("'", "")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{re.escape(_SIGNS)}]*+)")
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_SIGNS)}]*$"
+_PLAIN_RUN = re.compile(f"[{_LETTERS}]++|[{re.escape(_SIGNS)}]++")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -81,7 +82,7 @@ class Encoder:
         """The ids of all texts in a row, each text followed by ``end_id``, and the bounds between the texts."""
         if self._memo:
             words = pc.ascii_split_whitespace(texts)
-            encoded = self._memo.apply(self._encode_word, words.flatten())
+            encoded = self._encode_words(words.flatten())
             lengths = sum_by_list(encoded.value_lengths(), words)
         else:
             each = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
@@ -89,22 +90,32 @@ class Encoder:
             lengths = encoded.value_lengths().to_numpy()
         return np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id), bounds_of(lengths + 1)
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            runs = [self._model.tokenize(run.translate(self._spelling)) for run in plain.groups() if run]
-            return tuple([token.id for tokens in runs for token in tokens])
-        return tuple(self._tokenizer.encode(word, add_special_tokens=False).ids)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is looked up as its letters and its signs, so that "Word" and "word," share one entry."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _SIGNS)), distinct)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        in_turn = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()
+        parts = self._memo.apply(self._encode_part, pa.concat_arrays([heads, tails])).take(in_turn)
+        return as_lists(parts.flatten(), bounds_of(parts.value_lengths())[::2]).take(coded.indices)
+
+    def _encode_part(self, part: str) -> list[int]:
+        if _PLAIN_RUN.fullmatch(part):
+            return [token.id for token in self._model.tokenize(part.translate(self._spelling))]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
 
 
 def _is_wordwise(definition: dict) -> bool:
-    def steps(stage: str, key: str) -> list[dict]:
-        return definition[stage].get(key, [definition[stage]]) if definition.get(stage) else [{}]
+    def steps(stage: str, key: str) -> list[dict] | None:
+        return (definition.get(stage) or {}).get(key)
 
     added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        steps("normalizer", "normalizers") == _WORDWISE_NORMALIZERS
         and steps("pre_tokenizer", "pretokenizers") == _WORDWISE_SPLITTERS
-        and all(text.split() == [text] and not _PLAIN_WORD.fullmatch(text) for text in added)
+        and all(text.split() == [text] and not re.match(_PLAIN_WORD, text) for text in added)
         and not definition["model"].get("dropout")
     )
 
