@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ SEED = 42
 
 # Keys are lengthened until a bucket holds no more than this many fingerprints by chance.
 _CHANCE_BUCKET = 16
+# Counting takes a byte per bit, so a long text's hashes are counted in turns.
+_HASHES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -101,9 +103,12 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     def of_text(encoded: bytes) -> bytes:
         words = encoded.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(BITS, np.uint32)
+        for start in range(0, len(hashes), _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).tobytes()
 
     @F.arrow_udf("long")

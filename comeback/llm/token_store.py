@@ -81,7 +81,7 @@ class TokenStore:
 
         A filter on ``doc_id`` skips row groups and pages, and leaving out ``ids`` reads no token at all.
         """
-        return self._placed(self._tokens())
+        return self._placed(_read_tokens(self.spark, self.path))
 
     def span(self, start: int, stop: int) -> DataFrame:
         """The tokens at positions ``start`` up to ``stop`` of the corpus, as ``documents`` cut to that range."""
@@ -97,12 +97,9 @@ class TokenStore:
         head = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - head
         ids = F.slice("ids", (head - F.col("start") + 1).cast("int"), length.cast("int"))
-        rows = self._placed(self._tokens().where(from_start & up_to_stop))
+        rows = self._placed(_read_tokens(self.spark, self.path).where(from_start & up_to_stop))
         return rows.select("doc_id", head.alias("start"), length.alias("n_tokens"), ids.alias("ids"))
 
-    def _tokens(self) -> DataFrame:
-        return self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
-
     def _placed(self, tokens: DataFrame) -> DataFrame:
         # There is one shard per writing task, which bounds this broadcast.
         return tokens.join(F.broadcast(self.shards().select("shard", "first_token")), "shard").select(
@@ -112,12 +109,6 @@ class TokenStore:
             "ids",
         )
 
-    def _write_shards(self) -> None:
-        sizes = F.max("shard_stop").alias("n_tokens"), F.count("*").alias("n_documents")
-        first_token = sum_before("n_tokens", Window.orderBy("shard")).alias("first_token")
-        shards = self._tokens().groupBy("shard").agg(*sizes)
-        shards.select("shard", first_token, "n_tokens", "n_documents").write.parquet(f"{self.path}/shards")
-
 
 def write_token_store(
     documents: DataFrame,
@@ -150,6 +141,16 @@ def write_token_store(
     tokens = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, _TOKENS)
     with default_settings(documents.sparkSession, SMALL_BATCHES):
         tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
-    store = TokenStore(documents.sparkSession, path)
-    store._write_shards()
-    return store
+    _shard_index(_read_tokens(documents.sparkSession, path)).write.parquet(f"{path}/shards")
+    return TokenStore(documents.sparkSession, path)
+
+
+def _read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
+
+
+def _shard_index(tokens: DataFrame) -> DataFrame:
+    """Where each shard starts in the corpus. The running sum is over one row per shard."""
+    shards = tokens.groupBy("shard").agg(F.max("shard_stop").alias("n_tokens"), F.count("*").alias("n_documents"))
+    first_token = sum_before("n_tokens", Window.orderBy("shard")).alias("first_token")
+    return shards.select("shard", first_token, "n_tokens", "n_documents")
