@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.session import small_frame
 from comeback.sources.folders import Folder
 from comeback.sources.inputs import InputTable
 from comeback.sources.tables import StoredTable
@@ -28,21 +29,28 @@ def replay(spark: SparkSession, table: InputTable, data_dir: str, folder: str, b
     A stream cannot take rows back. ``folder`` therefore lists the files of the last run, and ``SourceReplaced`` is
     raised if one of them has changed or is no longer part of the table.
     """
-    path, reader = table.path(data_dir), spark.readStream.schema(table.schema)
-    stored = StoredTable(spark, path)
+    path = table.path(data_dir)
+    stored, is_one_file = StoredTable(spark, path), Folder(spark, path).is_file()
     parts = stored.folders() if stored.exists() else [path]
     files = _note_files(parts, StoredTable(spark, f"{folder}/sources/{table.name}_files"))
-    if stored.exists():
-        reader = reader.option("basePath", path)
-        path += "/{" + (",".join(part.removeprefix(f"{path}/") for part in parts) or "nothing") + "}"
-    elif Folder(spark, path).is_file():
-        rows, pieces = table.read(spark, data_dir), StoredTable(spark, f"{folder}/sources/{table.name}_pieces")
-        if not pieces.exists():
-            StoredTable(spark, pieces.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
-        files, (path,) = len(pieces.read().inputFiles()), pieces.folders()
-    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-    stream = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
-    return stream.select(*table.schema.names)
+
+    def stream(pattern: str, files: int, **options: str) -> DataFrame:
+        limits = {"maxFilesPerTrigger": min(max(files // batches, 1), MAX_FILES_PER_BATCH), "maxFileAge": _ANY_AGE}
+        reader = spark.readStream.schema(table.schema).options(**limits, **options)
+        return reader.parquet(pattern).select(*table.schema.names)
+
+    # Any other table gets one empty piece, so that a job has a first batch, and a result, before a row has arrived.
+    pieces = StoredTable(spark, f"{folder}/sources/{table.name}_pieces")
+    if not pieces.exists():
+        rows = table.read(spark, data_dir) if is_one_file else small_frame(spark, [], table.schema.toDDL())
+        StoredTable(spark, pieces.path, maxRecordsPerFile=math.ceil(rows.count() / batches)).replace(rows)
+    opening = stream(*pieces.folders(), len(pieces.read().inputFiles()))
+    if is_one_file:
+        return opening
+    if not stored.exists():
+        return opening.unionByName(stream(path, files))
+    committed = ",".join(part.removeprefix(f"{path}/") for part in parts) or "nothing"
+    return opening.unionByName(stream(f"{path}/{{{committed}}}", files, basePath=path))
 
 
 def _note_files(parts: list[str], noted: StoredTable) -> int:

@@ -136,7 +136,7 @@ def test_a_table_of_several_files_is_streamed_in_place_and_followed(spark, tmp_p
     inbox.deliver(session("a", date="20161231"))
     labels = tuples(streams.stream_return_labels(spark, tmp_path, tmp_path / "out"))
     assert labels[:2] == [("a", 2, 1, "20161231", "20170201"), ("b", 1, 1, None, "20170201")]
-    assert commit_counts(tmp_path / "out") == {"live_labels": 4, "web_sessions_files": 2}
+    assert commit_counts(tmp_path / "out") == {"live_labels": 4, "web_sessions_files": 2, "web_sessions_pieces": 1}
 
 
 @pytest.mark.parametrize("start", ["one file", "two files", "stored table"])
@@ -160,7 +160,19 @@ def test_every_stream_takes_the_rows_added_since_its_last_run(spark, odd_shop, t
     assert len(jobs) == 7
     for job, result in zip(jobs, results):
         assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), odd_shop))
-    assert not list(tmp_path.rglob("*_pieces"))
+    assert {pq.read_metadata(copy).num_rows for copy in tmp_path.rglob("*_pieces/*/*.parquet")} == {0}
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_stream_can_start_before_any_row_has_arrived(spark, tmp_path, is_stored):
+    inbox = Inbox(spark, Path(SESSIONS.path(tmp_path)), schemas.SESSIONS)
+    for rows in ([], [session("a")]):
+        if is_stored:
+            DailyTable(spark, inbox.folder).append(frame(spark, rows))
+        elif rows:
+            inbox.deliver(*rows)
+        labels = tuples(streams.stream_return_labels(spark, tmp_path, tmp_path))
+        assert labels == [("a", 1, 0, "20170101", None)] * len(rows)
 
 
 def test_a_stored_table_is_streamed_by_its_commits_until_it_is_replaced(spark, tmp_path):
