@@ -152,7 +152,18 @@ def _repeated_words(words: Column) -> Column:
     def spelled(window: Column, start: Column) -> Column:
         return F.struct(F.array_join(window, " ").alias("text"), start.alias("start"))
 
-    hashes = each_window(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(window))
-    may_repeat = let(hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
+    may_repeat = let(_window_hashes(words, REPEAT_WINDOW), lambda each: F.size(F.array_distinct(each)) < F.size(each))
     exact = let(let(F.sort_array(each_window(words, REPEAT_WINDOW, spelled)), repeated_starts), covered)
     return F.when(may_repeat, exact).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words from each word on, made from two half windows so no word is hashed twice."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), paired)
