@@ -51,6 +51,7 @@ class Mixture:
 
     Raking ends when a sweep moves no probability by more than ``tolerance``. A value with fewer tokens than its
     target is kept whole, since no document is repeated; that, or targets at odds with each other, logs a warning.
+    A task rakes about ``cells_per_task`` cells, however many share a value; that changes the plan, not the result.
     """
 
     marginals: Sequence[Marginal]
@@ -106,7 +107,7 @@ def rake(documents: DataFrame, mixture: Mixture, tokens_column: str = "n_tokens"
     for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
         raked = raked.coalesce(tasks)
         for _ in range(_SWEEPS_PER_JOB):
-            raked = _sweep(raked, mixture)
+            raked = _sweep(raked, mixture, fit_one_task=tasks == 1)
         raked = materialize(raked)
         moved, missed = raked.agg(F.max(F.abs(_probability() - F.col("before"))), F.max("missed")).first()
         if not moved or moved <= mixture.tolerance:
@@ -161,14 +162,26 @@ def _targets(cells: DataFrame, marginal: Marginal, budget: float) -> DataFrame:
     return totals.select("value", (share * budget * tokens).alias("target"))
 
 
-def _sweep(cells: DataFrame, mixture: Mixture) -> DataFrame:
+def _sweep(cells: DataFrame, mixture: Mixture, fit_one_task: bool) -> DataFrame:
     """Scale the weights to each marginal in turn, noting by what share the worst of a cell's targets was ``missed``."""
     cells = cells.withColumns({"before": _probability(), "missed": F.lit(0.0)})
     for number, marginal in enumerate(mixture.marginals):
-        same_value = Window.partitionBy(F.col("cell")[marginal.column])
-        cells = cells.withColumn("expected", F.sum(F.col("tokens") * _probability()).over(same_value))
+        cells = _with_expected(cells, marginal, fit_one_task)
         target, expected = F.col(f"target_{number}"), F.col("expected")
         weight = F.least(F.col("weight") * F.coalesce(F.try_divide(target, expected), F.lit(0.0)), F.lit(_MAX_WEIGHT))
         missed = F.greatest("missed", F.try_divide(F.abs(expected - target), target))
-        cells = cells.withColumns({"weight": weight, "missed": missed})
-    return cells.drop("expected")
+        cells = cells.withColumns({"weight": weight, "missed": missed}).drop("expected")
+    return cells
+
+
+def _with_expected(cells: DataFrame, marginal: Marginal, fit_one_task: bool) -> DataFrame:
+    """Add the tokens that the sample is ``expected`` to take from all cells with the same value.
+
+    A window would bring all cells of the main language to one task, so it serves only where they are in one anyway.
+    """
+    expected = F.sum(F.col("tokens") * _probability())
+    if fit_one_task:
+        return cells.withColumn("expected", expected.over(Window.partitionBy(F.col("cell")[marginal.column])))
+    valued = materialize(cells.withColumn("value", _value(marginal)))
+    totals = Lookup(valued.groupBy("value").agg(expected.alias("expected")), ["value"])
+    return totals.join(valued, "inner").drop("value")

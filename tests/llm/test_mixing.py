@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.llm import mixing
 from comeback.llm.mixing import Marginal, Mixture, keyword_topic, mix, rake, word_count
 from comeback.session import small_frame
+from comeback.sources.workspace import materialize
 from tests.compare import records, tuples
 from tests.llm.corpora import with_clashes
 
@@ -48,6 +50,20 @@ def test_the_sample_meets_its_targets_although_one_source_dominates(spark, plan)
     assert not re.search("Python|Arrow|hashpartitioning", plan(mixed))
 
 
+def test_the_cells_of_one_language_stay_spread_when_there_are_many_sources(spark, plan, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(mixing, "materialize", recorded)
+    corpus = small_frame(spark, [(number, str(number), None, 100 + number) for number in range(101)], COLUMNS)
+    cells = rake(corpus, Mixture([Marginal("source", power=0), Marginal("lang")], 0.2, cells_per_task=30))
+    assert [cell["tokens"] * cell["probability"] for cell in records(cells)] == pytest.approx([30] * 101)
+    assert plans and not any("Window" in each for each in plans)
+
+
 def test_nulls_are_values_and_every_row_comes_back_with_its_columns(spark, as_if_huge):
     rows = [(1, None, None, 10), (1, None, None, 10), (None, "a", None, 80), (2, "a", None, None), (3, "b", "en", -4)]
     corpus = with_clashes(small_frame(spark, rows, COLUMNS)).withColumn("probability", F.lit("replaced"))
