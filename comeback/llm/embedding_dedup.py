@@ -5,14 +5,16 @@ Cauchy-Schwarz inequality, the product of two quantised vectors is within ``|e|
 Only pairs that this bound cannot rule out are computed again in double precision, so no link is lost or invented.
 
 Equal vectors are searched as one. The others are dealt into blocks, and each tile of two blocks is a unit of work
-of fixed size, however the vectors cluster. A tile emits link counts and a spanning forest, never its pairs. The
+of bounded size, however the vectors cluster. A tile emits link counts and a spanning forest, never its pairs. The
 number of tiles grows with the square of the number of distinct vectors; that is the price of an exact answer.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,17 @@ from pyspark.sql import functions as F
 from comeback.functions.shapes import named
 from comeback.llm.components import DisjointSets, with_group_first
 from comeback.operators.lookups import Lookup
+from comeback.session import shuffle_partitions
 from comeback.sources.workspace import materialize
 
-BLOCK_VALUES = 1 << 19
+BLOCK_VALUES = 1 << 22
 
 _LEVELS = 127
-_STRIP_PRODUCTS = 1 << 20
+# Blocks are made smaller for the sake of idle cores, but not below this many numbers.
+_SMALL_BLOCK_VALUES = 1 << 19
+_TILES_PER_CORE = 2
+# The products of a strip of this shape stay in the processor's cache.
+_STRIP_ROWS, _STRIP_COLUMNS = 128, 8192
 # Far more than the rounding of scales and norms can add up to.
 _ROUNDING_SLACK = 1e-5
 
@@ -45,11 +52,18 @@ class QuantisedBlock:
         self.codes = np.rint(units / self.scale[:, None]).astype(np.int8)
         self.error = np.linalg.norm(units - self.codes * self.scale[:, None], axis=1)
 
-    def close_pairs(self, rows: range, columns: range, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row that may have links, with the later columns whose cosine with it reaches the threshold."""
-        for row, others in self.possible_pairs(rows, columns, threshold):
-            cosines = (self.vectors[others] * self.vectors[row]).sum(axis=1) / (self.norm[others] * self.norm[row])
-            yield row, others[cosines >= threshold]
+    def close_pairs(self, rows: range, columns: range, threshold: float) -> Iterator[np.ndarray]:
+        """The rows and the later columns of the pairs whose cosine reaches the threshold, a strip's at a time.
+
+        Near copies have the same possible partners, so their cosines are recomputed in one matrix product.
+        """
+        for start in range(0, len(columns), _STRIP_COLUMNS):
+            possible = self.possible_pairs(rows, columns[start : start + _STRIP_COLUMNS], threshold)
+            while partners := dict(islice(possible, _STRIP_ROWS)):
+                alike = defaultdict(list)
+                for row, others in partners.items():
+                    alike[others.tobytes()].append(row)
+                yield np.hstack([self._confirmed(group, partners[group[0]], threshold) for group in alike.values()])
 
     def possible_pairs(self, rows: range, columns: range, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
         """Rows with the later columns that the codes and their error bounds cannot rule out."""
@@ -57,9 +71,8 @@ class QuantisedBlock:
         codes = self.codes.astype(np.float32 if self.codes.shape[1] * _LEVELS**2 < 1 << 24 else np.float64)
         needed = threshold - _ROUNDING_SLACK - self.error
         least_product = (needed - (1 + self.error) * self.error.max()) / self.scale
-        height = max(_STRIP_PRODUCTS // max(len(columns), 1), 1)
-        for top in rows[::height]:
-            strip, first = np.arange(top, min(top + height, rows.stop)), max(columns.start, top + 1)
+        for top in rows[::_STRIP_ROWS]:
+            strip, first = np.arange(top, min(top + _STRIP_ROWS, rows.stop)), max(columns.start, top + 1)
             products = codes[strip] @ codes[first : columns.stop].T
             products *= self.scale[first : columns.stop].astype(codes.dtype)
             overlap = products[:, : max(strip[-1] + 1 - first, 0)]
@@ -68,6 +81,11 @@ class QuantisedBlock:
                 allowance = (1 + self.error[row]) * self.error[first : columns.stop]
                 yield row, first + np.flatnonzero(products[row - top] * self.scale[row] + allowance >= needed[row])
 
+    def _confirmed(self, rows: list[int], columns: np.ndarray, threshold: float) -> np.ndarray:
+        cosines = self.vectors[rows] @ self.vectors[columns].T / np.outer(self.norm[rows], self.norm[columns])
+        left, right = np.nonzero(cosines >= threshold)
+        return np.stack([np.take(rows, left), columns[right]])
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -79,7 +97,7 @@ def near_duplicate_vectors(
     """Link all pairs of rows whose cosine, in double precision, is ``threshold`` or more.
 
     Returns each row's ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
-    it reaches) and ``kept`` (whether that is its own). A block holds about ``block_values`` numbers.
+    it reaches) and ``kept`` (whether that is its own). A block holds up to about ``block_values`` numbers.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths. Repeated rows link with each other and are all returned. A null id is never the smallest.
@@ -108,6 +126,12 @@ def near_duplicate_vectors(
     return result.toDF("vec_id", "n_links", "component_id").withColumn("kept", kept)
 
 
+def block_count(values: Column, cores: int, block_values: int = BLOCK_VALUES) -> Column:
+    """Every vector is shuffled once per block, so there are as few as fit in memory and give all cores some tiles."""
+    for_all_cores = F.lit(math.ceil(math.sqrt(2 * _TILES_PER_CORE * cores)))
+    return F.greatest(F.ceil(values / block_values), F.least(F.ceil(values / _SMALL_BLOCK_VALUES), for_all_cores))
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
@@ -124,17 +148,22 @@ def _search_tiles(nodes: DataFrame, threshold: float, block_values: int) -> Data
         lower = len(tile) - np.count_nonzero(tile["is_upper"].to_numpy())
         columns = range(0 if tile["lower"][0] == tile["upper"][0] else lower, len(tile))
         n_links, sets = np.zeros(len(tile), np.int64), DisjointSets(len(tile))
-        for row, others in block.close_pairs(range(lower), columns, threshold):
-            n_links[row] += copies[others].sum()
-            n_links[others] += copies[row]
-            sets.join(np.full(len(others), row), others)
+        for left, right in block.close_pairs(range(lower), columns, threshold):
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+            sets.join(left, right)
         return pa.table({"node": names, "root": names[sets.root], "n_links": n_links}).filter(n_links > 0)
 
     sized = nodes.select("node", "copies", "vector", F.size("vector").alias("length"))
-    blocks = sized.groupBy("length").agg(F.ceil(F.sum("length") / block_values).alias("blocks"))
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    blocks = sized.groupBy("length").agg(block_count(F.sum("length"), cores, block_values).alias("blocks"))
     dealt = Lookup(blocks, ["length"]).join(sized, "inner")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     tiles = dealt.withColumns({"lower": F.least(own, other), "upper": F.greatest(own, other), "is_upper": own > other})
-    grouped = tiles.drop("blocks", "other").groupBy("length", "lower", "upper")
+    # Tiles are dealt out in turn. Hashing them, or merging partitions by their bytes, would leave cores idle.
+    tasks, upper = shuffle_partitions(nodes.sparkSession), F.col("upper")
+    number = F.shiftright(upper * (upper + 1), 1) + F.col("lower") + F.col("length")
+    tiles = tiles.drop("blocks", "other").withColumn("task", (number % tasks).cast("int"))
+    grouped = tiles.repartitionById(tasks, "task").groupBy("task", "length", "lower", "upper")
     return grouped.applyInArrow(search, "node long, root long, n_links long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from comeback.llm.components import LINKS, connected_components
-from comeback.llm.embedding_dedup import QuantisedBlock, near_duplicate_vectors
+from comeback.llm.embedding_dedup import QuantisedBlock, block_count, near_duplicate_vectors
 from comeback.llm.simhash import Ring, SimHash, drop_near_duplicates, hamming_links, near_duplicate_groups
 from comeback.session import small_frame
 from tests.compare import settings, tuples
@@ -161,6 +161,19 @@ def test_unrelated_vectors_are_never_recomputed():
     assert list(block.possible_pairs(range(3000), range(3000), 0.9)) == []
 
 
+def test_a_block_of_several_strips_gives_each_pair_of_near_copies_once():
+    vectors = np.random.default_rng(0).normal(size=(9000, 64))
+    planted = range(0, 9000, 30)
+    vectors[planted] = vectors[0] + 0.1 * vectors[planted]
+    pairs = np.hstack(list(QuantisedBlock(vectors).close_pairs(range(9000), range(9000), 0.9)))
+    assert sorted(zip(*pairs.tolist())) == list(combinations(planted, 2))
+
+
+def test_blocks_grow_to_their_bound_before_their_number_does(spark):
+    sizes = small_frame(spark, [(100,), (1 << 21,), (1 << 24,), (1 << 30,)], "size long")
+    assert tuples(sizes.select(block_count(F.col("size"), cores=9))) == [(1,), (4,), (6,), (256,)]
+
+
 def test_a_third_of_all_rows_as_copies_of_one_vector(spark):
     vector = F.array(*(F.when(F.col("id") % 3 == 0, 1.0).otherwise(F.randn(seed)) for seed in range(0, 6400, 100)))
     found = near_duplicate_vectors(spark.range(3000).select(F.col("id").alias("vec_id"), vector.alias("embedding")))
