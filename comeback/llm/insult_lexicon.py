@@ -77,7 +77,10 @@ def _terms(word: Column) -> Column:
 
 
 def _shortlist(uses: DataFrame, max_terms: int) -> list[str]:
-    """The terms used mostly by toxic texts, most surprising first."""
+    """The terms used mostly by toxic texts, most surprising first.
+
+    A stem counts only where toxic texts go on from it in several ways. "Worthless" is no reason to suspect "worthy".
+    """
     source = F.when(F.col("label"), F.col("signature")).alias("source")
     by_word = uses.groupBy("word", source).count().groupBy("word")
     clean_uses = F.sum(F.when(F.col("source").isNull(), F.col("count")).otherwise(0))
@@ -91,8 +94,12 @@ def _shortlist(uses: DataFrame, max_terms: int) -> list[str]:
     def log_ratio(seen: Column, overall: int) -> Column:
         return F.coalesce(seen * F.log(seen / (toxic + clean) * ((all_toxic + all_clean) / overall)), F.lit(0.0))
 
-    terms = words.select(F.explode(_terms(F.col("word"))).alias("term"), toxic, clean).dropna()
-    terms = terms.groupBy("term").agg(*sums)
+    word, term = F.col("word"), F.col("term")
+    # The longest stems also stand in for longer ones, so their words may part at any later letter.
+    sequel = F.when(toxic > 0, F.when(F.length(term) > max(STEM_LENGTHS), word).otherwise(F.left(word, F.length(term))))
+    terms = words.select(F.explode(_terms(word)).alias("term"), word, toxic, clean).dropna()
+    terms = terms.groupBy(term).agg(*sums, (F.min(F.crc32(sequel)) < F.max(F.crc32(sequel))).alias("forks"))
+    terms = terms.where(~term.endswith(STEM_MARK) | F.col("forks"))
     surprise = log_ratio(toxic, all_toxic) + log_ratio(clean, all_clean)
     leaning = terms.where((toxic > clean * max(all_toxic / all_clean, 1.0)) & (surprise >= _MIN_SURPRISE))
     return [row.term for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]

@@ -85,6 +85,16 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_around_them(spark
     assert {term[:4] for term in lexicon.insults.keys() - SEED_INSULTS} == {"grob", "snur", "zwir"}
 
 
+def test_one_insult_casts_no_suspicion_on_words_that_begin_like_it(spark):
+    rows = [(doc_id, prose(doc_id) + " worthless" * (doc_id % 6 == 0)) for doc_id in range(240)]
+    marks = small_frame(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows], "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(spark, rows), marks)
+    assert lexicon.insults.keys() - SEED_INSULTS == {"worthless"}
+    scorer = ClauseScorer(lexicon)
+    assert scorer.verdict("Your work is worthwhile.")["clauses"] == []
+    assert scorer.verdict("Your work is worthless.")["score"] >= 0.5
+
+
 def test_without_usable_labels_the_seeds_remain(spark):
     for rows, marks in (([], [(1, 1)]), (odd_rows(), []), (odd_rows(), [(doc_id, 1) for doc_id in range(200)])):
         assert learn_lexicon(documents(spark, rows), small_frame(spark, marks, "doc_id long, toxic int")) == Lexicon()
