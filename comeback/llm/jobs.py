@@ -51,7 +51,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    specific = F.filter("matches", lambda match: match["is_specific"])
+    matches = F.concat("matches", F.transform("wrapped", lambda match: match.dropFields("last_block")))
+    specific = F.filter(matches, lambda match: match["is_specific"])
     return licenses.scan_licenses(read_table(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -60,7 +61,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("places.word").alias("last_word"),
         listed(F.col("places.label")).alias("base_labels"),
         listed(F.concat("places.label", specific["label"])).alias("labels"),
-        F.greatest((F.size("places") > 0).cast("double"), F.array_max("matches.containment")).alias("score"),
+        F.greatest((F.size("places") > 0).cast("double"), F.array_max(matches["containment"])).alias("score"),
     )
 
 

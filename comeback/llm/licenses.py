@@ -9,6 +9,9 @@ filters (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection")
 * position: nor is a block with too few words left after the one that it joined on.
 
 The overlap of the remaining candidates is counted exactly. The index is broadcast, and no text is shuffled.
+
+A notice can also be wrapped over several blocks. The same join finds the overlapping windows of words that could hold
+one, and the run from each of their words is then tried, so no result depends on where a window begins.
 """
 
 from __future__ import annotations
@@ -29,9 +32,18 @@ from comeback.llm.license_templates import PHRASES, TEMPLATES, Template
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_INDEX_WORDS = 10_000_000
 
+# A wrapped template may be spread over twice its length, or over this many more words if it is short.
+_INSERTED_WORDS = 16
+
 _PLACES = "array<struct<word: long, label: string>>"
 _MATCHES = "array<struct<block: int, label: string, template: int, containment: double, is_specific: boolean>>"
-_INDEX_ENTRY = "struct<template: int, label: string, needed: int, template_ranks: array<int>>"
+_WRAPPED = (
+    "array<struct<block: int, last_block: int, label: string, template: int, containment: double, "
+    "is_specific: boolean>>"
+)
+_INDEX_ENTRY = (
+    "struct<template: int, label: string, needed: int, template_ranks: array<int>, wording: array<string>, reach: int>"
+)
 
 
 def scan_licenses(
@@ -44,11 +56,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Scan every whole text, cut into blocks at the pattern ``block_separator``, which should match no word.
 
-    Returns each row's ``doc_id``, ``n_words`` and two sorted lists. ``places`` has the ``word`` (from 0) and
+    Returns each row's ``doc_id``, ``n_words`` and three sorted lists. ``places`` has the ``word`` (from 0) and
     ``label`` of every place where a phrase stands, also across blocks. ``matches`` has every ``block`` (from 0)
     and ``template`` that meet its threshold, with ``label`` and ``containment``. A match ``is_specific`` unless
     another one in its block rests on all the same words and more, as CC BY-NC does against CC BY; ties all are.
 
+    ``wrapped`` has the matches of runs of words that go on from ``block`` to a later ``last_block``; they compete
+    with the other matches of all those blocks. A run is up to twice as long as its template, or 16 words longer if
+    that is more. Where a template needs all its words, they must come in order and none alone, so that a stray
+    "mit" or "3" on the next line names no license.
+
     A null or empty text has no words and empty lists. Every row is scanned on its own, also one whose id is null or
     repeated. No rows give none. Other columns are ignored.
     """
@@ -58,12 +75,15 @@ def scan_licenses(
         def template_words(words: Column) -> Column:
             return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
+        numbers = F.transform(blocks, lambda words, block: F.array_repeat(block, F.size(words)))
         return let(
             F.flatten(blocks),
             lambda words: F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 _phrase_places(words, phrases).alias("places"),
                 F.transform(blocks, template_words).alias("blocks"),
+                F.transform(words, lambda word: F.when(word.isin(vocabulary), word)).alias("known_words"),
+                F.flatten(numbers).alias("word_blocks"),
             ),
         )
 
@@ -72,9 +92,13 @@ def scan_licenses(
     scanned = documents.select(named(id_column).alias("doc_id"), scan.alias("scan"))
     scanned = stored(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scan.*"))
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
-    found = _by_row(_containment_join(blocks, templates, _rarest_first(blocks, vocabulary)))
+    order = _rarest_first(blocks, vocabulary)
+    within = _containment_join(blocks, templates, order).withColumn("last_block", F.col("block"))
+    across = _wrapped_runs(_containment_join(_windows(scanned, max(map(_reach, templates))), templates, order))
+    found = _by_row(_as_matches(within).unionByName(_as_matches(across)))
     matches = F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
-    return scanned.join(found, "row", "left").select("doc_id", "n_words", "places", matches)
+    wrapped = F.coalesce("wrapped", F.array().cast(_WRAPPED)).alias("wrapped")
+    return scanned.join(found, "row", "left").select("doc_id", "n_words", "places", matches, wrapped)
 
 
 def words_of(text: str) -> list[str]:
@@ -86,6 +110,11 @@ def needed_words(template: Template) -> int:
     return math.ceil(Fraction(str(template.threshold)) * len(set(words_of(template.text))))
 
 
+def _reach(template: Template) -> int:
+    length = len(words_of(template.text))
+    return length + max(length, _INSERTED_WORDS)
+
+
 def _vocabulary(templates: Sequence[Template]) -> list[str]:
     """The templates' words. No other word can add to an overlap, so blocks are reduced to these at once."""
     sets = [set(words_of(template.text)) for template in templates]
@@ -109,6 +138,18 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.concat(none, *(places(words_of(phrase), label) for phrase, label in phrases.items())))
 
 
+def _windows(scanned: DataFrame, stride: int) -> DataFrame:
+    """The windows that span blocks. A run of up to ``stride`` words fits the one in whose first half it starts."""
+
+    def window(start: Column) -> Column:
+        return F.struct(*(F.slice(name, start + 1, 2 * stride).alias(name) for name in ("known_words", "word_blocks")))
+
+    starts = F.sequence(F.lit(0), F.size("known_words"), F.lit(stride))
+    windows = scanned.select("row", F.inline(F.transform(starts, window)), F.lit(stride).alias("stride"))
+    spanning = windows.where(F.array_min("word_blocks") < F.array_max("word_blocks"))
+    return spanning.withColumn("words", F.array_compact(F.array_distinct("known_words")))
+
+
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
     """The global order. At most one count per template word is fetched."""
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
@@ -123,6 +164,8 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: lis
             "label": template.label,
             "needed": needed_words(template),
             "template_ranks": sorted({rank_of[word] for word in words_of(template.text)}),
+            "wording": words_of(template.text),
+            "reach": _reach(template),
         }
         for number, template in enumerate(templates)
     ]
@@ -134,16 +177,41 @@ def _containment_join(blocks: DataFrame, templates: Sequence[Template], order: l
     fewest, rarest_first = min(map(needed_words, templates)), constant_list(order, "string")
     ranks = F.sort_array(F.transform("words", lambda word: F.array_position(rarest_first, word)))
     long_enough = blocks.where(F.size("words") >= fewest)
-    ranked = long_enough.select("row", "block", ranks.cast("array<int>").alias("ranks"))
+    ranked = long_enough.withColumn("ranks", ranks.cast("array<int>"))
     size, needed = F.size("ranks"), F.col("needed")
     probes = ranked.select("*", F.posexplode(F.slice("ranks", 1, size - fewest + 1)).alias("position", "rank"))
     candidates = probes.join(F.broadcast(_prefix_index(blocks.sparkSession, templates, order)), "rank")
     candidates = candidates.where((size >= needed) & (size - F.col("position") >= needed))
     # A pair can meet on several words. Keeping the meeting on its rarest one leaves each pair once, with no shuffle.
     overlaps = candidates.withColumn("shared", F.array_intersect("ranks", "template_ranks"))
-    verified = overlaps.where((F.size("shared") >= needed) & (F.array_min("shared") == F.col("rank")))
-    containment = (F.size("shared") / F.size("template_ranks")).alias("containment")
-    return verified.select("row", "block", F.struct("block", "label", "template", containment, "shared").alias("match"))
+    return overlaps.where((F.size("shared") >= needed) & (F.array_min("shared") == F.col("rank")))
+
+
+def _wrapped_runs(pairs: DataFrame) -> DataFrame:
+    """Narrow pairs of a window and a template to the runs that meet the threshold and span blocks."""
+    known, wording, spots, start = F.col("known_words"), F.col("wording"), F.col("spots"), F.col("start")
+    own = F.array_compact(F.transform(known, lambda word, spot: F.when(F.array_contains(wording, word), spot)))
+    starts = F.explode(F.filter("own", lambda spot: spot < F.col("stride")))
+    in_reach = F.filter("own", lambda spot: spot.between(start, start + F.col("reach") - 1))
+    needs_all = F.col("needed") == F.size("template_ranks")
+    runs = pairs.withColumn("own", own).withColumn("start", starts)
+    runs = runs.withColumn("spots", F.when(needs_all, F.slice(in_reach, 1, F.size(wording))).otherwise(in_reach))
+    runs = runs.withColumn("run", F.transform(spots, lambda spot: known[spot]))
+    runs = runs.withColumn("words", F.array_distinct("run"))
+    none_alone = F.forall(spots, lambda spot: F.arrays_overlap(spots, F.array(spot - 1, spot + 1)))
+    is_spelled_out = (F.col("run") == wording) & none_alone
+    runs = runs.where(F.when(needs_all, is_spelled_out).otherwise(F.size("words") >= F.col("needed")))
+    # A run ends with the last word that adds to its overlap.
+    end = F.array_max(F.transform("words", lambda word: spots[F.array_position("run", word) - 1]))
+    runs = runs.withColumns({"block": F.col("word_blocks")[start], "last_block": F.col("word_blocks")[end]})
+    return runs.where(F.col("block") < F.col("last_block"))
+
+
+def _as_matches(pairs: DataFrame) -> DataFrame:
+    shared = F.array_intersect("wording", "words")
+    containment = (F.size(shared) / F.size("template_ranks")).alias("containment")
+    match = F.struct("block", "last_block", "label", "template", containment, shared.alias("shared"))
+    return pairs.select("row", match.alias("match"))
 
 
 def _by_row(pairs: DataFrame) -> DataFrame:
@@ -152,8 +220,17 @@ def _by_row(pairs: DataFrame) -> DataFrame:
             is_covered = F.size(F.array_except(match["shared"], other["shared"])) == 0
             return is_covered & (F.size(other["shared"]) > F.size(match["shared"]))
 
-        return match.withField("is_specific", ~F.exists("rivals", extends)).dropFields("shared")
+        return F.struct(match.alias("match"), (~F.exists("rivals", extends)).alias("is_specific"))
+
+    def is_wrapped(match: Column) -> Column:
+        return match["block"] < match["last_block"]
 
-    by_block = pairs.repartition("row").groupBy("row", "block").agg(F.collect_list("match").alias("rivals"))
-    matches = F.sort_array(F.flatten(F.collect_list(F.transform("rivals", judged))))
-    return by_block.groupBy("row").agg(matches.alias("matches"))
+    spread = pairs.repartition("row").withColumn("block", F.explode(F.sequence("match.block", "match.last_block")))
+    by_block = spread.groupBy("row", "block").agg(F.collect_set("match").alias("rivals"))
+    verdicts = by_block.select("row", F.inline(F.transform("rivals", judged)))
+    verdicts = verdicts.groupBy("row", "match").agg(F.bool_and("is_specific").alias("is_specific"))
+    match = F.col("match").withField("is_specific", F.col("is_specific")).dropFields("shared")
+    found = verdicts.groupBy("row").agg(F.sort_array(F.collect_set(match)).alias("found"))
+    within = F.filter("found", lambda match: ~is_wrapped(match))
+    matches = F.transform(within, lambda match: match.dropFields("last_block"))
+    return found.select("row", matches.alias("matches"), F.filter("found", is_wrapped).alias("wrapped"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from fractions import Fraction
 
 import pytest
 
+from comeback.llm.jobs import license_labels
 from comeback.llm.license_templates import PHRASES, TEMPLATES, Template
 from comeback.llm.licenses import scan_licenses
 from tests.compare import records, tuples
@@ -85,6 +87,40 @@ def test_the_most_specific_license_of_a_block_wins(spark):
     assert labels == list(expected.values())
 
 
+def labels_and_scores(spark, folder, texts) -> list[tuple]:
+    documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    return [(row["labels"], row["score"]) for row in records(license_labels(spark, str(folder)).orderBy("doc_id"))]
+
+
+def test_wrapping_changes_no_label_wherever_a_notice_starts(spark, tmp_path):
+    styles = (1000, {}), (72, {}), (40, {"subsequent_indent": " * "}), (1, {"break_long_words": False})
+    cases = [
+        (template, "word " * lead + "\n" + textwrap.fill(template.text, width, **style) + "\nmore words")
+        for template in TEMPLATES
+        for width, style in styles
+        for lead in (0, 30, 41, 42, 43, 83)
+    ]
+    on_one_line = {}
+    for (template, _), (labels, score) in zip(cases, labels_and_scores(spark, tmp_path, [text for _, text in cases])):
+        assert template.label in labels.split(",")
+        assert (labels, score) == (on_one_line.setdefault(template, labels), 1.0)
+
+
+def test_wrapped_notices_may_be_reworded_but_neighbouring_lines_make_up_no_license(spark, tmp_path):
+    # These notices are made up for the test.
+    expected = {
+        "Permission is hereby given,\nfree of charge, to any person getting\na copy of this software "
+        "and associated files": "mit",
+        "See the GNU General Public License as published by\nthe Free Software Foundation; either version 2": "gpl-2",
+        "Licensed under CC BY 4.0.\nPictures: CC BY-\nSA 4.0.": "cc-by,cc-by-sa",
+        "Text: CC BY-NC 4.0\nPictures: CC BY-SA 4.0": "cc-by-nc,cc-by-sa",
+        "Ein Haus mit Garten\nSee the Apache License 2.0": "apache-2",
+        "Licensed under CC BY 4.0\nsa maison": "cc-by",
+        "GNU General Public License, version 2\n3 files": "gpl-2",
+    }
+    assert [labels for labels, _ in labels_and_scores(spark, tmp_path, expected)] == list(expected.values())
+
+
 def test_paragraphs_can_be_the_blocks(spark):
     wrapped = documents(spark, [(1, "Intro.\n\nAll rights\nreserved.")])
     assert tuples(scan_licenses(wrapped, phrases={}, block_separator=r"\n\s*\n").select("matches.block")) == [([1],)]
