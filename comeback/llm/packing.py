@@ -36,9 +36,9 @@ _MERGED = "leaf long, length long, bin long, offset long, is_open boolean"
 class Packing:
     """The length of a sequence, and the shape of the tree.
 
-    A bin filled to ``nearly_full`` is final. Of the others, a node passes on its ``carried_bins`` emptiest and
-    emits the rest as they are: best fit leaves at most one bin half empty, so few can gain anything. That keeps
-    a node's input to ``fan_in`` times as many bins. A task packs about ``window_bytes`` of pieces at a time.
+    A bin filled to ``nearly_full`` is final. All others climb, and a node has ``fan_in`` children. One that is left
+    with more than ``carried_bins`` emits those that no later merge could use, which changes no sequence's length.
+    A task packs about ``window_bytes`` of pieces at a time.
     """
 
     capacity: int = 2048
@@ -52,11 +52,24 @@ class Packing:
             raise ValueError("packing needs a capacity of at least 1 and a fan-in of at least 2")
 
     def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each item: its bin, its offset there, and whether that bin goes on to the next level."""
+        """For each item: its bin, its offset there, and whether that bin is underfull."""
         bins, offsets = best_fit(lengths, self.capacity)
         fills = np.bincount(bins, lengths)
-        emptiest = np.argsort(fills, kind="stable")[: self.carried_bins]
-        return bins, offsets, np.isin(bins, emptiest[fills[emptiest] < self.nearly_full * self.capacity])
+        return bins, offsets, fills[bins] < self.nearly_full * self.capacity
+
+    def carried(self, fills: np.ndarray, small_bins: int, smallest: int) -> np.ndarray:
+        """Which of a node's bins climb on, given how many in the whole tree are at most half full, and the least fill.
+
+        Two larger bins never fit together, so every merge uses up a small one. Hence a bin needs room for the
+        smallest, and best fit can use no more bins of one fill than there are small ones.
+        """
+        is_open = fills < self.nearly_full * self.capacity
+        if is_open.sum() <= self.carried_bins:
+            return is_open
+        order = np.argsort(fills, kind="stable")
+        equal_before = np.empty(len(fills), np.int64)
+        equal_before[order] = np.arange(len(fills)) - np.searchsorted(fills[order], fills[order])
+        return is_open & (fills + smallest <= self.capacity) & (equal_before < small_bins)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,23 +150,32 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
 
 def _merge_bins(leaves: DataFrame, packing: Packing) -> DataFrame:
     """The final ``bin`` and ``offset`` of each underfull ``leaf`` bin. A merged bin takes its first item's number."""
-
-    def merge_node(rows: pa.Table) -> pa.Table:
-        items, item_of = np.unique(rows["bin"].to_numpy(), return_inverse=True)
-        bins, offsets, is_open = packing.place(np.bincount(item_of, rows["length"].to_numpy()).astype(np.int64))
-        numbers = np.empty(bins.max() + 1, np.int64)
-        numbers[bins[offsets == 0]] = items[offsets == 0]
-        moved = {"bin": numbers[bins[item_of]], "offset": rows["offset"].to_numpy() + offsets[item_of]}
-        return pa.table({"leaf": rows["leaf"], "length": rows["length"], **moved, "is_open": is_open[item_of]})
-
     climbing = materialize(leaves.withColumns({"bin": F.col("leaf"), "offset": F.lit(0).cast("long")}))
     task = F.shiftright("bin", _COUNTER_BITS)
     last_task = climbing.agg(F.max(task)).first()[0] or 0
     finished, tasks_per_node = [], packing.fan_in
     while True:
-        nodes = climbing.withColumn("node", F.floor(task / tasks_per_node)).groupBy("node")
-        level = materialize(nodes.applyInArrow(merge_node, _MERGED))
+        level = _merge_level(climbing.withColumn("node", F.floor(task / tasks_per_node)), packing)
         if tasks_per_node > last_task:
             return reduce(DataFrame.unionByName, finished, level).select("leaf", "bin", "offset")
         finished.append(level.where(~F.col("is_open")))
         climbing, tasks_per_node = level.where("is_open"), tasks_per_node * packing.fan_in
+
+
+def _merge_level(leaves: DataFrame, packing: Packing) -> DataFrame:
+    """Pack the bins of each ``node`` by best fit, and mark those that climb on."""
+    fills = leaves.groupBy("bin").agg(F.sum("length").alias("fill"))
+    small = fills.where(2 * F.col("fill") <= packing.capacity)
+    small_bins, smallest = small.agg(F.count("fill"), F.coalesce(F.min("fill"), F.lit(packing.capacity))).first()
+
+    def merge_node(rows: pa.Table) -> pa.Table:
+        items, item_of = np.unique(rows["bin"].to_numpy(), return_inverse=True)
+        lengths = np.bincount(item_of, rows["length"].to_numpy()).astype(np.int64)
+        bins, offsets = best_fit(lengths, packing.capacity)
+        is_open = packing.carried(np.bincount(bins, lengths), small_bins, smallest)[bins]
+        numbers = np.empty(bins.max() + 1, np.int64)
+        numbers[bins[offsets == 0]] = items[offsets == 0]
+        moved = {"bin": numbers[bins[item_of]], "offset": rows["offset"].to_numpy() + offsets[item_of]}
+        return pa.table({"leaf": rows["leaf"], "length": rows["length"], **moved, "is_open": is_open[item_of]})
+
+    return materialize(leaves.groupBy("node").applyInArrow(merge_node, _MERGED))
