@@ -20,8 +20,10 @@ from comeback.session import small_frame
 from comeback.sources.workspace import materialize
 
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 2_000
+MAX_SHORTLIST_BYTES = 64 << 20
 
+# About what a numbered term takes in a broadcast hash table, besides its letters.
+_TERM_OVERHEAD_BYTES = 48
 _SIGNATURE_WORDS = 5
 # The log-likelihood ratio at which about one word in ten thousand is shortlisted by chance.
 _MIN_SURPRISE = 7.0
@@ -36,20 +38,21 @@ def learn_lexicon(
     labels: DataFrame,
     seeds: Mapping[str, float] = SEED_INSULTS,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
+    max_shortlist_bytes: int = MAX_SHORTLIST_BYTES,
     label_column: str = "toxic",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Lexicon:
-    """Fit up to ``max_terms`` terms besides the ``seeds``, on the whole texts of up to ``max_training_rows`` ids.
+    """Fit every shortlisted term besides the ``seeds``, on the whole texts of up to ``max_training_rows`` ids.
 
     Copies, and most near copies, of a toxic text count once. A seed that no labelled text uses keeps its weight,
-    so without usable labels the result is the seeds alone.
+    so without usable labels the result is the seeds alone. The shortlist is broadcast, so one that measures more
+    than ``max_shortlist_bytes`` is an error.
     """
     texts = labelled_texts(documents, labels, label_column, max_training_rows, id_column, text_column)
     bags = texts.select("label", _word_bag(F.col("text")).alias("bag"))
     uses = bags.select("label", "bag.signature", F.explode("bag.words").alias("word"))
-    terms = sorted({*_shortlist(uses, max_terms), *seeds})
+    terms = sorted({*_shortlist(uses, max_shortlist_bytes), *seeds})
     numbered = F.broadcast(small_frame(documents.sparkSession, enumerate(terms), "number int, term string"))
     hits = uses.withColumn("term", F.explode(_terms(F.col("word")))).join(numbered, "term").distinct()
     examples = hits.groupBy("label", "signature").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
@@ -76,8 +79,8 @@ def _terms(word: Column) -> Column:
     return F.array(word, *stems)
 
 
-def _shortlist(uses: DataFrame, max_terms: int) -> list[str]:
-    """The terms used mostly by toxic texts, most surprising first.
+def _shortlist(uses: DataFrame, max_bytes: int) -> list[str]:
+    """All terms that are used mostly by toxic texts, and more so than chance explains.
 
     A stem counts only where toxic texts go on from it in several ways. "Worthless" is no reason to suspect "worthy".
     """
@@ -102,7 +105,11 @@ def _shortlist(uses: DataFrame, max_terms: int) -> list[str]:
     terms = terms.where(~term.endswith(STEM_MARK) | F.col("forks"))
     surprise = log_ratio(toxic, all_toxic) + log_ratio(clean, all_clean)
     leaning = terms.where((toxic > clean * max(all_toxic / all_clean, 1.0)) & (surprise >= _MIN_SURPRISE))
-    return [row.term for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
+    shortlist = materialize(leaning.select(term))
+    size = shortlist.agg(F.sum(F.octet_length(term) + _TERM_OVERHEAD_BYTES)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the candidate insults are too many to broadcast ({size} bytes); raise max_shortlist_bytes")
+    return [row.term for row in shortlist.collect()]
 
 
 def _share_blame(patterns: pa.Table, priors: np.ndarray, background: float) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -95,6 +96,24 @@ def test_one_insult_casts_no_suspicion_on_words_that_begin_like_it(spark):
     assert scorer.verdict("Your work is worthless.")["score"] >= 0.5
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    common = " ".join(map("".join, product("bcdfghk", repeat=4)))
+    texts = [f"{common} {prose(seed, 9000)}" for seed in range(40)]
+    texts += [f"{first} {second} zwirg" for first, second in product("abc", repeat=2)]
+    clean = [" ".join(map("".join, product("lmnprst", repeat=4)))] * 300
+    marks = [(doc_id, int(doc_id < len(texts))) for doc_id in range(len(texts + clean))]
+    corpus = documents(spark, enumerate(texts + [f"a b c {text}" for text in clean]))
+    lexicon = learn_lexicon(corpus, small_frame(spark, marks, "doc_id long, toxic int"))
+    assert ClauseScorer(lexicon).verdict("You are a zwirg.")["score"] >= 0.5
+
+
+def test_a_shortlist_too_large_to_broadcast_is_refused(spark):
+    rows = [(doc_id, prose(doc_id) + " grobnak" * (doc_id % 6 == 0)) for doc_id in range(240)]
+    marks = small_frame(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows], "doc_id long, toxic int")
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        learn_lexicon(documents(spark, rows), marks, max_shortlist_bytes=10)
+
+
 def test_without_usable_labels_the_seeds_remain(spark):
     for rows, marks in (([], [(1, 1)]), (odd_rows(), []), (odd_rows(), [(doc_id, 1) for doc_id in range(200)])):
         assert learn_lexicon(documents(spark, rows), small_frame(spark, marks, "doc_id long, toxic int")) == Lexicon()
