@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ _PROBE_FRACTION = 0.01
 # Pieces land on partitions at random, so they must be small enough for several to share one.
 _PIECES_PER_PARTITION = 8
 _HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
+_WORD, _BITS = "_filter_word", "_filter_bits"
+# With four keys in a 64-bit word and four bits for each, about one absent key in 200 passes a Bloom filter.
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+_WORD_BYTES = _ROW_OVERHEAD_BYTES + 16
 
 
 class Lookup:
@@ -38,8 +42,10 @@ class Lookup:
         self.keys = list(keys)
         self._origin = origin
         row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), _ROW_OVERHEAD_BYTES)
-        size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
-        self.is_small = size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        size, count = self.rows.agg(F.zeroifnull(F.sum(row_bytes)), F.count("*")).first()
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = size <= limit
+        self._filter_words = max(min(count // _KEYS_PER_WORD, limit // _WORD_BYTES), 1)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of ``facts`` with the lookup. Null keys match nothing."""
@@ -60,11 +66,34 @@ class Lookup:
         """The facts whose key is in the lookup."""
         return self.join(facts, "left_semi")
 
+    def unmatched(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts whose key is not in the lookup: those that stay in their partitions, and those that were shuffled.
+
+        A large lookup broadcasts a Bloom filter of its keys, and only the facts that pass it go through the exact
+        join. The filter keeps to the broadcast limit; a crowded one shuffles more facts, with the same result.
+        """
+        if facts.select(self.keys).dtypes != self.rows.select(self.keys).dtypes:
+            raise ValueError("the keys need the same types on both sides, or equal ones would hash differently")
+        if self.is_small:
+            return self.join(facts, "left_anti"), facts.limit(0)
+        word, bits = _filter_place(self.keys, self._filter_words)
+        words = F.broadcast(materialize(self.rows.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))))
+        passes = (word == F.col(_WORD)) & (bits.bitwiseAND(F.bitwise_not(_BITS)) == 0)
+        return facts.join(words, passes, "left_anti"), self.join(facts.join(words, passes, "left_semi"), "left_anti")
+
     @cached_property
     def _hot_at_origin(self) -> DataFrame:
         return _hot_keys(self._origin, self.keys)
 
 
+def _filter_place(keys: list[str], words: int) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter of so many 64-bit words, and its bits in that word."""
+    digest = F.xxhash64(*keys)
+    places = (F.pmod(F.hash(digest, F.lit(draw)), 64) for draw in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(digest, words), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with more rows than one piece of a shuffle partition may have, and how many pieces each needs.
 

@@ -7,6 +7,8 @@ order, in any batches and any number of times.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +51,19 @@ def with_version(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
-def apply_updates(sessions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all rows of each updated visit by its winning version, and add the visits that were missed."""
+def apply_updates(
+    sessions: DataFrame, updates: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Replace all rows of each updated visit by its winning version, and add the visits that were missed.
+
+    Nearly all untouched rows stay in their partitions. ``regroup`` may repartition the others and the winners.
+    """
     sessions = with_version(sessions)
     was_restated = F.col("update_id").isNotNull()
     versions = sessions.where(was_restated).unionByName(updates.where(has_visit_key()).to(sessions.schema))
     restated_keys = Lookup(versions.select(*VISIT_KEY).distinct(), VISIT_KEY)
-    untouched = restated_keys.join(sessions.where(~was_restated), "left_anti")
-    return newest_versions(versions).unionByName(untouched)
+    in_place, shuffled = restated_keys.unmatched(sessions.where(~was_restated))
+    return regroup(newest_versions(versions).unionByName(shuffled)).unionByName(in_place)
 
 
 def version_overview(sessions: DataFrame) -> DataFrame:
@@ -86,8 +93,8 @@ class RestatedSessions:
         """Apply the updates to all the days they touch in one commit, and quarantine those without a key."""
         self.quarantine.upsert(keyless_updates(updates))
         days = days_touched(updates)
-        merged = apply_updates(self.table.read(days).drop(STORED_DAY), updates)
-        self.table.replace_partitions(with_day(merged), days)
+        merged = apply_updates(self.table.read(days), with_day(updates), regroup=self.table.by_day)
+        self.table.rewrite_days(merged, days)
         return self
 
     def read(self) -> DataFrame:

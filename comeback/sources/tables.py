@@ -30,6 +30,10 @@ from comeback.sources.folders import Folder
 _WRITE = "write_id"
 _WRITE_FOLDER = re.compile(_WRITE + "=([0-9]+)-[0-9a-f]{8}")
 _SEQUENCE = "upsert_sequence"
+# Small days are shared out over all cores, because creating their files takes longer than filling them.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task sorts its rows by day to write them, and in memory they are many times as large as their files.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 class _Commit(NamedTuple):
@@ -138,11 +142,19 @@ class DailyTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, day_column: str = "date") -> None:
         super().__init__(spark, path, day_column)
 
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """Gather a small day into one task, and so into one file, and spread a large one over many."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def rewrite_days(self, rows: DataFrame, days: Container[str]) -> Self:
+        """Like ``replace_partitions`` without its shuffle, for rows straight from this table or from ``by_day``."""
+        with default_settings(rows.sparkSession, _ALL_CORES | _SMALL_SPLITS):
+            StoredTable(self.spark, self.path, self.partition_by).replace_partitions(rows, days)
+        return self
+
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks. Small days are
-        # still shared out over all cores, because creating their files takes longer than filling them.
-        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            super()._write_files(rows.hint("rebalance", self.partition_by), path)
+        with default_settings(rows.sparkSession, _ALL_CORES):
+            super()._write_files(self.by_day(rows), path)
 
 
 class KeyedTable:
