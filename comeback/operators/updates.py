@@ -52,17 +52,21 @@ def with_version(sessions: DataFrame) -> DataFrame:
 
 
 def apply_updates(
-    sessions: DataFrame, updates: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sessions: DataFrame, updates: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Replace all rows of each updated visit by its winning version, and add the visits that were missed.
 
-    Nearly all untouched rows stay in their partitions. ``regroup`` may repartition the others and the winners.
+    Given ``regroup``, nearly all untouched rows stay in their partitions, and it repartitions the others and the
+    winners. That scans the sessions once more, which pays when whole rows are kept, not when a few fields are.
     """
     sessions = with_version(sessions)
     was_restated = F.col("update_id").isNotNull()
     versions = sessions.where(was_restated).unionByName(updates.where(has_visit_key()).to(sessions.schema))
     restated_keys = Lookup(versions.select(*VISIT_KEY).distinct(), VISIT_KEY)
-    in_place, shuffled = restated_keys.unmatched(sessions.where(~was_restated))
+    originals = sessions.where(~was_restated)
+    if regroup is None:
+        return newest_versions(versions).unionByName(restated_keys.join(originals, "left_anti"))
+    in_place, shuffled = restated_keys.unmatched(originals)
     return regroup(newest_versions(versions).unionByName(shuffled)).unionByName(in_place)
 
 
