stream_score_outcomes: cut the state store's overhead

Symptom: Matching scores with purchases took 471 CPU seconds a GB, and even a tiny input held over 0.3 GB of local disk.
Evidence: The join's state stages took 28 of 31 JVM seconds on 0.07 GB. RocksDB read every key before writing it, only to count rows, and each store reserved disk in advance.
Fix: Streams no longer count their state rows or reserve that disk. Progress reports lose numRowsTotal unless the session turns the count back on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1870 -> 1590 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5577 -> 2758 s, shuffle 3.30 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1586 -> 1540 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join has four stores per partition, and each would reserve megabytes of disk even while it is empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

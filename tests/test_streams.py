@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StateOperatorProgress
 from pyspark.sql.types import StructType
 
 from comeback.plans import ingest_sql, serving_sql, streams, streams_sql
@@ -18,6 +19,7 @@ from comeback.sources.inputs import SESSIONS
 from comeback.sources.replay import SourceReplaced
 from comeback.sources.tables import DailyTable, StoredTable
 from comeback.streaming import ingest, revenue, scoring, visitors
+from comeback.streaming.live import LiveTable
 from tests.builders import (
     TABLE_SCHEMAS,
     arrow,
@@ -50,6 +52,14 @@ class Inbox:
         (self.folder / f".{name}").rename(self.folder / name)
 
 
+def state_steps(live: LiveTable) -> list[StateOperatorProgress]:
+    """Catch up in one batch, and return what each step that keeps state reports of it."""
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    (batch,) = query.recentProgress
+    return batch.stateOperators
+
+
 @pytest.mark.parametrize(
     "job, tables",
     [
@@ -128,6 +138,25 @@ def test_scores_and_purchases_match_in_either_order_across_restarts(spark, tmp_p
     assert matches() == [(1, 1, 0), (1, 2, 30 * 86400), (2, 1, 0), (2, 2, 30 * 86400)]
 
 
+def test_storing_a_score_reads_no_stored_row(spark, tmp_path):
+    scores = Inbox(spark, tmp_path / "scores", schemas.VISIT_SCORES)
+    sessions = Inbox(spark, tmp_path / "sessions", schemas.TRACKED_SESSIONS)
+    scores.deliver(*(score(number, str(number), 0.5) for number in range(100)))
+    steps = state_steps(scoring.score_outcomes(scores.stream, sessions.stream, tmp_path))
+    assert sum(step.customMetrics["rocksdbPutCount"] for step in steps) == 100
+    assert sum(step.customMetrics["rocksdbGetCount"] for step in steps) == 0
+
+
+def test_incomplete_rows_match_nothing_and_a_repeated_purchase_counts_once(spark, tmp_path):
+    start = datetime(2017, 3, 2)
+    scores = [score(number, "", prob) for number, prob in enumerate([0.0, 1.0, 1.0, None, float("nan"), -1.0])]
+    incomplete = [return_purchase(None, start=start), return_purchase("", None, start=start)]
+    purchases = [return_purchase("", start=start), return_purchase("", start=None), *incomplete] * 3
+    data_dir = write_tables(tmp_path / "in", visit_scores=scores, web_sessions=purchases)
+    matches = streams.stream_score_outcomes(spark, data_dir, tmp_path)
+    assert tuples(matches.select("score_id", "seconds_later")) == [(0, 86400), (1, 86400), (2, 86400)]
+
+
 def test_a_table_of_several_files_is_streamed_in_place_and_followed(spark, tmp_path):
     inbox = Inbox(spark, Path(SESSIONS.path(tmp_path)), schemas.SESSIONS)
     for visitor in "abc":
