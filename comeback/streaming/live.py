stream_daily_conversion: shuffle and store each visitor once

Symptom: Keeping daily conversion current took 406 CPU seconds a GB.
Evidence: Every visitor went through two shuffles and two state stores. The first pair only shields the second from hot keys, yet cost about as much and dropped one row in nine.
Fix: That first pass now runs inside the scan task, one Arrow batch at a time, with no shuffle or state. Executors need NumPy and PyArrow, and Spark refuses to resume this job's older output folders, so start a new one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 582 s, shuffle 0.73 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2112 -> 1068 s, shuffle 3.91 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 910 -> 647 s, shuffle 0.73 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -69,11 +71,30 @@ def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch=batch))
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: Sequence[str], many_keys: bool = False) -> DataFrame:
     """Keep the first row of each key, ever.
 
     Spark does not combine rows before this shuffle. So repeats are first dropped per input partition, and a
     key with very many copies never sends them all to one task.
+
+    Spark shuffles and stores every key once more for that first step. With ``many_keys`` it runs in place on
+    Python workers instead, which are not worth starting for a thin stream. The keys must then be flat columns.
     """
-    per_partition = stream.withColumn("_partition", F.spark_partition_id()).dropDuplicates([*keys, "_partition"])
-    return per_partition.drop("_partition").dropDuplicates(list(keys))
+    if many_keys:
+        thinned = _drop_nearby_repeats(stream, list(keys))
+    else:
+        placed = stream.withColumn("_partition", F.spark_partition_id())
+        thinned = placed.dropDuplicates([*keys, "_partition"]).drop("_partition")
+    return thinned.dropDuplicates(list(keys))
+
+
+def _drop_nearby_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of each key in every Arrow batch, which is all that a task holds at a time."""
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            numbered = pa.table(rows).append_column("_row", pa.array(np.arange(len(rows))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield rows.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_rows, stream.schema)

@@ -24,7 +24,7 @@ def daily_conversion(sessions: DataFrame, folder: str) -> LiveTable:
     rows = rows.withColumn("visit_day", F.col("visitstarttime").cast("date"))
     roles = F.when(is_conversion(), F.lit(["visitors", "purchasers"])).otherwise(F.lit(["visitors"]))
     sightings = rows.select(*group, VISITOR, F.explode(roles).alias("counts_as"))
-    events = drop_repeats(sightings, sightings.columns).drop(VISITOR)
+    events = drop_repeats(sightings, sightings.columns, many_keys=True).drop(VISITOR)
     events = events.unionByName(rows.select(*group, F.lit("sessions").alias("counts_as")))
     counts = [F.count_if(F.col("counts_as") == name).alias(name) for name in ("sessions", "visitors", "purchasers")]
     figures = with_conversion_rate(events.groupBy(*group).agg(*counts))

@@ -33,7 +33,7 @@ from tests.builders import (
     weight,
     write_tables,
 )
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, run_sql, settings, tuples
 from tests.stops import commit_counts, stopped_before_commit
 
 
@@ -291,3 +291,22 @@ def test_a_running_job_revises_a_day_when_a_late_row_arrives(spark, tmp_path):
     finally:
         query.stop()
     assert [row[2:] for row in tuples(live.read())] == [(3, 2, 1, 50.0), (1, 1, 0, 0.0)]
+
+
+def test_daily_conversion_stores_a_visitor_once_and_does_not_shuffle_a_robots_repeats(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", schemas.TRACKED_SESSIONS)
+    inbox.deliver(*(session("robot" if number % 10 else str(number)) for number in range(1000)))
+    steps = state_steps(visitors.daily_conversion(inbox.stream, tmp_path))
+    sightings = [step for step in steps if step.operatorName == "dedupe"]
+    assert sum(step.numRowsUpdated for step in sightings) == 101
+    assert sum(step.customMetrics["numDroppedDuplicateRows"] for step in sightings) == 0
+
+
+@pytest.mark.parametrize("arrow_rows", [2, 10_000])
+def test_daily_conversion_tells_null_from_empty_wherever_the_repeats_fall(spark, tmp_path, arrow_rows):
+    visits = [session(visitor, channel=channel) for visitor in ("", "7", "007", None) for channel in (None, "")]
+    visits += [session("7", channel=None, transactions=0), session("8", channel="", start=None)]
+    data_dir = write_tables(tmp_path / "in", web_sessions=visits * 6)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows)}):
+        figures = streams.stream_daily_conversion(spark, data_dir, tmp_path)
+    assert tuples(figures.drop("visit_day", "conversion_rate")) == [("", 18, 3, 0), (None, 24, 3, 1)]
