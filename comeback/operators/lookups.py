@@ -23,6 +23,8 @@ _HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
 _WORD, _BITS = "_filter_word", "_filter_bits"
 # With four keys in a 64-bit word and four bits for each, about one absent key in 200 passes a Bloom filter.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+# With this many keys in a word, about one absent key in six passes.
+_CROWDED_KEYS_PER_WORD = 16
 _WORD_BYTES = _ROW_OVERHEAD_BYTES + 16
 
 
@@ -72,14 +74,32 @@ class Lookup:
         A large lookup broadcasts a Bloom filter of its keys, and only the facts that pass it go through the exact
         join. The filter keeps to the broadcast limit; a crowded one shuffles more facts, with the same result.
         """
-        if facts.select(self.keys).dtypes != self.rows.select(self.keys).dtypes:
-            raise ValueError("the keys need the same types on both sides, or equal ones would hash differently")
+        self._check_key_types(facts)
         if self.is_small:
             return self.join(facts, "left_anti"), facts.limit(0)
+        words, passes = self._filter
+        return facts.join(words, passes, "left_anti"), self.join(facts.join(words, passes, "left_semi"), "left_anti")
+
+    def screened(self, facts: DataFrame, flag: str) -> DataFrame:
+        """All facts, in their partitions, with a ``flag`` that is true for every key in the lookup and a few others."""
+        self._check_key_types(facts)
+        words, passes = self._filter
+        return facts.join(words, passes, "left").withColumn(flag, F.col(_WORD).isNotNull()).drop(_WORD, _BITS)
+
+    def has_crowded_filter(self) -> bool:
+        """Whether the keys are so many that a Bloom filter within the broadcast limit passes many others too."""
+        return self.rows.count() > _CROWDED_KEYS_PER_WORD * self._filter_words
+
+    def _check_key_types(self, facts: DataFrame) -> None:
+        if facts.select(self.keys).dtypes != self.rows.select(self.keys).dtypes:
+            raise ValueError("the keys need the same types on both sides, or equal ones would hash differently")
+
+    @cached_property
+    def _filter(self) -> tuple[DataFrame, Column]:
+        """The words of the keys' Bloom filter, and the condition that joins a passing fact to its one word."""
         word, bits = _filter_place(self.keys, self._filter_words)
         words = F.broadcast(materialize(self.rows.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))))
-        passes = (word == F.col(_WORD)) & (bits.bitwiseAND(F.bitwise_not(_BITS)) == 0)
-        return facts.join(words, passes, "left_anti"), self.join(facts.join(words, passes, "left_semi"), "left_anti")
+        return words, (word == F.col(_WORD)) & (bits.bitwiseAND(F.bitwise_not(_BITS)) == 0)
 
     @cached_property
     def _hot_at_origin(self) -> DataFrame:

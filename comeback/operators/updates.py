@@ -17,6 +17,7 @@ from comeback.functions.figures import indicator
 from comeback.functions.visits import has_visitor, hit_count, is_return_purchase
 from comeback.operators.labels import return_purchase_labels
 from comeback.operators.lookups import Lookup
+from comeback.session import default_settings
 from comeback.settings import LABEL, VISITOR
 from comeback.sources.inputs import SESSIONS
 from comeback.sources.tables import DailyTable, KeyedTable
@@ -24,6 +25,10 @@ from comeback.sources.tables import DailyTable, KeyedTable
 VISIT_KEY = (VISITOR, "visitid", "date")
 _VERSION_TYPES = {"update_id": "long", "exported_at": "timestamp_ntz"}
 STORED_DAY = "stored_day"
+# The partition where a large merge gathers the stored rows that it may have to replace.
+_CONTESTED = "contested"
+# A task reads the files of only a few days, so it can keep a writer open for each and need not sort its rows.
+_WRITER_PER_DAY = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def has_visit_key() -> Column:
@@ -52,17 +57,22 @@ def with_version(sessions: DataFrame) -> DataFrame:
 
 
 def apply_updates(
-    sessions: DataFrame, updates: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
+    sessions: DataFrame,
+    updates: DataFrame,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+    updated_keys: Lookup | None = None,
 ) -> DataFrame:
     """Replace all rows of each updated visit by its winning version, and add the visits that were missed.
 
     Given ``regroup``, nearly all untouched rows stay in their partitions, and it repartitions the others and the
     winners. That scans the sessions once more, which pays when whole rows are kept, not when a few fields are.
+
+    A caller that already has the updates' keys can pass them, if no restated session still has its original beside it.
     """
     sessions = with_version(sessions)
     was_restated = F.col("update_id").isNotNull()
     versions = sessions.where(was_restated).unionByName(updates.where(has_visit_key()).to(sessions.schema))
-    restated_keys = Lookup(versions.select(*VISIT_KEY).distinct(), VISIT_KEY)
+    restated_keys = updated_keys or Lookup(versions.select(*VISIT_KEY).distinct(), VISIT_KEY)
     originals = sessions.where(~was_restated)
     if regroup is None:
         return newest_versions(versions).unionByName(restated_keys.join(originals, "left_anti"))
@@ -90,24 +100,51 @@ class RestatedSessions:
     def start_from(self, sessions: DataFrame) -> RestatedSessions:
         """Write the initial rows, unless an earlier run already has."""
         if not self.table.exists():
-            self.table.replace(with_day(with_version(sessions)))
+            self.table.replace(with_day(with_version(sessions)), imported_versions="update_id" in sessions.columns)
         return self
 
     def merge(self, updates: DataFrame) -> RestatedSessions:
         """Apply the updates to all the days they touch in one commit, and quarantine those without a key."""
         self.quarantine.upsert(keyless_updates(updates))
-        days = days_touched(updates)
-        merged = apply_updates(self.table.read(days), with_day(updates), regroup=self.table.by_day)
+        key_types = self.table.read(partitions=()).select(*VISIT_KEY).schema
+        keys = Lookup(updates.where(has_visit_key()).to(key_types).distinct(), VISIT_KEY)
+        days = days_touched(keys.rows) | {_CONTESTED}
+        if self.table.notes().get("imported_versions"):
+            # Imported versions may not have displaced their originals yet, so the updates' keys are not enough.
+            keys = None
+        elif not (keys.is_small or keys.has_crowded_filter()):
+            self._gather_contested(days, keys)
+            days = {_CONTESTED}
+        merged = apply_updates(self._read_days(days), with_day(updates), self.table.by_day, keys)
         self.table.rewrite_days(merged, days)
         return self
 
     def read(self) -> DataFrame:
         return self.table.read().drop(STORED_DAY)
 
+    def _gather_contested(self, days: set[str], keys: Lookup) -> None:
+        """Move the rows that may have one of the keys to their own partition, so that only they are read again.
+
+        The table keeps exactly the same visits. After a stop, the next merge takes up the rows that were moved.
+        """
+        rows = keys.screened(self._read_days(days), "_may_match")
+        rows = rows.withColumn(STORED_DAY, F.when(F.col("_may_match"), _CONTESTED).otherwise(F.col(STORED_DAY)))
+        with default_settings(rows.sparkSession, _WRITER_PER_DAY):
+            self.table.rewrite_days(rows.drop("_may_match"), days)
+
+    def _read_days(self, days: set[str]) -> DataFrame:
+        """The rows of these partitions, with the contested ones back under their own day."""
+        own_day = F.when(F.col(STORED_DAY) == _CONTESTED, _day()).otherwise(F.col(STORED_DAY))
+        return self.table.read(days).withColumn(STORED_DAY, own_day)
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the partition column, whose distinct values the calendar bounds."""
-    return rows.withColumn(STORED_DAY, F.when(has_valid_date(), F.col("date")).otherwise("undated"))
+    return rows.withColumn(STORED_DAY, _day())
+
+
+def _day() -> Column:
+    return F.when(has_valid_date(), F.col("date")).otherwise("undated")
 
 
 def days_touched(updates: DataFrame) -> set[str]:
